@@ -1,0 +1,59 @@
+"""Size limits that choose between a direct plan and one that splits the work further.
+
+No limit changes which rows a job returns. Each can be set on the Spark session.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+@dataclass(frozen=True)
+class Limit:
+    """A positive whole number, read from the session's settings."""
+
+    setting: str
+    default: int
+
+    def of(self, spark: SparkSession) -> int:
+        value = int(spark.conf.get(self.setting, str(self.default)))
+        if value < 1:
+            raise ValueError(f"{self.setting} must be positive, not {value}")
+        return value
+
+
+# Product vectors that one task ranks against; the first such block is broadcast.
+VECTOR_BLOCK_BYTES = Limit("spark.shoprec.vectorBlockBytes", 32 * 2**20)
+# Rows of a single key that one task takes before the key is split.
+KEY_ROWS = Limit("spark.shoprec.keyRows", 50_000)
+# Rows that one NumPy call holds in memory.
+BLOCK_ROWS = Limit("spark.shoprec.blockRows", 250_000)
+# Inputs up to this size cannot overload a task, however their keys are spread.
+SMALL_INPUT_BYTES = Limit("spark.shoprec.smallInputBytes", 16 * 2**20)
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's own size estimate, the one that it bases automatic broadcasts on."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether every table behind `rows` is known to be small; an unknown size counts as large."""
+    limit = SMALL_INPUT_BYTES.of(rows.sparkSession)
+    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (int(tables.apply(i).stats().sizeInBytes()) for i in range(tables.size()))
+    return all(size <= limit for size in sizes)
+
+
+def is_broadcast_by_spark(rows: DataFrame) -> bool:
+    """Whether `rows` is under the session's threshold for automatic broadcast joins."""
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= threshold
+
+
+def wide_task_count(spark: SparkSession) -> int:
+    """Enough tasks to fill the cluster a few times over, so that a lost one costs little."""
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(4 * spark.sparkContext.defaultParallelism, shuffle_partitions)

@@ -1,0 +1,55 @@
+"""Positions in a sort order, without sorting a large table in one task."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from shoprec.sources.inputs import local_frame
+from shoprec.sources.scratch import materialize
+
+
+def number_rows(rows: DataFrame, order: Sequence[Column], name: str, start: int = 0) -> DataFrame:
+    """Number all rows consecutively from `start`; `order` must leave no ties.
+
+    Each range of the order is numbered by its own task and then shifted by the rows before it. The
+    ranges are written down first, because computing them twice could give other boundaries.
+    """
+    ranges = materialize(
+        rows.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .withColumns({"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}),
+        "ranges",
+    )
+    extents = ranges.groupBy("_range").agg(F.min("_id"), F.count("*")).collect()
+    shifts = []
+    for number, first_id, size in sorted(extents):
+        shifts.append((number, start - first_id))
+        start += size
+    one_per_task = local_frame(rows.sparkSession, shifts, "_range int, _shift bigint")
+    numbered = ranges.join(F.broadcast(one_per_task), "_range")
+    return numbered.select(*rows.columns, (F.col("_id") + F.col("_shift")).alias(name))
+
+
+def top_rows(rows: DataFrame, order: Sequence[Column], k: int, name: str = "position") -> DataFrame:
+    """The first `k` rows with their position from 1. Each task passes on only its best `k`."""
+    position = F.row_number().over(Window.orderBy(*order))
+    return rows.orderBy(*order).limit(k).withColumn(name, position)
+
+
+def top_per_group(
+    rows: DataFrame,
+    groups: Sequence[str],
+    order: Sequence[Column],
+    k: int | Column,
+    name: str = "position",
+) -> DataFrame:
+    """The first `k` rows of each group with their position from 1.
+
+    For a constant `k`, Spark cuts each group to `k` rows per task before the shuffle, so a large
+    group never gathers in one place.
+    """
+    position = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
+    return rows.withColumn(name, position).where(F.col(name) <= k)

@@ -1,0 +1,219 @@
+"""Each user's best products under a model, without ever making a row per user and product.
+
+Products are cut into blocks of bounded size. A task multiplies a batch of users with one block and
+keeps only each user's best. The first block is broadcast, so a catalog of one block needs no join.
+Otherwise the longest vectors go first, and with a dot product a user visits a later block only if
+its vectors are long enough to beat what the first block gave.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from dataclasses import replace
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+
+from shoprec import limits
+from shoprec.functions.entries import collect_in_order, entry
+from shoprec.functions.numbers import dot, ratio
+from shoprec.models.model import Model
+from shoprec.models.scorers import Scorer
+from shoprec.models.shortlist import BlockRanker
+from shoprec.operators.ordering import number_rows, top_per_group
+from shoprec.operators.reviews import distinct_pairs
+from shoprec.operators.skew import bucket_of, lookup_join
+from shoprec.sources.scratch import materialize
+
+RECOMMENDATIONS_TYPE = "array<struct<item_idx:bigint,parent_asin:string,score:double>>"
+USER_COLUMNS = ["user_idx", "user_id"]
+ITEM_COLUMNS = ["item_idx", "parent_asin", "vector"]
+NO_FLOOR = float("-inf")
+
+# The users whose exact lists make up the candidate pool of an approximate search, step by step.
+PANEL_SIZES = (128, 1024, 8192, 65_536)
+POOL_DEPTH = 2
+
+
+def recommend(
+    model: Model, k: int | Column, exclude: DataFrame | None = None, ties: str = "item_idx"
+) -> DataFrame:
+    """Per user_idx and user_id, the exact `k` best `recommendations` (item_idx, parent_asin, score).
+
+    `k` may be a column of `model.users`. The (user_id, parent_asin) pairs in `exclude` are never
+    recommended. Equal scores are ordered by `ties`, which is item_idx or parent_asin.
+    """
+    spark = model.users.sparkSession
+    users = model.users.select(
+        *USER_COLUMNS,
+        "vector",
+        F.lit(k).cast("int").alias("k"),
+        F.lit(NO_FLOOR).alias("floor"),
+        F.lit(0).alias("block"),
+    )
+    items, n_blocks = _cut_into_blocks(model.items.select(ITEM_COLUMNS))
+    if n_blocks == 0:
+        empty = F.array().cast(RECOMMENDATIONS_TYPE)
+        return users.select(*USER_COLUMNS, empty.alias("recommendations"))
+    excluded = None if exclude is None else _excluded_per_block(exclude, items)
+
+    is_small = limits.is_small(users)
+    n_tasks = spark.sparkContext.defaultParallelism if is_small else limits.wide_task_count(spark)
+    visitors = _with_exclusions(users, excluded).repartition(n_tasks, "user_idx")
+    lists = _rank_first_block(visitors, items.where("block = 0"), model.scorer, ties, n_blocks > 1)
+    if n_blocks == 1:
+        return lists
+
+    lists = materialize(lists, "first-block")
+    visitors = _with_exclusions(_later_visits(lists, items, n_blocks, model.scorer), excluded)
+    others = _rank_later_blocks(visitors, items, model.scorer, ties)
+    return _merge(lists, others, k if isinstance(k, int) else F.col("k"), ties)
+
+
+def _length(vector: str) -> Column:
+    return F.sqrt(dot(F.col(vector), F.col(vector)))
+
+
+def _cut_into_blocks(items: DataFrame) -> tuple[DataFrame, int]:
+    """Give each product its `block`, none of them larger than the limit, and count the blocks."""
+    row_bytes = 4 * F.size("vector") + F.octet_length("parent_asin") + 16
+    n_items, total, widest = items.agg(F.count("*"), F.sum(row_bytes), F.max(row_bytes)).first()
+    block_bytes = limits.VECTOR_BLOCK_BYTES.of(items.sparkSession)
+    if n_items == 0 or total <= block_bytes:
+        return items.withColumn("block", F.lit(0)), min(n_items, 1)
+    per_block = max(1, block_bytes // widest)
+    measured = items.withColumn("length", _length("vector"))
+    placed = number_rows(measured, [F.desc("length"), F.asc("item_idx")], "place")
+    block = F.floor(F.col("place") / per_block).cast("int")
+    return placed.withColumn("block", block), -(-n_items // per_block)
+
+
+def _excluded_per_block(exclude: DataFrame, items: DataFrame) -> DataFrame:
+    """Per user and block, the products to skip; no such list is longer than its block."""
+    places = items.select("parent_asin", "item_idx", "block")
+    known = lookup_join(distinct_pairs(exclude), places, "parent_asin", traffic=exclude)
+    return known.groupBy("user_id", "block").agg(F.collect_list("item_idx").alias("excluded"))
+
+
+def _with_exclusions(visitors: DataFrame, excluded: DataFrame | None) -> DataFrame:
+    return visitors if excluded is None else visitors.join(excluded, ["user_id", "block"], "left")
+
+
+def _list_schema(visitors: DataFrame, kept: list[str]):
+    recommendations = F.lit(None).cast(RECOMMENDATIONS_TYPE).alias("recommendations")
+    return visitors.select(*kept, recommendations).schema.toNullable()
+
+
+def _rank_first_block(
+    visitors: DataFrame, block: DataFrame, scorer: Scorer, ties: str, more_to_come: bool
+) -> DataFrame:
+    kept = [*USER_COLUMNS, "vector", "k"] if more_to_come else USER_COLUMNS
+    shared = visitors.sparkSession.sparkContext.broadcast(block.select(ITEM_COLUMNS).toArrow())
+
+    def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ranker = BlockRanker(shared.value, scorer, ties)
+        for batch in batches:
+            yield from ranker.lists(batch, kept)
+
+    return visitors.mapInArrow(rank, _list_schema(visitors, kept))
+
+
+def _later_visits(lists: DataFrame, items: DataFrame, n_blocks: int, scorer: Scorer) -> DataFrame:
+    """One row per user and further block that could change the user's list."""
+    last_score = F.get("recommendations", F.col("k") - 1)["score"]
+    users = lists.withColumn("floor", F.coalesce(last_score, F.lit(NO_FLOOR)))
+    reach = F.lit(n_blocks)
+    if scorer.bounded_by_lengths:
+        longest = items.groupBy("block").agg(F.max("length").alias("length"))
+        users = users.withColumns(
+            {
+                "longest": longest.agg(F.collect_list("length")).scalar(),
+                "length": _length("vector") * (1 + 1e-9),
+            }
+        )
+        reach = F.size(F.filter("longest", lambda top: top * F.col("length") >= F.col("floor")))
+    block = F.explode(F.when(reach > 1, F.sequence(F.lit(1), reach - 1))).alias("block")
+    return users.select(*USER_COLUMNS, "vector", "k", "floor", block)
+
+
+def _rank_later_blocks(visitors: DataFrame, items: DataFrame, scorer: Scorer, ties: str) -> DataFrame:
+    """Rank in tiles: each block is copied once for every bounded group of its visitors."""
+    spark = visitors.sparkSession
+    per_tile = max(1, limits.BLOCK_ROWS.of(spark) // 10)
+    n_groups = F.ceil(F.count("*") / per_tile).cast("int").alias("n_groups")
+    demand = materialize(visitors.groupBy("block").agg(n_groups), "block-demand")
+    visitors = lookup_join(visitors, demand, "block")
+    visitors = visitors.withColumn("group", bucket_of(F.col("n_groups"), "user_idx"))
+    every_group = F.explode(F.sequence(F.lit(0), F.col("n_groups") - 1)).alias("group")
+    copies = items.join(demand, "block").select("block", every_group, *ITEM_COLUMNS)
+    kept = [*USER_COLUMNS, "k"]
+    schema = _list_schema(visitors, kept)
+    arrow_schema = to_arrow_schema(schema)
+
+    def rank(users: pa.Table, block: pa.Table) -> pa.Table:
+        ranker = BlockRanker(block, scorer, ties)
+        lists = [part for batch in users.to_batches() for part in ranker.lists(batch, kept)]
+        return pa.Table.from_batches(lists, arrow_schema)
+
+    tiles = (
+        side.repartition(limits.wide_task_count(spark), "block", "group").groupBy("block", "group")
+        for side in (visitors.drop("n_groups"), copies)
+    )
+    return next(tiles).cogroup(next(tiles)).applyInArrow(rank, schema)
+
+
+def _merge(first: DataFrame, others: DataFrame, k: int | Column, ties: str) -> DataFrame:
+    candidates = first.select(*USER_COLUMNS, "k", F.explode_outer("recommendations")).union(
+        others.select(*USER_COLUMNS, "k", F.explode("recommendations"))
+    )
+    best = top_per_group(candidates, USER_COLUMNS, [F.desc("col.score"), F.asc(f"col.{ties}")], k)
+    recommendations = collect_in_order(F.col("position"), F.col("col")).alias("recommendations")
+    return best.groupBy(*USER_COLUMNS).agg(recommendations)
+
+
+def recommend_approximately(model: Model, k: int, recall: float = 0.98) -> DataFrame:
+    """Like `recommend`, but ranking only a pool of products; scores stay exact.
+
+    Few products are anybody's best. The pool is what the exact lists of a random panel of users
+    contain. An entry that no other member's list shares is one that the pool would have missed
+    without that member, so their share estimates the loss for all other users (Good, 1953). The
+    panel grows until the estimate meets `recall`; if it never does, the search is exact.
+    """
+    for size in PANEL_SIZES:
+        panel = model.users.orderBy(F.xxhash64("user_id"), "user_idx").limit(size)
+        entries = ranked_rows(recommend(replace(model, users=panel), POOL_DEPTH * k))
+        wanted = F.count_if(F.col("position") <= k).alias("n_wanted")
+        pool = materialize(
+            entries.groupBy("parent_asin").agg(F.count("*").alias("n_lists"), wanted), "pool"
+        )
+        shared = F.sum(F.when(F.col("n_lists") > 1, F.col("n_wanted")))
+        if (pool.agg(ratio(shared, F.sum("n_wanted"))).first()[0] or 0.0) >= recall:
+            return recommend(model.among(pool), k)
+    return recommend(model, k)
+
+
+def rerank(model: Model, candidates: DataFrame, k: int) -> DataFrame:
+    """Score short per-user lists of (user_idx, item_idx) rows and keep each user's best `k`.
+
+    Adds user_id, parent_asin, score and position. Indices that the model lacks are dropped.
+    """
+    items = model.items.select("item_idx", "parent_asin", F.col("vector").alias("_item"))
+    users = model.users.select(*USER_COLUMNS, F.col("vector").alias("_user"))
+    pairs = lookup_join(candidates, items, "item_idx").join(users, "user_idx")
+    scored = pairs.withColumn("score", model.scorer.column(F.col("_user"), F.col("_item")))
+    best_first = [F.desc("score"), F.asc("item_idx")]
+    return top_per_group(scored.drop("_user", "_item"), ["user_idx"], best_first, k)
+
+
+def ranked_rows(lists: DataFrame) -> DataFrame:
+    """Recommendation lists as (user_id, position, parent_asin, score) rows."""
+    entries = lists.select("user_id", F.posexplode("recommendations"))
+    position = (F.col("pos") + 1).alias("position")
+    return entries.select("user_id", position, "col.parent_asin", "col.score")
+
+
+def published(recommendations: str | Column) -> Column:
+    """A list of recommendations as the (asin, score) entries that callers are given."""
+    return F.transform(recommendations, lambda item: entry(item["parent_asin"], item["score"]))

@@ -1,0 +1,92 @@
+"""Joins and groupings that stay balanced when one key holds a large share of the rows."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from shoprec import limits
+from shoprec.sources.inputs import local_frame
+
+# A key outside the 10,000 most frequent holds less than a 10,000th of the rows.
+MAX_SALTED_KEYS = 10_000
+# How often a key of the limit's size shows up, on average, while key sizes are estimated.
+SIGHTINGS_PER_PIECE = 50
+
+
+def bucket_of(n_buckets: int | Column, *columns: str | Column) -> Column:
+    """A number below `n_buckets` that depends only on the values of `columns`."""
+    return F.pmod(F.xxhash64(*columns), F.lit(n_buckets)).cast("int")
+
+
+def lookup_join(
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    traffic: DataFrame | None = None,
+) -> DataFrame:
+    """`rows.join(table, on, how)` for a table with few rows per key, safe against hot keys.
+
+    If neither side is small, each hot key of `rows` is salted over several tasks and only those
+    keys' rows of `table` are copied. `traffic` may name a cheaper frame with the same keys as `rows`
+    to find the hot ones in. `how` is inner, left, left_semi or left_anti.
+    """
+    keys = [on] if isinstance(on, str) else list(on)
+    traffic = rows if traffic is None else traffic
+    if limits.is_small(traffic) or limits.is_broadcast_by_spark(table):
+        return rows.join(table, keys, how)
+    hot = _hot_keys(traffic, keys)
+    if hot is None:
+        return rows.join(table, keys, how)
+
+    def with_pieces(side: DataFrame) -> DataFrame:
+        marked = side.join(F.broadcast(hot), F.xxhash64(*keys) == F.col("_key"), "left")
+        return marked.withColumn("_pieces", F.coalesce("_pieces", F.lit(1))).drop("_key")
+
+    # The input partition is the salt: it separates exact copies too, and a retried task repeats it.
+    salted = with_pieces(rows).withColumn("_salt", F.spark_partition_id() % F.col("_pieces"))
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1))
+    copied = with_pieces(table).withColumn("_salt", every_salt)
+    return salted.drop("_pieces").join(copied.drop("_pieces"), [*keys, "_salt"], how).drop("_salt")
+
+
+def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:
+    """The hashes of the keys too frequent for one task, with the number of tasks each needs.
+
+    Key sizes are estimated. They only place rows, so an error in them never changes a result.
+    """
+    spark = rows.sparkSession
+    key_rows = limits.KEY_ROWS.of(spark)
+    fraction = min(1.0, SIGHTINGS_PER_PIECE / key_rows)
+    pieces = F.ceil(F.col("count") / (fraction * key_rows))
+    hot = (
+        rows.select(F.xxhash64(*keys).alias("_key"))
+        .sample(fraction=fraction, seed=0)
+        .groupBy("_key")
+        .count()
+        .where(pieces > 1)
+        .orderBy(F.desc("count"))
+        .limit(MAX_SALTED_KEYS)
+        .select("_key", F.least(pieces, F.lit(limits.wide_task_count(spark))).alias("_pieces"))
+        .collect()
+    )
+    return local_frame(spark, hot, "_key bigint, _pieces int") if hot else None
+
+
+def split_heavy_keys(
+    rows: DataFrame, key: str, weight: Column, spread_by: Sequence[str]
+) -> DataFrame:
+    """Add `piece` and `n_pieces`, cutting every key that outweighs a task into even pieces.
+
+    Within a key, rows must differ in the columns `spread_by`. Other keys are one piece, number 0.
+    """
+    n_pieces = F.ceil(F.sum(weight) / limits.KEY_ROWS.of(rows.sparkSession)).cast("int")
+    heavy = rows.groupBy(key).agg(n_pieces.alias("n_pieces")).where("n_pieces > 1")
+    return (
+        lookup_join(rows, heavy, key, "left")
+        .withColumn("n_pieces", F.coalesce("n_pieces", F.lit(1)))
+        .withColumn("piece", bucket_of(F.col("n_pieces"), *spread_by))
+    )

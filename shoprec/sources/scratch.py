@@ -1,0 +1,55 @@
+"""Intermediate tables in the cluster's shared checkpoint folder, where they outlive executors."""
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from shoprec import limits
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def checkpoint_root(spark: SparkSession) -> str:
+    """This application's folder under `spark.checkpoint.dir`.
+
+    Only a single-machine session may leave the setting out; it then gets a temporary folder.
+    """
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        shared = spark.conf.get(CHECKPOINT_SETTING, None)
+        if not shared:
+            if context.master.partition("[")[0] != "local":
+                raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+            shared = tempfile.mkdtemp(prefix="shoprec-")
+        context.setCheckpointDir(shared)
+    return context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A path in the shared folder that nothing has used yet."""
+    return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame, label: str) -> DataFrame:
+    """Compute `rows` once and continue from the written copy, which has no lineage behind it."""
+    path = scratch_folder(rows.sparkSession, label)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize_if_large(rows: DataFrame, label: str) -> DataFrame:
+    """Write `rows` down only if they are large enough for later steps to inspect them first."""
+    return rows if limits.is_small(rows) else materialize(rows, label)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep `rows` on the executors for a few actions; what an executor loses is computed again."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
