@@ -3,7 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shoprec.functions.json_values import parse_array
 from shoprec.functions.numbers import published_score
 
 # The cache layout that the online service reads: key names, lifetime and list entries.
@@ -47,11 +46,6 @@ def requested_length(top_k: Column) -> Column:
     return F.greatest(F.coalesce(top_k, F.lit(DEFAULT_TOP_K)), F.lit(0))
 
 
-def read_payload(payload: Column) -> Column:
-    """The entries of a cached value; null unless the whole value is a JSON array."""
-    return F.try_variant_get(parse_array(payload), "$", ENTRIES_TYPE)
-
-
 def expiry(written_ms: Column, ttl_seconds: Column) -> Column:
     """The first millisecond at which a write is gone; a lifetime too long to count never ends."""
     expires_ms = F.try_add(written_ms, F.try_multiply(ttl_seconds.cast("bigint"), F.lit(1000)))

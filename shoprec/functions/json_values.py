@@ -1,66 +1,77 @@
 """Strict JSON reading.
 
-`from_json` forgives too much for a quality gate: it turns numbers into strings, takes single quotes
-and ignores whatever follows the first value. Variants keep each value's own JSON type.
+`from_json` forgives too much for a quality gate: it turns numbers into strings, reads on past some
+syntax errors and ignores whatever follows the first value. Variants are parsed strictly and keep
+each value's own JSON type. An object that names a field twice is ambiguous and counts as invalid.
 """
 
-from pyspark.sql import Column
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The JSON kinds that may fill a column of each scalar type.
-ACCEPTED_KINDS = {
-    "string": ["string"],
-    "bigint": ["long"],
-    "double": ["long", "double"],
-    "boolean": ["boolean"],
+# Spark's name for a variant's type, without its parameters: the kind of JSON value that it is.
+JSON_KINDS = {
+    "VOID": "null",
+    "BIGINT": "long",
+    "DECIMAL": "double",
+    "DOUBLE": "double",
+    "BOOLEAN": "boolean",
+    "STRING": "string",
+    "ARRAY": "array",
+    "OBJECT": "struct",
 }
+# The variant types that may fill a column of each scalar type.
+ACCEPTED_TYPES = {
+    "string": ["STRING"],
+    "bigint": ["BIGINT"],
+    "double": ["BIGINT", "DECIMAL", "DOUBLE"],
+    "boolean": ["BOOLEAN"],
+}
+PARSED_COLUMN = "_json"
 
 
-def parse_object(text: Column) -> Column:
-    """The variant for a text that is exactly one JSON object, else null."""
-    return F.when(text.rlike(r"^\s*\{"), _parse_whole(text))
-
+@dataclass(frozen=True)
+class JsonText:
+    """The JSON in the string column `name`. Its expressions work on rows that `parse` returned."""
 
-def parse_array(text: Column) -> Column:
-    """The variant for a text that is exactly one JSON array, else null."""
-    return F.when(text.rlike(r"^\s*\["), _parse_whole(text))
+    name: str
 
+    def parse(self, rows: DataFrame) -> DataFrame:
+        """Add the parsed text as `PARSED_COLUMN`."""
+        # The parser stops after one value. Parsing [text, hash of text] exposes trailing content:
+        # the hash is the second element only if the text held one value and nothing more.
+        sealed = f"concat('[', {self.name}, ',', xxhash64({self.name}), ']')"
+        # As the output of a generator, the text is parsed once however many filters follow.
+        return rows.withColumn(PARSED_COLUMN, F.expr(f"explode(array(try_parse_json({sealed})))"))
 
-def _parse_whole(text: Column) -> Column:
-    # The parser stops after one value. Parsing [text, hash of text] exposes trailing content,
-    # because the hash is the second element only if the text held one value and nothing more.
-    seal = F.xxhash64(text)
-    sealed = F.try_parse_json(
-        F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
-    )
+    def is_object(self) -> Column:
+        """Whether the text is exactly one JSON object."""
+        return self._is_one_value() & F.col(self.name).rlike(r"^\s*\{")
 
-    def unseal(pair: Column) -> Column:
-        intact = F.try_variant_get(pair, "$[1]", "bigint") == seal
-        return F.when(intact, F.try_variant_get(pair, "$[0]", "variant"))
+    def is_array(self) -> Column:
+        """Whether the text is exactly one JSON array."""
+        return self._is_one_value() & F.col(self.name).rlike(r"^\s*\[")
 
-    return F.transform(F.array(sealed), unseal)[0]
+    def value(self, sql_type: str, path: str = "") -> Column:
+        """The value, or its part at `path`, cast to `sql_type`; null where that fails."""
+        return F.expr(f"try_variant_get({PARSED_COLUMN}, '$[0]{path}', '{sql_type}')")
 
+    def field(self, name: str, sql_type: str) -> Column:
+        """A top-level field as `sql_type`; null if it is absent, null or of another JSON type."""
+        value = self.value(sql_type, f".{name}")
+        if sql_type not in ACCEPTED_TYPES:
+            return value
+        found = F.substring_index(F.schema_of_variant(self.value("variant", f".{name}")), "(", 1)
+        return F.when(found.isin(ACCEPTED_TYPES[sql_type]), value)
 
-def kind_of(value: Column) -> Column:
-    """'null', 'long', 'double', 'boolean', 'string', 'array' or 'struct' for a variant."""
-    names = {
-        "VOID": "null",
-        "BIGINT": "long",
-        "DECIMAL": "double",
-        "DOUBLE": "double",
-        "BOOLEAN": "boolean",
-        "STRING": "string",
-        "ARRAY": "array",
-        "OBJECT": "struct",
-    }
-    type_name = F.substring_index(F.substring_index(F.schema_of_variant(value), "<", 1), "(", 1)
-    return F.str_to_map(F.lit(",".join(f"{k}:{v}" for k, v in names.items())))[type_name]
+    def _is_one_value(self) -> Column:
+        seal = F.try_variant_get(PARSED_COLUMN, "$[1]", "bigint")
+        return seal.eqNullSafe(F.xxhash64(self.name))
 
 
-def typed_field(document: Column, name: str, sql_type: str) -> Column:
-    """A top-level field as `sql_type`; null if it is absent, null or of another JSON type."""
-    value = F.try_variant_get(document, f"$.{name}", sql_type)
-    if sql_type not in ACCEPTED_KINDS:
-        return value
-    kind = kind_of(F.try_variant_get(document, f"$.{name}", "variant"))
-    return F.when(kind.isin(ACCEPTED_KINDS[sql_type]), value)
+def variant_type(value: Column) -> Column:
+    """A variant's type as a key of `JSON_KINDS`."""
+    return F.substring_index(F.substring_index(F.schema_of_variant(value), "<", 1), "(", 1)

@@ -1,4 +1,8 @@
-"""Conversions between Arrow list columns and NumPy matrices, without per-row Python objects."""
+"""Conversions between Arrow columns of vectors and NumPy matrices, without per-row Python objects.
+
+A vector is a list of numbers or, packed, the bytes of its single-precision values. Spark moves and
+stores a packed vector in one piece, many times faster than it does a list.
+"""
 
 from __future__ import annotations
 
@@ -6,14 +10,25 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+FLOAT_BYTES = 4
+
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """One matrix row per list. The lists must be non-null and equally long."""
+    """One matrix row per vector, listed or packed. They must be non-null and equally long."""
     if len(vectors) == 0:
         return np.empty((0, 0), np.float32)
-    if vectors.null_count or len(pc.unique(pc.list_value_length(vectors))) > 1:
+    is_listed = pa.types.is_nested(vectors.type)
+    lengths = pc.unique((pc.list_value_length if is_listed else pc.binary_length)(vectors))
+    if vectors.null_count or len(lengths) > 1:
         raise ValueError("vectors must be non-null and of one length")
-    return np.asarray(pc.list_flatten(vectors)).reshape(len(vectors), -1)
+    if is_listed:
+        return np.asarray(pc.list_flatten(vectors)).reshape(len(vectors), -1)
+    width = lengths[0].as_py()
+    packed = vectors.cast(pa.binary(width))
+    if isinstance(packed, pa.ChunkedArray):
+        packed = packed.combine_chunks()
+    data = packed.buffers()[1].slice(packed.offset * width, len(packed) * width)
+    return np.frombuffer(data, np.float32).reshape(len(packed), -1)
 
 
 def to_lists(values: pa.Array | np.ndarray, lengths: np.ndarray) -> pa.ListArray:
@@ -25,3 +40,10 @@ def to_lists(values: pa.Array | np.ndarray, lengths: np.ndarray) -> pa.ListArray
 def from_matrix(matrix: np.ndarray) -> pa.ListArray:
     """One list per matrix row."""
     return to_lists(matrix.ravel(), np.full(len(matrix), matrix.shape[1]))
+
+
+def pack(matrix: np.ndarray) -> pa.BinaryArray:
+    """One packed vector per matrix row."""
+    data = pa.py_buffer(np.ascontiguousarray(matrix, np.float32))
+    row_type = pa.binary(FLOAT_BYTES * matrix.shape[1])
+    return pa.Array.from_buffers(row_type, len(matrix), [None, data]).cast(pa.binary())

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shoprec.models.scorers import DotProduct, Network, Scorer
 from shoprec.operators.reviews import having
-from shoprec.operators.skew import lookup_join
+from shoprec.scaling.skew import lookup_join
 from shoprec.operators.vocabulary import ITEMS, SIDES, USERS, Side
 
 

@@ -16,16 +16,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from shoprec import limits
+from shoprec.scaling import limits
 from shoprec.functions.entries import collect_in_order, entry
 from shoprec.functions.numbers import dot, ratio
 from shoprec.models.model import Model
 from shoprec.models.scorers import Scorer
 from shoprec.models.shortlist import BlockRanker
-from shoprec.operators.ordering import number_rows, top_per_group
+from shoprec.scaling.ordering import number_rows, top_per_group
 from shoprec.operators.reviews import distinct_pairs
-from shoprec.operators.skew import bucket_of, lookup_join
-from shoprec.sources.scratch import materialize
+from shoprec.scaling.skew import bucket_of, lookup_join
+from shoprec.scaling.scratch import materialize
 
 RECOMMENDATIONS_TYPE = "array<struct<item_idx:bigint,parent_asin:string,score:double>>"
 USER_COLUMNS = ["user_idx", "user_id"]

@@ -1 +1 @@
-"""Transformations from DataFrames to DataFrames."""
+"""Transformations of reviews and the catalog: parsing, profiling, indexing and splitting."""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shoprec.functions.entries import STORED_LIST_LENGTH, collect_in_order, entry
 from shoprec.functions.numbers import popularity_score, published_score
 from shoprec.operators.catalog import UNKNOWN, with_details
-from shoprec.operators.ordering import top_per_group, top_rows
+from shoprec.scaling.ordering import top_per_group, top_rows
 from shoprec.operators.reviews import having, identified
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shoprec.functions.numbers import percent
 from shoprec.functions.times import utc_date
 from shoprec.operators.reviews import PAIR, RATING_COLUMNS, complete, having
-from shoprec.operators.skew import lookup_join
+from shoprec.scaling.skew import lookup_join
 
 TRAIN_SHARE = 0.8
 APPROXIMATE_CUT_TOLERANCE = 0.02

@@ -8,9 +8,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoprec.operators.ordering import number_rows, top_rows
+from shoprec.scaling.ordering import number_rows, top_rows
 from shoprec.operators.reviews import identified
-from shoprec.operators.skew import lookup_join
+from shoprec.scaling.skew import lookup_join
 from shoprec.session import in_parallel
 
 

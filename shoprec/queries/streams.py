@@ -8,7 +8,7 @@ from shoprec.operators import lists, popularity
 from shoprec.queries import deployed
 from shoprec.session import in_parallel
 from shoprec.sources.inputs import read_inputs, stream_input
-from shoprec.sources.scratch import materialize, scratch_folder
+from shoprec.scaling.scratch import materialize, scratch_folder
 from shoprec.streaming.ingest import ReviewIngest
 from shoprec.streaming.monitoring import MonthlyModelError
 from shoprec.streaming.popularity import PopularList, WeeklyPopularity

@@ -1,6 +1,6 @@
 """Size limits that choose between a direct plan and one that splits the work further.
 
-No limit changes which rows a job returns. Each can be set on the Spark session.
+No limit drops or adds a row. Each can be set on the Spark session.
 """
 
 from __future__ import annotations
@@ -18,39 +18,38 @@ class Limit:
     default: int
 
     def of(self, spark: SparkSession) -> int:
+        """The limit's value in this session."""
         value = int(spark.conf.get(self.setting, str(self.default)))
         if value < 1:
             raise ValueError(f"{self.setting} must be positive, not {value}")
         return value
 
 
-# Product vectors that one task ranks against; the first such block is broadcast.
+# Product vectors that one task ranks against; only the first such block is ever broadcast.
 VECTOR_BLOCK_BYTES = Limit("spark.shoprec.vectorBlockBytes", 32 * 2**20)
 # Rows of a single key that one task takes before the key is split.
-KEY_ROWS = Limit("spark.shoprec.keyRows", 50_000)
-# Rows that one NumPy call holds in memory.
-BLOCK_ROWS = Limit("spark.shoprec.blockRows", 250_000)
+KEY_ROWS = Limit("spark.shoprec.keyRows", 20_000)
+# Ratings that one training step holds in memory.
+BLOCK_ROWS = Limit("spark.shoprec.blockRows", 131_072)
 # Inputs up to this size cannot overload a task, however their keys are spread.
 SMALL_INPUT_BYTES = Limit("spark.shoprec.smallInputBytes", 16 * 2**20)
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's own size estimate, the one that it bases automatic broadcasts on."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the largest table behind `rows`. Spark reports an unknown size as a huge one."""
+    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return max(int(tables.apply(i).stats().sizeInBytes()) for i in range(tables.size()))
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether every table behind `rows` is known to be small; an unknown size counts as large."""
-    limit = SMALL_INPUT_BYTES.of(rows.sparkSession)
-    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (int(tables.apply(i).stats().sizeInBytes()) for i in range(tables.size()))
-    return all(size <= limit for size in sizes)
+    """Whether every table behind `rows` is known to be small."""
+    return input_bytes(rows) <= SMALL_INPUT_BYTES.of(rows.sparkSession)
 
 
 def is_broadcast_by_spark(rows: DataFrame) -> bool:
-    """Whether `rows` is under the session's threshold for automatic broadcast joins."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= threshold
+    """Whether Spark's size estimate of `rows` is under its threshold for broadcast joins."""
+    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
 
 
 def wide_task_count(spark: SparkSession) -> int:

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoprec.sources.inputs import local_frame
-from shoprec.sources.scratch import materialize
+from shoprec.session import local_frame
+from shoprec.scaling.scratch import materialize
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column], name: str, start: int = 0) -> DataFrame:

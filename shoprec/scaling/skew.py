@@ -1,19 +1,22 @@
-"""Joins and groupings that stay balanced when one key holds a large share of the rows."""
+"""Joins and groupings that stay balanced when one key or one file holds much of the work."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from shoprec import limits
-from shoprec.sources.inputs import local_frame
+from shoprec.scaling import limits
+from shoprec.session import local_frame
 
-# A key outside the 10,000 most frequent holds less than a 10,000th of the rows.
+# A key outside the 10,000 most frequent holds less than a 10,000th of the rows. It is joined as
+# usual, which also bounds the broadcast list of salted keys.
 MAX_SALTED_KEYS = 10_000
 # How often a key of the limit's size shows up, on average, while key sizes are estimated.
 SIGHTINGS_PER_PIECE = 50
+# Stored bytes per task: too few to be worth a task, and enough that a scan splits them by itself.
+MIN_TASK_BYTES, ROW_GROUP_BYTES = 128 * 2**10, 128 * 2**20
 
 
 def bucket_of(n_buckets: int | Column, *columns: str | Column) -> Column:
@@ -21,6 +24,24 @@ def bucket_of(n_buckets: int | Column, *columns: str | Column) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(n_buckets)).cast("int")
 
 
+def group_by_bucket(rows: DataFrame, bucket: str, n_buckets: int) -> GroupedData:
+    """Group by a column of numbers below `n_buckets`, dealing the groups evenly to the tasks."""
+    n_tasks = min(n_buckets, limits.wide_task_count(rows.sparkSession))
+    return rows.repartitionById(n_tasks, bucket).groupBy(bucket)
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Give every core a share of `rows` ahead of costly work per row, such as parsing or exploding.
+
+    Only a table of too few row groups to occupy the cluster is shuffled; a large one stays put.
+    """
+    n_cores, size = rows.sparkSession.sparkContext.defaultParallelism, limits.input_bytes(rows)
+    n_tasks = min(n_cores, size // MIN_TASK_BYTES)
+    if n_tasks < 2 or size >= n_cores * ROW_GROUP_BYTES:
+        return rows
+    return rows.repartition(n_tasks, *keys)
+
+
 def lookup_join(
     rows: DataFrame,
     table: DataFrame,
@@ -31,8 +52,8 @@ def lookup_join(
     """`rows.join(table, on, how)` for a table with few rows per key, safe against hot keys.
 
     If neither side is small, each hot key of `rows` is salted over several tasks and only those
-    keys' rows of `table` are copied. `traffic` may name a cheaper frame with the same keys as `rows`
-    to find the hot ones in. `how` is inner, left, left_semi or left_anti.
+    keys' rows of `table` are copied. `traffic` may name a cheaper frame with the same keys as
+    `rows` to find the hot ones in. `how` is inner, left, left_semi or left_anti.
     """
     keys = [on] if isinstance(on, str) else list(on)
     traffic = rows if traffic is None else traffic
@@ -46,7 +67,7 @@ def lookup_join(
         marked = side.join(F.broadcast(hot), F.xxhash64(*keys) == F.col("_key"), "left")
         return marked.withColumn("_pieces", F.coalesce("_pieces", F.lit(1))).drop("_key")
 
-    # The input partition is the salt: it separates exact copies too, and a retried task repeats it.
+    # The input partition is the salt: it parts exact copies too, and a retried task repeats it.
     salted = with_pieces(rows).withColumn("_salt", F.spark_partition_id() % F.col("_pieces"))
     every_salt = F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1))
     copied = with_pieces(table).withColumn("_salt", every_salt)
@@ -77,16 +98,16 @@ def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:
 
 
 def split_heavy_keys(
-    rows: DataFrame, key: str, weight: Column, spread_by: Sequence[str]
+    rows: DataFrame, key: str, spread_by: Sequence[str], piece_rows: int, traffic: DataFrame
 ) -> DataFrame:
-    """Add `piece` and `n_pieces`, cutting every key that outweighs a task into even pieces.
+    """Add `piece` and `n_pieces`, cutting each key with over `piece_rows` rows in `traffic` evenly.
 
-    Within a key, rows must differ in the columns `spread_by`. Other keys are one piece, number 0.
+    Within a key, `rows` must differ in the columns `spread_by`. A light key is one piece, number 0.
     """
-    n_pieces = F.ceil(F.sum(weight) / limits.KEY_ROWS.of(rows.sparkSession)).cast("int")
-    heavy = rows.groupBy(key).agg(n_pieces.alias("n_pieces")).where("n_pieces > 1")
+    n_pieces = F.ceil(F.count("*") / piece_rows).cast("int").alias("n_pieces")
+    heavy = traffic.groupBy(key).agg(n_pieces).where("n_pieces > 1")
     return (
-        lookup_join(rows, heavy, key, "left")
+        lookup_join(rows, heavy, key, "left", traffic)
         .withColumn("n_pieces", F.coalesce("n_pieces", F.lit(1)))
         .withColumn("piece", bucket_of(F.col("n_pieces"), *spread_by))
     )

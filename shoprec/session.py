@@ -1,19 +1,26 @@
-"""A Spark session for the command line, and a way to run independent Spark jobs side by side."""
+"""Starting a Spark session, and two things that jobs do with one beside reading and writing."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Training leaves shuffle files and checkpoints behind at every step; release them as it goes.
+    "spark.cleaner.periodicGC.interval": "5min",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -30,6 +37,17 @@ def create_session(
 
 def in_parallel(spark: SparkSession, *jobs: Callable[[], Any]) -> list:
     """Run independent Spark actions at the same time and return their results in order."""
-    with ThreadPoolExecutor(max(len(jobs), 1)) as pool:
+    if len(jobs) < 2:
+        return [job() for job in jobs]
+    with ThreadPoolExecutor(len(jobs)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
         return [job.result() for job in running]
+
+
+def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A few rows from this process as a frame whose size Spark knows."""
+    fields = StructType.fromDDL(schema)
+    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
+    if not records:
+        return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in fields))
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)

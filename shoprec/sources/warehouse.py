@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoprec.sources import files
-from shoprec.sources.inputs import local_frame
-from shoprec.sources.scratch import scratch_folder
+from shoprec.session import local_frame
+from shoprec.scaling.scratch import scratch_folder
 
 
 class MissingTableError(LookupError):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shoprec.operators import parsing
 from shoprec.session import in_parallel
 from shoprec.sources.inputs import SCHEMAS
-from shoprec.sources.scratch import cached
+from shoprec.scaling.scratch import cached
 from shoprec.streaming.job import StreamJob
 
 

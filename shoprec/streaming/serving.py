@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoprec.operators import cache, cascade
-from shoprec.sources.scratch import cached
+from shoprec.scaling.scratch import cached
 from shoprec.streaming.job import StreamJob
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoprec.operators import profiles
-from shoprec.operators.ordering import top_per_group
+from shoprec.scaling.ordering import top_per_group
 from shoprec.operators.profiling import WARM_RATINGS
 from shoprec.operators.reviews import PAIR, having
 from shoprec.streaming.job import StreamJob

@@ -7,7 +7,7 @@ from pathlib import Path
 import duckdb
 import numpy as np
 
-from shoprec import limits
+from shoprec.scaling import limits
 from shoprec.sources.inputs import SCHEMAS, input_path, local_frame
 
 RATINGS = "user_id string, parent_asin string, rating double, ts_ms bigint"
