@@ -3,8 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoprec.operators import evaluation, lists
+from shoprec.evaluation import ranking, ratings
+from shoprec.evaluation.reports import report_cases
+from shoprec.functions.errors import error_figures
 from shoprec.queries import deployed
+from shoprec.serving import lists
 from shoprec.sources.inputs import read_input
 
 LIST_LENGTHS = (5, 10, 20)
@@ -12,22 +15,22 @@ LIST_LENGTHS = (5, 10, 20)
 
 def relevant_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collect the products that each user rated four stars or more in the test period."""
-    return evaluation.relevant_lists(deployed.split(spark, data_dir).test)
+    return ranking.relevant_lists(deployed.split(spark, data_dir).test)
 
 
 def baseline_rating_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the error of predicting train means, the bar that a model has to clear."""
-    return evaluation.baseline_errors(deployed.split(spark, data_dir))
+    return ratings.baseline_errors(deployed.split(spark, data_dir))
 
 
 def popularity_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure precision and recall at 10 of the popular list, for returning, new and all users."""
-    return evaluation.popularity_measures(deployed.split(spark, data_dir), 10)
+    return ranking.popularity_measures(deployed.split(spark, data_dir), 10)
 
 
 def popularity_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the popular list year by year, each time built from the earlier years only."""
-    return evaluation.popularity_backtest(read_input(spark, data_dir, "reviews"), 10)
+    return ranking.popularity_backtest(read_input(spark, data_dir, "reviews"), 10)
 
 
 def _stored_list_hits(spark: SparkSession, data_dir: str, k: int) -> DataFrame:
@@ -38,13 +41,13 @@ def _stored_list_hits(spark: SparkSession, data_dir: str, k: int) -> DataFrame:
 def stored_list_user_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each user's stored top 10 against what that user liked in the test period."""
     hits = _stored_list_hits(spark, data_dir, 10)
-    return hits.select("user_id", "n_relevant", *evaluation.user_measures(10))
+    return hits.select("user_id", "n_relevant", *ranking.user_measures(10))
 
 
 def stored_list_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average the stored lists' precision and recall at lengths 5, 10 and 20."""
     hits = _stored_list_hits(spark, data_dir, max(LIST_LENGTHS))
-    return evaluation.measures_by_length(hits, LIST_LENGTHS)
+    return ranking.measures_by_length(hits, LIST_LENGTHS)
 
 
 def saved_model_rating_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,15 +56,15 @@ def saved_model_rating_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = deployed.factors(spark, data_dir).predict(rows, "als", keep_unknown=True)
     rows = deployed.network(spark, data_dir).predict(rows, "neural", keep_unknown=True)
     cases = {
-        "als": evaluation.error_figures(F.col("als")),
-        "neural": evaluation.error_figures(F.col("neural")),
-        "neural_shared": evaluation.error_figures(F.col("neural"), F.isnotnull("als")),
+        "als": error_figures(F.col("als")),
+        "neural": error_figures(F.col("neural")),
+        "neural_shared": error_figures(F.col("neural"), F.isnotnull("als")),
     }
-    return evaluation.report_cases(rows, "model", cases)
+    return report_cases(rows, "model", cases)
 
 
 def error_by_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the deployed factor model's coverage and error for new, cold and warm users."""
     split = deployed.split(spark, data_dir)
     rows = deployed.factors(spark, data_dir).predict(split.test, "prediction", keep_unknown=True)
-    return evaluation.errors_by_user_activity(rows, split.train)
+    return ratings.errors_by_user_activity(rows, split.train)

@@ -1,6 +1,12 @@
 """The results of `evaluation`, stated in DuckDB's SQL."""
 
-from shoprec.queries.deployed_sql import FACTOR_SCORES, NETWORK_SCORES, RATINGS, SPLIT, STORED_ENTRIES
+from shoprec.queries.deployed_sql import (
+    FACTOR_SCORES,
+    NETWORK_SCORES,
+    RATINGS,
+    SPLIT,
+    STORED_ENTRIES,
+)
 
 _LIKED = f"""{SPLIT},
 liked AS (

@@ -4,11 +4,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoprec.operators import lists, popularity
+from shoprec.operators import popularity
 from shoprec.queries import deployed
+from shoprec.scaling.scratch import materialize, scratch_folder
+from shoprec.serving import lists
 from shoprec.session import in_parallel
 from shoprec.sources.inputs import read_inputs, stream_input
-from shoprec.scaling.scratch import materialize, scratch_folder
 from shoprec.streaming.ingest import ReviewIngest
 from shoprec.streaming.monitoring import MonthlyModelError
 from shoprec.streaming.popularity import PopularList, WeeklyPopularity

@@ -3,13 +3,9 @@
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Iterable, Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 SCHEMAS = {
     "reviews": """
@@ -81,12 +77,3 @@ def stream_review_files(
 def _named_lines(text: DataFrame) -> DataFrame:
     file_name = F.col("_metadata.file_name").alias("file_name", metadata={"source": "path"})
     return text.select(file_name, F.col("value").alias("line"))
-
-
-def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A few rows from this process as a frame whose size Spark knows."""
-    fields = StructType.fromDDL(schema)
-    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
-    if not records:
-        return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in fields))
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoprec.functions.errors import add_error_sums, error_sums, errors_from_sums
 from shoprec.functions.times import utc_month_start
 from shoprec.models.model import Model
-from shoprec.operators import evaluation
 from shoprec.operators.reviews import PAIR, complete
 from shoprec.streaming.job import StreamJob
 
@@ -29,12 +29,12 @@ class MonthlyModelError(StreamJob):
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
         scored = self.model.predict(rows, keep_unknown=True)
-        sums = scored.groupBy("month_start").agg(*evaluation.error_sums(F.col("score")))
+        sums = scored.groupBy("month_start").agg(*error_sums(F.col("score")))
         self.months.fold(sums, _add_up, f"batch{batch}")
 
     def result(self) -> DataFrame:
-        return evaluation.finish_errors(self.months.read())
+        return self.months.read().select("month_start", "n_ratings", "n_scored", *errors_from_sums())
 
 
 def _add_up(parts: DataFrame) -> DataFrame:
-    return parts.groupBy("month_start").agg(*evaluation.add_error_sums())
+    return parts.groupBy("month_start").agg(*add_error_sums())

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from shoprec.functions.numbers import published_score
 from shoprec.functions.times import utc_week_start
-from shoprec.operators import cache, popularity
+from shoprec.operators import popularity
 from shoprec.operators.reviews import having
+from shoprec.scaling.scratch import cached
 from shoprec.scaling.skew import lookup_join
+from shoprec.serving import cache
 from shoprec.sources.cache_sinks import CacheSink, TableCache
-from shoprec.scaling.scratch import cached
 from shoprec.streaming.job import StreamJob
 
 SCORE_SCHEMA = "parent_asin string, nb_ratings bigint, score double"

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoprec.operators import cache, cascade
 from shoprec.scaling.scratch import cached
+from shoprec.serving import cache, cascade
 from shoprec.streaming.job import StreamJob
 
 

@@ -8,7 +8,8 @@ import duckdb
 import numpy as np
 
 from shoprec.scaling import limits
-from shoprec.sources.inputs import SCHEMAS, input_path, local_frame
+from shoprec.session import local_frame
+from shoprec.sources.inputs import SCHEMAS, input_path
 
 RATINGS = "user_id string, parent_asin string, rating double, ts_ms bigint"
 TINY_LIMITS = {
