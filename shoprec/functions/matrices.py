@@ -1,7 +1,7 @@
 """Conversions between Arrow columns of vectors and NumPy matrices, without per-row Python objects.
 
-A vector is a list of numbers or, packed, the bytes of its single-precision values. Spark moves and
-stores a packed vector in one piece, many times faster than it does a list.
+A vector is a list of numbers or, packed, the bytes of its single-precision values. Spark shuffles
+and stores a packed vector in one piece, many times faster than it does a list.
 """
 
 from __future__ import annotations
@@ -9,6 +9,8 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 FLOAT_BYTES = 4
 
@@ -37,6 +39,13 @@ def to_lists(values: pa.Array | np.ndarray, lengths: np.ndarray) -> pa.ListArray
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def distinct_lists(owners: np.ndarray, numbers: np.ndarray) -> pa.ListArray:
+    """For each owner 0, 1, 2 and so on, the sorted set of the 32-bit `numbers` paired with it."""
+    pairs = np.sort(owners.astype(np.int64) << 32 | numbers)
+    pairs = pairs[np.diff(pairs, prepend=-1) != 0]
+    return to_lists(pairs.astype(np.int32), np.bincount(pairs >> 32))
+
+
 def from_matrix(matrix: np.ndarray) -> pa.ListArray:
     """One list per matrix row."""
     return to_lists(matrix.ravel(), np.full(len(matrix), matrix.shape[1]))
@@ -44,6 +53,17 @@ def from_matrix(matrix: np.ndarray) -> pa.ListArray:
 
 def pack(matrix: np.ndarray) -> pa.BinaryArray:
     """One packed vector per matrix row."""
-    data = pa.py_buffer(np.ascontiguousarray(matrix, np.float32))
-    row_type = pa.binary(FLOAT_BYTES * matrix.shape[1])
-    return pa.Array.from_buffers(row_type, len(matrix), [None, data]).cast(pa.binary())
+    values = np.ascontiguousarray(matrix, np.float32)
+    row_type = pa.binary(FLOAT_BYTES * values.shape[1])
+    buffers = [None, pa.py_buffer(values)]
+    return pa.Array.from_buffers(row_type, len(values), buffers).cast(pa.binary())
+
+
+def unpacked(vector: str | Column) -> Column:
+    """A column of non-null packed vectors as lists."""
+
+    @F.arrow_udf("array<float>")
+    def unpack(vectors: pa.Array) -> pa.Array:
+        return from_matrix(to_matrix(vectors))
+
+    return unpack(vector)

@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MAX_STARS = 5.0
-SCORE_DECIMALS = 4
+SCORE_SCALE = 1e4
 PLAIN_PRICE = r"\A *[0-9]+(\.[0-9]+)? *\z"
 
 
@@ -20,7 +20,7 @@ def percent(part: Column, whole: Column) -> Column:
 
 def published_score(score: Column) -> Column:
     """A score as it is shown and cached: four decimals, halves to even."""
-    return F.bround(score.cast("double"), SCORE_DECIMALS)
+    return F.rint(score.cast("double") * SCORE_SCALE) / SCORE_SCALE
 
 
 def popularity_score(n_ratings: Column, mean_rating: Column) -> Column:

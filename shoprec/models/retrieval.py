@@ -69,7 +69,7 @@ def recommend(
     lists = materialize(lists, "first-block")
     visitors = _with_exclusions(_later_visits(lists, items, n_blocks, model.scorer), excluded)
     others = _rank_later_blocks(visitors, items, model.scorer, ties)
-    return _merge(lists, others, k if isinstance(k, int) else F.col("k"), ties)
+    return _merge(lists, others, k, ties)
 
 
 def _length(vector: str) -> Column:
@@ -168,7 +168,10 @@ def _merge(first: DataFrame, others: DataFrame, k: int | Column, ties: str) -> D
     candidates = first.select(*USER_COLUMNS, "k", F.explode_outer("recommendations")).union(
         others.select(*USER_COLUMNS, "k", F.explode("recommendations"))
     )
-    best = top_per_group(candidates, USER_COLUMNS, [F.desc("col.score"), F.asc(f"col.{ties}")], k)
+    # An empty list is one null candidate, which has to stay even if no product was asked for.
+    depth = max(k, 1) if isinstance(k, int) else F.expr("greatest(k, 1)")
+    best_first = [F.desc("col.score"), F.asc(f"col.{ties}")]
+    best = top_per_group(candidates, USER_COLUMNS, best_first, depth)
     recommendations = collect_in_order(F.col("position"), F.col("col")).alias("recommendations")
     return best.groupBy(*USER_COLUMNS).agg(recommendations)
 

@@ -25,6 +25,8 @@ Screen = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 SINGLE_PRECISION = float(np.finfo(np.float32).eps)
 UNDERFLOW = 1e-30
+# Products that pass through the layers together: few enough to stay in the processor's cache.
+TILE_ITEMS = 256
 
 
 def _lengths(vectors: np.ndarray) -> np.ndarray:
@@ -108,15 +110,21 @@ class Network:
         magnitudes = [(np.abs(weights), np.abs(bias)) for weights, bias in self.layers]
         error = SINGLE_PRECISION * (dim + sum(weights.shape[1] + 2 for weights, _ in self.layers))
 
-        def scores_and_margins(users: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            scores = users @ items.T
-            dots_and_ones = np.ones((len(items), 2), scores.dtype)
-            for row, user_part in zip(scores, users @ first[:, :dim].T):
-                dots_and_ones[:, 0] = row
-                values = dots_and_ones @ np.stack([first[:, -1], user_part])
+        def dots_to_scores(dots: np.ndarray, user_parts: np.ndarray, tile: slice) -> None:
+            terms, factors = np.ones((dots.shape[1], 2), dots.dtype), np.tile(first[:, -1], (2, 1))
+            for row, user_part in zip(dots, user_parts):
+                terms[:, 0], factors[1] = row, user_part
+                values = terms @ factors
                 for floor, weights in zip(floors, transposed):
-                    values = np.maximum(values, floor, out=values) @ weights
-                row[:] = values[:, 0] + own[:, 0]
+                    values = np.maximum(values, floor[tile], out=values) @ weights
+                row[:] = values[:, 0]
+            dots += own[tile, 0]
+
+        def scores_and_margins(users: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            scores, user_parts = users @ items.T, users @ first[:, :dim].T
+            for start in range(0, len(items), TILE_ITEMS):
+                tile = slice(start, start + TILE_ITEMS)
+                dots_to_scores(scores[:, tile], user_parts, tile)
             extremes = [np.abs(users), np.tile(largest, (len(users), 1)), _lengths(users) * longest]
             return scores, error * _forward(magnitudes, np.column_stack(extremes)) + UNDERFLOW
 

@@ -1,4 +1,4 @@
-"""What one task does to rank a block of products: screen them all fast, then score the few exactly."""
+"""What one task does to rank a block of products: screen all of them fast, score a few exactly."""
 
 from __future__ import annotations
 
@@ -12,8 +12,11 @@ from shoprec.functions.matrices import to_lists, to_matrix
 from shoprec.models.scorers import Scorer
 
 SCORES_PER_STEP = 1_000_000
-PAIRS_PER_STEP = 4096
-MIN_USERS_PER_STEP = 16
+PAIRS_PER_STEP = 2048
+MIN_USERS_PER_STEP = 48
+MAX_GROUP_SIZE = 64
+# With a margin beyond this, single precision may have overflowed, and all products are scored.
+LARGEST_MARGIN = 1e30
 
 
 class BlockRanker:
@@ -23,7 +26,8 @@ class BlockRanker:
         self.block = block.sort_by(ties).combine_chunks().to_batches()[0]
         self.vectors = to_matrix(self.block["vector"])
         self.scorer = scorer
-        self.screen = scorer.screen(self.vectors)
+        padding = -len(self.vectors) % MAX_GROUP_SIZE
+        self.screen = scorer.screen(np.pad(self.vectors, [(0, padding), (0, 0)]))
 
     def lists(self, users: pa.RecordBatch, kept: list[str]) -> Iterator[pa.RecordBatch]:
         """The columns `kept` of `users`, with each user's `recommendations`.
@@ -38,7 +42,7 @@ class BlockRanker:
 
     def _best(self, users: pa.RecordBatch) -> pa.ListArray:
         vectors, k = to_matrix(users["vector"]), users["k"].to_numpy()
-        rows, items = np.divmod(np.flatnonzero(self._shortlist(users, vectors, k)), len(self.vectors))
+        rows, items = self._shortlist(users, vectors, np.clip(k, 1, len(self.vectors)))
         scores = np.empty(len(rows))
         for start in range(0, len(rows), PAIRS_PER_STEP):
             span = slice(start, start + PAIRS_PER_STEP)
@@ -53,20 +57,18 @@ class BlockRanker:
         entries = entries.append_column("score", pa.array(scores[chosen]))
         return to_lists(entries.to_struct_array(), np.clip(k, 0, counts))
 
-    def _shortlist(self, users: pa.RecordBatch, vectors: np.ndarray, k: np.ndarray) -> np.ndarray:
-        """Mark every product whose exact score could be among its user's best `k`."""
-        scores, margins = self.screen(vectors)
-        overflowed = ~np.isfinite(scores.sum(axis=1))
-        scores[overflowed], margins[overflowed] = 0.0, np.inf
-        excluded = self._excluded(users)
-        scores[excluded] = -np.inf
-
-        bars = np.maximum(_reached_by_k(scores, k) - margins, users["floor"].to_numpy()) - margins
-        marked = scores >= np.nextafter(bars.astype(scores.dtype), -np.inf)[:, None]
-        marked[excluded] = False
-        all_tied = np.flatnonzero(margins == 0)
-        marked[all_tied] &= marked[all_tied].cumsum(axis=1) <= k[all_tied, None]
-        return marked
+    def _shortlist(
+        self, users: pa.RecordBatch, vectors: np.ndarray, k: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """In order, each (user row, product row) whose exact score could be among the best `k`."""
+        with np.errstate(over="ignore", invalid="ignore"):
+            scores, margins = self.screen(vectors)
+        is_unreliable = ~(margins < LARGEST_MARGIN)
+        scores[is_unreliable], margins[is_unreliable] = 0.0, np.inf
+        scores[:, len(self.vectors) :] = scores[self._excluded(users)] = -np.inf
+        for all_tied in np.flatnonzero(margins == 0):
+            scores[all_tied, np.isfinite(scores[all_tied]).cumsum() > k[all_tied]] = -np.inf
+        return _near_the_top(scores, k, margins, users["floor"].to_numpy())
 
     def _excluded(self, users: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         if "excluded" not in users.schema.names:
@@ -76,14 +78,24 @@ class BlockRanker:
         return np.repeat(np.arange(len(users)), lengths), items.to_numpy()
 
 
-def _reached_by_k(scores: np.ndarray, k: np.ndarray) -> np.ndarray:
-    """Per row, a value that at least `k` of its scores reach, close to the k-th largest.
+def _near_the_top(
+    scores: np.ndarray, k: np.ndarray, margins: np.ndarray, floors: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The finite cells that, within the margin, reach their row's floor and k-th largest score.
 
-    The k-th largest among the maxima of many groups of columns is one, and much cheaper to find.
+    The columns are read once, for the maxima of many small groups. At least `k` scores reach the
+    k-th largest maximum, so only the few groups that come close to it are opened again.
     """
     n_rows, n_columns = scores.shape
-    k = np.clip(k, 1, n_columns)
-    group_size = max(1, n_columns // (16 * int(k.max())))
-    n_groups = n_columns // group_size
-    maxima = scores[:, : group_size * n_groups].reshape(n_rows, group_size, n_groups).max(axis=1)
-    return np.sort(maxima, axis=1)[np.arange(n_rows), n_groups - k]
+    group_size = MAX_GROUP_SIZE
+    while group_size > 1 and n_columns // group_size < 16 * int(k.max()):
+        group_size //= 2
+    groups = scores.reshape(n_rows, group_size, -1)
+    maxima = groups.max(axis=1)
+    reached = np.sort(maxima, axis=1)[np.arange(n_rows), -k]
+    bars = np.maximum(reached - margins, floors) - margins
+    bars = np.maximum(bars, np.finfo(scores.dtype).min)[:, None]
+    rows, numbers = np.divmod(np.flatnonzero(maxima >= bars), maxima.shape[1])
+    hits, members = np.divmod(np.flatnonzero(groups[rows, :, numbers] >= bars[rows]), group_size)
+    cells = np.ravel_multi_index((rows[hits], members, numbers[hits]), groups.shape)
+    return np.divmod(np.sort(cells), n_columns)

@@ -14,20 +14,21 @@ from shoprec.operators.reviews import having, identified
 from shoprec.scaling.ordering import top_per_group, top_rows
 
 
+def _with_score(figures: DataFrame) -> DataFrame:
+    return figures.withColumn("score", popularity_score(F.col("nb_ratings"), F.col("avg_rating")))
+
+
 def product_scores(reviews: DataFrame, *within: str | Column) -> DataFrame:
     """`nb_ratings`, `avg_rating` and `score` per product and `within` group. Takes a stream too."""
-    return (
-        identified(reviews)
-        .groupBy(*within, "parent_asin")
-        .agg(F.count("*").alias("nb_ratings"), F.avg("rating").alias("avg_rating"))
-        .withColumn("score", popularity_score(F.col("nb_ratings"), F.col("avg_rating")))
-    )
+    figures = F.count("*").alias("nb_ratings"), F.avg("rating").alias("avg_rating")
+    return _with_score(identified(reviews).groupBy(*within, "parent_asin").agg(*figures))
 
 
-def popularity_table(reviews: DataFrame, products: DataFrame) -> DataFrame:
-    """Every reviewed product's score, per catalog row; missing details stay null."""
+def popularity_table(summaries: DataFrame, products: DataFrame) -> DataFrame:
+    """The score of each product's rating summary, per catalog row; missing details stay null."""
+    figures = summaries.selectExpr("parent_asin", "total_ratings AS nb_ratings", "avg_rating")
     details = products.select("parent_asin", "title", "main_category")
-    return with_details(product_scores(reviews), details)
+    return with_details(_with_score(figures), details)
 
 
 def _best_first() -> list[Column]:

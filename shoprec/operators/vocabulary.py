@@ -33,6 +33,7 @@ class Side(NamedTuple):
 USERS = Side("user", "user_id", "user_idx")
 ITEMS = Side("item", "parent_asin", "item_idx")
 SIDES = (USERS, ITEMS)
+INDEX_PAIR = [USERS.idx, ITEMS.idx]
 
 
 class Vocabularies(NamedTuple):
@@ -50,12 +51,18 @@ def _most_frequent_first(side: Side) -> list[Column]:
     return [F.desc("n_ratings"), F.asc(side.id)]
 
 
-def build_vocabulary(reviews: DataFrame, side: Side) -> DataFrame:
-    """Number one side's ids from 0, most frequent first and then by id, with their `n_ratings`."""
-    numbered = number_rows(_frequencies(reviews, side), _most_frequent_first(side), side.idx)
+def number_ids(ids: DataFrame, side: Side, frequency: str = "n_ratings") -> DataFrame:
+    """Number distinct ids from 0, by the column `frequency` descending and then by id."""
+    counted = ids.selectExpr(side.id, f"{frequency} AS n_ratings")
+    numbered = number_rows(counted, _most_frequent_first(side), side.idx)
     return numbered.select(side.id, side.idx, "n_ratings")
 
 
+def build_vocabulary(reviews: DataFrame, side: Side) -> DataFrame:
+    """One side's ids with their index, the most frequent first, and their `n_ratings`."""
+    return number_ids(_frequencies(reviews, side), side)
+
+
 def build_vocabularies(reviews: DataFrame) -> Vocabularies:
     """The vocabularies of both sides."""
     builds = (partial(build_vocabulary, reviews, side) for side in SIDES)

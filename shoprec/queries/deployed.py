@@ -6,7 +6,9 @@ from shoprec.models.model import Model, factor_model, network_model
 from shoprec.operators.reviews import RATING_COLUMNS
 from shoprec.operators.split import Split, split_by_time
 from shoprec.operators.vocabulary import Vocabularies
+from shoprec.plans.features import TRAINING_INPUTS, FeatureBuild
 from shoprec.sources.inputs import read_input, read_inputs
+from shoprec.sources.warehouse import Warehouse
 
 
 def vocabularies(spark: SparkSession, data_dir: str) -> Vocabularies:
@@ -29,3 +31,9 @@ def network(spark: SparkSession, data_dir: str) -> Model:
 def split(spark: SparkSession, data_dir: str) -> Split:
     """The ratings, without the reviews' other columns, split 80/20 at the exact cut."""
     return split_by_time(read_input(spark, data_dir, "reviews").select(RATING_COLUMNS))
+
+
+def stored_split(spark: SparkSession, data_dir: str) -> Warehouse:
+    """A fresh warehouse with that split and its vocabularies, as the training stages read them."""
+    ratings = read_input(spark, data_dir, "reviews").select(RATING_COLUMNS)
+    return FeatureBuild(Warehouse.scratch(spark), ratings).start(TRAINING_INPUTS).warehouse

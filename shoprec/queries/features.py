@@ -23,7 +23,7 @@ def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all eight feature tables, with an approximate time cut, and summarise them."""
     inputs = read_inputs(spark, data_dir, "reviews", "products")
     build = FeatureBuild(Warehouse.scratch(spark), *inputs, split.APPROXIMATE_CUT_TOLERANCE)
-    return build.write().summary()
+    return build.start().summary()
 
 
 def resume_feature_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,8 +31,7 @@ def resume_feature_build(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = read_inputs(spark, data_dir, "reviews", "products")
     warehouse = Warehouse.scratch(spark)
     stop = features.OUTPUTS.index(features.USER_PROFILES) + 1
-    FeatureBuild(warehouse, *inputs).write(features.OUTPUTS[:stop])
-    left_behind = [name for name in features.OUTPUTS if warehouse.has(name)]
+    left_behind = FeatureBuild(warehouse, *inputs).start(features.OUTPUTS[:stop]).finished()
     FeatureBuild(warehouse, *inputs).resume()
     return warehouse.audit(*features.OUTPUTS).select(
         "artifact",
@@ -97,7 +96,8 @@ def user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def item_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each product's rating summary and popularity with its catalog details."""
-    items = profiles.item_profiles(*read_inputs(spark, data_dir, "reviews", "products"))
+    reviews, products = read_inputs(spark, data_dir, "reviews", "products")
+    items = profiles.item_profiles(profiles.item_summaries(reviews), products)
     return Warehouse.scratch(spark).write(features.ITEM_PROFILES, items)
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoprec.operators import popularity
+from shoprec.operators import popularity, profiles
 from shoprec.plans import features
 from shoprec.sources.inputs import read_input, read_inputs
 from shoprec.sources.warehouse import Warehouse
@@ -11,7 +11,8 @@ from shoprec.sources.warehouse import Warehouse
 
 def popularity_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every reviewed product's popularity with its title and category."""
-    table = popularity.popularity_table(*read_inputs(spark, data_dir, "reviews", "products"))
+    reviews, products = read_inputs(spark, data_dir, "reviews", "products")
+    table = popularity.popularity_table(profiles.item_summaries(reviews), products)
     return Warehouse.scratch(spark).write(features.POPULARITY, table)
 
 

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoprec.scaling.scratch import materialize
-from shoprec.session import local_frame
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column], name: str, start: int = 0) -> DataFrame:
@@ -24,13 +23,12 @@ def number_rows(rows: DataFrame, order: Sequence[Column], name: str, start: int
         "ranges",
     )
     extents = ranges.groupBy("_range").agg(F.min("_id"), F.count("*")).collect()
-    shifts = []
+    shifts = [0] * (1 + max((number for number, _, _ in extents), default=0))
     for number, first_id, size in sorted(extents):
-        shifts.append((number, start - first_id))
+        shifts[number] = start - first_id
         start += size
-    one_per_task = local_frame(rows.sparkSession, shifts, "_range int, _shift bigint")
-    numbered = ranges.join(F.broadcast(one_per_task), "_range")
-    return numbered.select(*rows.columns, (F.col("_id") + F.col("_shift")).alias(name))
+    shift = F.expr(f"array({', '.join(map(str, shifts))})[_range]")
+    return ranges.select(*rows.columns, (F.col("_id") + shift).alias(name))
 
 
 def top_rows(rows: DataFrame, order: Sequence[Column], k: int, name: str = "position") -> DataFrame:

@@ -10,6 +10,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoprec.scaling import limits
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _choosing_root = threading.Lock()
@@ -28,7 +30,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def _temporary_folder(master: str) -> str:
-    if not master.startswith("local"):
+    if master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
     folder = tempfile.mkdtemp(prefix="shoprec-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)
@@ -41,11 +43,16 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/{application}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, reader: SparkSession | None = None) -> DataFrame:
     """Compute `rows` once and go on from the written table, whose true size Spark then knows."""
     path = scratch_folder(rows.sparkSession, label)
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
+
+
+def materialize_if_large(rows: DataFrame, label: str) -> DataFrame:
+    """Write `rows` down only if computing them several times would cost more."""
+    return rows if limits.is_small(rows) else materialize(rows, label)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoprec.scaling import limits
+from shoprec.scaling.scratch import materialize
 from shoprec.session import local_frame
 
 # A key outside the 10,000 most frequent holds less than a 10,000th of the rows. It is joined as
@@ -24,12 +25,6 @@ def bucket_of(n_buckets: int | Column, *columns: str | Column) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(n_buckets)).cast("int")
 
 
-def group_by_bucket(rows: DataFrame, bucket: str, n_buckets: int) -> GroupedData:
-    """Group by a column of numbers below `n_buckets`, dealing the groups evenly to the tasks."""
-    n_tasks = min(n_buckets, limits.wide_task_count(rows.sparkSession))
-    return rows.repartitionById(n_tasks, bucket).groupBy(bucket)
-
-
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Give every core a share of `rows` ahead of costly work per row, such as parsing or exploding.
 
@@ -63,14 +58,14 @@ def lookup_join(
     if hot is None:
         return rows.join(table, keys, how)
 
-    def with_pieces(side: DataFrame) -> DataFrame:
+    def with_salt_count(side: DataFrame) -> DataFrame:
         marked = side.join(F.broadcast(hot), F.xxhash64(*keys) == F.col("_key"), "left")
         return marked.withColumn("_pieces", F.coalesce("_pieces", F.lit(1))).drop("_key")
 
     # The input partition is the salt: it parts exact copies too, and a retried task repeats it.
-    salted = with_pieces(rows).withColumn("_salt", F.spark_partition_id() % F.col("_pieces"))
+    salted = with_salt_count(rows).withColumn("_salt", F.spark_partition_id() % F.col("_pieces"))
     every_salt = F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1))
-    copied = with_pieces(table).withColumn("_salt", every_salt)
+    copied = with_salt_count(table).withColumn("_salt", every_salt)
     return salted.drop("_pieces").join(copied.drop("_pieces"), [*keys, "_salt"], how).drop("_salt")
 
 
@@ -97,17 +92,21 @@ def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:
     return local_frame(spark, hot, "_key bigint, _pieces int") if hot else None
 
 
-def split_heavy_keys(
-    rows: DataFrame, key: str, spread_by: Sequence[str], piece_rows: int, traffic: DataFrame
+def heavy_keys(rows: DataFrame, key: str, piece_rows: int) -> DataFrame | None:
+    """Every `key` with more than `piece_rows` rows and the `n_pieces` it needs; None if none has."""
+    n_pieces = F.ceil(F.count("*") / piece_rows).cast("int").alias("n_pieces")
+    heavy = rows.groupBy(key).agg(n_pieces).where("n_pieces > 1")
+    return None if heavy.isEmpty() else materialize(heavy, "heavy-keys")
+
+
+def with_pieces(
+    rows: DataFrame, heavy: DataFrame | None, spread_by: Sequence[str], traffic: DataFrame
 ) -> DataFrame:
-    """Add `piece` and `n_pieces`, cutting each key with over `piece_rows` rows in `traffic` evenly.
+    """Add `piece` and `n_pieces`, cutting each of the `heavy_keys` evenly. Others are one piece.
 
-    Within a key, `rows` must differ in the columns `spread_by`. A light key is one piece, number 0.
+    Within a key, `rows` must differ in the columns `spread_by`.
     """
-    n_pieces = F.ceil(F.count("*") / piece_rows).cast("int").alias("n_pieces")
-    heavy = traffic.groupBy(key).agg(n_pieces).where("n_pieces > 1")
-    return (
-        lookup_join(rows, heavy, key, "left", traffic)
-        .withColumn("n_pieces", F.coalesce("n_pieces", F.lit(1)))
-        .withColumn("piece", bucket_of(F.col("n_pieces"), *spread_by))
-    )
+    if heavy is None:
+        return rows.withColumns({"n_pieces": F.lit(1), "piece": F.lit(0)})
+    counted = lookup_join(rows, heavy, heavy.columns[0], "left", traffic).fillna({"n_pieces": 1})
+    return counted.withColumn("piece", bucket_of(F.col("n_pieces"), *spread_by))

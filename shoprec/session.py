@@ -1,4 +1,4 @@
-"""Starting a Spark session, and two things that jobs do with one beside reading and writing."""
+"""Starting a Spark session, and what jobs do with one beside reading and writing."""
 
 from __future__ import annotations
 
@@ -35,6 +35,14 @@ def create_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A second session that differs from `spark` in these settings; `spark` stays as it is."""
+    sibling = spark.newSession()
+    for key, value in {**spark.conf.getAll, **settings}.items() - sibling.conf.getAll.items():
+        sibling.conf.set(key, value)
+    return sibling
+
+
 def in_parallel(spark: SparkSession, *jobs: Callable[[], Any]) -> list:
     """Run independent Spark actions at the same time and return their results in order."""
     if len(jobs) < 2:

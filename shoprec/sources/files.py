@@ -33,6 +33,12 @@ def make_folder(spark: SparkSession, path: str) -> bool:
     return file_system.mkdirs(located)
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Write an empty file, whose time of change then marks this moment."""
+    file_system, located = _locate(spark, path)
+    file_system.create(located).close()
+
+
 def finished_folders(spark: SparkSession, parent: str) -> list[str]:
     """The sorted names of the folders directly in `parent` whose write was committed."""
     file_system, pattern = _locate(spark, f"{parent}/*/{SUCCESS_MARKER}")

@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import posixpath
-from dataclasses import dataclass
-from functools import reduce
+from dataclasses import dataclass, field
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shoprec.scaling.scratch import scratch_folder
-from shoprec.session import local_frame
+from shoprec.session import in_parallel, local_frame
 from shoprec.sources import files
 
+DELTA = "delta"
+
 
 class MissingTableError(LookupError):
     """A table that a job needs was never written, or its write did not finish."""
@@ -25,6 +28,7 @@ class Warehouse:
     spark: SparkSession
     root: str
     format: str = "parquet"
+    _schemas: dict[str, StructType] = field(default_factory=dict, init=False, compare=False)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -38,21 +42,23 @@ class Warehouse:
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the table and return it as read back."""
         rows.write.format(self.format).mode("overwrite").save(self.path(name))
-        reader = self.spark.read.format(self.format)
-        if self.format != "delta":
-            reader = reader.schema(rows.schema)
-        return reader.load(self.path(name))
+        if self.format != DELTA:
+            self._schemas[name] = rows.schema
+        return self._load(name)
 
     def read(self, name: str) -> DataFrame:
         """The table; a half-written one is refused."""
         self.require(name)
-        return self.spark.read.format(self.format).load(self.path(name))
+        return self._load(name)
+
+    def read_all(self, *names: str) -> list[DataFrame]:
+        """Several tables, in the order named."""
+        return in_parallel(self.spark, *(partial(self.read, name) for name in names))
 
     def written_ms(self, name: str) -> int | None:
         """When the table's write was committed, or None if none was."""
-        markers = (f"{self.path(name)}/{marker}" for marker in (files.SUCCESS_MARKER, "_delta_log"))
-        times = (files.modified_ms(self.spark, marker) for marker in markers)
-        return next((time for time in times if time is not None), None)
+        marker = "_delta_log" if self.format == DELTA else files.SUCCESS_MARKER
+        return files.modified_ms(self.spark, f"{self.path(name)}/{marker}")
 
     def has(self, name: str) -> bool:
         """Whether the table was written to the end."""
@@ -78,3 +84,7 @@ class Warehouse:
             )
 
         return reduce(DataFrame.union, map(inspect, names))
+
+    def _load(self, name: str) -> DataFrame:
+        """Knowing the schema of what was just written saves a job that looks at the files."""
+        return self.spark.read.load(self.path(name), self.format, self._schemas.get(name))

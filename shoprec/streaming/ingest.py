@@ -23,14 +23,14 @@ class ReviewIngest(StreamJob):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return parsing.parse_lines(stream.select("file_name", "line"))
+        return stream.select("file_name", "line")
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
-        with cached(rows):
+        with cached(parsing.parse_lines(rows)) as parsed:
             in_parallel(
                 self.spark,
-                partial(self.reviews.append, parsing.accepted(rows), batch),
-                partial(self.quarantine.append, parsing.rejected(rows), batch),
+                partial(self.reviews.append, parsing.accepted(parsed), batch),
+                partial(self.quarantine.append, parsing.rejected(parsed), batch),
             )
 
     def result(self) -> DataFrame:

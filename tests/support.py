@@ -50,7 +50,7 @@ def sql(data_dir, statement):
             path = Path(input_path(data_dir, name))
             files = path / "*.parquet" if path.is_dir() else path
             database.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
-        return database.execute(statement).to_arrow_table()
+        return database.sql(statement).to_arrow_table()
 
 
 def assert_same_table(actual, expected):
