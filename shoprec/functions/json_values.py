@@ -1,15 +1,14 @@
-"""Strict JSON reading.
+"""Strict JSON reading, as SQL expressions over a text column.
 
-`from_json` forgives too much for a quality gate: it turns numbers into strings, reads on past some
-syntax errors and ignores whatever follows the first value. Variants are parsed strictly and keep
-each value's own JSON type. An object that names a field twice is ambiguous and counts as invalid.
+On its own, `from_json` forgives too much for a quality gate: it turns numbers into strings, reads
+on past some syntax errors and ignores whatever follows the first value.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Spark's name for a variant's type, without its parameters: the kind of JSON value that it is.
@@ -25,53 +24,59 @@ JSON_KINDS = {
 }
 # The variant types that may fill a column of each scalar type.
 ACCEPTED_TYPES = {
-    "string": ["STRING"],
-    "bigint": ["BIGINT"],
-    "double": ["BIGINT", "DECIMAL", "DOUBLE"],
-    "boolean": ["BOOLEAN"],
+    "string": "'STRING'",
+    "bigint": "'BIGINT'",
+    "double": "'BIGINT', 'DECIMAL', 'DOUBLE'",
+    "boolean": "'BOOLEAN'",
 }
-PARSED_COLUMN = "_json"
+STRICT_OPTIONS = """map(
+    'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
+    'columnNameOfCorruptRecord', 'broken')"""
 
 
-@dataclass(frozen=True)
-class JsonText:
-    """The JSON in the string column `name`. Its expressions work on rows that `parse` returned."""
+def once(parse: str) -> Column:
+    """A parse as the output of a generator, which Spark does not copy into the filters after it."""
+    return F.expr(f"explode(array({parse}))")
 
-    name: str
 
-    def parse(self, rows: DataFrame) -> DataFrame:
-        """Add the parsed text as `PARSED_COLUMN`."""
-        # The parser stops after one value. Parsing [text, hash of text] exposes trailing content:
-        # the hash is the second element only if the text held one value and nothing more.
-        sealed = f"concat('[', {self.name}, ',', xxhash64({self.name}), ']')"
-        # As the output of a generator, the text is parsed once however many filters follow.
-        return rows.withColumn(PARSED_COLUMN, F.expr(f"explode(array(try_parse_json({sealed})))"))
+def whole_value(text: str, sql_type: str) -> str:
+    """The text as `sql_type`; null unless it is exactly one JSON value that fits the type."""
+    # The hash is found behind the text only if the text did not break out of its brackets.
+    sealed = f"""concat('{{"found":[', {text}, '],"seal":', xxhash64({text}), '}}')"""
+    envelope = f"found array<{sql_type}>, seal bigint, broken string"
+    is_whole = f"e.broken IS NULL AND e.seal = xxhash64({text}) AND size(e.found) = 1"
+    parsed = f"from_json({sealed}, '{envelope}', {STRICT_OPTIONS})"
+    return f"transform(array({parsed}), e -> if({is_whole}, e.found[0], NULL))[0]"
 
-    def is_object(self) -> Column:
-        """Whether the text is exactly one JSON object."""
-        return self._is_one_value() & F.col(self.name).rlike(r"^\s*\{")
 
-    def is_array(self) -> Column:
-        """Whether the text is exactly one JSON array."""
-        return self._is_one_value() & F.col(self.name).rlike(r"^\s*\[")
+def typed_object(text: str, fields: Mapping[str, str]) -> str:
+    """The text as a struct of `fields`; null unless it is exactly one JSON object.
 
-    def value(self, sql_type: str, path: str = "") -> Column:
-        """The value, or its part at `path`, cast to `sql_type`; null where that fails."""
-        return F.expr(f"try_variant_get({PARSED_COLUMN}, '$[0]{path}', '{sql_type}')")
+    A field that is absent or of another JSON type is null. That takes variants, which keep each
+    value's own type but are slow, so they are used only where a direct parse fails or could have
+    made a string of something else.
+    """
+    strings = "|".join(name for name, sql_type in fields.items() if sql_type == "string")
+    # A string field followed by neither a quote nor null, or a letter hidden in an escape.
+    is_doubtful = rf"""{text} RLIKE r'"(?:{strings})"\s*+:\s*+[^"n]|\\u00[4-7]'"""
+    direct = whole_value(text, _struct_type(fields))
+    variants = whole_value(text, _struct_type(dict.fromkeys(fields, "variant")))
+    checked = ", ".join(f"{_typed(f'o.{name}', kind)} AS {name}" for name, kind in fields.items())
+    careful = f"transform(array({variants}), o -> if(o IS NULL, NULL, struct({checked})))[0]"
+    return f"coalesce(if({is_doubtful}, NULL, {direct}), {careful})"
 
-    def field(self, name: str, sql_type: str) -> Column:
-        """A top-level field as `sql_type`; null if it is absent, null or of another JSON type."""
-        value = self.value(sql_type, f".{name}")
-        if sql_type not in ACCEPTED_TYPES:
-            return value
-        found = F.substring_index(F.schema_of_variant(self.value("variant", f".{name}")), "(", 1)
-        return F.when(found.isin(ACCEPTED_TYPES[sql_type]), value)
 
-    def _is_one_value(self) -> Column:
-        seal = F.try_variant_get(PARSED_COLUMN, "$[1]", "bigint")
-        return seal.eqNullSafe(F.xxhash64(self.name))
+def variant_type(value: str) -> str:
+    """A variant's type as a key of `JSON_KINDS`."""
+    return f"substring_index(substring_index(schema_of_variant({value}), '<', 1), '(', 1)"
 
 
-def variant_type(value: Column) -> Column:
-    """A variant's type as a key of `JSON_KINDS`."""
-    return F.substring_index(F.substring_index(F.schema_of_variant(value), "<", 1), "(", 1)
+def _struct_type(fields: Mapping[str, str]) -> str:
+    return f"struct<{', '.join(f'{name}: {sql_type}' for name, sql_type in fields.items())}>"
+
+
+def _typed(value: str, sql_type: str) -> str:
+    converted = f"try_variant_get({value}, '$', '{sql_type}')"
+    if sql_type not in ACCEPTED_TYPES:
+        return converted
+    return f"if({variant_type(value)} IN ({ACCEPTED_TYPES[sql_type]}), {converted}, NULL)"

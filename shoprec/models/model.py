@@ -30,15 +30,23 @@ class Model:
         """The model for the `parent_asin`s in `items` only."""
         return replace(self, items=self.items.join(items.select(ITEMS.id), ITEMS.id, "left_semi"))
 
-    def predict(self, pairs: DataFrame, name: str = "score", keep_unknown: bool = False) -> DataFrame:
+    def predict(
+        self,
+        pairs: DataFrame,
+        name: str = "score",
+        keep_unknown: bool = False,
+        traffic: DataFrame | None = None,
+    ) -> DataFrame:
         """Add the score of each (user_id, parent_asin) row as column `name`.
 
-        Rows with an id that the model lacks are dropped, or kept with a null score.
+        Rows with an id that the model lacks are dropped, or kept with a null score. If `pairs` is
+        costly to compute, name the table that it comes from as `traffic` to look for hot ids there.
         """
+        traffic = pairs if traffic is None else traffic
         rows, how = pairs, "left" if keep_unknown else "inner"
         for side, table in zip(SIDES, (self.users, self.items)):
             vectors = table.select(side.id, F.col("vector").alias(f"_{side.kind}"))
-            rows = lookup_join(rows, vectors, side.id, how, traffic=pairs)
+            rows = lookup_join(rows, vectors, side.id, how, traffic)
         score = self.scorer.column(F.col("_user"), F.col("_item"))
         return rows.select(*pairs.columns, score.alias(name))
 

@@ -1,14 +1,14 @@
 """How a user's vector and a product's vector become a score.
 
 Each scorer has three forms. `column` is a Spark expression for given pairs. `pairs` is the same
-double-precision value in NumPy, computed row by row so that equal vectors tie exactly wherever they
+double-precision value in NumPy, computed such that equal vectors tie exactly wherever they
 stand. `screen` scores users against a whole block of products in single precision, with a margin
 per user that bounds its error; a margin of zero means that all of that user's scores are equal.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,7 +26,9 @@ Screen = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
 SINGLE_PRECISION = float(np.finfo(np.float32).eps)
 UNDERFLOW = 1e-30
 # Products that pass through the layers together: few enough to stay in the processor's cache.
-TILE_ITEMS = 256
+TILE_ITEMS = 384
+# A multiple of every row count that matrix libraries process at once.
+TILE_PAIRS = 192
 
 
 def _lengths(vectors: np.ndarray) -> np.ndarray:
@@ -131,11 +133,15 @@ class Network:
         return scores_and_margins
 
 
-def _forward(layers, inputs: np.ndarray) -> np.ndarray:
+def _forward(layers: Sequence[Layer], inputs: np.ndarray) -> np.ndarray:
+    """Rows pass in full, equal tiles, so that none is summed differently for its place."""
+    values = np.pad(inputs, [(0, -len(inputs) % TILE_PAIRS), (0, 0)])
+    values = values.reshape(-1, TILE_PAIRS, inputs.shape[1])
     for weights, bias in layers:
-        outputs = (weights.astype(np.float64) @ inputs[:, :, None])[:, :, 0] + bias
-        inputs = np.maximum(outputs, 0.0)
-    return outputs[:, 0]
+        outputs = values @ weights.T.astype(np.float64)
+        outputs += bias
+        values = np.maximum(outputs, 0.0)
+    return outputs.ravel()[: len(inputs)]
 
 
 Scorer = DotProduct | Network

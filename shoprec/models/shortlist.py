@@ -11,9 +11,9 @@ import pyarrow.compute as pc
 from shoprec.functions.matrices import to_lists, to_matrix
 from shoprec.models.scorers import Scorer
 
-SCORES_PER_STEP = 1_000_000
-PAIRS_PER_STEP = 2048
-MIN_USERS_PER_STEP = 48
+SCORES_PER_STEP = 500_000
+PAIRS_PER_STEP = 1536
+STEPS_PER_BATCH = 16
 MAX_GROUP_SIZE = 64
 # With a margin beyond this, single precision may have overflowed, and all products are scored.
 LARGEST_MARGIN = 1e30
@@ -35,10 +35,11 @@ class BlockRanker:
         A user has a `vector`, wants `k` products, has no use for scores below `floor`, and may list
         the item_idx values that are `excluded`.
         """
-        step = max(MIN_USERS_PER_STEP, SCORES_PER_STEP // len(self.vectors))
-        for start in range(0, len(users), step):
-            some = users.slice(start, step)
-            yield some.select(kept).append_column("recommendations", self._best(some))
+        n_items, width = self.vectors.shape
+        step = max(width, SCORES_PER_STEP // n_items)
+        for batch in _slices(users, STEPS_PER_BATCH * step):
+            lists = pa.concat_arrays([self._best(some) for some in _slices(batch, step)])
+            yield batch.select(kept).append_column("recommendations", lists)
 
     def _best(self, users: pa.RecordBatch) -> pa.ListArray:
         vectors, k = to_matrix(users["vector"]), users["k"].to_numpy()
@@ -78,6 +79,10 @@ class BlockRanker:
         return np.repeat(np.arange(len(users)), lengths), items.to_numpy()
 
 
+def _slices(rows: pa.RecordBatch, size: int) -> Iterator[pa.RecordBatch]:
+    return (rows.slice(start, size) for start in range(0, len(rows), size))
+
+
 def _near_the_top(
     scores: np.ndarray, k: np.ndarray, margins: np.ndarray, floors: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -33,9 +33,9 @@ def popularity_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking.popularity_backtest(read_input(spark, data_dir, "reviews"), 10)
 
 
-def _stored_list_hits(spark: SparkSession, data_dir: str, k: int) -> DataFrame:
+def _stored_list_hits(spark: SparkSession, data_dir: str, *lengths: int) -> DataFrame:
     stored, test = read_input(spark, data_dir, "stored_lists"), deployed.split(spark, data_dir).test
-    return lists.stored_list_hits(stored, deployed.vocabularies(spark, data_dir), test, k)
+    return lists.stored_list_hits(stored, deployed.vocabularies(spark, data_dir), test, lengths)
 
 
 def stored_list_user_hits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,15 +46,14 @@ def stored_list_user_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_list_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average the stored lists' precision and recall at lengths 5, 10 and 20."""
-    hits = _stored_list_hits(spark, data_dir, max(LIST_LENGTHS))
+    hits = _stored_list_hits(spark, data_dir, *LIST_LENGTHS)
     return ranking.measures_by_length(hits, LIST_LENGTHS)
 
 
 def saved_model_rating_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure both deployed models on the rows each can score, and on the rows they share."""
-    rows = deployed.split(spark, data_dir).test
-    rows = deployed.factors(spark, data_dir).predict(rows, "als", keep_unknown=True)
-    rows = deployed.network(spark, data_dir).predict(rows, "neural", keep_unknown=True)
+    models = {"als": deployed.factors(spark, data_dir), "neural": deployed.network(spark, data_dir)}
+    rows = ratings.with_predictions(deployed.split(spark, data_dir).test, models)
     cases = {
         "als": error_figures(F.col("als")),
         "neural": error_figures(F.col("neural")),

@@ -95,6 +95,14 @@ SELECT request_id, 'anonymous' AS user_id, if(popular IS NULL, 'none', 'cold_sta
        {_ANSWER}
 FROM (SELECT *, coalesce(popular, [])[:k] AS entries FROM requests WHERE endpoint = 'popular')"""
 
+STATS_ANSWERS = """
+SELECT request_id, requested_ms, (SELECT count(*) FROM model_users) AS n_users,
+       (SELECT count(*) FROM model_products) AS n_items,
+       (SELECT count(*) FILTER (expires_ms > requested_ms)
+        FROM (SELECT arg_max(written_ms + 1000 * ttl_seconds, (written_ms, write_id)) AS expires_ms
+              FROM cache_writes WHERE written_ms <= requested_ms GROUP BY cache_key)) AS n_keys
+FROM (SELECT DISTINCT * FROM rec_requests WHERE endpoint = 'stats')"""
+
 DAILY_SOURCE_MIX = f"""
 WITH {_REQUESTS}
 SELECT *, n_requests / sum(n_requests) OVER (PARTITION BY request_date) AS share

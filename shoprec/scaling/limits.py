@@ -5,6 +5,7 @@ No limit drops or adds a row. Each can be set on the Spark session.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,10 +47,12 @@ def is_small(rows: DataFrame) -> bool:
     return input_bytes(rows) <= SMALL_INPUT_BYTES.of(rows.sparkSession)
 
 
-def is_broadcast_by_spark(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate of `rows` is under its threshold for broadcast joins."""
-    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
+def broadcast_loads(rows: DataFrame) -> float:
+    """Spark's size estimate of `rows` over its limit for broadcast joins: up to 1, it broadcasts."""
+    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    if limit <= 0:
+        return math.inf
+    return min(int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()), 2**63) / limit
 
 
 def wide_task_count(spark: SparkSession) -> int:

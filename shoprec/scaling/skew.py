@@ -16,6 +16,9 @@ from shoprec.session import local_frame
 MAX_SALTED_KEYS = 10_000
 # How often a key of the limit's size shows up, on average, while key sizes are estimated.
 SIGHTINGS_PER_PIECE = 50
+# Spark overestimates filtered and grouped tables. One that misses its broadcast limit by less than
+# this factor is written down first, which shows its true size.
+MAX_OVERESTIMATE = 100
 # Stored bytes per task: too few to be worth a task, and enough that a scan splits them by itself.
 MIN_TASK_BYTES, ROW_GROUP_BYTES = 128 * 2**10, 128 * 2**20
 
@@ -52,12 +55,17 @@ def lookup_join(
     """
     keys = [on] if isinstance(on, str) else list(on)
     traffic = rows if traffic is None else traffic
-    if limits.is_small(traffic) or limits.is_broadcast_by_spark(table):
-        return rows.join(table, keys, how)
-    hot = _hot_keys(traffic, keys)
-    if hot is None:
+    if limits.is_small(traffic):
         return rows.join(table, keys, how)
+    if 1 < limits.broadcast_loads(table) <= MAX_OVERESTIMATE:
+        table = materialize(table, "lookup")
+    hot = None if limits.broadcast_loads(table) <= 1 else _hot_keys(traffic, keys)
+    return rows.join(table, keys, how) if hot is None else _salted_join(rows, table, keys, how, hot)
+
 
+def _salted_join(
+    rows: DataFrame, table: DataFrame, keys: list[str], how: str, hot: DataFrame
+) -> DataFrame:
     def with_salt_count(side: DataFrame) -> DataFrame:
         marked = side.join(F.broadcast(hot), F.xxhash64(*keys) == F.col("_key"), "left")
         return marked.withColumn("_pieces", F.coalesce("_pieces", F.lit(1))).drop("_key")

@@ -21,6 +21,11 @@ DEFAULT_SETTINGS = {
     # Training leaves shuffle files and checkpoints behind at every step; release them as it goes.
     "spark.cleaner.periodicGC.interval": "5min",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streams keep state per user or product, which must not have to fit in an executor's heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # Recording the Python line behind every column expression costs more than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -15,7 +15,10 @@ def spark():
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
+            "spark.default.parallelism": "2",
             "spark.driver.memory": "6g",
+            # The jobs are too short for the optimising compiler to pay off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.ui.showConsoleProgress": "false",
             # Far from UTC, so that a result that depends on the zone fails its test.
             "spark.sql.session.timeZone": "Pacific/Kiritimati",

@@ -1,12 +1,15 @@
 """Helpers for building small frames and comparing results."""
 
 import math
+import re
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import numpy as np
 
+from shoprec.queries.deployed_sql import SPLIT
 from shoprec.scaling import limits
 from shoprec.session import local_frame
 from shoprec.sources.inputs import SCHEMAS, input_path
@@ -15,7 +18,7 @@ RATINGS = "user_id string, parent_asin string, rating double, ts_ms bigint"
 TINY_LIMITS = {
     limits.VECTOR_BLOCK_BYTES.setting: 2000,
     limits.KEY_ROWS.setting: 8,
-    limits.BLOCK_ROWS.setting: 200,
+    limits.BLOCK_ROWS.setting: 100,
     limits.SMALL_INPUT_BYTES.setting: 1,
     "spark.sql.autoBroadcastJoinThreshold": -1,
 }
@@ -34,6 +37,30 @@ def settings(spark, values):
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
+@contextmanager
+def side_by_side(spark, queries, data_dir):
+    """Start the queries together, since on small tables each mostly waits; yield a result getter.
+
+    No query may pair all rows of one table with all rows of another.
+    """
+
+    def run(query):
+        result = query(spark, data_dir)
+        table = result.toArrow()
+        assert not re.search("CartesianProduct|BroadcastNestedLoopJoin", plan(result))
+        return table
+
+    with ThreadPoolExecutor(6) as pool:
+        running = {query: pool.submit(run, query) for query in queries}
+        yield lambda query: running[query].result()
+        pool.shutdown(cancel_futures=True)
+
+
+def plan(frame):
+    """The physical plan as text."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def ratings_frame(spark, rows):
     return local_frame(spark, rows, RATINGS)
 
@@ -53,6 +80,16 @@ def sql(data_dir, statement):
         return database.sql(statement).to_arrow_table()
 
 
+def sql_rows(data_dir, statement):
+    """The rows of an SQL result as dictionaries."""
+    return sql(data_dir, statement).to_pylist()
+
+
+def split_rows(data_dir):
+    """The train and the test ratings of a data folder."""
+    return [sql_rows(data_dir, f"WITH {SPLIT} FROM {part}") for part in ("train", "test")]
+
+
 def assert_same_table(actual, expected):
     """Both Arrow tables have the same columns, types and rows, in any order of rows."""
     assert actual.column_names == expected.column_names
