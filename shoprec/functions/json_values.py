@@ -6,6 +6,7 @@ on past some syntax errors and ignores whatever follows the first value.
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Mapping
 
 from pyspark.sql import Column
@@ -32,6 +33,8 @@ ACCEPTED_TYPES = {
 STRICT_OPTIONS = """map(
     'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
     'columnNameOfCorruptRecord', 'broken')"""
+# A key that no input can contain.
+SEAL = f"seal_{secrets.token_hex(8)}"
 
 
 def once(parse: str) -> Column:
@@ -41,12 +44,12 @@ def once(parse: str) -> Column:
 
 def whole_value(text: str, sql_type: str) -> str:
     """The text as `sql_type`; null unless it is exactly one JSON value that fits the type."""
-    # The hash is found behind the text only if the text did not break out of its brackets.
-    sealed = f"""concat('{{"found":[', {text}, '],"seal":', xxhash64({text}), '}}')"""
-    envelope = f"found array<{sql_type}>, seal bigint, broken string"
-    is_whole = f"e.broken IS NULL AND e.seal = xxhash64({text}) AND size(e.found) = 1"
+    # The seal is the very next key only if the text held one value and nothing more.
+    sealed = f"""concat('{{"{SEAL}":{{"text":', {text}, ',"{SEAL}":null}}}}')"""
+    envelope = f"{SEAL} map<string, {sql_type}>, broken string"
+    is_whole = f"e.broken IS NULL AND map_keys(e.{SEAL}) = array('text', '{SEAL}')"
     parsed = f"from_json({sealed}, '{envelope}', {STRICT_OPTIONS})"
-    return f"transform(array({parsed}), e -> if({is_whole}, e.found[0], NULL))[0]"
+    return f"transform(array({parsed}), e -> if({is_whole}, e.{SEAL}['text'], NULL))[0]"
 
 
 def typed_object(text: str, fields: Mapping[str, str]) -> str:

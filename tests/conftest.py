@@ -3,22 +3,28 @@
 import os
 
 import pytest
+from pyspark import cloudpickle
 
+import tests
 from shoprec.session import create_session
 from tests import odd_shop
 from tests.support import TINY_LIMITS, settings
 
+# Workers cannot import the tests, so the stand-ins defined in them travel with each task.
+cloudpickle.register_pickle_by_value(tests)
+
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = create_session(
         "local[*]",
         {
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.shuffle.partitions": "8",
             "spark.default.parallelism": "2",
             "spark.driver.memory": "6g",
-            # The jobs are too short for the optimising compiler to pay off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            # Thousands of small plans generate more code than the default cache holds.
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=1g",
             "spark.ui.showConsoleProgress": "false",
             # Far from UTC, so that a result that depends on the zone fails its test.
             "spark.sql.session.timeZone": "Pacific/Kiritimati",

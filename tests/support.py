@@ -12,6 +12,7 @@ import numpy as np
 from shoprec.queries.deployed_sql import SPLIT
 from shoprec.scaling import limits
 from shoprec.session import local_frame
+from shoprec.sources.files import SUCCESS_MARKER
 from shoprec.sources.inputs import SCHEMAS, input_path
 
 RATINGS = "user_id string, parent_asin string, rating double, ts_ms bigint"
@@ -56,6 +57,18 @@ def side_by_side(spark, queries, data_dir):
         pool.shutdown(cancel_futures=True)
 
 
+def selected(request, parameter):
+    """The values of a parameter among the tests of this module that are going to run."""
+    tests = (test for test in request.session.items if test.module is request.module)
+    calls = (test.callspec.params for test in tests if parameter in test.fixturenames)
+    return list(dict.fromkeys(call[parameter] for call in calls))
+
+
+def uncommit(table_folder):
+    """Make a table look as if its write had stopped halfway."""
+    Path(table_folder, SUCCESS_MARKER).unlink()
+
+
 def plan(frame):
     """The physical plan as text."""
     return frame._jdf.queryExecution().executedPlan().toString()
