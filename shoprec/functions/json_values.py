@@ -33,6 +33,8 @@ ACCEPTED_TYPES = {
 STRICT_OPTIONS = """map(
     'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
     'columnNameOfCorruptRecord', 'broken')"""
+# A field's name may be spelt with escapes.
+ESCAPED_LETTER = r"\\u00[4-7]"
 # A key that no input can contain.
 SEAL = f"seal_{secrets.token_hex(8)}"
 
@@ -59,9 +61,10 @@ def typed_object(text: str, fields: Mapping[str, str]) -> str:
     value's own type but are slow, so they are used only where a direct parse fails or could have
     made a string of something else.
     """
-    strings = "|".join(name for name, sql_type in fields.items() if sql_type == "string")
-    # A string field followed by neither a quote nor null, or a letter hidden in an escape.
-    is_doubtful = rf"""{text} RLIKE r'"(?:{strings})"\s*+:\s*+[^"n]|\\u00[4-7]'"""
+    strings = [name for name, sql_type in fields.items() if sql_type == "string"]
+    initials = "".join(name[0] for name in strings)
+    unquoted_value = rf'''"(?=[{initials}])(?:{"|".join(strings)})"\s*+:\s*+[^"n]'''
+    is_doubtful = f"{text} RLIKE r'{unquoted_value}' OR {text} RLIKE r'{ESCAPED_LETTER}'"
     direct = whole_value(text, _struct_type(fields))
     variants = whole_value(text, _struct_type(dict.fromkeys(fields, "variant")))
     checked = ", ".join(f"{_typed(f'o.{name}', kind)} AS {name}" for name, kind in fields.items())

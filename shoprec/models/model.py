@@ -23,7 +23,7 @@ class Model:
     scorer: Scorer
 
     def for_users(self, users: DataFrame) -> Model:
-        """The model for the `user_id`s in `users` only, each there once; other columns come along."""
+        """The model for the distinct `user_id`s in `users` only; their other columns come along."""
         return replace(self, users=self.users.join(users, USERS.id))
 
     def among(self, items: DataFrame) -> Model:
@@ -57,7 +57,8 @@ def _vectors(table: DataFrame, side: Side, column: str) -> DataFrame:
 
 def factor_model(users: DataFrame, products: DataFrame) -> Model:
     """The factor model held in the `factors` columns of two vocabularies; null means untrained."""
-    return Model(_vectors(users, USERS, "factors"), _vectors(products, ITEMS, "factors"), DotProduct())
+    factors = _vectors(users, USERS, "factors"), _vectors(products, ITEMS, "factors")
+    return Model(*factors, DotProduct())
 
 
 def network_model(users: DataFrame, products: DataFrame, layers: DataFrame) -> Model:

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from shoprec.functions.entries import collect_in_order, entry
 from shoprec.functions.numbers import dot, ratio
@@ -40,7 +41,7 @@ POOL_DEPTH = 2
 def recommend(
     model: Model, k: int | Column, exclude: DataFrame | None = None, ties: str = "item_idx"
 ) -> DataFrame:
-    """Per user_idx and user_id, the exact `k` best `recommendations` (item_idx, parent_asin, score).
+    """Per user_idx and user_id, the exact top `k` `recommendations` (item_idx, parent_asin, score).
 
     `k` may be a column of `model.users`. The (user_id, parent_asin) pairs in `exclude` are never
     recommended. Equal scores are ordered by `ties`, which is item_idx or parent_asin.
@@ -101,7 +102,7 @@ def _with_exclusions(visitors: DataFrame, excluded: DataFrame | None) -> DataFra
     return visitors if excluded is None else visitors.join(excluded, ["user_id", "block"], "left")
 
 
-def _list_schema(visitors: DataFrame, kept: list[str]):
+def _list_schema(visitors: DataFrame, kept: list[str]) -> StructType:
     recommendations = F.lit(None).cast(RECOMMENDATIONS_TYPE).alias("recommendations")
     return visitors.select(*kept, recommendations).schema.toNullable()
 
@@ -138,7 +139,9 @@ def _later_visits(lists: DataFrame, items: DataFrame, n_blocks: int, scorer: Sco
     return users.select(*USER_COLUMNS, "vector", "k", "floor", block)
 
 
-def _rank_later_blocks(visitors: DataFrame, items: DataFrame, scorer: Scorer, ties: str) -> DataFrame:
+def _rank_later_blocks(
+    visitors: DataFrame, items: DataFrame, scorer: Scorer, ties: str
+) -> DataFrame:
     """Rank in tiles: each block is copied once for every bounded group of its visitors."""
     spark = visitors.sparkSession
     per_tile = max(1, limits.BLOCK_ROWS.of(spark) // 10)
@@ -157,11 +160,11 @@ def _rank_later_blocks(visitors: DataFrame, items: DataFrame, scorer: Scorer, ti
         lists = [part for batch in users.to_batches() for part in ranker.lists(batch, kept)]
         return pa.Table.from_batches(lists, arrow_schema)
 
-    tiles = (
+    user_tiles, item_tiles = (
         side.repartition(limits.wide_task_count(spark), "block", "group").groupBy("block", "group")
         for side in (visitors.drop("n_groups"), copies)
     )
-    return next(tiles).cogroup(next(tiles)).applyInArrow(rank, schema)
+    return user_tiles.cogroup(item_tiles).applyInArrow(rank, schema)
 
 
 def _merge(first: DataFrame, others: DataFrame, k: int | Column, ties: str) -> DataFrame:
@@ -182,9 +185,10 @@ def recommend_approximately(model: Model, k: int, recall: float = 0.98) -> DataF
     Few products are anybody's best. The pool is what the exact lists of a random panel of users
     contain. An entry that no other member's list shares is one that the pool would have missed
     without that member, so their share estimates the loss for all other users (Good, 1953). The
-    panel grows until the estimate meets `recall`; if it never does, the search is exact.
+    panel grows until the estimate meets `recall`; if it takes too many users, the search is exact.
     """
-    for size in PANEL_SIZES:
+    n_users = model.users.count()
+    for size in (size for size in PANEL_SIZES if size < n_users):
         panel = model.users.orderBy(F.xxhash64("user_id"), "user_idx").limit(size)
         entries = ranked_rows(recommend(replace(model, users=panel), POOL_DEPTH * k))
         wanted = F.count_if(F.col("position") <= k).alias("n_wanted")
@@ -204,7 +208,7 @@ def rerank(model: Model, candidates: DataFrame, k: int) -> DataFrame:
     """
     items = model.items.select("item_idx", "parent_asin", F.col("vector").alias("_item"))
     users = model.users.select(*USER_COLUMNS, F.col("vector").alias("_user"))
-    pairs = lookup_join(candidates, items, "item_idx").join(users, "user_idx")
+    pairs = lookup_join(candidates.join(users, "user_idx"), items, "item_idx", traffic=candidates)
     scored = pairs.withColumn("score", model.scorer.column(F.col("_user"), F.col("_item")))
     best_first = [F.desc("score"), F.asc("item_idx")]
     return top_per_group(scored.drop("_user", "_item"), ["user_idx"], best_first, k)

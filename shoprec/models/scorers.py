@@ -78,7 +78,7 @@ class Network:
         outputs = [weights.shape[0] for weights, _ in self.layers]
         biases = [len(bias) for _, bias in self.layers]
         if outputs != [*inputs[1:], 1] or biases != outputs or inputs[0] % 2 == 0:
-            raise ValueError(f"layers do not fit: inputs {inputs}, outputs {outputs}, bias {biases}")
+            raise ValueError(f"layers do not fit: {inputs=}, {outputs=}, {biases=}")
 
     @property
     def embedding_dim(self) -> int:

@@ -62,10 +62,12 @@ inputs AS (
     FROM (SELECT user_idx, embedding::DOUBLE[] AS x FROM model_users) u,
          (SELECT item_idx, embedding::DOUBLE[] AS x FROM model_products) p),
 hidden1 AS (
-    SELECT user_idx, item_idx, list(greatest(bias + list_dot_product(weights, x), 0) ORDER BY j) AS x
+    SELECT user_idx, item_idx,
+           list(greatest(bias + list_dot_product(weights, x), 0) ORDER BY j) AS x
     FROM inputs, neurons WHERE layer = 1 GROUP BY user_idx, item_idx),
 hidden2 AS (
-    SELECT user_idx, item_idx, list(greatest(bias + list_dot_product(weights, x), 0) ORDER BY j) AS x
+    SELECT user_idx, item_idx,
+           list(greatest(bias + list_dot_product(weights, x), 0) ORDER BY j) AS x
     FROM hidden1, neurons WHERE layer = 2 GROUP BY user_idx, item_idx),
 network_scores AS (
     SELECT user_id, parent_asin, item_idx, bias + list_dot_product(weights, x) AS score
@@ -82,7 +84,8 @@ last_writes AS (
     SELECT *, count(*) OVER (PARTITION BY cache_key) AS n_writes,
            expires_ms > (SELECT max(written_ms) FROM cache_writes) AS is_live
     FROM writes
-    QUALIFY row_number() OVER (PARTITION BY cache_key ORDER BY written_ms DESC, write_id DESC) = 1)"""
+    QUALIFY row_number() OVER (PARTITION BY cache_key
+                               ORDER BY written_ms DESC, write_id DESC) = 1)"""
 
 PARSED_LINES = r"""
 json_lines AS (

@@ -1,20 +1,16 @@
-"""The deployed vocabularies and models of a data folder, and its reviews split by time."""
+"""The deployed vocabularies and models of a data folder."""
 
 from pyspark.sql import SparkSession
 
 from shoprec.models.model import Model, factor_model, network_model
-from shoprec.operators.reviews import RATING_COLUMNS
-from shoprec.operators.split import Split, split_by_time
-from shoprec.operators.vocabulary import Vocabularies
-from shoprec.plans.features import TRAINING_INPUTS, FeatureBuild
-from shoprec.sources.inputs import read_input, read_inputs
-from shoprec.sources.warehouse import Warehouse
+from shoprec.operators.vocabulary import ITEMS, USERS, Vocabularies
+from shoprec.sources.inputs import read_inputs
 
 
 def vocabularies(spark: SparkSession, data_dir: str) -> Vocabularies:
     """The ids and indices that both deployed models and the stored lists share."""
     users, products = read_inputs(spark, data_dir, "model_users", "model_products")
-    return Vocabularies(users.select("user_id", "user_idx"), products.select("parent_asin", "item_idx"))
+    return Vocabularies(users.select(USERS.id, USERS.idx), products.select(ITEMS.id, ITEMS.idx))
 
 
 def factors(spark: SparkSession, data_dir: str) -> Model:
@@ -26,14 +22,3 @@ def network(spark: SparkSession, data_dir: str) -> Model:
     """The deployed network."""
     tables = read_inputs(spark, data_dir, "model_users", "model_products", "model_layers")
     return network_model(*tables)
-
-
-def split(spark: SparkSession, data_dir: str) -> Split:
-    """The ratings, without the reviews' other columns, split 80/20 at the exact cut."""
-    return split_by_time(read_input(spark, data_dir, "reviews").select(RATING_COLUMNS))
-
-
-def stored_split(spark: SparkSession, data_dir: str) -> Warehouse:
-    """A fresh warehouse with that split and its vocabularies, as the training stages read them."""
-    ratings = read_input(spark, data_dir, "reviews").select(RATING_COLUMNS)
-    return FeatureBuild(Warehouse.scratch(spark), ratings).start(TRAINING_INPUTS).warehouse

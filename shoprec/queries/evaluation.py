@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shoprec.evaluation import ranking, ratings
 from shoprec.evaluation.reports import report_cases
 from shoprec.functions.errors import error_figures
-from shoprec.queries import deployed
+from shoprec.queries import deployed, splits
 from shoprec.serving import lists
 from shoprec.sources.inputs import read_input
 
@@ -15,17 +15,17 @@ LIST_LENGTHS = (5, 10, 20)
 
 def relevant_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collect the products that each user rated four stars or more in the test period."""
-    return ranking.relevant_lists(deployed.split(spark, data_dir).test)
+    return ranking.relevant_lists(splits.by_time(spark, data_dir).test)
 
 
 def baseline_rating_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the error of predicting train means, the bar that a model has to clear."""
-    return ratings.baseline_errors(deployed.split(spark, data_dir))
+    return ratings.baseline_errors(splits.by_time(spark, data_dir))
 
 
 def popularity_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure precision and recall at 10 of the popular list, for returning, new and all users."""
-    return ranking.popularity_measures(deployed.split(spark, data_dir), 10)
+    return ranking.popularity_measures(splits.by_time(spark, data_dir), 10)
 
 
 def popularity_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +34,7 @@ def popularity_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stored_list_hits(spark: SparkSession, data_dir: str, *lengths: int) -> DataFrame:
-    stored, test = read_input(spark, data_dir, "stored_lists"), deployed.split(spark, data_dir).test
+    stored, test = read_input(spark, data_dir, "stored_lists"), splits.by_time(spark, data_dir).test
     return lists.stored_list_hits(stored, deployed.vocabularies(spark, data_dir), test, lengths)
 
 
@@ -53,7 +53,7 @@ def stored_list_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame
 def saved_model_rating_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure both deployed models on the rows each can score, and on the rows they share."""
     models = {"als": deployed.factors(spark, data_dir), "neural": deployed.network(spark, data_dir)}
-    rows = ratings.with_predictions(deployed.split(spark, data_dir).test, models)
+    rows = ratings.with_predictions(splits.by_time(spark, data_dir).test, models)
     cases = {
         "als": error_figures(F.col("als")),
         "neural": error_figures(F.col("neural")),
@@ -64,6 +64,6 @@ def saved_model_rating_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def error_by_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the deployed factor model's coverage and error for new, cold and warm users."""
-    split = deployed.split(spark, data_dir)
+    split = splits.by_time(spark, data_dir)
     rows = deployed.factors(spark, data_dir).predict(split.test, "prediction", keep_unknown=True)
     return ratings.errors_by_user_activity(rows, split.train)

@@ -1,12 +1,6 @@
 """The results of `evaluation`, stated in DuckDB's SQL."""
 
-from shoprec.queries.deployed_sql import (
-    FACTOR_SCORES,
-    NETWORK_SCORES,
-    RATINGS,
-    SPLIT,
-    STORED_ENTRIES,
-)
+from shoprec.queries.common_sql import FACTOR_SCORES, NETWORK_SCORES, RATINGS, SPLIT, STORED_ENTRIES
 
 _LIKED = f"""{SPLIT},
 liked AS (
@@ -54,7 +48,8 @@ WITH {RATINGS},
 dated AS (SELECT *, year(epoch_ms(ts_ms))::INT AS year FROM ratings),
 standings AS (
     SELECT test_year, parent_asin, sum(rating) AS stars, count(*) AS n
-    FROM (SELECT DISTINCT year AS test_year FROM dated) JOIN dated ON year < test_year GROUP BY ALL),
+    FROM (SELECT DISTINCT year AS test_year FROM dated) JOIN dated ON year < test_year
+    GROUP BY ALL),
 shown AS (
     SELECT test_year, sum(n)::BIGINT AS n_train,
            list(parent_asin ORDER BY stars DESC, parent_asin)[:10] AS asins

@@ -11,7 +11,7 @@ from shoprec.operators.reviews import RATING_COLUMNS
 from shoprec.operators.vocabulary import ITEMS, SIDES, USERS, Vocabularies
 from shoprec.plans import features
 from shoprec.plans.features import FeatureBuild
-from shoprec.queries import deployed
+from shoprec.queries import deployed, splits
 from shoprec.session import in_parallel
 from shoprec.sources.inputs import read_input, read_inputs
 from shoprec.sources.warehouse import Warehouse
@@ -109,9 +109,8 @@ def time_split(spark: SparkSession, data_dir: str) -> DataFrame:
     def store(name: str, rows: DataFrame) -> DataFrame:
         return warehouse.write(name, rows).select(*RATING_COLUMNS, F.lit(name).alias("split_name"))
 
-    train, test = in_parallel(
-        spark, partial(store, features.TRAIN, parts.train), partial(store, features.TEST, parts.test)
-    )
+    tables = {features.TRAIN: parts.train, features.TEST: parts.test}
+    train, test = in_parallel(spark, *(partial(store, *table) for table in tables.items()))
     return train.union(test)
 
 
@@ -130,5 +129,5 @@ def approx_time_cut(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warm_test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the test ratings whose user and product were both trained on."""
-    parts = deployed.split(spark, data_dir)
+    parts = splits.by_time(spark, data_dir)
     return split.warm_rows(parts.test, parts.train)

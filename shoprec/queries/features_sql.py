@@ -1,6 +1,6 @@
 """The results of `features`, stated in DuckDB's SQL."""
 
-from shoprec.queries.deployed_sql import IDENTIFIED, PRICE, SPLIT
+from shoprec.queries.common_sql import IDENTIFIED, PRICE, SPLIT
 
 USER_INDEX = f"""
 WITH {IDENTIFIED}
@@ -79,7 +79,8 @@ SPLIT_SUMMARY = f"""
 WITH {SPLIT}
 SELECT cut_ms, strftime(epoch_ms(cut_ms), '%Y-%m-%d') AS cut_date, n_train, n_test,
        n_all - n_train - n_test AS n_left_out,
-       100e0 * n_train / nullif(n_all, 0) AS train_pct, 100e0 * n_test / nullif(n_all, 0) AS test_pct
+       100e0 * n_train / nullif(n_all, 0) AS train_pct,
+       100e0 * n_test / nullif(n_all, 0) AS test_pct
 FROM (SELECT cut_ms, (SELECT count(*) FROM train) AS n_train, (SELECT count(*) FROM test) AS n_test,
              (SELECT count(*) FROM reviews) AS n_all
       FROM cut)"""

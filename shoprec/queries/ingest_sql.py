@@ -1,6 +1,6 @@
 """The results of `ingest`, stated in DuckDB's SQL."""
 
-from shoprec.queries.deployed_sql import IDENTIFIED, PARSED_LINES, PRICE
+from shoprec.queries.common_sql import IDENTIFIED, PARSED_LINES, PRICE
 
 LOAD_SUMMARY = f"""
 WITH {PARSED_LINES},

@@ -1,6 +1,6 @@
 """The results of `popularity`, stated in DuckDB's SQL."""
 
-from shoprec.queries.deployed_sql import POPULARITY
+from shoprec.queries.common_sql import POPULARITY
 
 POPULARITY_TABLE = f"""
 WITH {POPULARITY}

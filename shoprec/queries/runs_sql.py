@@ -1,8 +1,11 @@
 """The results of `runs`, stated in DuckDB's SQL."""
 
-_FINALS = """
+# DuckDB answers `isnan` from a Parquet file's statistics, which leave NaN out.
+_UNLESS_NAN = "if(metric_value::VARCHAR LIKE '%nan', NULL, metric_value)"
+
+_FINALS = f"""
 finals AS (
-    SELECT run_id, metric, step, if(isnan(metric_value), NULL, metric_value) AS value,
+    SELECT run_id, metric, step, {_UNLESS_NAN} AS value,
            count(*) OVER (PARTITION BY run_id, metric) AS n_points
     FROM (SELECT DISTINCT * FROM run_metrics)
     QUALIFY row_number() OVER (PARTITION BY run_id, metric
@@ -66,7 +69,7 @@ LEARNING_CURVE = f"""
 WITH {_FINALS}
 SELECT run_id, step, max(value) FILTER (metric = 'train_rmse') AS train_rmse,
        max(value) FILTER (metric = 'val_rmse') AS val_rmse
-FROM (SELECT run_id, step, metric, if(isnan(metric_value), NULL, metric_value) AS value
+FROM (SELECT run_id, step, metric, {_UNLESS_NAN} AS value
       FROM run_metrics JOIN best_neural USING (run_id)
       WHERE metric IN ('train_rmse', 'val_rmse')
       QUALIFY row_number() OVER (PARTITION BY step, metric

@@ -1,6 +1,6 @@
 """The results of `scoring`, stated in DuckDB's SQL by scoring every pair."""
 
-from shoprec.queries.deployed_sql import FACTOR_SCORES, NETWORK_SCORES, POPULARITY, STORED_ENTRIES
+from shoprec.queries.common_sql import FACTOR_SCORES, NETWORK_SCORES, POPULARITY, STORED_ENTRIES
 
 _RANKED = """
 SELECT user_id,
@@ -9,7 +9,8 @@ SELECT user_id,
 
 FACTOR_PAIR_SCORES = f"""
 WITH {FACTOR_SCORES}
-SELECT user_id, parent_asin, score FROM factor_scores SEMI JOIN reviews USING (user_id, parent_asin)"""
+SELECT user_id, parent_asin, score
+FROM factor_scores SEMI JOIN reviews USING (user_id, parent_asin)"""
 
 FACTOR_TOP100 = f"WITH {FACTOR_SCORES} {_RANKED} FROM factor_scores QUALIFY position <= 100"
 

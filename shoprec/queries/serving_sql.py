@@ -1,6 +1,6 @@
 """The results of `serving`, stated in DuckDB's SQL."""
 
-from shoprec.queries.deployed_sql import CACHE, NETWORK_SCORES, POPULARITY, STORED_ENTRIES
+from shoprec.queries.common_sql import CACHE, NETWORK_SCORES, POPULARITY, STORED_ENTRIES
 
 _REQUESTS = f"""{CACHE},
 requests AS (
@@ -33,7 +33,8 @@ FROM stored_entries"""
 # The payload is left out, because JSON can spell the same list in many ways.
 EXPORTED_ENTRIES = f"""
 WITH {STORED_ENTRIES}, {POPULARITY}
-SELECT 'recs:als:' || user_id AS cache_key, asins, scores, 604800::BIGINT AS ttl_seconds FROM decoded
+SELECT 'recs:als:' || user_id AS cache_key, asins, scores, 604800::BIGINT AS ttl_seconds
+FROM decoded
 UNION ALL
 SELECT 'recs:cold_start', coalesce(list(parent_asin ORDER BY position), []),
        coalesce(list(round_even(score, 4) ORDER BY position), []), 604800
@@ -55,7 +56,8 @@ WITH {CACHE}
 SELECT user_id,
        CASE WHEN cache_key IS NULL THEN 'never' WHEN NOT is_live THEN 'expired'
             WHEN entries IS NULL THEN 'unreadable' ELSE 'live' END AS status,
-       coalesce(n_writes, 0) AS n_writes, expires_ms, if(is_live, len(entries), NULL)::INT AS n_items
+       coalesce(n_writes, 0) AS n_writes, expires_ms,
+       if(is_live, len(entries), NULL)::INT AS n_items
 FROM model_users LEFT JOIN last_writes ON cache_key = 'recs:als:' || user_id"""
 
 CACHED_LIST_ITEMS = f"""

@@ -58,8 +58,8 @@ def stream_serve_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     stored, reviews = read_inputs(spark, data_dir, "stored_lists", "reviews")
     personal = lists.decode_lists(stored, deployed.vocabularies(spark, data_dir))
     popular = popularity.popular_list(popularity.product_scores(reviews))
-    tables = in_parallel(spark, *(partial(materialize, rows, "lists") for rows in (personal, popular)))
-    job = RequestServer(spark, scratch_folder(spark, "request-server"), *tables)
+    writes = (partial(materialize, rows, "lists") for rows in (personal, popular))
+    job = RequestServer(spark, scratch_folder(spark, "answers"), *in_parallel(spark, *writes))
     return job.catch_up(stream_input(spark, data_dir, "rec_requests")).drop("scores")
 
 

@@ -1,6 +1,6 @@
 """The final results of `streams`, stated as batch queries in DuckDB's SQL."""
 
-from shoprec.queries.deployed_sql import (
+from shoprec.queries.common_sql import (
     FACTOR_SCORES,
     IDENTIFIED,
     PARSED_LINES,
@@ -49,7 +49,8 @@ STREAMED_ANSWERS = f"""
 WITH {POPULARITY}, {STORED_ENTRIES}
 SELECT *, len(asins)::INT AS n_items
 FROM (SELECT request_id, user_id, if(decoded.asins IS NULL, 'cold_start', 'als') AS source,
-             coalesce(decoded.asins, (SELECT list(parent_asin ORDER BY position)[:100] FROM popular),
+             coalesce(decoded.asins,
+                      (SELECT list(parent_asin ORDER BY position)[:100] FROM popular),
                       [])[:greatest(coalesce(top_k, 10), 0)] AS asins
       FROM (SELECT DISTINCT * FROM rec_requests) LEFT JOIN decoded USING (user_id)
       WHERE endpoint = 'recommendations')"""

@@ -33,7 +33,7 @@ KEY_ROWS = Limit("spark.shoprec.keyRows", 20_000)
 # Ratings that one training step holds in memory.
 BLOCK_ROWS = Limit("spark.shoprec.blockRows", 131_072)
 # Inputs up to this size cannot overload a task, however their keys are spread.
-SMALL_INPUT_BYTES = Limit("spark.shoprec.smallInputBytes", 16 * 2**20)
+SMALL_INPUT_BYTES = Limit("spark.shoprec.smallInputBytes", 4 * 2**20)
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -48,7 +48,7 @@ def is_small(rows: DataFrame) -> bool:
 
 
 def broadcast_loads(rows: DataFrame) -> float:
-    """Spark's size estimate of `rows` over its limit for broadcast joins: up to 1, it broadcasts."""
+    """Spark's size estimate of `rows` over its broadcast limit. Up to 1, Spark broadcasts it."""
     limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
     if limit <= 0:
         return math.inf

@@ -101,7 +101,7 @@ def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:
 
 
 def heavy_keys(rows: DataFrame, key: str, piece_rows: int) -> DataFrame | None:
-    """Every `key` with more than `piece_rows` rows and the `n_pieces` it needs; None if none has."""
+    """Each `key` with over `piece_rows` rows and the `n_pieces` it needs; None if there is none."""
     n_pieces = F.ceil(F.count("*") / piece_rows).cast("int").alias("n_pieces")
     heavy = rows.groupBy(key).agg(n_pieces).where("n_pieces > 1")
     return None if heavy.isEmpty() else materialize(heavy, "heavy-keys")

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -44,7 +46,9 @@ def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSess
     """A second session that differs from `spark` in these settings; `spark` stays as it is."""
     sibling = spark.newSession()
     for key, value in {**spark.conf.getAll, **settings}.items() - sibling.conf.getAll.items():
-        sibling.conf.set(key, value)
+        # A session can hold settings that only count at start-up, and those cannot be set again.
+        with suppress(AnalysisException):
+            sibling.conf.set(key, value)
     return sibling
 
 

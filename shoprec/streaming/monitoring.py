@@ -33,7 +33,9 @@ class MonthlyModelError(StreamJob):
         self.months.fold(sums, _add_up, f"batch{batch}")
 
     def result(self) -> DataFrame:
-        return self.months.read().select("month_start", "n_ratings", "n_scored", *errors_from_sums())
+        """Per month: its ratings, how many the model could score, and their rmse and mae."""
+        sums = self.months.read()
+        return sums.select("month_start", "n_ratings", "n_scored", *errors_from_sums())
 
 
 def _add_up(parts: DataFrame) -> DataFrame:

@@ -41,7 +41,9 @@ class WarmUsers(StreamJob):
             "progress", "user_id string, earliest array<bigint>, nb_ratings bigint", ["user_id"]
         )
         self.warm = self.keyed_table(
-            "warm", "user_id string, first_ms bigint, warm_ms bigint, nb_ratings bigint", ["user_id"]
+            "warm",
+            "user_id string, first_ms bigint, warm_ms bigint, nb_ratings bigint",
+            ["user_id"],
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pathlib import Path
 import duckdb
 import numpy as np
 
-from shoprec.queries.deployed_sql import SPLIT
+from shoprec.queries.common_sql import SPLIT
 from shoprec.scaling import limits
 from shoprec.session import local_frame
 from shoprec.sources.files import SUCCESS_MARKER

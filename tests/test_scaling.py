@@ -106,6 +106,7 @@ def test_visiting_blocks_shuffles_only_the_parcels(spark):
 
 
 def test_the_iteration_session_inherits_settings_and_changes_none(spark, tiny_limits):
+    assert spark.builder.config("spark.executor.memory", "3g").getOrCreate() is spark
     assert limits.KEY_ROWS.of(iteration_session(spark)) == limits.KEY_ROWS.of(spark) == 8
     assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
 

@@ -113,7 +113,10 @@ def factor_top10(spark, data_dir):
 
 @pytest.mark.parametrize(
     ("approximate", "exact"),
-    [(scoring.approx_factor_top10, factor_top10), (scoring.approx_neural_top10, scoring.neural_top10)],
+    [
+        (scoring.approx_factor_top10, factor_top10),
+        (scoring.approx_neural_top10, scoring.neural_top10),
+    ],
 )
 def test_an_approximate_search_finds_nearly_all_of_the_best(spark, large_shop, approximate, exact):
     found, best = (query(spark, large_shop).toArrow().to_pylist() for query in (approximate, exact))
@@ -121,7 +124,8 @@ def test_an_approximate_search_finds_nearly_all_of_the_best(spark, large_shop, a
     tenth = {row["user_id"]: row["score"] for row in best if row["position"] == 10}
     assert len({(row["user_id"], row["parent_asin"]) for row in found}) == len(found) == len(best)
     assert sum(row["score"] >= tenth[row["user_id"]] for row in found) >= 0.95 * len(found)
-    assert all(scores.get((r["user_id"], r["parent_asin"]), r["score"]) == r["score"] for r in found)
+    for row in found:
+        assert row["score"] == scores.get((row["user_id"], row["parent_asin"]), row["score"])
 
 
 def test_an_approximate_search_returns_a_short_catalog_whole(spark, odd_shop):

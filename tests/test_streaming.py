@@ -1,4 +1,4 @@
-"""Every stream ends at the batch result, over several batches, a crash, and files that come late."""
+"""Every stream ends at the batch result, over several batches, a crash and late files."""
 
 import threading
 from functools import partial
