@@ -42,22 +42,26 @@ def block_count(spark: SparkSession, n_rows: int) -> int:
     return max(1, math.ceil(balanced), math.ceil(n_rows / limits.BLOCK_ROWS.of(spark)))
 
 
-def deal(rows: DataFrame, n_blocks: int) -> DataFrame:
-    """Deal the `block` numbers evenly to the tasks; hashing so few would leave some tasks idle."""
-    return rows.repartitionById(min(n_blocks, limits.wide_task_count(rows.sparkSession)), "block")
-
-
 @dataclass(frozen=True)
 class Blocks:
-    """Checkpointed rows, partitioned by their `block`, a number below `count`."""
+    """Checkpointed rows, partitioned into `n_tasks` by their `block`, a number below `count`."""
 
     rows: DataFrame
     count: int
+    n_tasks: int
 
     @classmethod
     def store(cls, rows: DataFrame, count: int, *order: str) -> Blocks:
         """Lay out rows of an `iteration_session`, sorted by `order` within each block."""
-        return cls(checkpoint(deal(rows, count).sortWithinPartitions("block", *order)), count)
+        n_tasks = min(count, limits.wide_task_count(rows.sparkSession))
+        # Without re-planning, nothing else would fit this session's other shuffles to the data.
+        rows.sparkSession.conf.set("spark.sql.shuffle.partitions", n_tasks)
+        in_order = rows.repartitionById(n_tasks, "block").sortWithinPartitions("block", *order)
+        return cls(checkpoint(in_order), count, n_tasks)
+
+    def grouped_alike(self, others: DataFrame) -> GroupedData:
+        """Group other rows by `block`. Hashing so few numbers would leave some tasks idle."""
+        return others.repartitionById(self.n_tasks, "block").groupBy("block")
 
     def visit(
         self,
@@ -75,8 +79,8 @@ class Blocks:
             _exempt_libraries_from_collection()
             return task(rows, received)
 
-        copies = deal(parcels.selectExpr("explode(readers) AS block", *columns), self.count)
-        return self._groups.cogroup(copies.groupBy("block")).applyInArrow(run, schema)
+        copies = parcels.selectExpr("explode(readers) AS block", *columns)
+        return self._groups.cogroup(self.grouped_alike(copies)).applyInArrow(run, schema)
 
     @cached_property
     def _groups(self) -> GroupedData:

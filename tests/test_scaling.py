@@ -105,6 +105,17 @@ def test_visiting_blocks_shuffles_only_the_parcels(spark):
     assert plan(visited).count("Exchange") == 1
 
 
+def test_results_stay_the_same_when_all_that_executors_hold_is_lost(spark, skewed, tiny_limits):
+    with scratch.cached(skewed.select("key").distinct()) as keys:
+        joined = lookup_join(skewed, number_rows(keys, [F.asc("key")], "place"), "key")
+        before = tuples(joined)
+        executor = spark.sparkContext._jsc.sc().env()
+        executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+        for rdd_id in spark.sparkContext._jsc.getPersistentRDDs():
+            executor.blockManager().removeRdd(rdd_id)
+        assert tuples(joined) == before
+
+
 def test_the_iteration_session_inherits_settings_and_changes_none(spark, tiny_limits):
     assert spark.builder.config("spark.executor.memory", "3g").getOrCreate() is spark
     assert limits.KEY_ROWS.of(iteration_session(spark)) == limits.KEY_ROWS.of(spark) == 8
