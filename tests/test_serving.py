@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 
 from shoprec.models import retrieval, store
+from shoprec.models.approximate import recommend_from_pool, recommend_in_two_steps
 from shoprec.operators import popularity
 from shoprec.plans import export, network_fit
 from shoprec.plans.serve import Recommender
@@ -16,7 +17,7 @@ from shoprec.session import local_frame
 from shoprec.sources.cache_sinks import ClientCache, SinkUnavailableError
 from shoprec.sources.inputs import read_inputs
 from shoprec.sources.warehouse import Warehouse
-from tests.support import assert_same_table, sql, sql_rows, tuples
+from tests.support import assert_same_table, sql, tuples
 
 
 @dataclass
@@ -128,9 +129,13 @@ def test_an_approximate_search_finds_nearly_all_of_the_best(spark, large_shop, a
         assert row["score"] == scores.get((row["user_id"], row["parent_asin"]), row["score"])
 
 
-def test_an_approximate_search_returns_a_short_catalog_whole(spark, odd_shop):
-    model = deployed.factors(spark, odd_shop)
-    few = replace(model, items=model.items.where("item_idx < 6"))
-    lists = retrieval.recommend_approximately(few, 10).collect()
-    assert len(lists) == len(sql_rows(odd_shop, "FROM model_users WHERE factors IS NOT NULL"))
-    assert {len(row.recommendations) for row in lists} == {3}
+@pytest.mark.parametrize(
+    ("search", "load"),
+    [(recommend_from_pool, deployed.factors), (recommend_in_two_steps, deployed.network)],
+)
+def test_an_approximate_search_ranks_a_short_catalog_exactly(spark, odd_shop, search, load):
+    model = load(spark, odd_shop)
+    few = replace(model, items=model.items.where("item_idx < 12"))
+    exact = tuples(retrieval.ranked_rows(retrieval.recommend(few, 10)))
+    assert exact and tuples(search(few, 10)) == exact
+    assert tuples(search(replace(few, users=few.users.limit(0)), 10)) == []
