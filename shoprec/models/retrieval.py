@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shoprec.functions.entries import collect_in_order, entry
+from shoprec.functions.matrices import FLOAT_BYTES
 from shoprec.functions.numbers import dot
 from shoprec.models.model import Model
 from shoprec.models.scorers import Scorer
@@ -31,6 +32,8 @@ RECOMMENDATIONS_TYPE = "array<struct<item_idx:bigint,parent_asin:string,score:do
 USER_COLUMNS = ["user_idx", "user_id"]
 ITEM_COLUMNS = ["item_idx", "parent_asin", "vector"]
 NO_FLOOR = float("-inf")
+# Covers the floating-point error in a product of two lengths.
+LENGTH_SLACK = 1 + 1e-9
 
 
 def recommend(
@@ -62,7 +65,7 @@ def recommend(
     if n_blocks == 1:
         return lists
 
-    lists = materialize(lists, "first-block")
+    lists = materialize(lists.withColumn("length", _length("vector")), "first-block")
     visitors = _with_exclusions(_later_visits(lists, items, n_blocks, model.scorer), excluded)
     others = _rank_later_blocks(visitors, items, model.scorer, ties)
     return _merge(lists, others, k, ties)
@@ -74,7 +77,7 @@ def _length(vector: str) -> Column:
 
 def _cut_into_blocks(items: DataFrame) -> tuple[DataFrame, int]:
     """Give each product its `block`, none of them larger than the limit, and count the blocks."""
-    row_bytes = 4 * F.size("vector") + F.octet_length("parent_asin") + 16
+    row_bytes = FLOAT_BYTES * F.size("vector") + F.octet_length("parent_asin") + 16
     n_items, total, widest = items.agg(F.count("*"), F.sum(row_bytes), F.max(row_bytes)).first()
     block_bytes = limits.VECTOR_BLOCK_BYTES.of(items.sparkSession)
     if n_items == 0 or total <= block_bytes:
@@ -123,13 +126,8 @@ def _later_visits(lists: DataFrame, items: DataFrame, n_blocks: int, scorer: Sco
     reach = F.lit(n_blocks)
     if scorer.bounded_by_lengths:
         longest = items.groupBy("block").agg(F.max("length").alias("length"))
-        users = users.withColumns(
-            {
-                "longest": longest.agg(F.collect_list("length")).scalar(),
-                "length": _length("vector") * (1 + 1e-9),
-            }
-        )
-        reach = F.size(F.filter("longest", lambda top: top * F.col("length") >= F.col("floor")))
+        users = users.withColumn("longest", longest.agg(F.collect_list("length")).scalar())
+        reach = F.expr(f"size(filter(longest, top -> top * length * {LENGTH_SLACK}d >= floor))")
     block = F.explode(F.when(reach > 1, F.sequence(F.lit(1), reach - 1))).alias("block")
     return users.select(*USER_COLUMNS, "vector", "k", "floor", block)
 
@@ -145,7 +143,10 @@ def _rank_later_blocks(
     visitors = lookup_join(visitors, demand, "block")
     visitors = visitors.withColumn("group", bucket_of(F.col("n_groups"), "user_idx"))
     every_group = F.explode(F.sequence(F.lit(0), F.col("n_groups") - 1)).alias("group")
-    copies = items.join(demand, "block").select("block", every_group, *ITEM_COLUMNS)
+    # All tasks share in making a block's copies, of which there can be very many.
+    n_tasks = limits.wide_task_count(spark)
+    wanted_items = items.join(demand, "block").repartition(n_tasks, "item_idx")
+    copies = wanted_items.select("block", every_group, *ITEM_COLUMNS)
     kept = [*USER_COLUMNS, "k"]
     schema = _list_schema(visitors, kept)
     arrow_schema = to_arrow_schema(schema)
@@ -156,7 +157,7 @@ def _rank_later_blocks(
         return pa.Table.from_batches(lists, arrow_schema)
 
     user_tiles, item_tiles = (
-        side.repartition(limits.wide_task_count(spark), "block", "group").groupBy("block", "group")
+        side.repartition(n_tasks, "block", "group").groupBy("block", "group")
         for side in (visitors.drop("n_groups"), copies)
     )
     return user_tiles.cogroup(item_tiles).applyInArrow(rank, schema)

@@ -15,8 +15,8 @@ from shoprec.scaling import limits
 from shoprec.scaling.scratch import checkpoint
 from shoprec.session import with_settings
 
-# Fewer ratings than this are not worth a block of their own.
-MIN_BLOCK_ROWS = 2048
+# A table too small to fill this many blocks is cut into smaller ones, down to this size.
+MIN_BLOCKS, MIN_BLOCK_ROWS = 8, 8192
 
 ITERATION_SETTINGS = {
     # Blocks are balanced beforehand, so re-planning has nothing to improve. Without it, a chain of
@@ -35,11 +35,11 @@ def iteration_session(spark: SparkSession) -> SparkSession:
 def block_count(spark: SparkSession, n_rows: int) -> int:
     """Into how many blocks to cut a table of ratings.
 
-    Blocks grow in number and in size alike until they reach the size limit. The count does not
-    depend on the cluster, so neither does a trained model.
+    The fewer blocks, the fewer copies of each vector are shuffled. The count does not depend on the
+    cluster, so neither does a network trained on the blocks.
     """
-    balanced = math.sqrt(n_rows / MIN_BLOCK_ROWS)
-    return max(1, math.ceil(balanced), math.ceil(n_rows / limits.BLOCK_ROWS.of(spark)))
+    at_least = min(MIN_BLOCKS, math.ceil(n_rows / MIN_BLOCK_ROWS))
+    return max(1, at_least, math.ceil(n_rows / limits.BLOCK_ROWS.of(spark)))
 
 
 @dataclass(frozen=True)

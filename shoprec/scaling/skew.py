@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from shoprec.scaling import limits
 from shoprec.scaling.scratch import materialize
@@ -19,6 +20,8 @@ SIGHTINGS_PER_PIECE = 50
 # Spark overestimates filtered and grouped tables. One that misses its broadcast limit by less than
 # this factor is written down first, which shows its true size.
 MAX_OVERESTIMATE = 100
+# Pieces of heavy keys are placed by hash, so they are cut small enough for several to meet.
+PIECES_PER_TASK = 4
 # Stored bytes per task: too few to be worth a task, and enough that a scan splits them by itself.
 MIN_TASK_BYTES, ROW_GROUP_BYTES = 128 * 2**10, 128 * 2**20
 
@@ -70,8 +73,11 @@ def _salted_join(
         marked = side.join(F.broadcast(hot), F.xxhash64(*keys) == F.col("_key"), "left")
         return marked.withColumn("_pieces", F.coalesce("_pieces", F.lit(1))).drop("_key")
 
-    # The input partition is the salt: it parts exact copies too, and a retried task repeats it.
-    salted = with_salt_count(rows).withColumn("_salt", F.spark_partition_id() % F.col("_pieces"))
+    # A row's numbers part the rows of one file, and its partition parts exact copies. Unlike a
+    # random salt, both come out the same when a task is retried.
+    numbers = [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
+    salt = bucket_of(F.col("_pieces"), F.spark_partition_id(), *numbers)
+    salted = with_salt_count(rows).withColumn("_salt", salt)
     every_salt = F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1))
     copied = with_salt_count(table).withColumn("_salt", every_salt)
     return salted.drop("_pieces").join(copied.drop("_pieces"), [*keys, "_salt"], how).drop("_salt")
@@ -100,10 +106,10 @@ def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:
     return local_frame(spark, hot, "_key bigint, _pieces int") if hot else None
 
 
-def heavy_keys(rows: DataFrame, key: str, piece_rows: int) -> DataFrame | None:
-    """Each `key` with over `piece_rows` rows and the `n_pieces` it needs; None if there is none."""
-    n_pieces = F.ceil(F.count("*") / piece_rows).cast("int").alias("n_pieces")
-    heavy = rows.groupBy(key).agg(n_pieces).where("n_pieces > 1")
+def heavy_keys(rows: DataFrame, key: str, max_rows: int) -> DataFrame | None:
+    """Each `key` with over `max_rows` rows and the `n_pieces` it needs; None if there is none."""
+    n_pieces = F.ceil(F.col("count") * PIECES_PER_TASK / max_rows).cast("int").alias("n_pieces")
+    heavy = rows.groupBy(key).count().where(F.col("count") > max_rows).select(key, n_pieces)
     return None if heavy.isEmpty() else materialize(heavy, "heavy-keys")
 
 

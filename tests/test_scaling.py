@@ -40,6 +40,10 @@ def test_a_lookup_spreads_a_hot_key_over_tasks(spark, skewed, tiny_limits):
     with settings(spark, NO_COALESCING):
         assert largest_share(skewed.join(table, "key")) > 0.5
         assert largest_share(lookup_join(skewed, table, "key")) < 0.3
+        one_file = scratch.materialize(skewed.coalesce(1), "file")
+        assert largest_share(lookup_join(one_file, table, "key")) < 0.3
+        exact_copies = spark.range(0, 4000, 1, 64).selectExpr("bigint(0) * id AS key")
+        assert largest_share(lookup_join(exact_copies, table, "key")) < 0.5
 
 
 def test_an_overestimated_table_is_measured_and_then_broadcast(spark, skewed, tiny_limits):
