@@ -20,8 +20,6 @@ SIGHTINGS_PER_PIECE = 50
 # Spark overestimates filtered and grouped tables. One that misses its broadcast limit by less than
 # this factor is written down first, which shows its true size.
 MAX_OVERESTIMATE = 100
-# Pieces of heavy keys are placed by hash, so they are cut small enough for several to meet.
-PIECES_PER_TASK = 4
 # Stored bytes per task: too few to be worth a task, and enough that a scan splits them by itself.
 MIN_TASK_BYTES, ROW_GROUP_BYTES = 128 * 2**10, 128 * 2**20
 
@@ -106,9 +104,14 @@ def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:
     return local_frame(spark, hot, "_key bigint, _pieces int") if hot else None
 
 
-def heavy_keys(rows: DataFrame, key: str, max_rows: int) -> DataFrame | None:
-    """Each `key` with over `max_rows` rows and the `n_pieces` it needs; None if there is none."""
-    n_pieces = F.ceil(F.col("count") * PIECES_PER_TASK / max_rows).cast("int").alias("n_pieces")
+def heavy_keys(
+    rows: DataFrame, key: str, max_rows: int, piece_rows: int | None = None
+) -> DataFrame | None:
+    """Each `key` with over `max_rows` rows and the `n_pieces` it needs; None if there is none.
+
+    A piece has about `piece_rows` rows, by default `max_rows`.
+    """
+    n_pieces = F.ceil(F.col("count") / (piece_rows or max_rows)).cast("int").alias("n_pieces")
     heavy = rows.groupBy(key).count().where(F.col("count") > max_rows).select(key, n_pieces)
     return None if heavy.isEmpty() else materialize(heavy, "heavy-keys")
 

@@ -1,6 +1,7 @@
 """The building blocks for skewed and large tables give plain results and spread their work."""
 
 import random
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pytest
@@ -131,6 +132,15 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(shared in path for path in scratch.materialize(spark.range(3), "few").inputFiles())
 
 
+@pytest.mark.parametrize("master", ["yarn", "spark://head:7077", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    cluster = Mock(conf={})
+    cluster.sparkContext.master = master
+    cluster.sparkContext.getCheckpointDir.return_value = None
+    with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_SETTING):
+        scratch.checkpoint_root(cluster)
+
+
 def test_a_limit_must_be_positive(spark):
     with settings(spark, {limits.KEY_ROWS.setting: 0}), pytest.raises(ValueError, match="keyRows"):
         limits.KEY_ROWS.of(spark)

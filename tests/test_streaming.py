@@ -1,5 +1,6 @@
 """Every stream ends at the batch result, over several batches, a crash and late files."""
 
+import json
 import threading
 from functools import partial
 
@@ -77,3 +78,15 @@ def results(request, spark, odd_shop, tmp_path_factory):
 @pytest.mark.parametrize("kind", JOBS)
 def test_a_restarted_stream_neither_loses_nor_doubles_rows(kind, results, odd_shop):
     assert_same_table(results(kind), sql(odd_shop, JOBS[kind][1]))
+
+
+def test_the_cached_popular_list_follows_each_batch(spark, tmp_path):
+    job = PopularList(spark, str(tmp_path / "job"))
+    arrivals = [[("ann", "A", 5.0, 0), ("ann", "B", 3.0, 0)], [("bob", "B", 4.0, 0)]]
+    expected = [[("A", 1.0), ("B", 0.6)], [("B", 1.4), ("A", 1.0)]]
+    for part, (reviews, entries) in enumerate(zip(arrivals, expected)):
+        write_part(tmp_path, "reviews", reviews, part)
+        job.catch_up(stream_input(spark, str(tmp_path), "reviews"))
+        (cached,) = job.sink.live_entries().collect()
+        assert cached.cache_key == "recs:cold_start"
+        assert [(e["asin"], e["score"]) for e in json.loads(cached.payload)] == entries
