@@ -7,9 +7,14 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoprec.sources import files
+
+MAX_MEASURED_FILES = 64
+
 
 @dataclass(frozen=True)
 class Limit:
@@ -36,25 +41,19 @@ BLOCK_ROWS = Limit("spark.shoprec.blockRows", 131_072)
 SMALL_INPUT_BYTES = Limit("spark.shoprec.smallInputBytes", 4 * 2**20)
 
 
-def input_bytes(rows: DataFrame) -> int:
-    """The size of the largest table behind `rows`. Spark reports an unknown size as a huge one."""
-    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return max(int(tables.apply(i).stats().sizeInBytes()) for i in range(tables.size()))
+def input_bytes(rows: DataFrame) -> float:
+    """The size of the files behind `rows`: infinite if there are none, or too many to be small."""
+    paths = [] if rows.isStreaming else rows.inputFiles()
+    if not 0 < len(paths) <= MAX_MEASURED_FILES:
+        return math.inf
+    return sum(files.size(rows.sparkSession, unquote(path)) for path in paths)
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether every table behind `rows` is known to be small."""
+    """Whether the tables behind `rows` are known to be small."""
     return input_bytes(rows) <= SMALL_INPUT_BYTES.of(rows.sparkSession)
 
 
-def broadcast_loads(rows: DataFrame) -> float:
-    """Spark's size estimate of `rows` over its broadcast limit. Up to 1, Spark broadcasts it."""
-    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    if limit <= 0:
-        return math.inf
-    return min(int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()), 2**63) / limit
-
-
 def wide_task_count(spark: SparkSession) -> int:
     """Enough tasks to fill the cluster a few times over, so that a lost one costs little."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -17,9 +17,6 @@ from shoprec.session import local_frame
 MAX_SALTED_KEYS = 10_000
 # How often a key of the limit's size shows up, on average, while key sizes are estimated.
 SIGHTINGS_PER_PIECE = 50
-# Spark overestimates filtered and grouped tables. One that misses its broadcast limit by less than
-# this factor is written down first, which shows its true size.
-MAX_OVERESTIMATE = 100
 # Stored bytes per task: too few to be worth a task, and enough that a scan splits them by itself.
 MIN_TASK_BYTES, ROW_GROUP_BYTES = 128 * 2**10, 128 * 2**20
 
@@ -35,7 +32,7 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     Only a table of too few row groups to occupy the cluster is shuffled; a large one stays put.
     """
     n_cores, size = rows.sparkSession.sparkContext.defaultParallelism, limits.input_bytes(rows)
-    n_tasks = min(n_cores, size // MIN_TASK_BYTES)
+    n_tasks = int(min(n_cores, size / MIN_TASK_BYTES))
     if n_tasks < 2 or size >= n_cores * ROW_GROUP_BYTES:
         return rows
     return rows.repartition(n_tasks, *keys)
@@ -47,26 +44,27 @@ def lookup_join(
     on: str | Sequence[str],
     how: str = "inner",
     traffic: DataFrame | None = None,
+    strategy: str | None = None,
 ) -> DataFrame:
     """`rows.join(table, on, how)` for a table with few rows per key, safe against hot keys.
 
     If neither side is small, each hot key of `rows` is salted over several tasks and only those
     keys' rows of `table` are copied. `traffic` may name a cheaper frame with the same keys as
-    `rows` to find the hot ones in. `how` is inner, left, left_semi or left_anti.
+    `rows` to find the hot ones in. `how` is inner, left, left_semi or left_anti. Whether to
+    broadcast is left to Spark, unless `strategy` names a join hint.
     """
     keys = [on] if isinstance(on, str) else list(on)
     traffic = rows if traffic is None else traffic
-    if limits.is_small(traffic):
-        return rows.join(table, keys, how)
-    if 1 < limits.broadcast_loads(table) <= MAX_OVERESTIMATE:
-        table = materialize(table, "lookup")
-    hot = None if limits.broadcast_loads(table) <= 1 else _hot_keys(traffic, keys)
-    return rows.join(table, keys, how) if hot is None else _salted_join(rows, table, keys, how, hot)
+    hot = None if limits.is_small(traffic) or limits.is_small(table) else _hot_keys(traffic, keys)
+    salt = [] if hot is None else ["_salt"]
+    if salt:
+        rows, table = _salted(rows, table, keys, hot)
+    return rows.join(table.hint(strategy) if strategy else table, keys + salt, how).drop(*salt)
 
 
-def _salted_join(
-    rows: DataFrame, table: DataFrame, keys: list[str], how: str, hot: DataFrame
-) -> DataFrame:
+def _salted(
+    rows: DataFrame, table: DataFrame, keys: list[str], hot: DataFrame
+) -> tuple[DataFrame, DataFrame]:
     def with_salt_count(side: DataFrame) -> DataFrame:
         marked = side.join(F.broadcast(hot), F.xxhash64(*keys) == F.col("_key"), "left")
         return marked.withColumn("_pieces", F.coalesce("_pieces", F.lit(1))).drop("_key")
@@ -78,7 +76,7 @@ def _salted_join(
     salted = with_salt_count(rows).withColumn("_salt", salt)
     every_salt = F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1))
     copied = with_salt_count(table).withColumn("_salt", every_salt)
-    return salted.drop("_pieces").join(copied.drop("_pieces"), [*keys, "_salt"], how).drop("_salt")
+    return salted.drop("_pieces"), copied.drop("_pieces")
 
 
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:

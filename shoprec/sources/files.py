@@ -27,6 +27,12 @@ def modified_ms(spark: SparkSession, path: str) -> int | None:
     return file_system.getFileStatus(located).getModificationTime()
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file."""
+    file_system, located = _locate(spark, path)
+    return file_system.getFileStatus(located).getLen()
+
+
 def make_folder(spark: SparkSession, path: str) -> bool:
     """Create a folder with its parents, and say whether it now exists."""
     file_system, located = _locate(spark, path)

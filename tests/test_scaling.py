@@ -51,7 +51,17 @@ def test_an_overestimated_table_is_measured_and_then_broadcast(spark, skewed, ti
     table = spark.range(50_000).where("id < 10").selectExpr("id AS key")
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": 10_000}):
         assert "BroadcastHashJoin" not in plan(skewed.join(table, "key", "left"))
-        assert "SortMergeJoin" not in plan(lookup_join(skewed, table, "key", "left"))
+        joined = lookup_join(skewed, table, "key", "left")
+        joined.collect()
+        assert "SortMergeJoin" not in plan(joined).partition("Initial Plan")[0]
+
+
+def test_sizes_come_from_the_files(spark, tmp_path):
+    folder = tmp_path / "a b%20c"
+    spark.range(0, 1000, 1, 3).write.parquet(str(folder))
+    on_disk = sum(path.stat().st_size for path in folder.glob("*.parquet"))
+    assert limits.input_bytes(spark.read.parquet(str(folder)).where("id > 5")) == on_disk
+    assert not limits.is_small(spark.range(10**12))
 
 
 def test_only_heavy_keys_are_cut_into_pieces(skewed):
