@@ -4,17 +4,19 @@ import atexit
 import shutil
 import tempfile
 import threading
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shoprec.scaling import limits
+from shoprec.sources.files import OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _choosing_root = threading.Lock()
+_scope: ContextVar[list[OwnFolder]] = ContextVar("scratch_scope")
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -39,8 +41,24 @@ def _temporary_folder(master: str) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A path that nothing has used yet, among this application's in the shared folder."""
-    application = spark.sparkContext.applicationId
-    return f"{checkpoint_root(spark)}/{application}/{label}-{uuid.uuid4().hex}"
+    folder = OwnFolder(spark, f"{checkpoint_root(spark)}/{spark.sparkContext.applicationId}", label)
+    _scope.get([]).append(folder)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """At its end, remove the scratch folders made within a block or a decorated function.
+
+    Frames that read them must be written or collected by then. Folders made outside any scope stay.
+    """
+    token = _scope.set(folders := [])
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for folder in folders:
+            folder.remove()
 
 
 def materialize(rows: DataFrame, label: str, reader: SparkSession | None = None) -> DataFrame:

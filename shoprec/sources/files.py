@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 # Spark adds this file to a folder once every task of a write has been committed.
@@ -28,9 +30,9 @@ def modified_ms(spark: SparkSession, path: str) -> int | None:
 
 
 def size(spark: SparkSession, path: str) -> int:
-    """The bytes of a file."""
+    """The bytes of a file, or of all files in a folder."""
     file_system, located = _locate(spark, path)
-    return file_system.getFileStatus(located).getLen()
+    return file_system.getContentSummary(located).getLength()
 
 
 def make_folder(spark: SparkSession, path: str) -> bool:
@@ -45,8 +47,20 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(located).close()
 
 
-def finished_folders(spark: SparkSession, parent: str) -> list[str]:
+def finished_folders(spark: SparkSession, parent: str, marker: str = SUCCESS_MARKER) -> list[str]:
     """The sorted names of the folders directly in `parent` whose write was committed."""
-    file_system, pattern = _locate(spark, f"{parent}/*/{SUCCESS_MARKER}")
+    file_system, pattern = _locate(spark, f"{parent}/*/{marker}")
     markers = file_system.globStatus(pattern) or []
-    return sorted(marker.getPath().getParent().getName() for marker in markers)
+    return sorted(found.getPath().getParent().getName() for found in markers)
+
+
+class OwnFolder:
+    """A new folder under a random name. It can hold only what this run puts there."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        self._spark, self.path = spark, f"{parent}/{label}-{uuid.uuid4().hex}"
+
+    def remove(self) -> None:
+        """Delete it with all that it holds."""
+        file_system, located = _locate(self._spark, self.path)
+        file_system.delete(located, True)

@@ -1,8 +1,15 @@
-"""Named tables in one folder, each replaced as a whole by the job that owns it."""
+"""Named tables in one folder, each replaced as a whole and at once by the job that owns it.
+
+Every write goes to a new numbered folder beside the table's earlier ones and is published by adding
+a marker. Readers take the last published one. They thus see the old rows during a write and after a
+failed one, and a query that is under way keeps its files. Delta tables do all this by themselves.
+"""
 
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import partial, reduce
 
@@ -15,6 +22,7 @@ from shoprec.session import in_parallel, local_frame
 from shoprec.sources import files
 
 DELTA = "delta"
+PUBLISHED_MARKER = "_PUBLISHED"
 
 
 class MissingTableError(LookupError):
@@ -36,20 +44,42 @@ class Warehouse:
         return cls(spark, scratch_folder(spark, "warehouse"))
 
     def path(self, name: str) -> str:
-        """Where the table lies."""
+        """The folder for everything of this name."""
         return posixpath.join(self.root, name)
 
+    def location(self, name: str) -> str:
+        """Where the table's current files lie. A table from another tool lies in `path` itself."""
+        return posixpath.join(self.path(name), *self._versions(name)[-1:])
+
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the table and return it as read back."""
-        rows.write.format(self.format).mode("overwrite").save(self.path(name))
-        if self.format != DELTA:
-            self._schemas[name] = rows.schema
-        return self._load(name)
+        with self.replacing(name, rows):
+            pass
+        return self._load(self.location(name))
+
+    @contextmanager
+    def replacing(self, name: str, rows: DataFrame) -> Iterator[DataFrame]:
+        """Write `rows` and yield them for inspection. They replace the table unless that raises."""
+        writer = rows.write.format(self.format)
+        if self.format == DELTA:
+            yield rows
+            writer.mode("overwrite").save(self.path(name))
+            return
+        last = max((int(folder.partition("-")[0]) for folder in self._versions(name)), default=0)
+        version = files.OwnFolder(self.spark, self.path(name), f"{last + 1:010d}")
+        try:
+            writer.save(version.path)
+            self._schemas[version.path] = rows.schema
+            yield self._load(version.path)
+        except BaseException:
+            version.remove()
+            raise
+        files.touch(self.spark, f"{version.path}/{PUBLISHED_MARKER}")
 
     def read(self, name: str) -> DataFrame:
         """The table; a half-written one is refused."""
         self.require(name)
-        return self._load(name)
+        return self._load(self.location(name))
 
     def read_all(self, *names: str) -> list[DataFrame]:
         """Several tables, in the order named."""
@@ -58,7 +88,7 @@ class Warehouse:
     def written_ms(self, name: str) -> int | None:
         """When the table's write was committed, or None if none was."""
         marker = "_delta_log" if self.format == DELTA else files.SUCCESS_MARKER
-        return files.modified_ms(self.spark, f"{self.path(name)}/{marker}")
+        return files.modified_ms(self.spark, f"{self.location(name)}/{marker}")
 
     def has(self, name: str) -> bool:
         """Whether the table was written to the end."""
@@ -85,6 +115,9 @@ class Warehouse:
 
         return reduce(DataFrame.union, map(inspect, names))
 
-    def _load(self, name: str) -> DataFrame:
+    def _versions(self, name: str) -> list[str]:
+        return files.finished_folders(self.spark, self.path(name), PUBLISHED_MARKER)
+
+    def _load(self, location: str) -> DataFrame:
         """Knowing the schema of what was just written saves a job that looks at the files."""
-        return self.spark.read.load(self.path(name), self.format, self._schemas.get(name))
+        return self.spark.read.load(location, self.format, self._schemas.get(location))

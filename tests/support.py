@@ -69,6 +69,12 @@ def uncommit(table_folder):
     Path(table_folder, SUCCESS_MARKER).unlink()
 
 
+def scratch_tables(spark):
+    """The folders that this application holds in the shared checkpoint folder."""
+    folder = Path(spark.conf.get("spark.checkpoint.dir"), spark.sparkContext.applicationId)
+    return set(folder.glob("*"))
+
+
 def plan(frame):
     """The physical plan as text."""
     return frame._jdf.queryExecution().executedPlan().toString()

@@ -1,6 +1,7 @@
 """The building blocks for skewed and large tables give plain results and spread their work."""
 
 import random
+from functools import partial
 from unittest.mock import Mock
 
 import pyarrow as pa
@@ -12,8 +13,8 @@ from shoprec.scaling.as_of import latest_at, total_at
 from shoprec.scaling.blocks import Blocks, iteration_session
 from shoprec.scaling.ordering import number_rows, top_per_group
 from shoprec.scaling.skew import heavy_keys, lookup_join, spread, with_pieces
-from shoprec.session import local_frame
-from tests.support import plan, settings, tuples
+from shoprec.session import in_parallel, local_frame
+from tests.support import plan, scratch_tables, settings, tuples
 
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -142,6 +143,17 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(shared in path for path in scratch.materialize(spark.range(3), "few").inputFiles())
 
 
+def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
+    outside = scratch.materialize(spark.range(3), "outside")
+    before, write = scratch_tables(spark), partial(scratch.materialize, outside, "inside")
+    with pytest.raises(KeyError), scratch.scratch_scope():
+        in_parallel(spark, write, write)
+        assert len(scratch_tables(spark) - before) == 2
+        raise KeyError
+    assert scratch_tables(spark) == before
+    assert outside.count() == 3
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://head:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     cluster = Mock(conf={})
