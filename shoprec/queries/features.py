@@ -11,7 +11,7 @@ from shoprec.operators.reviews import RATING_COLUMNS
 from shoprec.operators.vocabulary import ITEMS, SIDES, USERS, Vocabularies
 from shoprec.plans import features
 from shoprec.plans.features import FeatureBuild
-from shoprec.queries import deployed, splits
+from shoprec.queries import deployed, drills, splits
 from shoprec.session import in_parallel
 from shoprec.sources.inputs import read_input, read_inputs
 from shoprec.sources.warehouse import Warehouse
@@ -30,8 +30,13 @@ def resume_feature_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse a recovery: stop a build after the user profiles, audit, resume and audit again."""
     inputs = read_inputs(spark, data_dir, "reviews", "products")
     warehouse = Warehouse.scratch(spark)
-    stop = features.OUTPUTS.index(features.USER_PROFILES) + 1
-    left_behind = FeatureBuild(warehouse, *inputs).start(features.OUTPUTS[:stop]).finished()
+
+    def stop_after_user_profiles(name: str) -> None:
+        drills.fail_if(name == features.USER_PROFILES)
+
+    with drills.interrupted():
+        FeatureBuild(warehouse, *inputs, on_written=stop_after_user_profiles).start()
+    left_behind = list(filter(warehouse.has, features.OUTPUTS))
     FeatureBuild(warehouse, *inputs).resume()
     return warehouse.audit(*features.OUTPUTS).select(
         "artifact",
