@@ -2,22 +2,18 @@
 
 from __future__ import annotations
 
-import gc
-import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import functions as F
 
 from shoprec.scaling import limits
 from shoprec.scaling.scratch import checkpoint
 from shoprec.session import with_settings
 
-# A table too small to fill this many blocks is cut into smaller ones, down to this size.
-MIN_BLOCKS, MIN_BLOCK_ROWS = 8, 8192
-
 ITERATION_SETTINGS = {
     # Blocks are balanced beforehand, so re-planning has nothing to improve. Without it, a chain of
     # steps runs as one job, and a checkpoint remembers how its rows are partitioned and sorted.
@@ -32,23 +28,18 @@ def iteration_session(spark: SparkSession) -> SparkSession:
     return with_settings(spark, ITERATION_SETTINGS)
 
 
-def block_count(spark: SparkSession, n_rows: int) -> int:
-    """Into how many blocks to cut a table of ratings.
-
-    The fewer blocks, the fewer copies of each vector are shuffled. The count does not depend on the
-    cluster, so neither does a network trained on the blocks.
-    """
-    at_least = min(MIN_BLOCKS, math.ceil(n_rows / MIN_BLOCK_ROWS))
-    return max(1, at_least, math.ceil(n_rows / limits.BLOCK_ROWS.of(spark)))
-
-
 @dataclass(frozen=True)
 class Blocks:
-    """Checkpointed rows, partitioned into `n_tasks` by their `block`, a number below `count`."""
+    """Checkpointed rows, partitioned into `n_tasks` by their `block`, a number below `count`.
+
+    A parcel for them lists its `readers`, the blocks that need it. That of a hot key lists none,
+    as it is needed nearly everywhere, and is delivered along the fixed `routes` instead.
+    """
 
     rows: DataFrame
     count: int
     n_tasks: int
+    routes: DataFrame | None = None
 
     @classmethod
     def store(cls, rows: DataFrame, count: int, *order: str) -> Blocks:
@@ -59,6 +50,24 @@ class Blocks:
         in_order = rows.repartitionById(n_tasks, "block").sortWithinPartitions("block", *order)
         return cls(checkpoint(in_order), count, n_tasks)
 
+    def with_routes(self, uses: DataFrame, key: str, fan_out: int) -> Blocks:
+        """Route the hot keys of (`key`, block) rows, each in pieces of at most `fan_out` blocks."""
+        piece = F.floor(F.col("block") / fan_out).alias("piece")
+        routes = uses.groupBy(key, piece).agg(F.collect_set("block").alias("readers"))
+        return replace(self, routes=checkpoint(routes))
+
+    def copies(self, parcels: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """The `columns` of each parcel once per `block` that needs it. The first one is its key.
+
+        The pieces of a route part ways before they are copied, so no task serves all of a hot key.
+        """
+        addressed = parcels.select("readers", *columns)
+        if self.routes is not None:
+            hot = addressed.where("size(readers) = 0").drop("readers").join(self.routes, columns[0])
+            pieces = hot.repartition(self.n_tasks, columns[0], "piece").drop("piece")
+            addressed = addressed.unionByName(pieces)
+        return addressed.selectExpr("explode(readers) AS block", *columns)
+
     def grouped_alike(self, others: DataFrame) -> GroupedData:
         """Group other rows by `block`. Hashing so few numbers would leave some tasks idle."""
         return others.repartitionById(self.n_tasks, "block").groupBy("block")
@@ -70,24 +79,14 @@ class Blocks:
         task: Callable[[pa.Table, pa.Table], pa.Table],
         schema: str,
     ) -> DataFrame:
-        """Run `task` on each block and the `columns` of the parcels that list it in `readers`.
-
-        Only the parcels are shuffled.
-        """
+        """Run `task` on each block and its `copies` of the parcels. Only those are shuffled."""
 
         def run(rows: pa.Table, received: pa.Table) -> pa.Table:
-            _exempt_libraries_from_collection()
             return task(rows, received)
 
-        copies = parcels.selectExpr("explode(readers) AS block", *columns)
-        return self._groups.cogroup(self.grouped_alike(copies)).applyInArrow(run, schema)
+        received = self.grouped_alike(self.copies(parcels, columns))
+        return self._groups.cogroup(received).applyInArrow(run, schema)
 
     @cached_property
     def _groups(self) -> GroupedData:
         return self.rows.groupBy("block")
-
-
-def _exempt_libraries_from_collection() -> None:
-    """A worker collects garbage after each task; walking its imports takes longer than a step."""
-    if gc.get_freeze_count() < 1000:
-        gc.freeze()
