@@ -1,80 +1,154 @@
 """Nearly each user's best products, for catalogs too large to score every pair.
 
-Only the choice of candidates is approximate. Every returned score is the model's own.
+Only the choice of candidates is approximate. Every returned score is the model's own. Both searches
+work alike at every size, and `measure_recall` tells what a given effort loses on a given model.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from shoprec.functions.matrices import from_matrix, to_matrix
 from shoprec.functions.numbers import ratio
+from shoprec.models import retrieval
+from shoprec.models.cells import Cells, sum_over_vectors
 from shoprec.models.model import Model
-from shoprec.models.retrieval import ranked_rows, recommend, rerank
+from shoprec.models.retrieval import ITEM_COLUMNS, USER_COLUMNS, ranked_rows, recommend, rerank
 from shoprec.models.scorers import DotProduct
+from shoprec.models.shortlist import BlockRanker
+from shoprec.scaling import limits
+from shoprec.scaling.ordering import top_per_group
 from shoprec.scaling.scratch import materialize
-from shoprec.scaling.skew import spread
+from shoprec.scaling.skew import bucket_of, spread
 
-# The users whose exact lists make up the candidate pool, step by step.
-POOL_PANELS = (128, 1024, 8192, 65_536)
-POOL_DEPTH = 2
-# The users on whose scores a network's stand-in is fitted: many more than an embedding has numbers.
-STAND_IN_PANEL = 1024
+N_PROBES = 32
+N_CANDIDATES = 200
+# Bounds the centres that go to every task. A larger catalog gets larger cells.
+MAX_CELLS = 16_384
+# The made-up users at which a stand-in is fitted, for each number of an embedding.
+FIT_POINTS_PER_NUMBER = 16
+RANKED = ["user_id", "position", "parent_asin", "score"]
 
 
-def recommend_from_pool(model: Model, k: int, recall: float = 0.98) -> DataFrame:
-    """Ranked rows of each user's `k` best from one pool of products. This suits factor models.
+def recommend_from_cells(model: Model, k: int, n_probes: int = N_PROBES) -> DataFrame:
+    """Ranked rows of each user's `k` best under a factor model, among the likeliest clusters.
 
-    Few products are anybody's best. The pool is what the exact lists of a random panel of users
-    contain. An entry that no other member's list shares is one that the pool would have missed
-    without that member, so their share estimates the loss for all other users (Good, 1953). The
-    panel grows until the estimate meets `recall`; if it takes too many users, the search is exact.
+    n products form about sqrt(n) cells, of which each user searches `n_probes`, or `k` if that is
+    more. More probes find more of the best. The work per user grows with sqrt(n), and what is
+    shuffled per user does not grow at all.
+    """
+    items = model.items.select(ITEM_COLUMNS)
+    n_items, per_block = retrieval.block_capacity(items)
+    if n_items == 0:
+        return ranked_rows(recommend(model, k))
+    cells = Cells.fit(items, min(math.isqrt(n_items), MAX_CELLS))
+    probed = F.explode(cells.promising("vector", max(n_probes, k))).alias("cell")
+    visits = materialize(model.users.select(*USER_COLUMNS, "vector", probed), "visits")
+    placed = materialize(items.withColumn("cell", cells.nearest("vector")), "cells")
+    found = retrieval.entries(_rank_in_tiles(visits, placed, k, per_block))
+    best_first = [F.desc("score"), F.asc("item_idx")]
+    return top_per_group(found, ["user_idx"], best_first, k).select(RANKED)
+
+
+def recommend_in_two_steps(network: Model, k: int, n_candidates: int = N_CANDIDATES) -> DataFrame:
+    """Ranked rows of the network's `k` best among the `n_candidates` that its stand-in finds.
+
+    More candidates find more of the best, and each costs one pass through the network.
     """
-    n_users = model.users.count()
-    for size in (size for size in POOL_PANELS if size < n_users):
-        entries = ranked_rows(recommend(replace(model, users=_panel(model, size)), POOL_DEPTH * k))
-        wanted = F.count_if(F.col("position") <= k).alias("n_wanted")
-        pool = materialize(
-            entries.groupBy("parent_asin").agg(F.count("*").alias("n_lists"), wanted), "pool"
-        )
-        shared = F.sum(F.when(F.col("n_lists") > 1, F.col("n_wanted")))
-        if (pool.agg(ratio(shared, F.sum("n_wanted"))).first()[0] or 0.0) >= recall:
-            return ranked_rows(recommend(model.among(pool), k))
-    return ranked_rows(recommend(model, k))
-
-
-def recommend_in_two_steps(network: Model, k: int, n_candidates: int = 100) -> DataFrame:
-    """Ranked rows of the network's `k` best among the candidates that its stand-in finds."""
     lists = recommend(linear_stand_in(network), max(k, n_candidates))
     candidates = lists.selectExpr("user_idx", "explode(recommendations.item_idx) AS item_idx")
     best = rerank(network, spread(materialize(candidates, "candidates"), "user_idx"), k)
-    return best.select("user_id", "position", "parent_asin", "score")
+    return best.select(RANKED)
 
 
 def linear_stand_in(network: Model) -> Model:
     """A dot-product model that imitates the network at a hundredth of the work per pair.
 
-    A product's vector is the least-squares fit of its network scores to the embeddings of a panel.
+    A product's vector is the least-squares fit of its network scores over a normal distribution
+    with the mean and covariance of all users' embeddings.
     """
-    panel, scorer = to_matrix(_panel(network, STAND_IN_PANEL).toArrow()["vector"]), network.scorer
-    if len(panel) == 0:
+    if network.users.isEmpty():
         return network
-    fit = np.linalg.pinv(np.column_stack([panel, np.ones(len(panel))]), rtol=1e-4)
+    users = network.users.withColumn("vector", F.expr("array_append(vector, float(1))"))
+    sums = sum_over_vectors(users, lambda vectors: vectors.T @ vectors)
+    points, scorer = _normal_points(sums / sums[-1, -1]), network.scorer
+    fit = np.linalg.pinv(np.column_stack([points, np.ones(len(points))]), rtol=1e-4)
 
     @F.arrow_udf("array<float>")
     def coefficients(embeddings: pa.Array) -> pa.Array:
-        scores, _ = scorer.screen(to_matrix(embeddings))(panel)
+        scores, _ = scorer.screen(to_matrix(embeddings))(points)
         return from_matrix(np.float32(scores.T @ fit.T))
 
     items = spread(network.items, "item_idx").withColumn("vector", coefficients("vector"))
-    users = network.users.withColumn("vector", F.expr("array_append(vector, float(1))"))
     return Model(users, materialize(items, "stand-in"), DotProduct())
 
 
-def _panel(model: Model, size: int) -> DataFrame:
-    return model.users.orderBy(F.xxhash64("user_id"), "user_idx").limit(size)
+def measure_recall(model: Model, ranked: DataFrame, k: int, one_in: int = 1) -> float | None:
+    """The share of `ranked` rows that reach their user's true k-th best score.
+
+    That takes an exact search, so it can be limited to about one user in `one_in`.
+    """
+    audited = replace(model, users=model.users.where(bucket_of(one_in, "user_id") == 0))
+    bars = recommend(audited, k).selectExpr("user_id", "array_min(recommendations.score) AS bar")
+    n_right = F.count_if(F.col("score") >= F.col("bar"))
+    return ranked.join(bars, "user_id").agg(ratio(n_right, F.count("*"))).first()[0]
+
+
+def _normal_points(moments: np.ndarray) -> np.ndarray:
+    """Seeded points in opposite pairs, from the mean outer product of vectors that end in 1."""
+    mean = moments[-1, :-1]
+    variances, axes = np.linalg.eigh(moments[:-1, :-1] - np.outer(mean, mean))
+    n_pairs = FIT_POINTS_PER_NUMBER * len(mean) // 2
+    noise = np.random.default_rng(0).normal(size=(n_pairs, len(mean)))
+    offsets = noise @ (axes * np.sqrt(variances.clip(0))) @ axes.T
+    return np.float32(mean + np.concatenate([offsets, -offsets]))
+
+
+def _rank_in_tiles(visits: DataFrame, placed: DataFrame, k: int, per_block: int) -> DataFrame:
+    """Each visitor's best of each cell. Large cells are cut into pieces, and crowds into groups."""
+    spark, scorer = visits.sparkSession, DotProduct()
+    per_group = limits.KEY_ROWS.of(spark)
+    sizes = placed.groupBy("cell").agg(F.count("*").alias("n_items"))
+    demand = visits.groupBy("cell").agg(F.count("*").alias("n_users")).join(sizes, "cell")
+    layout = materialize(
+        demand.select(
+            "cell",
+            F.ceil(F.col("n_items") / per_block).cast("int").alias("n_pieces"),
+            F.ceil(F.col("n_users") / per_group).cast("int").alias("n_groups"),
+            (F.col("n_items") * F.col("n_users")).alias("n_pairs"),
+        ),
+        "tiles",
+    )
+    n_tasks = retrieval.task_count(spark, layout.agg(F.sum("n_pairs")).first()[0] or 0, scorer)
+
+    def tiles(rows: DataFrame, own: str, key: str, other: str) -> GroupedData:
+        return (
+            rows.join(F.broadcast(layout), "cell")
+            .withColumn(own, bucket_of(F.col(f"n_{own}s"), key))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"n_{other}s") - 1)))
+            .select("piece", "group", *rows.columns)
+            .repartition(n_tasks, "cell", "piece", "group")
+            .groupBy("cell", "piece", "group")
+        )
+
+    schema = retrieval.list_schema(visits)
+    arrow_schema = to_arrow_schema(schema)
+
+    def rank(users: pa.Table, piece: pa.Table) -> pa.Table:
+        if len(piece) == 0:
+            return arrow_schema.empty_table()
+        ranker = BlockRanker(piece, scorer, "item_idx")
+        lists = [part for batch in users.to_batches() for part in ranker.lists(batch, USER_COLUMNS)]
+        return pa.Table.from_batches(lists, arrow_schema)
+
+    asking = visits.withColumns({"k": F.lit(k), "floor": F.lit(retrieval.NO_FLOOR)})
+    # All tasks share in making the copies of a popular cell, of which there can be very many.
+    offered = tiles(placed.repartition(n_tasks, "item_idx"), "piece", "item_idx", "group")
+    return tiles(asking, "group", "user_idx", "piece").cogroup(offered).applyInArrow(rank, schema)

@@ -1,19 +1,24 @@
 """Each user's best products under a model, without ever making a row per user and product.
 
-Products are cut into blocks of bounded size. A task multiplies a batch of users with one block and
-keeps only each user's best. The first block is broadcast, so a catalog of one block needs no join.
-Otherwise the longest vectors go first, and with a dot product a user visits a later block only if
-its vectors are long enough to beat what the first block gave.
+Products are cut into blocks of bounded size, which are broadcast in turn. The users stay where they
+are, in as many tasks as the work needs, and each keeps a running list. Its last score is a floor
+that later products have to reach, so most blocks add nothing to most lists. Lists and floors are
+brought up to date after ever longer waves of blocks: what is shuffled grows with the users times
+the logarithm of the catalog. With a dot product the longest vectors go first, and a user skips a
+block whose vectors are too short to reach the floor.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shoprec.functions.entries import collect_in_order, entry
@@ -25,8 +30,9 @@ from shoprec.models.shortlist import BlockRanker
 from shoprec.operators.reviews import distinct_pairs
 from shoprec.scaling import limits
 from shoprec.scaling.ordering import number_rows, top_per_group
-from shoprec.scaling.scratch import materialize
-from shoprec.scaling.skew import bucket_of, lookup_join
+from shoprec.scaling.scratch import checkpoint, materialize, scratch_folder
+from shoprec.scaling.skew import lookup_join
+from shoprec.session import in_parallel
 
 RECOMMENDATIONS_TYPE = "array<struct<item_idx:bigint,parent_asin:string,score:double>>"
 USER_COLUMNS = ["user_idx", "user_id"]
@@ -34,6 +40,9 @@ ITEM_COLUMNS = ["item_idx", "parent_asin", "vector"]
 NO_FLOOR = float("-inf")
 # Covers the floating-point error in a product of two lengths.
 LENGTH_SLACK = 1 + 1e-9
+# After each wave, this many times as many blocks have been seen as before it.
+WAVE_GROWTH = 8
+BLOCKS_AT_ONCE = 4
 
 
 def recommend(
@@ -44,135 +53,154 @@ def recommend(
     `k` may be a column of `model.users`. The (user_id, parent_asin) pairs in `exclude` are never
     recommended. Equal scores are ordered by `ties`, which is item_idx or parent_asin.
     """
-    spark = model.users.sparkSession
-    users = model.users.select(
-        *USER_COLUMNS,
-        "vector",
-        F.lit(k).cast("int").alias("k"),
-        F.lit(NO_FLOOR).alias("floor"),
-        F.lit(0).alias("block"),
+    spark, scorer = model.users.sparkSession, model.scorer
+    users = model.users.select(*USER_COLUMNS, "vector", F.lit(k).cast("int").alias("k"))
+    (items, n_blocks, per_block), (n_users, deepest) = in_parallel(
+        spark,
+        partial(_cut_into_blocks, model.items.select(ITEM_COLUMNS), scorer),
+        users.agg(F.count("*"), F.max("k")).first,
     )
-    items, n_blocks = _cut_into_blocks(model.items.select(ITEM_COLUMNS))
-    if n_blocks == 0:
+    if n_blocks == 0 or n_users == 0:
         empty = F.array().cast(RECOMMENDATIONS_TYPE)
         return users.select(*USER_COLUMNS, empty.alias("recommendations"))
-    excluded = None if exclude is None else _excluded_per_block(exclude, items)
+    n_tasks = task_count(spark, n_users * per_block, scorer)
+    excluded = None if exclude is None else _excluded_pairs(exclude, items)
+
+    visitors = _first_visitors(users, excluded).repartition(n_tasks, "user_idx")
+    lists = _rank(visitors, _broadcast_block(items, 0), scorer, ties)
+    wave = range(1)
+    while wave := range(wave.stop, min(WAVE_GROWTH * wave.stop, n_blocks)):
+        lists = materialize(lists, "running-lists")
+        longest = items.where(F.col("block") >= wave.start).agg(F.max("length")).first()[0]
+        visitors = _later_visitors(users, lists, excluded).where(_could_gain(scorer, longest))
+        visitors = checkpoint(visitors.repartition(n_tasks, "user_idx"))
+        if visitors.isEmpty():
+            break
+        gains = entries(_rank_wave(visitors, items, wave, scorer, ties))
+        if excluded is not None:
+            gains = gains.join(excluded, ["user_id", "item_idx"], "left_anti")
+        lists = _merge(users, entries(lists).unionByName(gains), deepest, ties)
+    return lists
+
+
+def task_count(spark: SparkSession, n_pairs: int, scorer: Scorer) -> int:
+    """Enough tasks to bound the work of each, and to occupy every core."""
+    needed = math.ceil(n_pairs * scorer.pair_cost / limits.TASK_PAIRS.of(spark))
+    return max(needed, spark.sparkContext.defaultParallelism)
+
+
+def block_capacity(items: DataFrame) -> tuple[int, int]:
+    """The number of products, and how many of them are sure to fit in a block."""
+    row_bytes = FLOAT_BYTES * F.size("vector") + F.octet_length("parent_asin") + 16
+    n_items, widest = items.agg(F.count("*"), F.max(row_bytes)).first()
+    return n_items, max(1, limits.VECTOR_BLOCK_BYTES.of(items.sparkSession) // (widest or 1))
+
+
+def list_schema(users: DataFrame) -> StructType:
+    """The columns of these users' recommendation lists."""
+    recommendations = F.lit(None).cast(RECOMMENDATIONS_TYPE).alias("recommendations")
+    return users.select(*USER_COLUMNS, recommendations).schema.toNullable()
 
-    is_small = limits.is_small(users)
-    n_tasks = spark.sparkContext.defaultParallelism if is_small else limits.wide_task_count(spark)
-    visitors = _with_exclusions(users, excluded).repartition(n_tasks, "user_idx")
-    lists = _rank_first_block(visitors, items.where("block = 0"), model.scorer, ties, n_blocks > 1)
-    if n_blocks == 1:
-        return lists
 
-    lists = materialize(lists.withColumn("length", _length("vector")), "first-block")
-    visitors = _with_exclusions(_later_visits(lists, items, n_blocks, model.scorer), excluded)
-    others = _rank_later_blocks(visitors, items, model.scorer, ties)
-    return _merge(lists, others, k, ties)
+def entries(lists: DataFrame) -> DataFrame:
+    """Recommendation lists as (user_idx, user_id, item_idx, parent_asin, score) rows."""
+    return lists.select(*USER_COLUMNS, F.inline("recommendations"))
 
 
 def _length(vector: str) -> Column:
     return F.sqrt(dot(F.col(vector), F.col(vector)))
 
 
-def _cut_into_blocks(items: DataFrame) -> tuple[DataFrame, int]:
-    """Give each product its `block`, none of them larger than the limit, and count the blocks."""
-    row_bytes = FLOAT_BYTES * F.size("vector") + F.octet_length("parent_asin") + 16
-    n_items, total, widest = items.agg(F.count("*"), F.sum(row_bytes), F.max(row_bytes)).first()
-    block_bytes = limits.VECTOR_BLOCK_BYTES.of(items.sparkSession)
-    if n_items == 0 or total <= block_bytes:
-        return items.withColumn("block", F.lit(0)), min(n_items, 1)
-    per_block = max(1, block_bytes // widest)
+def _cut_into_blocks(items: DataFrame, scorer: Scorer) -> tuple[DataFrame, int, int]:
+    """The products with their `block`, the number of blocks, and the size of the largest."""
+    n_items, per_block = block_capacity(items)
+    if n_items <= per_block:
+        return items.withColumn("block", F.lit(0)), min(n_items, 1), n_items
+    # Where lengths say nothing, a random order makes the first floors typical of the whole catalog.
+    order = F.desc("length") if scorer.bounded_by_lengths else F.xxhash64("item_idx")
     measured = items.withColumn("length", _length("vector"))
-    placed = number_rows(measured, [F.desc("length"), F.asc("item_idx")], "place")
+    placed = number_rows(measured, [order, F.asc("item_idx")], "place")
     block = F.floor(F.col("place") / per_block).cast("int")
-    return placed.withColumn("block", block), -(-n_items // per_block)
+    stored = materialize(placed.withColumn("block", block).drop("place"), "product-blocks")
+    return stored, math.ceil(n_items / per_block), per_block
+
 
+def _broadcast_block(items: DataFrame, number: int) -> Broadcast:
+    block = items.where(F.col("block") == number).drop("block")
+    return items.sparkSession.sparkContext.broadcast(block.toArrow())
 
-def _excluded_per_block(exclude: DataFrame, items: DataFrame) -> DataFrame:
-    """Per user and block, the products to skip; no such list is longer than its block."""
+
+def _excluded_pairs(exclude: DataFrame, items: DataFrame) -> DataFrame:
     places = items.select("parent_asin", "item_idx", "block")
     known = lookup_join(distinct_pairs(exclude), places, "parent_asin", traffic=exclude)
-    return known.groupBy("user_id", "block").agg(F.collect_list("item_idx").alias("excluded"))
+    return materialize(known.drop("parent_asin"), "excluded")
 
 
-def _with_exclusions(visitors: DataFrame, excluded: DataFrame | None) -> DataFrame:
-    return visitors if excluded is None else visitors.join(excluded, ["user_id", "block"], "left")
+def _first_visitors(users: DataFrame, excluded: DataFrame | None) -> DataFrame:
+    """Add what the first block needs: no floor, and the `excluded` among its own products."""
+    users = users.withColumn("floor", F.lit(NO_FLOOR))
+    if excluded is None:
+        return users
+    by_user = excluded.where("block = 0").groupBy("user_id")
+    return users.join(by_user.agg(F.collect_list("item_idx").alias("excluded")), "user_id", "left")
 
 
-def _list_schema(visitors: DataFrame, kept: list[str]) -> StructType:
-    recommendations = F.lit(None).cast(RECOMMENDATIONS_TYPE).alias("recommendations")
-    return visitors.select(*kept, recommendations).schema.toNullable()
+def _later_visitors(users: DataFrame, lists: DataFrame, excluded: DataFrame | None) -> DataFrame:
+    """Add `floor` and `length`, and raise `k` by the most that any block holds of excluded ones."""
+    last_score = F.get("recommendations", F.col("k") - 1)["score"]
+    figures = {"floor": F.coalesce(last_score, F.lit(NO_FLOOR)), "length": _length("vector")}
+    visitors = users.where("k > 0").join(lists, USER_COLUMNS).withColumns(figures)
+    if excluded is not None:
+        counts = excluded.groupBy("user_id", "block").count()
+        spare = counts.groupBy("user_id").agg(F.max("count").alias("spare"))
+        deeper = F.expr("int(least(k + coalesce(spare, 0), 2147483647))")
+        visitors = visitors.join(spare, "user_id", "left").withColumn("k", deeper)
+    return visitors.select(*users.columns, *figures)
 
 
-def _rank_first_block(
-    visitors: DataFrame, block: DataFrame, scorer: Scorer, ties: str, more_to_come: bool
-) -> DataFrame:
-    kept = [*USER_COLUMNS, "vector", "k"] if more_to_come else USER_COLUMNS
-    shared = visitors.sparkSession.sparkContext.broadcast(block.select(ITEM_COLUMNS).toArrow())
+def _could_gain(scorer: Scorer, longest: float) -> Column:
+    reach = F.col("length") * (longest * LENGTH_SLACK)
+    return reach >= F.col("floor") if scorer.bounded_by_lengths else F.lit(True)
 
+
+def _rank(visitors: DataFrame, block: Broadcast, scorer: Scorer, ties: str) -> DataFrame:
     def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ranker = BlockRanker(shared.value, scorer, ties)
+        ranker = BlockRanker(block.value, scorer, ties)
         for batch in batches:
-            yield from ranker.lists(batch, kept)
+            yield from ranker.lists(batch, USER_COLUMNS)
 
-    return visitors.mapInArrow(rank, _list_schema(visitors, kept))
+    return visitors.mapInArrow(rank, list_schema(visitors))
 
 
-def _later_visits(lists: DataFrame, items: DataFrame, n_blocks: int, scorer: Scorer) -> DataFrame:
-    """One row per user and further block that could change the user's list."""
-    last_score = F.get("recommendations", F.col("k") - 1)["score"]
-    users = lists.withColumn("floor", F.coalesce(last_score, F.lit(NO_FLOOR)))
-    reach = F.lit(n_blocks)
-    if scorer.bounded_by_lengths:
-        longest = items.groupBy("block").agg(F.max("length").alias("length"))
-        users = users.withColumn("longest", longest.agg(F.collect_list("length")).scalar())
-        reach = F.expr(f"size(filter(longest, top -> top * length * {LENGTH_SLACK}d >= floor))")
-    block = F.explode(F.when(reach > 1, F.sequence(F.lit(1), reach - 1))).alias("block")
-    return users.select(*USER_COLUMNS, "vector", "k", "floor", block)
-
-
-def _rank_later_blocks(
-    visitors: DataFrame, items: DataFrame, scorer: Scorer, ties: str
+def _rank_wave(
+    visitors: DataFrame, items: DataFrame, wave: range, scorer: Scorer, ties: str
 ) -> DataFrame:
-    """Rank in tiles: each block is copied once for every bounded group of its visitors."""
+    """What each block of a wave has above the floors. A block is let go before the next is sent."""
     spark = visitors.sparkSession
-    per_tile = max(1, limits.BLOCK_ROWS.of(spark) // 10)
-    n_groups = F.ceil(F.count("*") / per_tile).cast("int").alias("n_groups")
-    demand = materialize(visitors.groupBy("block").agg(n_groups), "block-demand")
-    visitors = lookup_join(visitors, demand, "block")
-    visitors = visitors.withColumn("group", bucket_of(F.col("n_groups"), "user_idx"))
-    every_group = F.explode(F.sequence(F.lit(0), F.col("n_groups") - 1)).alias("group")
-    # All tasks share in making a block's copies, of which there can be very many.
-    n_tasks = limits.wide_task_count(spark)
-    wanted_items = items.join(demand, "block").repartition(n_tasks, "item_idx")
-    copies = wanted_items.select("block", every_group, *ITEM_COLUMNS)
-    kept = [*USER_COLUMNS, "k"]
-    schema = _list_schema(visitors, kept)
-    arrow_schema = to_arrow_schema(schema)
-
-    def rank(users: pa.Table, block: pa.Table) -> pa.Table:
-        ranker = BlockRanker(block, scorer, ties)
-        lists = [part for batch in users.to_batches() for part in ranker.lists(batch, kept)]
-        return pa.Table.from_batches(lists, arrow_schema)
-
-    user_tiles, item_tiles = (
-        side.repartition(n_tasks, "block", "group").groupBy("block", "group")
-        for side in (visitors.drop("n_groups"), copies)
-    )
-    return user_tiles.cogroup(item_tiles).applyInArrow(rank, schema)
-
-
-def _merge(first: DataFrame, others: DataFrame, k: int | Column, ties: str) -> DataFrame:
-    candidates = first.select(*USER_COLUMNS, "k", F.explode_outer("recommendations")).union(
-        others.select(*USER_COLUMNS, "k", F.explode("recommendations"))
+    folder = scratch_folder(spark, "gains")
+
+    def rank_in_turn(numbers: range) -> None:
+        for number in numbers:
+            block = _broadcast_block(items, number)
+            asking = visitors.where(_could_gain(scorer, pc.max(block.value["length"]).as_py()))
+            gains = _rank(asking, block, scorer, ties).where("size(recommendations) > 0")
+            gains.write.parquet(f"{folder}/{number}")
+            block.destroy()
+
+    shares = (wave[lane::BLOCKS_AT_ONCE] for lane in range(BLOCKS_AT_ONCE))
+    in_parallel(spark, *(partial(rank_in_turn, numbers) for numbers in shares))
+    return spark.read.schema(list_schema(visitors)).parquet(folder, recursiveFileLookup=True)
+
+
+def _merge(users: DataFrame, candidates: DataFrame, deepest: int, ties: str) -> DataFrame:
+    """Each user's list. A constant bound lets every task cut its candidates before the shuffle."""
+    best = top_per_group(candidates, USER_COLUMNS, [F.desc("score"), F.asc(ties)], deepest)
+    listed = collect_in_order(F.col("position"), F.struct("item_idx", "parent_asin", "score"))
+    lists = best.groupBy(*USER_COLUMNS).agg(listed.alias("best"))
+    cut = F.slice(F.coalesce("best", F.array()), 1, F.greatest("k", F.lit(0)))
+    return users.join(lists, USER_COLUMNS, "left").select(
+        *USER_COLUMNS, cut.alias("recommendations")
     )
-    # An empty list is one null candidate, which has to stay even if no product was asked for.
-    depth = max(k, 1) if isinstance(k, int) else F.expr("greatest(k, 1)")
-    best_first = [F.desc("col.score"), F.asc(f"col.{ties}")]
-    best = top_per_group(candidates, USER_COLUMNS, best_first, depth)
-    recommendations = collect_in_order(F.col("position"), F.col("col")).alias("recommendations")
-    return best.groupBy(*USER_COLUMNS).agg(recommendations)
 
 
 def rerank(model: Model, candidates: DataFrame, k: int) -> DataFrame:

@@ -44,6 +44,7 @@ class DotProduct:
     """The factor model's score, which never exceeds the product of the two vectors' lengths."""
 
     bounded_by_lengths = True
+    pair_cost = 1 / 128
 
     def column(self, user: Column, item: Column) -> Column:
         return dot(user, item)
@@ -72,6 +73,7 @@ class Network:
 
     layers: tuple[Layer, ...]
     bounded_by_lengths = False
+    pair_cost = 1
 
     def __post_init__(self) -> None:
         inputs = [weights.shape[1] for weights, _ in self.layers]

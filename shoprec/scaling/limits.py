@@ -1,6 +1,7 @@
 """Size limits that choose between a direct plan and one that splits the work further.
 
-No limit drops or adds a row. Each can be set on the Spark session.
+No limit drops or adds a row, or changes a model beyond rounding.
+Each can be set on the Spark session.
 """
 
 from __future__ import annotations
@@ -31,11 +32,13 @@ class Limit:
         return value
 
 
-# Product vectors that one task ranks against; only the first such block is ever broadcast.
+# Product vectors that one task ranks against, and that are broadcast at a time.
 VECTOR_BLOCK_BYTES = Limit("spark.shoprec.vectorBlockBytes", 32 * 2**20)
+# Pairs that one task scores with the network, in about half a minute; dot products count for less.
+TASK_PAIRS = Limit("spark.shoprec.taskPairs", 2**26)
 # Rows of a single key that one task takes before the key is split.
 KEY_ROWS = Limit("spark.shoprec.keyRows", 20_000)
-# Ratings that one training step holds in memory.
+# Ratings that one task of a factorization holds in memory.
 BLOCK_ROWS = Limit("spark.shoprec.blockRows", 131_072)
 # Inputs up to this size cannot overload a task, however their keys are spread.
 SMALL_INPUT_BYTES = Limit("spark.shoprec.smallInputBytes", 4 * 2**20)

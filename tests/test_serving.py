@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from shoprec.models import retrieval, store
-from shoprec.models.approximate import recommend_from_pool, recommend_in_two_steps
+from shoprec.models.approximate import recommend_from_cells, recommend_in_two_steps
 from shoprec.operators import popularity
 from shoprec.plans import export, network_fit
 from shoprec.plans.serve import Recommender
@@ -131,7 +131,7 @@ def test_an_approximate_search_finds_nearly_all_of_the_best(spark, large_shop, a
 
 @pytest.mark.parametrize(
     ("search", "load"),
-    [(recommend_from_pool, deployed.factors), (recommend_in_two_steps, deployed.network)],
+    [(recommend_from_cells, deployed.factors), (recommend_in_two_steps, deployed.network)],
 )
 def test_an_approximate_search_ranks_a_short_catalog_exactly(spark, odd_shop, search, load):
     model = load(spark, odd_shop)
