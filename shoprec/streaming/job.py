@@ -8,8 +8,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from shoprec.scaling.scratch import scratch_scope
 from shoprec.sources.increments import AppendTable, KeyedTable
 
+# Tables that batches look into are kept in buckets, of which a batch reads only those it touches.
+# The more keys a job expects, the more buckets it should be given. It keeps them for life.
+N_BUCKETS = 32
+
 
 class StreamJob(ABC):
     """A stream that maintains tables in `folder`. A new instance on that folder resumes it.
@@ -42,7 +47,7 @@ class StreamJob(ABC):
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .foreachBatch(self.write_batch)
+            .foreachBatch(scratch_scope()(self.write_batch))
         )
         return (writer.trigger(**trigger) if trigger else writer).start()
 
@@ -51,9 +56,11 @@ class StreamJob(ABC):
         self.start(stream, availableNow=True).awaitTermination()
         return self.result()
 
-    def keyed_table(self, name: str, schema: str, keys: Sequence[str]) -> KeyedTable:
+    def keyed_table(
+        self, name: str, schema: str, keys: Sequence[str], partition: str | None = None
+    ) -> KeyedTable:
         """A table of this job that batches upsert into."""
-        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, keys)
+        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, keys, partition)
 
     def append_table(self, name: str, schema: str) -> AppendTable:
         """A table of this job that batches append to."""

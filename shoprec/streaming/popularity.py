@@ -5,36 +5,50 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoprec.functions.entries import STORED_LIST_LENGTH
 from shoprec.functions.numbers import published_score
 from shoprec.functions.times import utc_week_start
 from shoprec.operators import popularity
 from shoprec.operators.reviews import having
-from shoprec.scaling.scratch import cached
-from shoprec.scaling.skew import lookup_join
+from shoprec.scaling.skew import bucket_of, lookup_join
 from shoprec.serving import cache
 from shoprec.sources.cache_sinks import CacheSink, TableCache
-from shoprec.streaming.job import StreamJob
+from shoprec.streaming.job import N_BUCKETS, StreamJob
 
 SCORE_SCHEMA = "parent_asin string, nb_ratings bigint, score double"
 
 
 class PopularList(StreamJob):
-    """Replaces the popular list in `sink`, by default a table of the job, after every batch."""
+    """Replaces the popular list in `sink`, by default a table of the job, after every batch.
+
+    Each bucket of products keeps its own best, so a batch ranks only the buckets that it touches.
+    """
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, folder: str, sink: CacheSink | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        sink: CacheSink | None = None,
+        n_buckets: int = N_BUCKETS,
+    ):
         super().__init__(spark, folder)
-        self.scores = self.keyed_table("scores", SCORE_SCHEMA, ["parent_asin"])
+        self.n_buckets, self.sink = n_buckets, sink or TableCache(spark, f"{folder}/cache")
+        scores = f"{SCORE_SCHEMA}, bucket int"
+        self.scores = self.keyed_table("scores", scores, ["parent_asin"], "bucket")
+        self.leaders = self.keyed_table("best", f"position int, {scores}", ["bucket", "position"])
         self.ranking = self.keyed_table("ranking", f"position int, {SCORE_SCHEMA}", ["position"])
-        self.sink = sink or TableCache(spark, f"{folder}/cache")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return popularity.product_scores(stream)
+        bucket = bucket_of(self.n_buckets, "parent_asin")
+        return popularity.product_scores(stream).withColumn("bucket", bucket)
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
-        self.scores.upsert(rows)
-        best = popularity.most_popular(self.scores.read())
+        touched = self.scores.read(near=self.scores.upsert(rows))
+        # A bucket never loses products, so its new positions replace all of its old ones.
+        self.leaders.upsert(popularity.most_popular_within(touched, ["bucket"], STORED_LIST_LENGTH))
+        best = popularity.most_popular(self.leaders.read())
         self.ranking.overwrite(best.withColumn("score", published_score(F.col("score"))))
         self.sink.put(cache.popular_entry(popularity.popular_list(self.ranking.read())))
 
@@ -48,27 +62,26 @@ class WeeklyPopularity(StreamJob):
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, folder: str, k: int = 10):
+    def __init__(self, spark: SparkSession, folder: str, k: int = 10, n_buckets: int = N_BUCKETS):
         super().__init__(spark, folder)
-        self.k = k
-        self.scores = self.keyed_table(
-            "scores", f"week_start date, {SCORE_SCHEMA}", ["week_start", "parent_asin"]
-        )
+        self.k, self.n_buckets = k, n_buckets
+        scores = f"week_start date, {SCORE_SCHEMA}, bucket int"
+        self.scores = self.keyed_table("scores", scores, ["week_start", "parent_asin"], "bucket")
         self.rankings = self.keyed_table(
             "rankings", f"week_start date, position int, {SCORE_SCHEMA}", ["week_start", "position"]
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         week = utc_week_start(F.col("ts_ms")).alias("week_start")
-        return popularity.product_scores(having(stream, "ts_ms"), week)
+        bucket = F.pmod(F.floor(F.unix_date("week_start") / 7), F.lit(self.n_buckets))
+        return popularity.product_scores(having(stream, "ts_ms"), week).withColumn("bucket", bucket)
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
-        with cached(rows):
-            self.scores.upsert(rows)
-            weeks = rows.select("week_start").distinct()
-            revised = lookup_join(self.scores.read(), weeks, "week_start", "left_semi")
-            # A week never loses products, so its new positions replace all of its old ones.
-            self.rankings.upsert(popularity.most_popular_within(revised, ["week_start"], self.k))
+        changed = self.scores.upsert(rows)
+        weeks = changed.select("week_start").distinct()
+        revised = lookup_join(self.scores.read(near=changed), weeks, "week_start", "left_semi")
+        # A week never loses products, so its new positions replace all of its old ones.
+        self.rankings.upsert(popularity.most_popular_within(revised, ["week_start"], self.k))
 
     def result(self) -> DataFrame:
         return self.rankings.read()

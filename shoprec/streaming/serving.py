@@ -43,8 +43,6 @@ class RequestServer(StreamJob):
     Every batch reads both frames, so they should be stored tables.
     """
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, folder: str, personal: DataFrame, popular: DataFrame):
         super().__init__(spark, folder)
         self.personal, self.popular = personal, popular
@@ -55,16 +53,8 @@ class RequestServer(StreamJob):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        # Unlike `dropDuplicates`, an aggregate merges a flood of copies before the shuffle. All
-        # rows of a batch share one timestamp, also when the batch is replayed.
-        return (
-            cascade.requests_to(stream, "recommendations")
-            .withColumn("batch_time", F.current_timestamp())
-            .groupBy("request_id", "user_id", "top_k")
-            .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-            .where("is_new")
-            .drop("is_new")
-        )
+        requests = cascade.requests_to(stream, "recommendations")
+        return requests.select("request_id", "user_id", "top_k").dropDuplicates(["request_id"])
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
         with cached(rows):

@@ -7,7 +7,8 @@ from shoprec.operators import profiles
 from shoprec.operators.profiling import WARM_RATINGS
 from shoprec.operators.reviews import PAIR, having
 from shoprec.scaling.ordering import top_per_group
-from shoprec.streaming.job import StreamJob
+from shoprec.scaling.skew import bucket_of
+from shoprec.streaming.job import N_BUCKETS, StreamJob
 
 
 class UserProfiles(StreamJob):
@@ -35,11 +36,11 @@ class WarmUsers(StreamJob):
     Per user it keeps a count and the three earliest times, whatever the user's history.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, n_buckets: int = N_BUCKETS):
         super().__init__(spark, folder)
-        self.progress = self.keyed_table(
-            "progress", "user_id string, earliest array<bigint>, nb_ratings bigint", ["user_id"]
-        )
+        self.n_buckets = n_buckets
+        progress = "user_id string, earliest array<bigint>, nb_ratings bigint, bucket int"
+        self.progress = self.keyed_table("progress", progress, ["user_id"], "bucket")
         self.warm = self.keyed_table(
             "warm",
             "user_id string, first_ms bigint, warm_ms bigint, nb_ratings bigint",
@@ -56,10 +57,11 @@ class WarmUsers(StreamJob):
             .groupBy("user_id")
             .agg(F.sort_array(F.collect_list("ts_ms")).alias("earliest"))
         )
-        self.progress.fold(earliest.join(counts, "user_id"), _merge_progress, f"batch{batch}")
-        warm = self.progress.read().where(F.col("nb_ratings") >= WARM_RATINGS)
+        bucket = bucket_of(self.n_buckets, "user_id")
+        arrived = earliest.join(counts, "user_id").withColumn("bucket", bucket)
+        changed = self.progress.fold(arrived, _merge_progress, f"batch{batch}")
         times = {"first_ms": F.col("earliest")[0], "warm_ms": F.col("earliest")[WARM_RATINGS - 1]}
-        self.warm.upsert(warm.join(counts, "user_id", "left_semi").withColumns(times))
+        self.warm.upsert(changed.where(F.col("nb_ratings") >= WARM_RATINGS).withColumns(times))
 
     def result(self) -> DataFrame:
         return self.warm.read()
@@ -67,6 +69,6 @@ class WarmUsers(StreamJob):
 
 def _merge_progress(parts: DataFrame) -> DataFrame:
     times = F.sort_array(F.flatten(F.collect_list("earliest")))
-    return parts.groupBy("user_id").agg(
+    return parts.groupBy("user_id", "bucket").agg(
         F.slice(times, 1, WARM_RATINGS).alias("earliest"), F.sum("nb_ratings").alias("nb_ratings")
     )

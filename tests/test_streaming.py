@@ -16,7 +16,7 @@ from shoprec.streaming.monitoring import MonthlyModelError
 from shoprec.streaming.popularity import PopularList, WeeklyPopularity
 from shoprec.streaming.serving import CacheMirror, RequestServer
 from shoprec.streaming.users import UserProfiles, WarmUsers
-from tests.odd_shop import tables, write_part
+from tests.odd_shop import DAY, tables, write, write_part
 from tests.support import assert_same_table, selected, settings, side_by_side, sql
 
 # Job: the table that it reads, and its final result.
@@ -80,6 +80,26 @@ def test_a_restarted_stream_neither_loses_nor_doubles_rows(kind, results, odd_sh
     assert_same_table(results(kind), sql(odd_shop, JOBS[kind][1]))
 
 
+@pytest.mark.parametrize("job", [PopularList, WeeklyPopularity, WarmUsers])
+def test_a_batch_of_one_row_reads_only_its_own_bucket(spark, tmp_path, job):
+    def catch_up(part, reviews):
+        write_part(tmp_path, "reviews", reviews, part)
+        stream = stream_input(spark, str(tmp_path), "reviews")
+        return job(spark, str(tmp_path / "job"), n_buckets=4).catch_up(stream)
+
+    review = ("ann", "A", 5.0, 0)
+    catch_up(0, [review])
+    (own,) = tmp_path.rglob("bucket=*")
+    many = [(f"u{i % 9}", f"P{i}", 4.0, i * 7 * DAY) for i in range(30)]
+    catch_up(1, [review, *many])
+    others = [file for file in tmp_path.rglob("bucket=*/*.parquet") if file.parent.name != own.name]
+    assert len(others) >= 2
+    for file in others:
+        file.write_text("spoilt on purpose, so that reading it would fail")
+    everything = write(tmp_path / "all", {"reviews": [review] * 3 + many})
+    assert_same_table(catch_up(2, [review]).toArrow(), sql(everything, JOBS[job][1]))
+
+
 def test_the_cached_popular_list_follows_each_batch(spark, tmp_path):
     job = PopularList(spark, str(tmp_path / "job"))
     arrivals = [[("ann", "A", 5.0, 0), ("ann", "B", 3.0, 0)], [("bob", "B", 4.0, 0)]]
