@@ -12,24 +12,10 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Spark's name for a variant's type, without its parameters: the kind of JSON value that it is.
-JSON_KINDS = {
-    "VOID": "null",
-    "BIGINT": "long",
-    "DECIMAL": "double",
-    "DOUBLE": "double",
-    "BOOLEAN": "boolean",
-    "STRING": "string",
-    "ARRAY": "array",
-    "OBJECT": "struct",
-}
-# The variant types that may fill a column of each scalar type.
-ACCEPTED_TYPES = {
-    "string": "'STRING'",
-    "bigint": "'BIGINT'",
-    "double": "'BIGINT', 'DECIMAL', 'DOUBLE'",
-    "boolean": "'BOOLEAN'",
-}
+# What follows a string's opening quote, up to and including the closing one.
+STRING_REST = r"""(?:[^"\\]++|\\.)*+"?"""
+# Goes before the content of every string and name. No other JSON value can begin with it.
+MARK = "s"
 STRICT_OPTIONS = """map(
     'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
     'columnNameOfCorruptRecord', 'broken')"""
@@ -57,32 +43,73 @@ def whole_value(text: str, sql_type: str) -> str:
 def typed_object(text: str, fields: Mapping[str, str]) -> str:
     """The text as a struct of `fields`; null unless it is exactly one JSON object.
 
-    A field that is absent or of another JSON type is null. That takes variants, which keep each
-    value's own type but are slow, so they are used only where a direct parse fails or could have
-    made a string of something else.
+    A field that is absent or of another JSON type is null. That takes a `marked` parse, which is
+    slow, so it is used only where a direct one fails or could have made a string of something else.
     """
     strings = [name for name, sql_type in fields.items() if sql_type == "string"]
     initials = "".join(name[0] for name in strings)
     unquoted_value = rf'''"(?=[{initials}])(?:{"|".join(strings)})"\s*+:\s*+[^"n]'''
     is_doubtful = f"{text} RLIKE r'{unquoted_value}' OR {text} RLIKE r'{ESCAPED_LETTER}'"
     direct = whole_value(text, _struct_type(fields))
-    variants = whole_value(text, _struct_type(dict.fromkeys(fields, "variant")))
-    checked = ", ".join(f"{_typed(f'o.{name}', kind)} AS {name}" for name, kind in fields.items())
-    careful = f"transform(array({variants}), o -> if(o IS NULL, NULL, struct({checked})))[0]"
+    raw = whole_value(marked(text), _struct_type({MARK + name: "string" for name in fields}))
+    checked = ", ".join(f"{typed(f'o.{MARK}{name}', t)} AS {name}" for name, t in fields.items())
+    careful = f"transform(array({raw}), o -> if(o IS NULL, NULL, struct({checked})))[0]"
     return f"coalesce(if({is_doubtful}, NULL, {direct}), {careful})"
 
 
-def variant_type(value: str) -> str:
-    """A variant's type as a key of `JSON_KINDS`."""
-    return f"substring_index(substring_index(schema_of_variant({value}), '<', 1), '(', 1)"
+def marked(text: str) -> str:
+    """JSON text with `MARK` at the start of all its strings and names.
 
+    Read as SQL strings, its members are raw values: a string is the mark and its decoded content,
+    and any other value is its own marked text. Unlike variants, raw values allow repeated names.
+    """
+    return f"""regexp_replace({text}, r'"({STRING_REST})', '"{MARK}$1')"""
 
-def _struct_type(fields: Mapping[str, str]) -> str:
-    return f"struct<{', '.join(f'{name}: {sql_type}' for name, sql_type in fields.items())}>"
+
+def as_text(raw: str) -> str:
+    """A raw string's content, or the JSON text of any other raw value."""
+    unmarked = f"""regexp_replace({raw}, r'"{MARK}({STRING_REST})', '"$1')"""
+    return f"if(startswith({raw}, '{MARK}'), substr({raw}, 2), {unmarked})"
+
+
+def kind_of(raw: str) -> str:
+    """A raw value's type: string, struct, array, boolean, long or double. Null stays null."""
+    return f"""CASE left({raw}, 1)
+        WHEN '{MARK}' THEN 'string' WHEN '{{' THEN 'struct' WHEN '[' THEN 'array'
+        WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean'
+        ELSE nvl2(try_cast({raw} AS bigint), 'long', nvl2({raw}, 'double', NULL)) END"""
+
+
+def members(raw: str) -> str:
+    """A map from an object's names to their raw values, the last of a name counting.
+
+    It is null unless the text is exactly one object.
+    """
+    is_last = "NOT array_contains(slice(map_keys(m), i + 2, size(m)), entry.key)"
+    distinct = f"""if(size(array_distinct(map_keys(m))) = size(m), map_entries(m),
+        filter(map_entries(m), (entry, i) -> {is_last}))"""
+    named = f"transform({distinct}, entry -> struct(substr(entry.key, 2), entry.value))"
+    parsed = whole_value(raw, "map<string, string>")
+    return f"transform(array({parsed}), m -> map_from_entries({named}))[0]"
+
+
+def elements(raw: str) -> str:
+    """The raw values in an array, or null for any other value."""
+    return f"if(startswith({raw}, '['), from_json({raw}, 'array<string>'), NULL)"
 
 
-def _typed(value: str, sql_type: str) -> str:
-    converted = f"try_variant_get({value}, '$', '{sql_type}')"
-    if sql_type not in ACCEPTED_TYPES:
-        return converted
-    return f"if({variant_type(value)} IN ({ACCEPTED_TYPES[sql_type]}), {converted}, NULL)"
+def typed(raw: str, sql_type: str) -> str:
+    """A raw value as a scalar or an array of structs, or null if it is of another JSON type."""
+    if sql_type == "string":
+        return f"if(startswith({raw}, '{MARK}'), substr({raw}, 2), NULL)"
+    if sql_type == "boolean":
+        return f"CASE {raw} WHEN 'true' THEN true WHEN 'false' THEN false END"
+    if sql_type.startswith("array<"):
+        one = f"from_json({as_text('one')}, '{sql_type.removeprefix('array<')[:-1]}')"
+        return f"transform({elements(raw)}, one -> if(startswith(one, '{{'), {one}, NULL))"
+    # A number too large for a double is spelt "Infinity", quotes included.
+    return f"""try_cast(btrim({raw}, '"') AS {sql_type})"""
+
+
+def _struct_type(fields: Mapping[str, str]) -> str:
+    return f"struct<{', '.join(f'{name}: {sql_type}' for name, sql_type in fields.items())}>"

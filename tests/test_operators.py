@@ -2,18 +2,22 @@
 
 import math
 import random
+from decimal import Decimal
 from fractions import Fraction
+from functools import partial
 
 import pytest
 from pyspark.ml.feature import StringIndexer
 
+from shoprec.evaluation import runs
 from shoprec.operators import parsing, profiling, split, vocabulary
 from shoprec.operators.reviews import identified
 from shoprec.operators.vocabulary import USERS
 from shoprec.queries import features, popularity
 from shoprec.queries.profiling import approx_dataset_stats
 from shoprec.session import local_frame
-from shoprec.sources.inputs import read_input
+from shoprec.sources.inputs import SCHEMAS, read_input
+from shoprec.sources.run_log import METRICS, RUNS
 from tests.support import plan, ratings_frame, sql_rows, tuples
 
 # These lines are made up for the test, and most are broken on purpose.
@@ -22,6 +26,7 @@ REASONS = {
     GOOD: None,
     GOOD.replace("{", '{"images": "none", "title": 5, '): None,
     GOOD.replace("{", '{"rating": "first of two", '): None,
+    GOOD.replace("{", '{"title": {"a": 1, "a": 2}, '): None,
     GOOD.replace("user_id", r"user_id"): None,
     GOOD.replace('"user_id": "ann"', r'"user_id": 5'): "bad_user",
     GOOD.replace('"ann"', "\t true"): "bad_user",
@@ -48,6 +53,30 @@ def test_each_line_is_rejected_for_the_right_reason(spark):
     assert dict(parsing.parse_lines(lines).select("sent", "reason").collect()) == REASONS
 
 
+def test_the_last_of_a_repeated_name_counts_and_spoils_nothing_else(spark):
+    texts = ['{"x": {"a": 1, "a": 2}, "rating": 1}', '{"rating": "first", "rating": 2}']
+    texts.append('{"title": {"a": 1, "a": 2}, "text": "kept", "rating": 3, "rating": null}')
+    lines = local_frame(spark, zip(texts), "line string")
+    assert tuples(parsing.infer_fields(lines)) == [
+        ("rating", "long", 3, 1),
+        ("text", "string", 1, 0),
+        ("title", "struct", 1, 0),
+        ("x", "struct", 1, 0),
+    ]
+    parsed = parsing.accepted(parsing.parse_lines(lines, ratings_only=False))
+    expected = [(1.0, None, None), (2.0, None, None), (None, None, "kept")]
+    assert parsed.select("rating", "title", "text").collect() == expected
+
+
+def test_a_leaderboard_rounds_decimal_halves_to_even(spark):
+    halves = [Decimal(n) / 100_000 for n in range(100_005, 110_000, 10)]
+    logged = [(str(half), "als", None, "FINISHED", 0, 0, []) for half in halves]
+    points = [(str(half), "rmse", 0, float(half), 0) for half in halves]
+    log = map(partial(local_frame, spark), (logged, points), map(SCHEMAS.get, (RUNS, METRICS)))
+    board = runs.leaderboard(*log, "als", ["rmse"], {}).select("run_id", "rmse")
+    assert dict(board.collect()) == {str(half): float(round(half, 4)) for half in halves}
+
+
 def test_indices_are_those_that_mllib_would_assign(spark, shop):
     reviews = identified(read_input(spark, shop, "reviews"))
     labels = StringIndexer(inputCol="user_id", outputCol="index").fit(reviews).labels
