@@ -15,12 +15,14 @@ from shoprec import queries
 from shoprec.functions.entries import DEFAULT_TOP_K
 from shoprec.models.als import AlsSetting
 from shoprec.models.minibatch import NetworkSetting
+from shoprec.models.store import load_model
 from shoprec.operators.split import APPROXIMATE_CUT_TOLERANCE
-from shoprec.plans import all_stages, export, factor_search, features, load, network_fit
+from shoprec.plans import all_stages, deliveries, export, factor_search, features, load, network_fit
 from shoprec.plans.serve import Recommender
+from shoprec.scaling.scratch import scratch_scope
 from shoprec.session import create_session, local_frame
 from shoprec.sources.cache_sinks import CacheSink, ClientCache, SinkUnavailableError
-from shoprec.sources.inputs import stream_review_files
+from shoprec.sources.inputs import read_review_lines, stream_review_files
 from shoprec.sources.warehouse import MissingTableError, Warehouse
 from shoprec.streaming.ingest import ReviewIngest
 
@@ -64,6 +66,12 @@ def _load(spark: SparkSession, options: Namespace) -> DataFrame:
     return report.summary
 
 
+def _load_all_fields(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Load review lines with every field that they hold, under a discovered schema."""
+    n_reviews = load.load_all_fields(_warehouse(spark, options), options.lines)
+    return local_frame(spark, [(n_reviews,)], "n_reviews bigint")
+
+
 def _features(spark: SparkSession, options: Namespace) -> DataFrame:
     """Stage 2: build vocabularies, profiles, the time split and popularity."""
     return features.run(_warehouse(spark, options), options.cut_tolerance, options.resume).summary()
@@ -86,6 +94,14 @@ def _export(spark: SparkSession, options: Namespace) -> DataFrame:
     return local_frame(spark, [report], export.REPORT_SCHEMA)
 
 
+def _refresh(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Between trainings, publish fresh lists for the users in a delivery of review lines."""
+    warehouse, lines = _warehouse(spark, options), read_review_lines(spark, options.lines)
+    history, model = warehouse.read(load.REVIEWS), load_model(warehouse, factor_search.BEST_MODEL)
+    sink = _cache(options) or export.default_cache(warehouse)
+    return deliveries.refresh_lists(lines, history, model, sink)
+
+
 def _all(spark: SparkSession, options: Namespace) -> DataFrame:
     """Run the five stages in order."""
     inputs = _warehouse(spark, options), options.lines, options.catalog, _cache(options)
@@ -157,10 +173,12 @@ ARGUMENTS = {
 }
 COMMANDS = {
     "load": (_load, "warehouse lines catalog --strict --format"),
+    "load-all-fields": (_load_all_fields, "warehouse lines --format"),
     "features": (_features, "warehouse --cut-tolerance --resume --format"),
     "factorize": (_factorize, "warehouse --grid --format"),
     "network": (_network, "warehouse --epochs --run-id --format"),
     "export": (_export, "warehouse --redis --format"),
+    "refresh": (_refresh, "warehouse lines --redis --format"),
     "all": (_all, "warehouse lines catalog --grid --epochs --redis --format"),
     "recommend": (_recommend, "warehouse user_id --top-k --redis --format"),
     "serve": (_serve, "warehouse requests --top-k --redis --format"),
@@ -183,6 +201,7 @@ def _parser() -> ArgumentParser:
     return parser
 
 
+@scratch_scope()
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command. A missing table or an unreachable cache ends it with a message."""
     options = _parser().parse_args(arguments)

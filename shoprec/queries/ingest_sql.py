@@ -58,6 +58,15 @@ SELECT *, 'updated' FROM latest SEMI JOIN reviews USING (user_id, parent_asin, t
 UNION ALL
 SELECT *, 'inserted' FROM latest ANTI JOIN reviews USING (user_id, parent_asin, ts_ms)"""
 
+PROFILES_DURING_REPLACEMENT = f"""
+WITH {IDENTIFIED}, {PARSED_LINES}
+SELECT moment, user_id, count(*) AS total_ratings, avg(rating) AS avg_rating,
+       coalesce(stddev_samp(rating), 0) AS std_rating, max(ts_ms) AS last_activity
+FROM (SELECT unnest(['after_failure', 'during_retry', 'after_retry']) AS moment,
+             user_id, rating, ts_ms FROM identified
+      UNION ALL SELECT 'after_retry', user_id, rating, ts_ms FROM delivered)
+GROUP BY moment, user_id"""
+
 REFRESHED_PROFILES = f"""
 WITH {IDENTIFIED}, {PARSED_LINES}
 SELECT parent_asin, count(*) AS total_ratings, count(*) FILTER (is_added) AS n_added,

@@ -1,6 +1,12 @@
 """The results of `serving`, stated in DuckDB's SQL."""
 
-from shoprec.queries.common_sql import CACHE, NETWORK_SCORES, POPULARITY, STORED_ENTRIES
+from shoprec.queries.common_sql import (
+    CACHE,
+    NETWORK_SCORES,
+    PARSED_LINES,
+    POPULARITY,
+    STORED_ENTRIES,
+)
 
 _REQUESTS = f"""{CACHE},
 requests AS (
@@ -83,6 +89,22 @@ SELECT request_id, user_id,
 FROM (SELECT *, coalesce(personal, ranked, popular, [])[:k] AS entries
       FROM requests LEFT JOIN network_lists USING (user_id) WHERE endpoint = 'recommendations')"""
 
+OUTCOMES_BY_SOURCE = f"""
+WITH {PARSED_LINES},
+asked AS (
+    SELECT DISTINCT request_id, requested_ms, coalesce(top_k, 10) AS k FROM rec_requests),
+judged AS (
+    SELECT request_id, source, k, nullif(count(ts_ms), 0) AS n_relevant,
+           count(DISTINCT parent_asin) FILTER (list_contains(asins, parent_asin)) AS hits
+    FROM ({REQUEST_ANSWERS}) AS answers JOIN asked USING (request_id)
+    LEFT JOIN delivered
+         ON delivered.user_id = answers.user_id AND rating >= 4 AND ts_ms > requested_ms
+    WHERE k >= 1 GROUP BY ALL)
+SELECT source, count(*) AS n_requests, count(n_relevant) AS n_evaluated,
+       sum(hits)::BIGINT AS n_hits, avg(hits / k) FILTER (n_relevant > 0) AS precision_at_k,
+       avg(hits / n_relevant) AS recall_at_k
+FROM judged GROUP BY source"""
+
 ANSWERS_WITHOUT_NETWORK = f"""
 WITH {_REQUESTS}
 SELECT request_id, user_id,
