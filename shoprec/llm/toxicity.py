@@ -1,8 +1,8 @@
 """Scoring texts for toxicity after their disguised words have been restored.
 
 The classifier is a noisy OR over cues, which are whole words and their stems. Each cue that a text
-holds adds its weight, and the score is 1 - exp(-sum). One insult thus weighs as much in a book as in
-a line. Cues and weights are learned from labels; there is no built-in word list.
+holds adds its weight, and the score is 1 - exp(-sum). One insult thus weighs as much in a book as
+in a line. Cues and weights are learned from labels; there is no built-in word list.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ MAX_CUES = 2048
 STEM_CHARS = range(3, 9)
 # A cue must lean towards toxic texts by this log-likelihood ratio before it gets a weight.
 MIN_EVIDENCE = 6.0
-# The weights' L1 penalty, as the number of clean texts that each cue is supposed to occur in besides.
+# The weights' L1 penalty, as a number of further clean texts that each cue is taken to occur in.
 PENALTY = 2.0
 N_SWEEPS = 12
 SLICE_BYTES = 2**21
@@ -68,13 +68,13 @@ def learn_toxicity(
     text: str = "text",
     label: str = "toxic",
 ) -> ToxicityModel:
-    """Learn spelling from all `documents`, and the classifier from those that `labels` marks 0 or 1.
+    """Learn spelling from all `documents`, and the classifier from those labelled 0 or 1.
 
-    At most `max_train_rows` labelled ids are used, chosen by hash. That bounds what is broadcast, so
-    the texts are never shuffled. The `max_cues` most telling cues compete for weights.
+    At most `max_train_rows` labelled ids are used, chosen by hash. That bounds what is broadcast,
+    so the texts are never shuffled. The `max_cues` most telling cues compete for weights.
 
-    Null ids and labels teach nothing. An id with both labels is toxic, and a repeated document counts
-    each time. Without a toxic example, every text scores 0.
+    Null ids and labels teach nothing. An id with both labels is toxic, and a repeated document
+    counts each time. Without a toxic example, every text scores 0.
     """
     restorer = learn_spelling(documents, text)
     known = labels.select(id_column, F.col(label).cast("int") == 1).toDF("id", "is_toxic").dropna()
@@ -86,11 +86,12 @@ def learn_toxicity(
     if not n_toxic:
         return ToxicityModel(restorer, pa.array([], pa.string()), np.zeros(0))
 
+    # Of cues that mark the same texts, the first gets the weight. The longest stem risks least.
     telling = (
         _cue_counts(examples, restorer)
         .withColumn("evidence", _evidence(n_toxic / (n_toxic + n_clean)))
         .where(F.col("evidence") >= MIN_EVIDENCE)
-        .orderBy(F.desc("evidence"), "cue")
+        .orderBy(F.desc("evidence"), F.length(F.rtrim("cue")).desc(), "cue")
         .limit(max_cues)
         .toArrow()
     )
@@ -107,7 +108,8 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, text: str = "text
 
     Null and empty texts get the score of any text without cues, and repeated rows the same score.
     """
-    return documents.withColumn("score", batches.text_column(model.scores, text, "double", SLICE_BYTES))
+    score = batches.text_column(model.scores, text, "double", SLICE_BYTES)
+    return documents.withColumn("score", score)
 
 
 def _word_forms(restorer: Restorer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list]:
@@ -134,15 +136,15 @@ def _cue_counts(examples: DataFrame, restorer: Restorer) -> DataFrame:
                 cue = coded.indices.to_numpy().reshape(len(forms), -1)[:, word]
                 pairs, _ = batches.tally((owner << 32 | cue).ravel())
                 cell = 2 * pairs.astype(np.int32) + is_toxic.to_numpy(False)[pairs >> 32]
-                n_clean, n_toxic = np.bincount(cell, None, 2 * len(coded.dictionary)).reshape(-1, 2).T
-                yield pa.record_batch({"cue": coded.dictionary, "toxic": n_toxic, "clean": n_clean})
+                clean, toxic = np.bincount(cell, None, 2 * len(coded.dictionary)).reshape(-1, 2).T
+                yield pa.record_batch({"cue": coded.dictionary, "toxic": toxic, "clean": clean})
 
     counts = examples.mapInArrow(count, "cue string, toxic bigint, clean bigint").groupBy("cue")
     return counts.agg(F.sum("toxic").alias("n_toxic"), F.sum("clean").alias("n_clean"))
 
 
 def _evidence(toxic_share: float) -> Column:
-    """The log-likelihood ratio of a cue's own toxic share against the usual one, if it is higher."""
+    """The log-likelihood ratio of a cue's toxic share against the usual one, if it is higher."""
     toxic, clean = F.col("n_toxic"), F.col("n_clean")
     share = toxic / (toxic + clean)
     against = F.when(clean > 0, clean * F.log((1 - share) / (1 - toxic_share))).otherwise(0)
@@ -174,7 +176,7 @@ def _fit_noisy_or(
 
 
 def _best_weight(others: np.ndarray, price: float) -> float:
-    """Where a further unit of weight gains no more on the toxic texts than it costs, by bisection."""
+    """Where more weight gains no more on the toxic texts than it costs, found by bisection."""
 
     def gains(weight: float) -> bool:
         return np.sum(1 / np.expm1(np.minimum(others + weight, 50))) > price
