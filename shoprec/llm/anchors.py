@@ -7,8 +7,8 @@ neighbours, and only the strings at one anchor are compared.
 
 Over whole fingerprints and three bits, that would take about 10,000 copies. So the code covers
 parts of the fingerprint instead, enough of them that close fingerprints differ by at most one bit
-in some part. Three bits need two parts of 31 bits, each with 2**26 anchors and 16 copies. No link is
-lost, and the comparison at the anchor uses all 64 bits.
+in some part. Three bits need two parts of 31 bits, each with 2**26 anchors and 16 copies. No link
+is lost, and the comparison at the anchor uses all 64 bits.
 """
 
 from __future__ import annotations
@@ -29,21 +29,23 @@ TILE_ROWS = 4096
 PAIRS_AT_ONCE = 2**20
 
 
-def close_links(fingerprints: DataFrame, max_distance: int, tile_rows: int = TILE_ROWS) -> DataFrame:
+def close_links(
+    fingerprints: DataFrame, max_distance: int, tile_rows: int = TILE_ROWS
+) -> DataFrame:
     """`LINKS` that connect distinct `fingerprint`s exactly as all their close pairs would.
 
-    An anchor with over `tile_rows` copies is cut into tiles, a piece of its residents against a piece
-    of its visitors. Tasks pass on a spanning forest of the pairs they find, not the pairs.
+    An anchor with over `tile_rows` copies is cut into tiles, a piece of its residents against a
+    piece of its visitors. Tasks pass on a spanning forest of the pairs they find, not the pairs.
     """
     copies = copies_at_anchors(fingerprints, max_distance)
     pieces = with_pieces(copies, heavy_keys(copies, "anchor", tile_rows), ["fingerprint"], copies)
     roles = F.when(F.col("is_home"), F.lit([False, True])).otherwise(F.lit([False]))
-    tile = "if(is_resident, piece * n_pieces + other, other * n_pieces + piece)"
+    tile = "if(is_resident, piece * n_pieces + other, other * n_pieces + piece) AS tile"
     tiled = (
         pieces.withColumn("n_pieces", F.col("n_pieces").cast("bigint"))
         .withColumn("is_resident", F.explode(roles))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_pieces") - 1)))
-        .selectExpr("anchor", f"{tile} AS tile", "bigint(is_resident) AS is_resident", "fingerprint")
+        .selectExpr("anchor", tile, "bigint(is_resident) AS is_resident", "fingerprint")
     )
 
     def compare(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,7 +117,7 @@ def _close_pairs(tiles: np.ndarray, max_distance: int) -> Iterator[np.ndarray]:
     bounds = batches.run_bounds(anchor, tile)
     residents = np.flatnonzero(is_resident)
     own_tile = np.searchsorted(bounds, residents, "right") - 1
-    n_visitors = np.diff(batches.offsets(1 - is_resident)[bounds])[own_tile]
+    n_visitors = batches.run_sums(1 - is_resident, np.diff(bounds))[own_tile]
     for part in batches.slices(n_visitors, PAIRS_AT_ONCE):
         left = np.repeat(fingerprint[residents[part]], n_visitors[part])
         right = fingerprint[batches.ranges(bounds[own_tile[part]], n_visitors[part])]

@@ -28,8 +28,8 @@ class Smoothing:
     """How far a history's own counts are trusted against the next shorter history.
 
     A history seen c times gives P(w | h) = (count(h, w) + t * P(w | shorter h)) / (c + t). This is
-    Witten-Bell interpolation with the number t of distinct followers taken from Heaps' law,
-    t = `scale` * c ** `growth`, so that n-gram counts alone define the model. Single words get half a
+    Witten-Bell interpolation with the number t of distinct followers taken from Heaps' law, t =
+    `scale` * c ** `growth`, so that n-gram counts alone define the model. Single words get half a
     count each, with one share for unseen words.
     """
 
@@ -105,10 +105,10 @@ class Automaton:
         probability, label = np.ones(n_nodes), np.zeros(n_nodes, np.int64)
         shorter, target = np.zeros(n_nodes, np.int32), np.arange(n_nodes, dtype=np.int32)
         node_at, first = np.full(len(block.tokens), ROOT, np.int32), 1
-        for n, own_counts in enumerate(counts, 1):
+        for n, n_grams in enumerate(map(len, counts), 1):
             ends, hashes = block.grams(n)
             rank = np.unique(hashes, return_inverse=True)[1]
-            nodes, place = slice(first, first + len(own_counts)), np.zeros(len(own_counts), np.int32)
+            nodes, place = slice(first, first + n_grams), np.zeros(n_grams, np.int32)
             place[rank] = ends
             history, word, shorter[nodes] = node_at[place - 1], block.tokens[place], node_at[place]
             label[nodes] = history * np.int64(n_words) + word
@@ -138,13 +138,15 @@ class Automaton:
     def traverse(self, tokens: np.ndarray) -> np.ndarray:
         """The log10 probability of each token, reading from left to right.
 
-        The row is cut into lanes that advance together. A state remembers fewer than `order` tokens,
-        so a lane that starts that much early is in the right state when its own tokens begin.
+        The row is cut into lanes that advance together. A state remembers fewer than `order`
+        tokens, so a lane that starts that much early is in the right state when its own tokens
+        begin.
         """
         starts = np.arange(0, len(tokens), LANE_TOKENS)
         states, weights = np.full(len(starts), ROOT), np.empty((len(starts), LANE_TOKENS))
         for step in range(1 - self.order, LANE_TOKENS):
-            weights[:, max(step, 0)] = self._advance(states, tokens.take(starts + step, mode="clip"))
+            words = tokens.take(starts + step, mode="clip")
+            weights[:, max(step, 0)] = self._advance(states, words)
         return weights.ravel()[: len(tokens)]
 
     def _advance(self, states: np.ndarray, words: np.ndarray) -> np.ndarray:

@@ -58,6 +58,11 @@ def offsets(lengths: np.ndarray | list[int]) -> np.ndarray:
     return bounds
 
 
+def run_sums(counts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The sum of each of several consecutive runs of whole numbers, which may be empty."""
+    return np.diff(offsets(counts)[offsets(lengths)])
+
+
 def owners(lengths: np.ndarray) -> np.ndarray:
     """For each element of consecutive runs, the number of its run."""
     return np.repeat(np.arange(len(lengths)), lengths)
@@ -87,7 +92,9 @@ def tally(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return values[bounds[:-1]], np.diff(bounds)
 
 
-def code_points(texts: pa.Array, before: str = "", after: str = "") -> tuple[np.ndarray, np.ndarray]:
+def code_points(
+    texts: pa.Array, before: str = "", after: str = ""
+) -> tuple[np.ndarray, np.ndarray]:
     """All characters in a row, each text between `before` and `after`, and the texts' offsets."""
     framed = [before + text + after for text in texts.to_pylist()]
     points = np.frombuffer("".join(framed).encode("utf-32-le"), np.uint32)
@@ -115,12 +122,11 @@ def letter_or_space(character: str) -> int:
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """All words in a row, and how many each text has. ASCII white space parts words; A-Z is lowered."""
+    """All words between ASCII white space, with A-Z lowered, and how many each text has."""
     lists = pc.ascii_split_whitespace(pc.ascii_lower(texts))
     words = lists.flatten()
     is_word = pc.binary_length(words).to_numpy() > 0
-    bounds = offsets(pc.list_value_length(lists).to_numpy())
-    return words.filter(is_word), np.diff(offsets(is_word)[bounds])
+    return words.filter(is_word), run_sums(is_word, pc.list_value_length(lists).to_numpy())
 
 
 def bit_counts(rows: np.ndarray) -> np.ndarray:

@@ -67,9 +67,9 @@ def find_leaks(
     """Add `leaks`: the sorted (start, end, item_id, edits) of each passage that the text quotes.
 
     `benchmark` has `item_id` and `text`. A passage that several items share is reported under the
-    smallest id, and one that a text quotes twice at its best place, the first of equals. Whole texts
-    are searched, however long. Null and empty texts quote nothing, null items and an empty benchmark
-    are quoted by nothing, and repeated rows get the same answer.
+    smallest id, and one that a text quotes twice at its best place, the first of equals. Whole
+    texts are searched, however long. Null and empty texts quote nothing, null items and an empty
+    benchmark are quoted by nothing, and repeated rows get the same answer.
     """
     blocks = _passage_blocks(benchmark, rule)
     leaks = _leaks_of(next(blocks, []), rule, text)

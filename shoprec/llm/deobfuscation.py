@@ -1,9 +1,9 @@
 """Restoring words that were disguised by leetspeak, spacing or repeated letters.
 
 The writer is taken for a noisy channel. Each written character stands for itself, for a letter that
-it resembles, or for nothing, which makes a lattice of readings. The Viterbi search finds the reading
-that is likeliest under the channel and a character 4-gram model of words learned from the corpus.
-A word without any sign of disguise has a lattice of one path and stays as it is.
+it resembles, or for nothing, which makes a lattice of readings. The Viterbi search finds the
+reading that is likeliest under the channel and a character 4-gram model of words learned from the
+corpus. A word without any sign of disguise has a lattice of one path and stays as it is.
 """
 
 from __future__ import annotations
@@ -79,7 +79,9 @@ class Restorer:
         is_dropped = restored == DROPPED
         return restored[~is_dropped], bounds - np.searchsorted(np.flatnonzero(is_dropped), bounds)
 
-    def _viterbi(self, readings: np.ndarray, charges: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    def _viterbi(
+        self, readings: np.ndarray, charges: np.ndarray, lengths: np.ndarray
+    ) -> np.ndarray:
         """One reading per character. All words advance together, with one path per history."""
         symbols = batches.map_characters(readings.clip(0).ravel(), _symbol, np.int64)
         symbols, starts = symbols.reshape(readings.shape), batches.offsets(lengths)
@@ -130,7 +132,7 @@ def learn_spelling(documents: DataFrame, text: str = "text") -> Restorer:
 
 
 def restore_texts(documents: DataFrame, restorer: Restorer, text: str = "text") -> DataFrame:
-    """Add `restored`, the whole text with its disguised words spelled out. Null gives empty text."""
+    """Add `restored`, the whole text with its disguised words spelled out; empty for null."""
     return documents.withColumn("restored", batches.text_column(restorer.restore, text, "string"))
 
 
@@ -183,7 +185,7 @@ def _suspect_words(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     edges = np.flatnonzero(np.diff(in_word | is_spacer, prepend=False))
     suspects, _ = batches.tally(np.searchsorted(edges, signs, "right"))
     starts, lengths = edges[suspects - 1], edges[suspects] - edges[suspects - 1]
-    n_letters = np.diff(batches.offsets(is_letter[batches.ranges(starts, lengths)])[batches.offsets(lengths)])
+    n_letters = batches.run_sums(is_letter[batches.ranges(starts, lengths)], lengths)
     n_stretches = -(-lengths // STRETCH_CHARS) * (n_letters > 0)
     skipped = STRETCH_CHARS * batches.ranges(np.zeros_like(starts), n_stretches)
     word = batches.owners(n_stretches)

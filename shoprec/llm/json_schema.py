@@ -1,7 +1,8 @@
 """Checking JSON values against JSON Schemas that are data themselves, as Spark expressions.
 
-The keywords `type`, `enum`, `minimum`, `maximum`, `minLength`, `maxLength`, `required`, `properties`,
-`additionalProperties` and `items` are checked at every depth. Other keywords are ignored.
+The keywords `type`, `enum`, `minimum`, `maximum`, `minLength`, `maxLength`, `required`,
+`properties`, `additionalProperties` and `items` are checked at every depth. Other keywords are
+ignored.
 """
 
 from pyspark.sql import Column
@@ -88,5 +89,5 @@ def _own_violations(node: Column) -> Column:
     missing = _or_empty(F.array_except(_keyword(node, "required", "array<string>"), names))
     return F.concat(
         F.transform(let(F.to_json(value), broken_keywords), lambda k: F.concat_ws(":", k, path)),
-        F.transform(missing, lambda name: F.concat(F.lit("required:"), F.concat_ws(".", path, name))),
+        F.transform(missing, lambda name: F.format_string("required:%s.%s", path, name)),
     )

@@ -1,8 +1,8 @@
 """Language identification with hyperdimensional profiles (Joshi, Halseth and Kanerva, 2016).
 
 Every letter has a fixed random vector of signs. An n-gram's vector is the product of its letters'
-vectors, each rotated by its place. A text's profile bundles (adds) the vectors of its n-grams, and a
-language's prototype bundles the profiles of its texts. The nearest prototype by cosine wins.
+vectors, each rotated by its place. A text's profile bundles (adds) the vectors of its n-grams, and
+a language's prototype bundles the profiles of its texts. The nearest prototype by cosine wins.
 
 Texts are never shuffled: training sends one vector per language from each task.
 """
@@ -111,8 +111,8 @@ def learn_languages(
 ) -> LanguageModel:
     """Bundle all labelled texts into one prototype per language.
 
-    Rows without a label or a letter teach nothing, and a repeated row counts each time. The sums are
-    whole numbers, so the model does not depend on the partitioning.
+    Rows without a label or a letter teach nothing, and a repeated row counts each time. The sums
+    are whole numbers, so the model does not depend on the partitioning.
     """
     labelled = documents.select(F.col(label).alias("label"), whole_text(text).alias("text"))
     labelled = labelled.dropna(subset="label")

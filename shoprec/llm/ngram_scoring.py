@@ -3,7 +3,7 @@
 The model grows with the corpus, so no machine ever holds it and nothing of it is broadcast:
 
 1. Texts are packed into token blocks of bounded size, which are written down.
-2. For each length, a block sends its distinct n-grams with their training counts to shards, by hash.
+2. For each length, a block sends its distinct n-grams and their training counts to shards by hash.
    A shard adds them up and answers every block with the totals of the n-grams that it sent.
 3. From its answers, each block builds the part of the backoff automaton that it can reach, and
    reads its texts through it.
@@ -54,14 +54,14 @@ def score_texts(
 ) -> DataFrame:
     """Learn from the rows where `is_training` holds, and score the whole text of every row.
 
-    Tokens are the words between ASCII white space, with A-Z lowered, and one end mark. Each input row
-    gives its id, `is_training`, `n_tokens`, `n_known` (tokens seen in training), `train_tokens` (the
-    size of the training set), `score` (the log10 probability of the text) and `base_score` (the same
-    from single words alone).
+    Tokens are the words between ASCII white space, with A-Z lowered, and one end mark. Each input
+    row gives its id, `is_training`, `n_tokens`, `n_known` (tokens seen in training), `train_tokens`
+    (the size of the training set), `score` (the log10 probability of the text) and `base_score`
+    (the same from single words alone).
 
-    A null or empty text is just an end mark. Repeated rows count and are returned each time, ids may
-    be null, and other columns are ignored. Without training rows every score is 0. `block_bytes` and
-    `shard_tokens` size the tasks and do not affect the result.
+    A null or empty text is just an end mark. Repeated rows count and are returned each time, ids
+    may be null, and other columns are ignored. Without training rows every score is 0.
+    `block_bytes` and `shard_tokens` size the tasks and do not affect the result.
     """
     if order < 1:
         raise ValueError("order must be at least 1")
@@ -73,7 +73,8 @@ def score_texts(
         f"""ids array<{id_type}>, is_training array<boolean>, lengths array<bigint>, words binary,
         tokens binary, n_tokens bigint, train_tokens bigint""",
     )
-    packed, path = packed.withColumn("block", F.monotonically_increasing_id()), scratch_folder(spark, "tokens")
+    packed = packed.withColumn("block", F.monotonically_increasing_id())
+    path = scratch_folder(spark, "tokens")
     packed.write.parquet(path, compression="zstd")
 
     blocks = with_settings(spark, COUNTING_SETTINGS).read.schema(packed.schema).parquet(path)
@@ -187,13 +188,14 @@ def _score_block(
     block = _unpack(row)
     weights = Automaton.for_block(block, counts, word_mass, smoothing).traverse(block.tokens)
     word_counts = counts[0][np.unique(block.words, return_inverse=True)[1]].astype(float)
+    word_weights = np.log10((word_counts + 0.5) / word_mass)
     return pa.table(
         {
             "id": row["ids"][0].values,
             "is_training": row["is_training"][0].values,
             "n_tokens": block.lengths,
             "n_known": block.sum_by_text((word_counts > 0)[block.tokens]),
-            "base_score": block.sum_by_text(np.log10((word_counts + 0.5) / word_mass)[block.tokens]),
+            "base_score": block.sum_by_text(word_weights[block.tokens]),
             "score": block.sum_by_text(weights),
         }
     )

@@ -37,11 +37,12 @@ class Vectors:
 
     @classmethod
     def of(cls, rows: pa.Table | pa.RecordBatch, width: int) -> Vectors:
-        """From columns `id`, `vector` and `norm`. Vectors are cut or filled with zeros to `width`."""
+        """From `id`, `vector` and `norm`. Vectors are cut or filled with zeros to `width`."""
         lengths = pc.list_value_length(rows["vector"]).to_numpy()
         kept = batches.ranges(batches.offsets(lengths)[:-1], np.minimum(lengths, width))
+        components = pc.list_flatten(rows["vector"]).to_numpy()
         values = np.zeros((len(rows), width), np.int64)
-        values[np.arange(width) < lengths[:, None]] = pc.list_flatten(rows["vector"]).to_numpy()[kept]
+        values[np.arange(width) < lengths[:, None]] = components[kept]
         return cls(rows["id"].to_numpy(), values, rows["norm"].to_numpy())
 
     def __len__(self) -> int:
@@ -109,7 +110,8 @@ class Search:
         lows, highs = np.cos(np.minimum(angle + reach, np.pi)), np.cos(np.maximum(angle - reach, 0))
         coordinates, is_feasible = bucket.directions().T.clip(-1, 1), True
         for axis, low, high in zip(self._focus[asking].T, lows.T, highs.T, strict=True):
-            is_feasible &= (coordinates[axis] >= low[:, None]) & (coordinates[axis] <= high[:, None])
+            values = coordinates[axis]
+            is_feasible &= (values >= low[:, None]) & (values <= high[:, None])
         query, row = np.nonzero(is_feasible)
         query, scores = asking[query], np.empty(len(row), np.int64)
         for part in batches.slices(np.full(len(row), len(coordinates)), VALUES_AT_ONCE):
@@ -118,7 +120,8 @@ class Search:
 
     def _verify(self, pairing: str, left: Vectors, right: Vectors) -> np.ndarray:
         """Exact products. Doubles are exact up to 2 ** 53, and far faster than integers."""
-        rough = np.einsum(pairing, left.values.astype(float), right.values.astype(float), optimize=True)
+        doubles = left.values.astype(float), right.values.astype(float)
+        rough = np.einsum(pairing, *doubles, optimize=True)
         self.n_verified += rough.size
         if left.norms.max(initial=0) * right.norms.max(initial=0) < 2**52:
             return rough.astype(np.int64)
@@ -128,10 +131,10 @@ class Search:
 
     def _keep(self, bucket: Vectors, query: np.ndarray, row: np.ndarray, score: np.ndarray) -> None:
         is_own = self.skip_own_id & (bucket.ids[row] == self.queries.ids[query])
-        found = np.stack([query, score, bucket.ids[row]])[:, (score >= self.floors[query]) & ~is_own]
-        if not found.size:
+        is_wanted = (score >= self.floors[query]) & ~is_own
+        if not is_wanted.any():
             return
-        best = np.hstack([self._best, found])
+        best = np.hstack([self._best, np.stack([query, score, bucket.ids[row]])[:, is_wanted]])
         best = best[:, np.lexsort((best[2], ~best[1], best[0]))]
         rank = np.arange(best.shape[1]) - np.searchsorted(best[0], best[0]) + 1
         self._best = best[:, rank <= self.k]

@@ -41,7 +41,7 @@ class Derivations:
 
 @dataclass(frozen=True)
 class PieceModel:
-    """A vocabulary. `keys` are the sorted hashes of the pieces that text can match, `key_ids` theirs.
+    """A vocabulary. `keys` are the sorted hashes of its ordinary pieces, `key_ids` their ids.
 
     `sieve` marks the top bits of all keys, and `inner_pairs` those of all pairs of characters that
     stand side by side in some piece. `surfaces` holds the bytes that each id decodes to.
@@ -84,7 +84,7 @@ class PieceModel:
         hashes = np.array([text_hash(piece) for piece in pieces], np.uint64)
         key_ids = np.array(sorted(ids.values(), key=hashes.__getitem__), np.int32)
         pairs = {left + right for piece in ids for left, right in pairwise(piece)}
-        byte_ids = sorted((i for i, kind in enumerate(types) if kind == BYTE), key=pieces.__getitem__)
+        byte_ids = [i for i in np.argsort(pieces) if types[i] == BYTE]
         return cls(
             keys=hashes[key_ids],
             key_ids=key_ids,
@@ -142,7 +142,9 @@ def _surface(piece: str, kind: int) -> bytes:
     return {UNKNOWN: UNKNOWN_TEXT, CONTROL: ""}.get(kind, piece.replace(SPACE_MARK, " ")).encode()
 
 
-def _derive(ids: dict[str, int], scores: list[float], unknown_id: int) -> tuple[Derivations, np.ndarray]:
+def _derive(
+    ids: dict[str, int], scores: list[float], unknown_id: int
+) -> tuple[Derivations, np.ndarray]:
     """Merge each piece's characters, best and then leftmost pair first; say if that yields it."""
     shape = len(scores), max(map(len, ids))
     priority = np.full(shape, -np.inf, np.float32)

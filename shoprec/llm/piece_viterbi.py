@@ -4,9 +4,9 @@ Words of equal length advance together. The hashes of all their substrings probe
 keys, and at each position a vectorised maximum picks the last piece, which is the backpointer.
 
 For a unigram model, a path scores the sum of its pieces. A BPE model's scores are merge priorities,
-whose sum means nothing. Its encoding is instead the one path on which every two neighbours would stay
-apart if merged on their own (Berglund and van der Merwe, 2023), so all other steps score -inf. Either
-way, the ids are those that SentencePiece itself gives.
+whose sum means nothing. Its encoding is instead the one path on which every two neighbours would
+stay apart if merged on their own (Berglund and van der Merwe, 2023), so all other steps score -inf.
+Either way, the ids are those that SentencePiece itself gives.
 """
 
 from __future__ import annotations
@@ -49,7 +49,7 @@ class Encoder:
         return np.where(points == ord(" "), np.uint32(ord(SPACE_MARK)), points), bounds
 
     def _word_bounds(self, points: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-        """A word ends wherever no piece could span the gap, so scripts without spaces are cut too."""
+        """A word ends wherever no piece could span the gap, in scripts without spaces too."""
         is_bound = np.ones(len(points) + 1, bool)
         for start in range(0, len(points), CHARS_AT_ONCE):
             terms = (points[start : start + CHARS_AT_ONCE + 1] + np.uint64(1)) * FACTOR
@@ -69,14 +69,14 @@ class Encoder:
 
         n_ids = (ending != NO_PIECE).astype(np.int64)
         if model.byte_ids is None:
-            return to_lists(np.repeat(ending, n_ids), np.diff(batches.offsets(n_ids)[bounds]))
+            return to_lists(np.repeat(ending, n_ids), batches.run_sums(n_ids, lengths))
         unknown = np.flatnonzero(ending == model.unknown_id)
         characters = batches.to_texts(points[unknown], np.arange(len(unknown) + 1))
         spelled, byte_bounds = batches.from_binaries(characters, np.uint8)
         n_ids[unknown] = np.diff(byte_bounds)
         ids = np.repeat(ending, n_ids)
         ids[ids == model.unknown_id] = model.byte_ids[spelled]
-        return to_lists(ids, np.diff(batches.offsets(n_ids)[bounds]))
+        return to_lists(ids, batches.run_sums(n_ids, lengths))
 
     def _viterbi(self, words: np.ndarray) -> np.ndarray:
         """For one word per column, the piece of its best path that ends at each character."""

@@ -62,8 +62,8 @@ def decode_ids(
 ) -> DataFrame:
     """Add the text that each list of ids spells, or null for a null list.
 
-    Control ids spell nothing. Null ids and ids outside the vocabulary count as the unknown piece, and
-    bytes that are not UTF-8 become U+FFFD.
+    Control ids spell nothing. Null ids and ids outside the vocabulary count as the unknown piece,
+    and bytes that are not UTF-8 become U+FFFD.
     """
 
     @F.arrow_udf("binary")

@@ -2,8 +2,9 @@
 
 An occurrence of a passage of m characters with at most k edits keeps at least m + 1 - q(k + 1) of
 the passage's q-grams, and they lie on k + 1 adjacent diagonals (text position minus passage
-position). So shared q-grams are counted in overlapping bands of diagonals, and only bands that reach
-this bound are aligned (Rasmussen, Stoye and Myers, 2006). Colliding hashes merely add to the counts.
+position). So shared q-grams are counted in overlapping bands of diagonals, and only bands that
+reach this bound are aligned (Rasmussen, Stoye and Myers, 2006). Colliding hashes merely add to the
+counts.
 """
 
 from __future__ import annotations
@@ -54,7 +55,7 @@ class PassageIndex:
 
     @classmethod
     def of(cls, passages: pa.Array, q: int, chars_per_edit: int) -> PassageIndex:
-        """Index at least one passage. None may be shorter than `q`, nor `chars_per_edit` below it."""
+        """Index one or more passages. Their lengths and `chars_per_edit` must reach `q`."""
         points, bounds = batches.code_points(passages)
         lengths = np.diff(bounds)
         characters = np.zeros((len(lengths), lengths.max()), np.uint32)
@@ -78,8 +79,8 @@ class PassageIndex:
     def search(self, texts: pa.Array) -> tuple[np.ndarray, ...]:
         """The best occurrence of each passage in each text: (text, passage, edits, start, end).
 
-        Of equally good ones, the first to end counts. Positions are code points of the original text;
-        the start is one passage length before the end, so it may be off by the edits.
+        Of equally good ones, the first to end counts. Positions are code points of the original
+        text; the start is one passage length before the end, so it may be off by the edits.
         """
         step = max(1, int(self.budgets.max()))
         plain, origin, bounds = simplify(texts, fence=step + 1)
@@ -94,13 +95,14 @@ class PassageIndex:
             found = found[:, batches.run_bounds(found[0], found[1])[:-1]]
         text, passage, edits, end = found
         start = np.maximum(end - self.lengths[passage], text_starts[text])
-        return text, passage, edits, origin[start] - bounds[text], origin[end - 1] + 1 - bounds[text]
+        start, end = origin[start] - bounds[text], origin[end - 1] + 1 - bounds[text]
+        return text, passage, edits, start, end
 
     def _promising_bands(self, plain: np.ndarray, step: int) -> Iterator[tuple[np.ndarray, ...]]:
         """(passage, first diagonal) of the bands that reach the bound.
 
-        Diagonals are counted in bins of `step`. A band is two adjacent bins, so it overlaps the next
-        by half, and any `step` + 1 adjacent diagonals lie within one band.
+        Diagonals are counted in bins of `step`. A band is two adjacent bins, so it overlaps the
+        next by half, and any `step` + 1 adjacent diagonals lie within one band.
         """
         least_hits = self.lengths + 1 - self.q * (self.budgets + 1)
         shift = self.characters.shape[1] + step
@@ -123,7 +125,7 @@ class PassageIndex:
                 yield passage, first_bin * step - shift
 
     def _hits(self, plain: np.ndarray, overlap: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """(text position, indexed q-gram) pairs, in stretches that overlap by a whole occurrence."""
+        """(text position, indexed q-gram) pairs, in stretches that overlap by an occurrence."""
         slots = _slots(plain, self.q, len(self.slot_bounds) - 1)
         first = self.slot_bounds.take(slots)
         counts = self.slot_bounds[1:].take(slots) - first
@@ -131,7 +133,7 @@ class PassageIndex:
         first, counts = first[positions], counts[positions]
         for part in batches.slices(counts, HITS_AT_ONCE):
             part = slice(part.start, part.stop + overlap)
-            yield np.repeat(positions[part], counts[part]), batches.ranges(first[part], counts[part])
+            yield positions[part].repeat(counts[part]), batches.ranges(first[part], counts[part])
 
     def _align(
         self, plain: np.ndarray, passage: np.ndarray, diagonal: np.ndarray, width: int

@@ -22,7 +22,7 @@ QUERY_EVERY = 100
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write all pages to web archives, repeated payloads as revisits, and read every record back."""
+    """Write all pages to web archives, repeated payloads as revisits, and read them all back."""
     index = warc.write_archives(read_table(spark, data_dir, "pages"), scratch_folder(spark, "warc"))
     columns = "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url"
     return warc.read_records(index).select(*columns)
@@ -62,7 +62,7 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's secrets as `kind:start:end`, with counts and a digest of the patterns' share."""
+    """Every document's secrets as `kind:start:end`, counted by kind; those of patterns digested."""
 
     def count_of(kind: str) -> Column:
         found = F.filter("secrets", lambda secret: secret["kind"] == kind)

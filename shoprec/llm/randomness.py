@@ -1,6 +1,6 @@
-"""A battery of tests for whether a string is uniformly random in its encoding, as Spark expressions.
+"""Tests of whether a string is uniformly random in its encoding, as Spark expressions.
 
-Keys and tokens pass it. Identifiers, paths, counters and padding fail it.
+Keys and tokens pass this battery. Identifiers, paths, counters and padding fail it.
 """
 
 from __future__ import annotations
@@ -32,12 +32,12 @@ TAIL_COEFFICIENTS = (0.319381530, -0.356563782, 1.781477937, -1.821255978, 1.330
 
 def encoding_of(token: Column) -> Column:
     """The smallest of the `ALPHABETS` that spells the token; null for numbers and plain words."""
-    fits = (F.when(F.btrim(token, F.lit(symbols)) == "", name) for name, symbols in ALPHABETS.items())
+    fits = (F.when(F.btrim(token, F.lit(ALPHABETS[name])) == "", name) for name in ALPHABETS)
     return F.when(token.rlike(MIXED), F.coalesce(*fits))
 
 
 def battery(token: Column, encoding: Column) -> Column:
-    """The p-values `symbols`, `classes`, `runs` and `serial`; a small one speaks against randomness.
+    """The p-values `symbols`, `classes`, `runs` and `serial`. A small one means not random.
 
     The first two are chi-squared tests of uniformity: over single symbols, and over small letters,
     capitals and the rest, which tells more in a short token. `runs` counts the changes between the
@@ -95,13 +95,13 @@ def _total(numbers: Column) -> Column:
 
 
 def _neighbour_products(values: Column) -> Column:
-    return F.transform(F.slice(values, 2, F.size(values)), lambda value, i: value * F.get(values, i))
+    return F.transform(F.slice(values, 2, F.size(values)), lambda x, i: x * F.get(values, i))
 
 
 def _symbol_uniformity(token: Column, alphabet: Column) -> Column:
     n, k = F.octet_length(token), F.octet_length(alphabet)
-    squares = F.transform(F.split(alphabet, ""), lambda c: (n - F.octet_length(F.replace(token, c))) ** 2)
-    return chi_squared_tail(_total(squares) * k / n - n, k - 1)
+    counts = F.transform(F.split(alphabet, ""), lambda c: n - F.octet_length(F.replace(token, c)))
+    return chi_squared_tail(_total(F.transform(counts, lambda count: count**2)) * k / n - n, k - 1)
 
 
 def _class_uniformity(token: Column, alphabet: Column) -> Column:

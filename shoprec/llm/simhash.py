@@ -30,8 +30,9 @@ HASH_SEED = 42
 def fingerprint(text: str | Column, shingle_words: int = SHINGLE_WORDS) -> Column:
     """The SimHash of a whole text, its 64 bits as a signed number.
 
-    A bit is set if it is set in the XXH64 of more than half of the text's shingles, repeats included.
-    A text shorter than a shingle is one shingle. A text that is null or has no word gives 0.
+    A bit is set if it is set in the XXH64 of more than half of the text's shingles, repeats
+    included. A text shorter than a shingle is one shingle. A text that is null or has no word gives
+    0.
     """
     if shingle_words < 1:
         raise ValueError("a shingle needs at least one word")
@@ -47,9 +48,9 @@ def near_duplicate_groups(
 ) -> DataFrame:
     """One row per input row: its id, `fingerprint`, `component_id` and `component_size`.
 
-    Fingerprints are linked if they differ in `max_distance` bits at most. A component holds all rows
-    that links connect and is named after its smallest non-null id. Texts without words form one
-    like any others. Repeated rows and ids each count as a row. Other columns are ignored.
+    Fingerprints are linked if they differ in `max_distance` bits at most. A component holds all
+    rows that links connect and is named after its smallest non-null id. Texts without words form
+    one like any others. Repeated rows and ids each count as a row. Other columns are ignored.
     """
     bits = fingerprint(text, shingle_words).alias("fingerprint")
     prints = materialize(documents.select(F.col(id_column).alias("id"), bits), "fingerprints")

@@ -32,19 +32,19 @@ MENTION = r"\$\{([\w-]+)"
 def link_tool_calls(turns: DataFrame, tools: DataFrame) -> DataFrame:
     """One row per call and per result, each with what its partner contributes.
 
-    The columns are `message_key`, `conv_id`, `turn`, `position` (in the text), `is_call`, `call_id`,
-    `name`, `result_turn`, `result`, `json` (the block in canonical form), `problems` and `step`.
-    Sorting a conversation by `step`, a struct of the call's turn, level and position, puts every
-    call after those that it depends on. A result has the step of its call.
-
-    `problems` may hold `malformed` (no JSON object with an id), `duplicate_call`, `duplicate_result`,
-    `no_result`, `no_call`, `result_before_call`, `unknown_tool`, `cycle` (the call is in or behind
-    one, and comes last in its turn), `unknown_dependency:<id>`, `later_dependency:<id>`, and the
-    `json_schema.violations` of the arguments.
-
-    Exact repeats of a turn count once. Of blocks with one id, the earliest is linked. Null counts as
-    a conversation of its own and as the earliest turn. Of tools with one name, the smallest schema
-    counts, and a null schema allows anything. Other columns are ignored.
+    The columns are `message_key`, `conv_id`, `turn`, `position` (in the text), `is_call`,
+    `call_id`, `name`, `result_turn`, `result`, `json` (the block in canonical form), `problems` and
+    `step`. Sorting a conversation by `step`, a struct of the call's turn, level and position, puts
+    every call after those that it depends on. A result has the step of its call.
+
+    `problems` may hold `malformed` (no JSON object with an id), `duplicate_call`,
+    `duplicate_result`, `no_result`, `no_call`, `result_before_call`, `unknown_tool`, `cycle` (the
+    call is in or behind one, and comes last in its turn), `unknown_dependency:<id>`,
+    `later_dependency:<id>`, and the `json_schema.violations` of the arguments.
+
+    Exact repeats of a turn count once. Of blocks with one id, the earliest is linked. Null counts
+    as a conversation of its own and as the earliest turn. Of tools with one name, the smallest
+    schema counts, and a null schema allows anything. Other columns are ignored.
     """
     blocks = materialize(_blocks(_messages(turns).where("has_blocks")), "tool-blocks")
     is_call = F.col("is_call")
@@ -56,8 +56,9 @@ def link_tool_calls(turns: DataFrame, tools: DataFrame) -> DataFrame:
     )
     directory = materialize(directory, "tool-directory")
     schema = F.coalesce(F.min("parameters"), F.lit("{}")).alias("parameters")
+    schemas = materialize(tools.groupBy("name").agg(schema), "tools")
 
-    described = lookup_join(blocks, materialize(tools.groupBy("name").agg(schema), "tools"), "name", "left")
+    described = lookup_join(blocks, schemas, "name", "left")
     linked = lookup_join(described, directory, "link", "left", blocks, strategy="shuffle_hash")
     linked = linked.join(_unmet_needs(blocks, directory), ["message_key", "position"], "left")
     linked = linked.withColumn("name", F.when(is_call, F.col("name")).otherwise(F.col("call.name")))
@@ -88,7 +89,8 @@ def format_messages(turns: DataFrame, tools: DataFrame) -> DataFrame:
     messages = _messages(turns)
     block = F.struct("step", "position", "is_call", "call_id", "json", "problems")
     in_order = F.sort_array(F.collect_list(block)).alias("blocks")
-    by_turn = materialize(link_tool_calls(turns, tools).groupBy("message_key").agg(in_order), "turns")
+    by_turn = link_tool_calls(turns, tools).groupBy("message_key").agg(in_order)
+    by_turn = materialize(by_turn, "tool-turns")
     joined = lookup_join(messages.where("has_blocks"), by_turn, "message_key", "left")
     rows = joined.unionByName(messages.where("NOT has_blocks"), allowMissingColumns=True)
 
@@ -195,8 +197,7 @@ def _levels(blocks: Column) -> Column:
 
 def _unmet_needs(blocks: DataFrame, directory: DataFrame) -> DataFrame:
     """Per call, its dependencies that no call of the same or an earlier turn fulfils."""
-    needs = blocks.select("message_key", "position", "conv_id", "step", F.explode("needs").alias("id"))
-    needs = needs.withColumn("link", _link(F.col("id")))
+    needs = blocks.withColumn("id", F.explode("needs")).withColumn("link", _link(F.col("id")))
     calls = directory.select("link", F.col("call.step.turn").alias("called_in"))
     kind = F.when(F.isnull("called_in"), "unknown_dependency").otherwise("later_dependency")
     return (
@@ -239,7 +240,7 @@ def _json(text: Column) -> Column:
 
 def _array(elements: Column) -> Column:
     """A JSON array of JSON texts, or null if there are none."""
-    return F.when(F.size(elements) > 0, F.concat(F.lit("["), F.array_join(elements, ","), F.lit("]")))
+    return F.when(F.size(elements) > 0, F.format_string("[%s]", F.array_join(elements, ",")))
 
 
 def _object(**members: Column) -> Column:

@@ -2,7 +2,8 @@
 
 The candidates are shuffled once, into ranges of length. Queries then pass over them in blocks of a
 fixed greatest size. The longest few candidates give each query a first floor, which lets the scan
-skip all that are too short; tasks prune further bucket by bucket and return k rows per query at most.
+skip all that are too short; tasks prune further bucket by bucket and return k rows per query at
+most.
 """
 
 from __future__ import annotations
@@ -54,7 +55,7 @@ def top_inner_products(
     stored = materialize(stored.sortWithinPartitions(*longest_first), "vectors-by-length")
     asked = _usable(queries, id_column, vector).groupBy("id").agg(F.min("vector").alias("vector"))
     asked = number_rows(_with_norms(asked), [F.col("id")], "number")
-    n_queries, width = asked.agg(F.count("*"), F.greatest(F.max(F.size("vector")), F.lit(1))).first()
+    n_queries, width = asked.selectExpr("count(*)", "greatest(max(size(vector)), 1)").first()
     block_rows = max(1, block_values // width)
     longest = stored.orderBy(*longest_first).limit(min(MAX_BUCKET_ROWS, block_rows)).toArrow()
 
@@ -98,7 +99,7 @@ def _search(
     shortest = min((search.needed_lengths().min() for search in seeded), default=np.inf)
 
     def scan(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slabs = (batch.slice(i, slab_rows) for batch in rows for i in range(0, len(batch), slab_rows))
+        slabs = (some.slice(i, slab_rows) for some in rows for i in range(0, len(some), slab_rows))
         for search in run((Vectors.of(slab, width) for slab in slabs), floors):
             yield search.results()
 

@@ -2,7 +2,8 @@
 
 Writing leaves WARC files and a table with the offset, length, URL and digest of every record. To
 read, filter that table like any other. The chosen records are sorted by position and fetched in as
-few byte ranges as their gaps allow, so neither a small selection nor one huge file slows a job down.
+few byte ranges as their gaps allow, so neither a small selection nor one huge file slows a job
+down.
 
 Archives may lie on any file system that both Spark and PyArrow reach, such as HDFS, S3 or a mount.
 """
@@ -43,7 +44,9 @@ _RECORD_KEY = {
     "record_type": pa.string(),
     "payload_digest": pa.string(),
 }
-INDEX = pa.schema({"archive": pa.string(), "offset": pa.int64(), "length": pa.int64(), **_RECORD_KEY})
+INDEX = pa.schema(
+    {"archive": pa.string(), "offset": pa.int64(), "length": pa.int64(), **_RECORD_KEY}
+)
 RECORDS = pa.schema(
     {**_RECORD_KEY, "payload_bytes": pa.int64(), "refers_to": pa.int64(), "payload": pa.binary()}
 )
@@ -63,8 +66,8 @@ def write_archives(
     URL becomes `about:blank`. Rows without an id, and repeats of a response's id, are responses
     too. Other columns are ignored, and an empty table gives an empty index.
 
-    The index is stored in `folder`/index. An archive gets its name only when it is complete, and the
-    index is committed last, so it never points into what a lost task left behind.
+    The index is stored in `folder`/index. An archive gets its name only when it is complete, and
+    the index is committed last, so it never points into what a lost task left behind.
     """
     date = (captured or datetime.now()).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.coalesce("html", F.lit("")).cast("binary")
@@ -136,7 +139,7 @@ def read_records(selected: DataFrame, max_gap_bytes: int = MAX_GAP_BYTES) -> Dat
 
 
 def with_revisited_payloads(records: DataFrame, index: DataFrame) -> DataFrame:
-    """Fill in the `payload` of revisits, reading each original once from wherever `index` has it."""
+    """Fill in the `payload` of revisits, reading each original once from where `index` has it."""
     revisits = materialize(records.where("record_type = 'revisit'").drop("payload"), "revisits")
     places = (
         index.where("record_type = 'response'")
@@ -154,12 +157,13 @@ def coalesce_ranges(
     places: Iterable[tuple[int, int]], max_gap: int, max_bytes: int = MAX_READ_BYTES
 ) -> Iterator[list[tuple[int, int]]]:
     """Group sorted (offset, length) pairs into those that one read should fetch together."""
-    group = []
+    group, end = [], 0
     for offset, length in places:
-        if group and (offset - sum(group[-1]) > max_gap or offset + length - group[0][0] > max_bytes):
+        if group and (offset - end > max_gap or offset + length - group[0][0] > max_bytes):
             yield group
             group = []
         group.append((offset, length))
+        end = offset + length
     if group:
         yield group
 

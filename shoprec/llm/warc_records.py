@@ -66,7 +66,7 @@ def format_record(page: dict, digest: str, date: str) -> bytes:
 
 
 def parse_record(record: bytes) -> dict:
-    """The fields of an uncompressed record. A revisit states the size and digest of its original."""
+    """The fields of an uncompressed record. A revisit states its original's size and digest."""
     head, _, rest = record.partition(BLANK_LINE)
     headers = _headers(head)
     size = _number(headers.get("content-length"))
