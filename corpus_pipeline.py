@@ -1,8 +1,8 @@
 """From raw documents to token ids that are fit for training a language model.
 
-Each stage takes (spark, docs, sf_dir) and works on all that the one before it kept. All but the last
-return the columns of `docs`. A null, empty or letterless text leaves at the first stage, but no stage
-fails on one, nor on null ids, repeated rows, extra columns or an empty table.
+Each stage takes (spark, docs, sf_dir) and works on all that the one before it kept. All but the
+last return the columns of `docs`. A null, empty or letterless text leaves at the first stage, but
+no stage fails on one, nor on null ids, repeated rows, extra columns or an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shoprec.llm import decontamination, language, pieces, secret_scan, simhash
 from shoprec.llm.tables import read_table
-from shoprec.scaling.scratch import materialize
+from shoprec.scaling.scratch import scratch_folder, scratch_scope
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,5 +51,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. Each result is written as Parquet and reread."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        folder = scratch_folder(spark, name)
+        with scratch_scope():
+            stage(spark, docs, sf_dir).write.parquet(folder)
+        docs = spark.read.parquet(folder)
     return docs
