@@ -10,7 +10,6 @@ from pyspark.sql.types import NumericType
 
 from shoprec.scaling import limits
 from shoprec.scaling.scratch import materialize
-from shoprec.session import local_frame
 
 # A key outside the 10,000 most frequent holds less than a 10,000th of the rows. It is joined as
 # usual, which also bounds the broadcast list of salted keys.
@@ -55,7 +54,8 @@ def lookup_join(
     """
     keys = [on] if isinstance(on, str) else list(on)
     traffic = rows if traffic is None else traffic
-    hot = None if limits.is_small(traffic) or limits.is_small(table) else _hot_keys(traffic, keys)
+    is_safe = limits.is_small(traffic) or (strategy is None and limits.is_small(table))
+    hot = None if is_safe else _hot_keys(traffic, keys)
     salt = [] if hot is None else ["_salt"]
     if salt:
         rows, table = _salted(rows, table, keys, hot)
@@ -99,7 +99,8 @@ def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:
         .select("_key", F.least(pieces, F.lit(limits.wide_task_count(spark))).alias("_pieces"))
         .collect()
     )
-    return local_frame(spark, hot, "_key bigint, _pieces int") if hot else None
+    values = ", ".join(f"({key}L, {n_pieces})" for key, n_pieces in hot)
+    return spark.sql(f"VALUES {values} AS hot(_key, _pieces)") if hot else None
 
 
 def heavy_keys(
