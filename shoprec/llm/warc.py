@@ -13,7 +13,6 @@ from __future__ import annotations
 import gzip
 import hashlib
 import math
-import os
 import uuid
 from collections.abc import Iterable, Iterator
 from datetime import datetime, timezone
@@ -30,6 +29,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from shoprec.llm import batches, warc_records
 from shoprec.scaling.scratch import materialize
 from shoprec.scaling.skew import lookup_join
+from shoprec.sources.files import qualified
 
 ARCHIVE_BYTES, ARCHIVE_RECORDS = 2**30, 100_000
 # Skipping this many bytes costs about as much as asking an object store for another range.
@@ -91,7 +91,7 @@ def write_archives(
         original["page_id"].alias("refers_to"),
         original["url"].alias("refers_to_url"),
     )
-    folder = folder if ":/" in folder else os.path.abspath(folder)
+    folder = qualified(pages.sparkSession, folder)
     write = partial(_write_partition, folder=f"{folder}/archives", date=date, limit=archive_bytes)
     records.mapInArrow(write, from_arrow_schema(INDEX)).write.parquet(f"{folder}/index")
     return read_index(pages.sparkSession, folder)

@@ -68,7 +68,8 @@ def test_the_index_points_at_standard_records(index):
     entries, ids, references = index.collect(), set(), set()
     assert len({entry.archive for entry in entries}) > 2
     for entry in entries:
-        packed = Path(entry.archive).read_bytes()[entry.offset : entry.offset + entry.length]
+        archive = Path(entry.archive.removeprefix("file:")).read_bytes()
+        packed = archive[entry.offset : entry.offset + entry.length]
         head, _, rest = gzip.decompress(packed).partition(b"\r\n\r\n")
         headers = dict(re.findall(r"\n([\w-]+): ([^\r]*)", head.decode()))
         assert head.startswith(b"WARC/1.1\r\n")
@@ -92,7 +93,7 @@ def test_only_the_selected_records_are_read(spark, tmp_path):
     frame = local_frame(spark, pages, SCHEMAS["pages"]).coalesce(1)
     index = warc.write_archives(frame, str(tmp_path))
     spoilt = index.where("page_id = 2").first()
-    with open(spoilt.archive, "r+b") as archive:
+    with open(spoilt.archive.removeprefix("file:"), "r+b") as archive:
         archive.seek(spoilt.offset)
         archive.write(bytes(spoilt.length))
     others = index.where(~F.col("url").endswith("/2"))
