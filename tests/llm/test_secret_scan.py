@@ -106,6 +106,14 @@ def test_random_keys_are_reported_and_long_names_are_not(spark):
     assert np.mean(reported[-len(keys) :]) >= 0.98
 
 
+def test_a_key_is_found_inside_a_path_but_reported_only_once(spark):
+    key, longer = made_up_key(3, "base62", 32), made_up_key(4, "base64", 200)
+    texts = [f"see https://example.org/web-hooks/incoming/{key}/send", f"é {longer}=="]
+    found = in_order(find_secrets(documents(spark, texts)), "secrets")
+    spans = [[text[s["start"] : s["end"]] for s in secrets] for text, secrets in zip(texts, found)]
+    assert spans == [[key], [longer]]
+
+
 def test_each_length_class_sets_its_own_bar(spark):
     short, long = ([made_up_key(seed, "base62", n) for seed in range(100)] for n in (40, 80))
     reported = is_reported(spark, short + long + ["aB1" * 13] * 2000, false_discovery_rate=0.3)
