@@ -6,7 +6,7 @@ keys, and at each position a vectorised maximum picks the last piece, which is t
 For a unigram model, a path scores the sum of its pieces. A BPE model's scores are merge priorities,
 whose sum means nothing. Its encoding is instead the one path on which every two neighbours would
 stay apart if merged on their own (Berglund and van der Merwe, 2023), so all other steps score -inf.
-Either way, the ids are those that SentencePiece itself gives.
+That gives the very ids that merging gives.
 """
 
 from __future__ import annotations

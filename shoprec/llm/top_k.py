@@ -59,15 +59,14 @@ def top_inner_products(
     block_rows = max(1, block_values // width)
     longest = stored.orderBy(*longest_first).limit(min(MAX_BUCKET_ROWS, block_rows)).toArrow()
 
-    found = scratch_folder(spark, "neighbours")
+    seeds, folder = Vectors.of(longest, width), scratch_folder(spark, "neighbours")
     for start in range(0, max(1, n_queries), block_rows):
         block = asked.where(F.col("number").between(start, start + block_rows - 1)).toArrow()
-        block, seeds = Vectors.of(block, width), Vectors.of(longest, width)
-        _search(block, seeds, stored, k, skip_own_id, block_rows).write.parquet(found, "append")
-
-    rows = spark.read.schema(FOUND).parquet(found)
-    best = top_per_group(rows, ["query_id"], [F.desc("score"), F.col("id")], k, "rank")
-    return best.select("query_id", "rank", F.col("id").alias(id_column), "score")
+        found = _search(Vectors.of(block, width), seeds, stored, k, skip_own_id, block_rows)
+        best = top_per_group(found, ["query_id"], [F.desc("score"), F.col("id")], k, "rank")
+        best = best.select("query_id", "rank", F.col("id").alias(id_column), "score")
+        best.write.parquet(folder, "append")
+    return spark.read.schema(best.schema).parquet(folder)
 
 
 def _usable(rows: DataFrame, id_column: str, vector: str) -> DataFrame:
