@@ -5,12 +5,15 @@ last return the columns of `docs`. A null, empty or letterless text leaves at th
 no stage fails on one, nor on null ids, repeated rows, extra columns or an empty table.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoprec.llm import decontamination, language, pieces, secret_scan, simhash
 from shoprec.llm.tables import read_table
 from shoprec.scaling.scratch import scratch_folder, scratch_scope
+from shoprec.session import create_session
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,3 +59,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             stage(spark, docs, sf_dir).write.parquet(folder)
         docs = spark.read.parquet(folder)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("data", help="folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new Parquet folder for the token ids")
+    options = parser.parse_args()
+    with scratch_scope():
+        run(create_session(), options.data).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
