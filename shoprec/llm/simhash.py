@@ -90,8 +90,14 @@ def drop_near_duplicates(
     )
     keyed = documents.withColumn(key, identity)
     groups = near_duplicate_groups(keyed, shingle_words, max_distance, key, text)
-    surplus = groups.where(F.col(key) != F.col("component_id")).select(key)
-    return keyed.dropDuplicates([key]).join(surplus, key, "left_anti").drop(key)
+    is_first = (F.col(key) == F.col("component_id")).alias("is_first")
+    counted = groups.where("component_size > 1").groupBy(key, is_first).count()
+    surplus = materialize(counted.where("NOT is_first OR count > 1"), "surplus")
+    # A hash join passes the texts through one shuffle without sorting them.
+    kept = keyed.join(surplus.hint("shuffle_hash"), key, "left_anti")
+    if not (repeated := surplus.where("is_first")).isEmpty():
+        kept = kept.union(lookup_join(keyed, repeated, key, "left_semi").dropDuplicates([key]))
+    return kept.drop(key)
 
 
 def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
