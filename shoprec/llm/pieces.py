@@ -20,7 +20,7 @@ from shoprec.llm.piece_viterbi import Encoder
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 # Larger slices repeat fewer words.
-SLICE_BYTES = 3 * 2**20
+SLICE_BYTES = 2**21
 IDS_AT_ONCE = 2**18
 
 
@@ -51,8 +51,10 @@ def encode_texts(documents: DataFrame, model: PieceModel, text: str = "text") ->
             return pa.record_batch(fields).to_struct_array()
 
         for texts in columns:
-            parts = batches.text_slices(texts, SLICE_BYTES)
-            yield pa.concat_arrays([encode_and_check(texts[part]) for part in parts])
+            for part in batches.text_slices(texts, SLICE_BYTES):
+                yield encode_and_check(texts[part])
+                # Arrow would hold on to freed memory, which NumPy cannot use.
+                pa.default_memory_pool().release_unused()
 
     return with_fields(documents, encode(whole_text(text)), "token_ids", "n_tokens", "round_trip")
 
