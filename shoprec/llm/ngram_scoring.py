@@ -117,13 +117,15 @@ def _pack(rows: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.Recor
         for part in batches.text_slices(batch["text"], block_bytes):
             ids, is_training, texts = batch[part].columns
             block = TokenBlock.of(texts)
+            # The tokens' high bytes are nearly all zero, and compress best when they lie together.
+            planes = block.tokens.view(np.uint8).reshape(-1, 4).T
             yield pa.record_batch(
                 {
                     "ids": to_lists(ids, [len(ids)]),
                     "is_training": to_lists(is_training, [len(ids)]),
                     "lengths": [block.lengths],
                     "words": [block.words.tobytes()],
-                    "tokens": [block.tokens.tobytes()],
+                    "tokens": [planes.tobytes()],
                     "n_tokens": [block.lengths.sum()],
                     "train_tokens": [block.lengths[is_training.to_numpy(False)].sum()],
                 }
@@ -132,7 +134,8 @@ def _pack(rows: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.Recor
 
 def _unpack(row: pa.Table | pa.RecordBatch) -> TokenBlock:
     words = np.frombuffer(row["words"][0].as_py(), np.uint64)
-    tokens = np.frombuffer(row["tokens"][0].as_py(), np.int32)
+    planes = np.frombuffer(row["tokens"][0].as_py(), np.uint8).reshape(4, -1)
+    tokens = planes.T.ravel().view(np.int32)
     return TokenBlock(words, tokens, row["lengths"][0].values.to_numpy())
 
 
