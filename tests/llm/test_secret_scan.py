@@ -38,7 +38,7 @@ HARMLESS = [
 
 def plain_spans(text):
     spans = [
-        (match.start(), rank, kind, match.end())
+        (match.start(1), rank, kind, match.end())
         for rank, (kind, pattern, least) in enumerate(RULES)
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= least
