@@ -30,7 +30,7 @@ class Encoder:
         self._model = model
         self._max_chars = int(model.lengths.max())
         self._shifts = FACTOR ** model.lengths.astype(np.uint64)
-        self._verdicts = np.full(2**SIEVE_BITS, -1, np.int64)
+        self._remembered = np.full(2**SIEVE_BITS, -1, np.int64)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The piece ids of each text. Each distinct word is searched once."""
@@ -117,13 +117,13 @@ class Encoder:
     def _may_follow(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         pair = left.astype(np.int64) << 31 | right
         slot = top_bits(pair.view(np.uint64) * FACTOR)
-        verdict = self._verdicts[slot]
-        missed = np.flatnonzero(verdict >> 1 != pair)
+        answer = self._remembered[slot]
+        missed = np.flatnonzero(answer >> 1 != pair)
         if len(missed):
             new, back = np.unique(pair[missed], return_inverse=True)
-            verdict[missed] = (new << 1 | self._stay_apart(*np.divmod(new, 2**31)))[back]
-            self._verdicts[slot[missed]] = verdict[missed]
-        return verdict & 1 == 1
+            answer[missed] = (new << 1 | self._stay_apart(*np.divmod(new, 2**31)))[back]
+            self._remembered[slot[missed]] = answer[missed]
+        return answer & 1 == 1
 
     def _stay_apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Replay both pieces' merges by priority; no merge across the gap may ever come first."""

@@ -37,10 +37,11 @@ def link_tool_calls(turns: DataFrame, tools: DataFrame) -> DataFrame:
     `step`. Sorting a conversation by `step`, a struct of the call's turn, level and position, puts
     every call after those that it depends on. A result has the step of its call.
 
-    `problems` may hold `malformed` (no JSON object with an id), `duplicate_call`,
-    `duplicate_result`, `no_result`, `no_call`, `result_before_call`, `unknown_tool`, `cycle` (the
-    call is in or behind one, and comes last in its turn), `unknown_dependency:<id>`,
-    `later_dependency:<id>`, and the `json_schema.violations` of the arguments.
+    `problems` may hold `malformed` (no JSON object with an id and without repeated names),
+    `duplicate_call`, `duplicate_result`, `no_result`, `no_call`, `result_before_call`,
+    `unknown_tool`, `cycle` (the call is in or behind one, and comes last in its turn),
+    `unknown_dependency:<id>`, `later_dependency:<id>`, and the `json_schema.violations` of the
+    arguments.
 
     Exact repeats of a turn count once. Of blocks with one id, the earliest is linked. Null counts
     as a conversation of its own and as the earliest turn. Of tools with one name, the smallest
