@@ -4,7 +4,7 @@ import atexit
 import shutil
 import tempfile
 import threading
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -68,6 +68,15 @@ def materialize(rows: DataFrame, label: str, reader: SparkSession | None = None)
     return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
 
 
+def materialize_alone(spark: SparkSession, job: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Write a job's result down, and remove all scratch tables that it needed on the way."""
+    path = scratch_folder(spark, label)
+    with scratch_scope():
+        rows = job()
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def materialize_if_large(rows: DataFrame, label: str) -> DataFrame:
     """Write `rows` down only if computing them several times would cost more."""
     return rows if limits.is_small(rows) else materialize(rows, label)

@@ -12,12 +12,12 @@ from shoprec.models.approximate import recommend_from_cells, recommend_in_two_st
 from shoprec.operators import popularity
 from shoprec.plans import export, network_fit
 from shoprec.plans.serve import Recommender
-from shoprec.queries import deployed, scoring, serving_sql
+from shoprec.queries import deployed, scoring, serving, serving_sql
 from shoprec.session import local_frame
 from shoprec.sources.cache_sinks import ClientCache, SinkUnavailableError
 from shoprec.sources.inputs import read_inputs
 from shoprec.sources.warehouse import Warehouse
-from tests.support import assert_same_table, sql, tuples
+from tests.support import assert_same_table, scratch_tables, sql, tuples
 
 
 @dataclass
@@ -108,6 +108,13 @@ def test_without_any_source_the_answer_is_empty(spark, tmp_path):
     assert tuples(recommender.status()) == [(0, 0, 0, False, False)]
 
 
+def test_answering_the_request_log_leaves_only_the_answers_behind(spark, odd_shop):
+    before = scratch_tables(spark)
+    answers = serving.serve_recommendations(spark, odd_shop)
+    (left,) = scratch_tables(spark) - before
+    assert all(left.name in path for path in answers.inputFiles())
+
+
 def factor_top10(spark, data_dir):
     return retrieval.ranked_rows(retrieval.recommend(deployed.factors(spark, data_dir), 10))
 
