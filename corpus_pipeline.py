@@ -6,13 +6,14 @@ no stage fails on one, nor on null ids, repeated rows, extra columns or an empty
 """
 
 from argparse import ArgumentParser
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoprec.llm import decontamination, language, pieces, secret_scan, simhash
 from shoprec.llm.tables import read_table
-from shoprec.scaling.scratch import scratch_folder, scratch_scope
+from shoprec.scaling.scratch import materialize_alone, scratch_scope
 from shoprec.session import create_session
 
 
@@ -54,10 +55,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. Each result is written as Parquet and reread."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        folder = scratch_folder(spark, name)
-        with scratch_scope():
-            stage(spark, docs, sf_dir).write.parquet(folder)
-        docs = spark.read.parquet(folder)
+        docs = materialize_alone(spark, partial(stage, spark, docs, sf_dir), name)
     return docs
 
 
