@@ -81,6 +81,7 @@ class Blocks:
     ) -> DataFrame:
         """Run `task` on each block and its `copies` of the parcels. Only those are shuffled."""
 
+        # Spark counts the arguments of what it is given, so that must be a plain function.
         def run(rows: pa.Table, received: pa.Table) -> pa.Table:
             return task(rows, received)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +19,8 @@ MAX_SALTED_KEYS = 10_000
 SIGHTINGS_PER_PIECE = 50
 # Stored bytes per task: too few to be worth a task, and enough that a scan splits them by itself.
 MIN_TASK_BYTES, ROW_GROUP_BYTES = 128 * 2**10, 128 * 2**20
+# Working columns of a salted join, under names that no table has.
+KEY, PIECES, SALT = (f"{name}_{uuid.uuid4().hex[:12]}" for name in ("key", "pieces", "salt"))
 
 
 def bucket_of(n_buckets: int | Column, *columns: str | Column) -> Column:
@@ -56,7 +59,7 @@ def lookup_join(
     traffic = rows if traffic is None else traffic
     is_safe = limits.is_small(traffic) or (strategy is None and limits.is_small(table))
     hot = None if is_safe else _hot_keys(traffic, keys)
-    salt = [] if hot is None else ["_salt"]
+    salt = [] if hot is None else [SALT]
     if salt:
         rows, table = _salted(rows, table, keys, hot)
     return rows.join(table.hint(strategy) if strategy else table, keys + salt, how).drop(*salt)
@@ -66,17 +69,18 @@ def _salted(
     rows: DataFrame, table: DataFrame, keys: list[str], hot: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
     def with_salt_count(side: DataFrame) -> DataFrame:
-        marked = side.join(F.broadcast(hot), F.xxhash64(*keys) == F.col("_key"), "left")
-        return marked.withColumn("_pieces", F.coalesce("_pieces", F.lit(1))).drop("_key")
+        marked = side.join(F.broadcast(hot), F.xxhash64(*keys) == F.col(KEY), "left")
+        return marked.withColumn(PIECES, F.coalesce(PIECES, F.lit(1))).drop(KEY)
 
     # A row's numbers part the rows of one file, and its partition parts exact copies. Unlike a
     # random salt, both come out the same when a task is retried.
-    numbers = [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
-    salt = bucket_of(F.col("_pieces"), F.spark_partition_id(), *numbers)
-    salted = with_salt_count(rows).withColumn("_salt", salt)
-    every_salt = F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1))
-    copied = with_salt_count(table).withColumn("_salt", every_salt)
-    return salted.drop("_pieces"), copied.drop("_pieces")
+    names = (field.name for field in rows.schema if isinstance(field.dataType, NumericType))
+    numbers = [f"`{name.replace('`', '``')}`" for name in names]
+    salt = bucket_of(F.col(PIECES), F.spark_partition_id(), *numbers)
+    salted = with_salt_count(rows).withColumn(SALT, salt)
+    every_salt = F.explode(F.sequence(F.lit(0), F.col(PIECES) - 1))
+    copied = with_salt_count(table).withColumn(SALT, every_salt)
+    return salted.drop(PIECES), copied.drop(PIECES)
 
 
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:
@@ -89,18 +93,18 @@ def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:
     fraction = min(1.0, SIGHTINGS_PER_PIECE / key_rows)
     pieces = F.ceil(F.col("count") / (fraction * key_rows))
     hot = (
-        rows.select(F.xxhash64(*keys).alias("_key"))
+        rows.select(F.xxhash64(*keys).alias(KEY))
         .sample(fraction=fraction, seed=0)
-        .groupBy("_key")
+        .groupBy(KEY)
         .count()
         .where(pieces > 1)
         .orderBy(F.desc("count"))
         .limit(MAX_SALTED_KEYS)
-        .select("_key", F.least(pieces, F.lit(limits.wide_task_count(spark))).alias("_pieces"))
+        .select(KEY, F.least(pieces, F.lit(limits.wide_task_count(spark))).alias(PIECES))
         .collect()
     )
     values = ", ".join(f"({key}L, {n_pieces})" for key, n_pieces in hot)
-    return spark.sql(f"VALUES {values} AS hot(_key, _pieces)") if hot else None
+    return spark.sql(f"VALUES {values} AS hot({KEY}, {PIECES})") if hot else None
 
 
 def heavy_keys(

@@ -37,6 +37,12 @@ def test_a_salted_lookup_equals_the_plain_join(spark, skewed, tiny_limits, how):
     assert tuples(lookup_join(skewed, table, "key", how)) == tuples(skewed.join(table, "key", how))
 
 
+def test_salting_leaves_columns_of_any_name_alone(spark, skewed, tiny_limits):
+    rows = skewed.withColumns(dict.fromkeys(["_salt", "_key", "pieces", "a.`b"], F.col("id")))
+    table = spark.range(500).selectExpr("id AS key")
+    assert tuples(lookup_join(rows, table, "key")) == tuples(rows.join(table, "key"))
+
+
 def test_a_lookup_spreads_a_hot_key_over_tasks(spark, skewed, tiny_limits):
     table = spark.range(500).selectExpr("id AS key")
     with settings(spark, NO_COALESCING):
