@@ -38,11 +38,15 @@ LEETSPEAK = {
     "+": "t",
 }
 SPACERS = " .-_*~"
-# What the channel charges for a reading, as negative natural logarithms.
-LOOKALIKE_COST = 3.0
+# What the channel charges, as negative natural logarithms, for reading a symbol as a letter, and
+# for dropping a spacer, one of three or more equal characters, or one of two.
+LOOKALIKE_COST = 2.0
 SPACER_COST = 1.0
-STRETCH_COST = 0.1
-DOUBLING_COST = 4.0
+STRETCH_COST = 0.5
+DOUBLING_COST = 8.0
+# And for taking a character as written where that is odd: a symbol that does not just trail its
+# word, or a spacer between two single characters.
+ODD_LITERAL_COST = 6.0
 
 # The model's 32 symbols: a word boundary, a to z, any digit, and four classes of other letters.
 BOUNDARY, DIGIT, OTHER_LETTER = 0, 27, 28
@@ -166,7 +170,7 @@ def _witten_bell(counts: np.ndarray) -> np.ndarray:
 
 
 def _suspect_words(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Start and length of the words with a lookalike, a spacer or a letter three times in a row.
+    """Start and length of the words with a lookalike, a spacer or a repeated letter.
 
     A space counts as a spacer only among three or more single characters. `points` ends in a line
     break, so nothing wraps around.
@@ -180,7 +184,7 @@ def _suspect_words(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     is_spacer = parts_singles & (np.roll(parts_singles, 2) | np.roll(parts_singles, -2))
     is_spacer |= (kind == SPACER) & (points != ord(" ")) & before & after
     is_repeat = is_letter & (points == np.roll(points, 1))
-    signs = np.flatnonzero(is_lookalike | is_spacer | (is_repeat & np.roll(is_repeat, 1)))
+    signs = np.flatnonzero(is_lookalike | is_spacer | is_repeat)
 
     edges = np.flatnonzero(np.diff(in_word | is_spacer, prepend=False))
     suspects, _ = batches.tally(np.searchsorted(edges, signs, "right"))
@@ -200,14 +204,20 @@ def _lattice(written: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.n
         return batches.map_characters(written, lambda symbol: letters.get(symbol, 0), np.int32)
 
     lowered = batches.map_characters(written, lambda symbol: ord(symbol.lower()[0]), np.int32)
-    is_repeat = lowered == np.roll(lowered, 1)
-    is_repeat[batches.offsets(lengths)[:-1]] = False
-    is_stretched = is_repeat & (np.roll(is_repeat, 1) | np.roll(is_repeat, -1))
-    is_spacer = batches.map_characters(written, _kind, np.uint8) == SPACER
+    kind, word = batches.map_characters(written, _kind, np.uint8), batches.owners(lengths)
+    runs = batches.run_bounds(word, lowered)
+    run, place = batches.owners(np.diff(runs)), np.arange(len(written))
+    is_repeat, is_trailing = place > runs[run], runs[run + 1] == np.cumsum(lengths)[word]
+    is_spacer = kind == SPACER
+    is_spaced_out = (3 * batches.run_sums(is_spacer, lengths) > lengths)[word]
+
+    is_odd = ((kind == LOOKALIKE) & ~is_trailing) | (is_spacer & is_spaced_out)
     letters = np.column_stack([lookalike(0), lookalike(1)])
     dropping = np.select(
-        [is_spacer, is_stretched, is_repeat], [SPACER_COST, STRETCH_COST, DOUBLING_COST], np.inf
+        [is_spacer, is_repeat & (np.diff(runs)[run] > 2), is_repeat],
+        [SPACER_COST, STRETCH_COST, DOUBLING_COST],
+        np.inf,
     )
     readings = np.column_stack([written, letters, np.full(len(written), DROPPED)])
-    charges = [np.zeros(len(written)), np.where(letters > 0, LOOKALIKE_COST, np.inf), dropping]
+    charges = [ODD_LITERAL_COST * is_odd, np.where(letters > 0, LOOKALIKE_COST, np.inf), dropping]
     return readings, np.column_stack(charges)

@@ -91,7 +91,7 @@ def learn_toxicity(
         _cue_counts(examples, restorer)
         .withColumn("evidence", _evidence(n_toxic / (n_toxic + n_clean)))
         .where(F.col("evidence") >= MIN_EVIDENCE)
-        .orderBy(F.desc("evidence"), F.length(F.rtrim("cue")).desc(), "cue")
+        .orderBy(F.desc("evidence"), F.col("cue").endswith(" "), F.length("cue").desc(), "cue")
         .limit(max_cues)
         .toArrow()
     )

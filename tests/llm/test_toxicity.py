@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from shoprec.llm import deobfuscation, queries, toxicity
-from shoprec.llm.tables import SCHEMAS
+from shoprec.llm.tables import SCHEMAS, in_fold, read_table
 from shoprec.session import local_frame
 from tests.llm.support import (
     LONG_TEXT,
@@ -46,6 +46,7 @@ def model(corpus):
         ("w.o.r.t.h.l.e.s.s book", "worthless book"),
         ("stuuuupiiiid goooood", "stupid good"),
         ("5 t u p 1 d", "stupid"),
+        ("wor+h|ess idiiot", "worthless idiot"),
         ("We sell 1053 books, well!!! $5 | 1 2 3", "We sell 1053 books, well!!! $5 | 1 2 3"),
     ],
 )
@@ -110,3 +111,18 @@ def test_held_out_documents_are_classified(spark, large_shop):
     toxic, marked = np.array([(truth[r.doc_id], r.predicted) for r in rows if r.doc_id in truth]).T
     assert toxic.sum() > 100
     assert toxic @ marked >= 0.88 * max(toxic.sum(), marked.sum())
+
+
+def test_disguises_hide_few_insults_from_a_model_that_never_saw_one(spark, large_shop):
+    labels = read_table(spark, large_shop, "labels").where(~in_fold(2, 4))
+    model = toxicity.learn_toxicity(read_table(spark, large_shop, "documents"), labels)
+    pick, symbols = random.Random(0), dict(zip("aeiostl", ["4@", "3", "1!", "0", "5$", "7+", "1|"]))
+    disguises = [
+        lambda word: "".join(pick.choice(c + symbols.get(c, "")) for c in word),
+        lambda word: pick.choice(" .-_").join(word),
+        lambda word: "".join(c * pick.choice([1, 1, 3, 5]) for c in word),
+    ]
+    for disguise in disguises:
+        for words, low, high in [(INSULTS, 0.95, 1), (PLAIN, 0, 0.02)]:
+            texts = [" and ".join(map(disguise, pick.sample(words, 2))) for _ in range(200)]
+            assert low <= np.mean(model.scores(pa.array(texts)).to_numpy() >= 0.3) <= high
