@@ -9,7 +9,6 @@ from argparse import ArgumentParser
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shoprec.llm import decontamination, language, pieces, secret_scan, simhash
 from shoprec.llm.tables import read_table
@@ -33,8 +32,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace keys and passwords by a placeholder, and count the characters anew."""
-    return secret_scan.redact_secrets(docs).withColumn("n_chars", F.length("text").cast("bigint"))
+    """Replace keys and passwords by a placeholder."""
+    return secret_scan.redact_secrets(docs)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -9,7 +9,8 @@ The model grows with the corpus, so no machine ever holds it and nothing of it i
    reads its texts through it.
 
 A block sends even the most frequent n-gram once, and the followers of a frequent word scatter over
-all shards. Words and n-grams are identified by 64-bit hashes.
+all shards. So a shard gets one row per block at most; a corpus of many terabytes should be given
+larger blocks and shards. Words and n-grams are identified by 64-bit hashes.
 """
 
 from __future__ import annotations

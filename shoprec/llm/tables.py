@@ -18,10 +18,11 @@ SCHEMAS = {
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The declared columns of a table. A table of one small file is dealt out to all cores."""
+    """A table, its declared columns in their types. One small file is dealt out to all cores."""
     stored = spark.read.parquet(input_path(data_dir, name))
     fields = StructType.fromDDL(SCHEMAS[name])
-    rows = stored.select(*(F.col(field.name).cast(field.dataType) for field in fields))
+    present = (field for field in fields if field.name in stored.columns)
+    rows = stored.withColumns({f.name: F.col(f.name).cast(f.dataType) for f in present})
     return spread(rows, fields.names[0]) if len(rows.inputFiles()) == 1 else rows
 
 

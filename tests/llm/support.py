@@ -26,8 +26,9 @@ MANY_TASKS = {
     "spark.sql.shuffle.partitions": 16,
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
-# Names that the operators use for their own working columns.
-CLASHING = "id fields secrets leaks row_key text_key more_leaks root block label norm link _salt"
+# Names that the operators and queries use for columns of their own.
+CLASHING = """id fields secrets leaks row_key text_key more_leaks root block label norm link count
+    fingerprint component_id is_first held_out payload content passage vector number position"""
 
 
 def documents(spark, texts, langs=None):

@@ -30,8 +30,8 @@ def test_each_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
     data_dir = write_tables(spark, tmp_path, documents=rows, benchmark=[(1, item)])
     decoded = pieces.decode_ids(corpus_pipeline.run(spark, data_dir), pieces.load_model())
     kept = [*enumerate(clean[:3]), (8, f"{clean[4]} password=[SECRET]")]
-    found = sorted(tuples(decoded.select("doc_id", "text", "n_chars", "source")))
-    assert found == [(i, text, len(text), "web") for i, text in kept]
+    found = sorted(tuples(decoded.select("doc_id", "text", "n_chars", "source", "secrets")))
+    assert found == [(i, text, len(text), "web", "mine") for i, text in kept]
 
 
 @pytest.mark.parametrize("rows", [ODD_ROWS, []], ids=["odd", "empty"])
