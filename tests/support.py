@@ -13,7 +13,6 @@ from shoprec.queries.common_sql import SPLIT
 from shoprec.scaling import limits
 from shoprec.session import local_frame
 from shoprec.sources.files import SUCCESS_MARKER
-from shoprec.sources.inputs import SCHEMAS, input_path
 
 RATINGS = "user_id string, parent_asin string, rating double, ts_ms bigint"
 TINY_LIMITS = {
@@ -92,10 +91,9 @@ def tuples(frame):
 def sql(data_dir, statement):
     """Run DuckDB's SQL over a data folder and return an Arrow table."""
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            path = Path(input_path(data_dir, name))
+        for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            database.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+            database.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         return database.sql(statement).to_arrow_table()
 
 
