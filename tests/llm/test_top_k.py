@@ -1,6 +1,5 @@
 """The pruned search against multiplying every pair."""
 
-import duckdb
 import numpy as np
 import pytest
 
@@ -9,9 +8,8 @@ from shoprec.llm.norm_buckets import INT64, Search, Vectors
 from shoprec.llm.tables import SCHEMAS
 from shoprec.llm.top_k import quantized, top_inner_products
 from shoprec.session import local_frame
-from shoprec.sources.inputs import input_path
 from tests.llm.support import MANY_TASKS, with_clashing_columns
-from tests.support import assert_same_table, settings, tuples
+from tests.support import assert_same_table, settings, sql, tuples
 
 INTEGERS = "vec_id bigint, embedding array<bigint>"
 
@@ -76,7 +74,5 @@ def test_only_finite_vectors_are_quantized(spark):
 
 
 def test_the_neighbours_in_a_whole_table_equal_their_sql(spark, large_shop):
-    with duckdb.connect() as database:
-        database.execute(f"CREATE VIEW embeddings AS FROM '{input_path(large_shop, 'embeddings')}'")
-        expected = database.sql(queries_sql.NEAREST_VECTORS).to_arrow_table()
+    expected = sql(large_shop, queries_sql.NEAREST_VECTORS)
     assert_same_table(queries.nearest_vectors(spark, large_shop).toArrow(), expected)
