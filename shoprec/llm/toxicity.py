@@ -82,6 +82,7 @@ def learn_toxicity(
     sample = materialize(known.orderBy(F.xxhash64("id"), "id").limit(max_train_rows), "labels")
     texts = documents.select(id_column, whole_text(text)).toDF("id", "text")
     examples = texts.join(F.broadcast(sample), "id").select("is_toxic", "text")
+    examples = materialize(examples, "examples")
     n_toxic, n_clean = examples.agg(F.count_if("is_toxic"), F.count_if(~F.col("is_toxic"))).first()
     if not n_toxic:
         return ToxicityModel(restorer, pa.array([], pa.string()), np.zeros(0))
