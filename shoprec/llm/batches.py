@@ -51,6 +51,17 @@ def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     return slices(pc.binary_length(texts).to_numpy() + ROW_BYTES, limit)
 
 
+def text_blocks(rows: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    """A task's rows, cut anew into batches whose `text` has about `limit` bytes."""
+    held = []
+    for batch in rows:
+        batch = pa.concat_batches([*held, batch])
+        *full, rest = text_slices(batch["text"], limit)
+        yield from (batch[part] for part in full)
+        held = [batch[rest]]
+    yield from held
+
+
 def offsets(lengths: np.ndarray | list[int]) -> np.ndarray:
     """Where each of several consecutive runs starts, and where the last one ends."""
     bounds = np.zeros(len(lengths) + 1, np.int64)
@@ -109,11 +120,11 @@ def to_texts(points: np.ndarray, bounds: np.ndarray) -> pa.Array:
 
 def map_characters(points: np.ndarray, rule: Callable[[str], int], dtype: type) -> np.ndarray:
     """`rule` of every character. It is called once for each distinct one."""
-    points = points.astype(np.intp)
-    counts = np.bincount(points)
-    present, table = np.flatnonzero(counts), np.zeros(len(counts), dtype)
-    table[present] = [rule(chr(point)) for point in present.tolist()]
-    return table.take(points)
+    is_present = np.zeros(int(points.max(initial=0)) + 1, bool)
+    is_present[points] = True
+    table = np.zeros(len(is_present), dtype)
+    table[is_present] = [rule(chr(point)) for point in np.flatnonzero(is_present).tolist()]
+    return table[points]
 
 
 def letter_or_space(character: str) -> int:

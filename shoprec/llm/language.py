@@ -47,17 +47,15 @@ class Profiler:
         A trigram enters by the square root of its count, so that repeated lines do not drown the
         rest. Case is ignored, and anything between letters counts as one space.
         """
-        points, bounds = batches.code_points(texts, " ", " ")
-        letters = batches.map_characters(points, batches.letter_or_space, np.int64)
-        is_present = np.bincount(letters) > 0
-        row_of = np.cumsum(is_present) - 1
+        letters, bounds = batches.code_points(texts, " ", " ")
+        letters = batches.map_characters(letters, batches.letter_or_space, np.uint32)
+        is_present = np.zeros(letters.max() + 1, bool)
+        is_present[letters] = True
+        row_of = np.cumsum(is_present, dtype=np.int32) - 1
         first, second, third = self._rotated_vectors(np.flatnonzero(is_present))
         mask = 2**LETTER_BITS - 1
         for text in np.split(letters, bounds[1:-1]):
-            is_letter = text != SPACE
-            text = row_of[text[np.append(True, is_letter[1:] | is_letter[:-1])]]
-            trigrams = (text[:-2] << LETTER_BITS | text[1:-1]) << LETTER_BITS | text[2:]
-            trigrams, counts = batches.tally(trigrams)
+            trigrams, counts = _count_trigrams(text, row_of)
             trigrams = np.repeat(trigrams, np.rint(np.sqrt(counts)).astype(int))
             n_negative = 0
             for start in range(0, len(trigrams), GRAMS_AT_ONCE):
@@ -166,6 +164,17 @@ def keep_identified(
     return documents.where((score > 0) & (score >= least))
 
 
+def _count_trigrams(letters: np.ndarray, row_of: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A text's distinct trigrams, as three packed rows of the letter vectors, and their counts."""
+    is_letter = letters != SPACE
+    rows = row_of[letters[np.append(True, is_letter[1:] | is_letter[:-1])]]
+    trigrams = np.zeros(max(0, len(rows) - 2), np.int64)
+    for place in range(3):
+        trigrams <<= LETTER_BITS
+        trigrams |= rows[place : place + len(trigrams)]
+    return batches.tally(trigrams)
+
+
 def _unit(vectors: np.ndarray) -> np.ndarray:
     vectors = vectors.astype(float)
     return vectors / np.maximum(np.linalg.norm(vectors, axis=-1, keepdims=True), 1)

@@ -114,23 +114,22 @@ def _totals(rows: DataFrame, *columns: str) -> list[int]:
 
 
 def _pack(rows: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
-    for batch in rows:
-        for part in batches.text_slices(batch["text"], block_bytes):
-            ids, is_training, texts = batch[part].columns
-            block = TokenBlock.of(texts)
-            # The tokens' high bytes are nearly all zero, and compress best when they lie together.
-            planes = block.tokens.view(np.uint8).reshape(-1, 4).T
-            yield pa.record_batch(
-                {
-                    "ids": to_lists(ids, [len(ids)]),
-                    "is_training": to_lists(is_training, [len(ids)]),
-                    "lengths": [block.lengths],
-                    "words": [block.words.tobytes()],
-                    "tokens": [planes.tobytes()],
-                    "n_tokens": [block.lengths.sum()],
-                    "train_tokens": [block.lengths[is_training.to_numpy(False)].sum()],
-                }
-            )
+    for batch in batches.text_blocks(rows, block_bytes):
+        ids, is_training, texts = batch.columns
+        block = TokenBlock.of(texts)
+        # The tokens' high bytes are nearly all zero, and compress best when they lie together.
+        planes = block.tokens.view(np.uint8).reshape(-1, 4).T
+        yield pa.record_batch(
+            {
+                "ids": to_lists(ids, [len(ids)]),
+                "is_training": to_lists(is_training, [len(ids)]),
+                "lengths": [block.lengths],
+                "words": [block.words.tobytes()],
+                "tokens": [planes.tobytes()],
+                "n_tokens": [block.lengths.sum()],
+                "train_tokens": [block.lengths[is_training.to_numpy(False)].sum()],
+            }
+        )
 
 
 def _unpack(row: pa.Table | pa.RecordBatch) -> TokenBlock:

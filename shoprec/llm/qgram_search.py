@@ -22,7 +22,7 @@ SPACE = ord(" ")
 FENCE = 0
 HASH_FACTOR = np.uint32(0x9E3779B1)
 SLOTS_PER_GRAM = 8
-HITS_AT_ONCE = 2**20
+CHARS_AT_ONCE = HITS_AT_ONCE = 2**20
 BANDS_AT_ONCE = 2**14
 
 
@@ -126,14 +126,16 @@ class PassageIndex:
 
     def _hits(self, plain: np.ndarray, overlap: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """(text position, indexed q-gram) pairs, in stretches that overlap by an occurrence."""
-        slots = _slots(plain, self.q, len(self.slot_bounds) - 1)
-        first = self.slot_bounds.take(slots)
-        counts = self.slot_bounds[1:].take(slots) - first
-        positions = np.flatnonzero(counts > 0)
-        first, counts = first[positions], counts[positions]
-        for part in batches.slices(counts, HITS_AT_ONCE):
-            part = slice(part.start, part.stop + overlap)
-            yield positions[part].repeat(counts[part]), batches.ranges(first[part], counts[part])
+        for start in range(0, len(plain), CHARS_AT_ONCE):
+            stretch = plain[start : start + CHARS_AT_ONCE + overlap]
+            slots = _slots(stretch, self.q, len(self.slot_bounds) - 1)
+            first = self.slot_bounds.take(slots)
+            counts = self.slot_bounds[1:].take(slots) - first
+            places = np.flatnonzero(counts > 0)
+            first, counts, places = first[places], counts[places], places + start
+            for part in batches.slices(counts, HITS_AT_ONCE):
+                part = slice(part.start, part.stop + overlap)
+                yield places[part].repeat(counts[part]), batches.ranges(first[part], counts[part])
 
     def _align(
         self, plain: np.ndarray, passage: np.ndarray, diagonal: np.ndarray, width: int

@@ -108,8 +108,8 @@ def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
     after = first + np.repeat(np.minimum(n_words, shingle_words), n_shingles)
 
     data, digest, seed = spaced.tobytes(), xxhash.xxh64_intdigest, HASH_SEED
-    spans = zip(starts[first].tolist(), (starts[after] - 1).tolist(), strict=True)
-    hashes = np.array([digest(data[start:end], seed) for start, end in spans], "<u8")
+    spans = zip(memoryview(starts[first]), memoryview(starts[after] - 1), strict=True)
+    hashes = np.fromiter((digest(data[start:end], seed) for start, end in spans), "<u8", len(first))
     by_text = np.split(hashes.view(np.uint8).reshape(-1, 8), np.cumsum(n_shingles)[:-1])
     majority = 2 * np.stack([batches.bit_counts(rows) for rows in by_text]) > n_shingles[:, None]
     return pa.array(np.packbits(majority, bitorder="little").view("<i8"))

@@ -53,6 +53,7 @@ def benchmark(spark, *items):
 @pytest.mark.parametrize("hits_at_once", [2000, 2**20])
 def test_the_filter_loses_no_occurrence(alphabet, q, per_edit, hits_at_once, monkeypatch):
     monkeypatch.setattr(qgram_search, "HITS_AT_ONCE", hits_at_once)
+    monkeypatch.setattr(qgram_search, "CHARS_AT_ONCE", hits_at_once // 4)
     pick = random.Random(q)
 
     def noise(low, high):

@@ -18,7 +18,7 @@ from tests.llm.support import (
     stored_rows,
     with_clashing_columns,
 )
-from tests.support import assert_same_rows, plan, tuples
+from tests.support import assert_same_rows, plan, settings, tuples
 
 FIGURES = "doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"
 
@@ -68,7 +68,8 @@ def test_scores_follow_the_formula_however_the_work_is_cut(spark, order, block_b
     model = PlainModel([text for i, text in enumerate(texts) if i % 4], order)
     rows, is_training = with_clashing_columns(documents(spark, texts)), F.col("doc_id") % 4 > 0
     sizes = {"block_bytes": block_bytes, "shard_tokens": shard_tokens}
-    scores = score_texts(rows, is_training, order, **sizes)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 3}):
+        scores = score_texts(rows, is_training, order, **sizes)
     expected = [(i, *model.figures(text)) for i, text in enumerate(texts)]
     assert_same_rows(tuples(scores.select(*FIGURES)), expected)
     assert "Broadcast" not in plan(scores)
