@@ -28,7 +28,7 @@ from shoprec.scaling.ordering import top_per_group
 from shoprec.scaling.scratch import materialize
 from shoprec.scaling.skew import bucket_of, spread
 
-N_PROBES = 32
+EFFORT = 3.0
 N_CANDIDATES = 200
 # Bounds the centres that go to every task. A larger catalog gets larger cells.
 MAX_CELLS = 16_384
@@ -37,19 +37,20 @@ FIT_POINTS_PER_NUMBER = 16
 RANKED = ["user_id", "position", "parent_asin", "score"]
 
 
-def recommend_from_cells(model: Model, k: int, n_probes: int = N_PROBES) -> DataFrame:
+def recommend_from_cells(model: Model, k: int, effort: float = EFFORT) -> DataFrame:
     """Ranked rows of each user's `k` best under a factor model, among the likeliest clusters.
 
-    n products form about sqrt(n) cells, of which each user searches `n_probes`, or `k` if that is
-    more. More probes find more of the best. The work per user grows with sqrt(n), and what is
-    shuffled per user does not grow at all.
+    n products form about c = sqrt(n) cells. Each user searches `effort` * sqrt(c) of them, and at
+    least `k`: a tenth of a million products, or a thirtieth of a hundred million. More effort finds
+    more of the best.
     """
     items = model.items.select(ITEM_COLUMNS)
     n_items, per_block = retrieval.block_capacity(items)
     if n_items == 0:
         return ranked_rows(recommend(model, k))
     cells = Cells.fit(items, min(math.isqrt(n_items), MAX_CELLS))
-    probed = F.explode(cells.promising("vector", max(n_probes, k))).alias("cell")
+    n_probes = max(k, math.ceil(effort * math.sqrt(len(cells.sizes))))
+    probed = F.explode(cells.promising("vector", n_probes)).alias("cell")
     visits = materialize(model.users.select(*USER_COLUMNS, "vector", probed), "visits")
     placed = materialize(items.withColumn("cell", cells.nearest("vector")), "cells")
     found = retrieval.entries(_rank_in_tiles(visits, placed, k, per_block))

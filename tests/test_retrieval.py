@@ -58,15 +58,17 @@ def test_forty_blocks_pass_on_few_candidates_and_give_the_exact_lists(spark):
     assert "row_number(), 10, Partial" in plan(lists)
 
 
-@pytest.mark.parametrize("tastes", ["sparse", "signed"])
+@pytest.mark.parametrize("tastes", ["sparse", "signed", "of any length"])
 def test_clusters_keep_nine_tenths_of_the_best_of_a_large_catalog(spark, tastes):
     rng, shape = np.random.default_rng(0), (100_500, 10)
     vectors = rng.gamma(0.4, size=shape) if tastes == "sparse" else rng.normal(size=shape)
-    vectors *= rng.uniform(0.9, 1.1, (shape[0], 1)) / np.linalg.norm(vectors, axis=1, keepdims=True)
+    if tastes != "of any length":
+        vectors *= rng.uniform(0.9, 1.1, (shape[0], 1)) / np.linalg.norm(vectors, axis=1)[:, None]
     model = made_up_model(spark, vectors[:500], vectors[500:])
     ranked = materialize(recommend_from_cells(model, 10), "ranked")
     assert ranked.count() == 5000
-    assert ranked.select("parent_asin").distinct().count() > 3000
+    n_different = ranked.select("parent_asin").distinct().count()
+    assert n_different > (1000 if tastes == "of any length" else 3000)
     assert measure_recall(model, ranked, 10) >= 0.9
 
 
@@ -78,10 +80,10 @@ def test_the_stand_in_keeps_nine_tenths_of_the_best_of_a_large_catalog(spark, la
     assert measure_recall(model, recommend_in_two_steps(model, 10), 10) >= 0.9
 
 
-def test_cutting_crowded_cells_changes_no_row_and_fewer_probes_lose_some(spark):
+def test_cutting_crowded_cells_changes_no_row_and_less_effort_loses_some(spark):
     copies = np.repeat(directions(2, 1), 700, axis=0)
     model = made_up_model(spark, directions(0, 200), np.vstack([directions(1, 1400), copies]))
-    whole = materialize(recommend_from_cells(model, 1, n_probes=1), "ranked")
+    whole = materialize(recommend_from_cells(model, 1, effort=0.1), "ranked")
     with settings(spark, {limits.VECTOR_BLOCK_BYTES.setting: 1000, limits.KEY_ROWS.setting: 3}):
-        assert tuples(recommend_from_cells(model, 1, n_probes=1)) == tuples(whole)
+        assert tuples(recommend_from_cells(model, 1, effort=0.1)) == tuples(whole)
     assert 0.3 < measure_recall(model, whole, 1) < 0.9
