@@ -1,5 +1,8 @@
 """The serving side as streams: the cache's writes, and the requests."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,7 +57,8 @@ class RequestServer(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         requests = cascade.requests_to(stream, "recommendations")
-        return requests.select("request_id", "user_id", "top_k").dropDuplicates(["request_id"])
+        requests = requests.select("request_id", "user_id", "top_k")
+        return requests.mapInArrow(_thinned, requests.schema).dropDuplicates(["request_id"])
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
         with cached(rows):
@@ -63,3 +67,9 @@ class RequestServer(StreamJob):
 
     def result(self) -> DataFrame:
         return self.answers.read()
+
+
+def _thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Merge a flood of copies before the shuffle, which a stream's `dropDuplicates` does not."""
+    for batch in batches:
+        yield from pa.table(batch).group_by(batch.column_names).aggregate([]).to_batches()
