@@ -7,7 +7,7 @@ from shoprec.llm import pieces, queries
 from shoprec.llm.tables import SCHEMAS
 from shoprec.session import local_frame
 from tests.llm.support import ODD_TEXTS, prose, with_clashing_columns, write_tables
-from tests.support import side_by_side, tuples
+from tests.support import assert_same_table, settings, side_by_side, tuples
 
 ODD_ROWS = [(i, text, f"lang{i}", None, None) for i, text in enumerate(ODD_TEXTS)]
 ODD_ROWS += [ODD_ROWS[3], (None, "one more", None, None, None)]
@@ -51,3 +51,23 @@ def test_queries_answer_for_every_row_when_other_tables_are_empty(spark, tmp_pat
     with side_by_side(spark, PER_DOCUMENT + others, data_dir) as result_of:
         assert [len(result_of(query)) for query in PER_DOCUMENT] == [len(rows)] * len(PER_DOCUMENT)
         assert [len(result_of(query)) for query in others] == [0, 0]
+
+
+def test_a_row_gets_the_same_answer_alone_in_its_batch(spark, tmp_path):
+    labels = [(i, 1, i % 2) for i in range(len(ODD_TEXTS))]
+    tables = {"documents": ODD_ROWS, "labels": labels, "benchmark": [(1, "x" * 30)]}
+    data_dir, results = write_tables(spark, tmp_path, **tables), []
+    for batch_rows in (1, 1000):
+        with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
+            with side_by_side(spark, PER_DOCUMENT, data_dir) as result_of:
+                results.append([result_of(query) for query in PER_DOCUMENT])
+    for alone, together in zip(*results):
+        assert_same_table(alone, together)
+
+
+def test_bytes_that_are_no_text_pass_every_stage(spark, small_shop):
+    broken = "string(x'6F6E6520FFC320747776')"
+    docs = spark.sql(f"SELECT 1L AS doc_id, {broken} AS text, 'aa' AS lang, map(1, 2) AS `a.b`")
+    for _, stage in corpus_pipeline.STAGES:
+        docs = stage(spark, docs, small_shop)
+    assert tuples(docs.select("doc_id", "`a.b`", "round_trip")) == [(1, {1: 2}, True)]
