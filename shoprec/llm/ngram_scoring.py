@@ -33,8 +33,8 @@ from shoprec.scaling.scratch import materialize, scratch_folder
 from shoprec.session import with_settings
 
 ORDER = 3
-BLOCK_BYTES = 6 * 2**20
-SHARD_TOKENS = 2**21
+BLOCK_BYTES = 2**22
+SHARD_TOKENS = 2**20
 
 COUNTING_SETTINGS = {
     # The n-grams of one length leave the executors' disks before those of the next are shuffled.
