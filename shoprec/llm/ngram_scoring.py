@@ -3,14 +3,14 @@
 The model grows with the corpus, so no machine ever holds it and nothing of it is broadcast:
 
 1. Texts are packed into token blocks of bounded size, which are written down.
-2. For each length, a block sends its distinct n-grams and their training counts to shards by hash.
-   A shard adds them up and answers every block with the totals of the n-grams that it sent.
+2. For each length, a block sends its distinct n-grams and their training counts to a
+   `CountExchange`, which answers with their totals over the corpus.
 3. From its answers, each block builds the part of the backoff automaton that it can reach, and
    reads its texts through it.
 
 A block sends even the most frequent n-gram once, and the followers of a frequent word scatter over
-all shards. So a shard gets one row per block at most; a corpus of many terabytes should be given
-larger blocks and shards. Words and n-grams are identified by 64-bit hashes.
+all shards of the exchange, so no task's share grows with the corpus. Words and n-grams are
+identified by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from shoprec.functions.matrices import to_lists
 from shoprec.llm import batches
 from shoprec.llm.backoff_automaton import Automaton, Smoothing, TokenBlock
+from shoprec.llm.count_exchange import FAN_IN, REQUESTS, CountExchange, answer_requests
 from shoprec.llm.expressions import whole_text
 from shoprec.scaling.scratch import materialize, scratch_folder
 from shoprec.session import with_settings
@@ -52,6 +53,7 @@ def score_texts(
     text: str = "text",
     block_bytes: int = BLOCK_BYTES,
     shard_tokens: int = SHARD_TOKENS,
+    fan_in: int = FAN_IN,
 ) -> DataFrame:
     """Learn from the rows where `is_training` holds, and score the whole text of every row.
 
@@ -62,7 +64,7 @@ def score_texts(
 
     A null or empty text is just an end mark. Repeated rows count and are returned each time, ids
     may be null, and other columns are ignored. Without training rows every score is 0.
-    `block_bytes` and `shard_tokens` size the tasks and do not affect the result.
+    `block_bytes`, `shard_tokens` and `fan_in` size the tasks and do not affect the result.
     """
     if order < 1:
         raise ValueError("order must be at least 1")
@@ -79,26 +81,25 @@ def score_texts(
     packed.write.parquet(path, compression="zstd")
 
     blocks = with_settings(spark, COUNTING_SETTINGS).read.schema(packed.schema).parquet(path)
-    n_tokens, train_tokens = _totals(blocks, "n_tokens", "train_tokens")
+    n_blocks, n_tokens, train_tokens = _totals(blocks, F.lit(1), "n_tokens", "train_tokens")
     n_shards, count_type = math.ceil(n_tokens / shard_tokens), np.min_scalar_type(train_tokens)
+    exchange = CountExchange(n_blocks, n_shards, count_type, fan_in)
     answers = [
-        materialize(_corpus_counts(blocks, n, n_shards, count_type), "gram-counts", reader=spark)
+        materialize(_corpus_counts(blocks, n, exchange), "gram-counts", reader=spark)
         for n in range(1, order + 1)
     ]
     (n_words,) = _totals(answers[0], "n_distinct")
     word_mass = train_tokens + 0.5 * (n_words + 1)
 
     def score(row: pa.Table, answered: pa.Table) -> pa.Table:
-        answered = answered.sort_by("shard")
-        by_length = (answered.filter(pc.field("n") == n)["counts"] for n in range(1, order + 1))
-        counts = [batches.from_binaries(cells, count_type)[0] for cells in by_length]
+        counts = [exchange.totals(answered.filter(pc.field("n") == n)) for n in range(1, order + 1)]
         return _score_block(row, counts, word_mass, smoothing)
 
     scores = (
         spark.read.schema(packed.schema)
         .parquet(path)
         .groupBy("block")
-        .cogroup(reduce(DataFrame.union, answers).groupBy("block"))
+        .cogroup(reduce(DataFrame.union, answers).groupBy("sender"))
         .applyInArrow(
             score,
             f"""id {id_type}, is_training boolean, n_tokens bigint, n_known bigint,
@@ -109,7 +110,7 @@ def score_texts(
     return scores.withColumnRenamed("id", id_column)
 
 
-def _totals(rows: DataFrame, *columns: str) -> list[int]:
+def _totals(rows: DataFrame, *columns: str | Column) -> list[int]:
     return [total or 0 for total in rows.agg(*map(F.sum, columns)).first()]
 
 
@@ -139,11 +140,8 @@ def _unpack(row: pa.Table | pa.RecordBatch) -> TokenBlock:
     return TokenBlock(words, tokens, row["lengths"][0].values.to_numpy())
 
 
-def _corpus_counts(blocks: DataFrame, n: int, n_shards: int, count_type: np.dtype) -> DataFrame:
-    """Per `block` and `shard`, the training `counts` of the block's n-grams in order of hash.
-
-    `n_distinct` adds up to the number of different n-grams in training.
-    """
+def _corpus_counts(blocks: DataFrame, n: int, exchange: CountExchange) -> DataFrame:
+    """The exchange's answers to each block: the training counts of its n-grams of length `n`."""
 
     def ask(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (batch.slice(i, 1) for batch in rows for i in range(len(batch))):
@@ -152,37 +150,10 @@ def _corpus_counts(blocks: DataFrame, n: int, n_shards: int, count_type: np.dtyp
             is_counted = np.append(False, np.repeat(is_training, block.lengths))[ends]
             keys, _ = batches.tally(hashes)
             counts = np.diff(np.searchsorted(np.sort(hashes[is_counted]), keys, "right"), prepend=0)
-            shards = ((keys >> 32) * n_shards >> 32).astype(np.int32)
-            bounds = batches.run_bounds(shards)
-            yield pa.record_batch(
-                {
-                    "shard": shards[bounds[:-1]],
-                    "block": pa.repeat(row["block"][0], len(bounds) - 1),
-                    "keys": batches.to_binaries(keys, bounds),
-                    "counts": batches.to_binaries(counts.astype(np.uint32), bounds),
-                }
-            )
-
-    def answer(asked: pa.Table) -> pa.Table:
-        keys, bounds = batches.from_binaries(asked["keys"], np.uint64)
-        gram = np.unique(keys, return_inverse=True)[1]
-        totals = np.bincount(gram, batches.from_binaries(asked["counts"], np.uint32)[0])
-        return pa.table(
-            {
-                "shard": asked["shard"],
-                "block": asked["block"],
-                "counts": batches.to_binaries(totals.astype(count_type)[gram], bounds),
-                "n_distinct": np.count_nonzero(totals) * (np.arange(len(asked)) == 0),
-            }
-        )
+            yield exchange.requests(keys, counts, row["block"][0].as_py())
 
-    return (
-        blocks.select("block", "is_training", "lengths", "words", "tokens")
-        .mapInArrow(ask, "shard int, block bigint, keys binary, counts binary")
-        .groupBy("shard")
-        .applyInArrow(answer, "shard int, block bigint, counts binary, n_distinct bigint")
-        .withColumn("n", F.lit(n))
-    )
+    needed = blocks.select("block", "is_training", "lengths", "words", "tokens")
+    return answer_requests(needed.mapInArrow(ask, REQUESTS), exchange).withColumn("n", F.lit(n))
 
 
 def _score_block(

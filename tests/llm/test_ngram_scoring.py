@@ -75,6 +75,15 @@ def test_scores_follow_the_formula_however_the_work_is_cut(spark, order, block_b
     assert "Broadcast" not in plan(scores)
 
 
+def test_scores_are_the_same_when_counts_pass_through_several_levels(spark):
+    texts = [*ODD_TEXTS[:-1], *(prose(seed % 25, 12 * seed, "a B c") for seed in range(30))]
+    model = PlainModel([text for i, text in enumerate(texts) if i % 4], 3)
+    sizes = {"block_bytes": 900, "shard_tokens": 300, "fan_in": 3}
+    scores = score_texts(documents(spark, texts), F.col("doc_id") % 4 > 0, **sizes)
+    expected = [(i, *model.figures(text)) for i, text in enumerate(texts)]
+    assert_same_rows(tuples(scores.select(*FIGURES)), expected)
+
+
 def test_a_whole_table_is_scored_without_its_held_out_fifth(spark, small_shop):
     texts = {row["doc_id"]: row["text"] for row in stored_rows(small_shop, "documents")}
     held_out = {i: zlib.crc32(str(i).encode()) % 5 == 1 for i in texts}
