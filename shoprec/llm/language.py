@@ -4,6 +4,9 @@ Every letter has a fixed random vector of signs. An n-gram's vector is the produ
 vectors, each rotated by its place. A text's profile bundles (adds) the vectors of its n-grams, and
 a language's prototype bundles the profiles of its texts. The nearest prototype by cosine wins.
 
+A short text holds few of its language's n-grams, so even a genuine one has a low cosine. Whether a
+text is in its nearest language at all is therefore judged against the cosine expected of it.
+
 Texts are never shuffled: training sends one vector per language from each task.
 """
 
@@ -25,11 +28,25 @@ from shoprec.llm.expressions import whole_text, with_fields
 UNDETERMINED = "und"
 # Prototypes go to every task, so a label column that is no list of languages is refused.
 MAX_LANGUAGES = 2000
+MIN_FIT = 0.5
 GRAMS_AT_ONCE = 4096
 SPACE = ord(" ")
 LETTER_BITS = 21
 
 
+@dataclass(frozen=True)
+class Profile:
+    """The sum of the vectors of `n_trigrams` trigrams."""
+
+    vector: np.ndarray
+    n_trigrams: int
+
+    @property
+    def variety(self) -> float:
+        """How many equally frequent trigrams would give a bundle of this size and length."""
+        return float(self.n_trigrams) ** 2 / max(1.0, np.mean(self.vector.astype(float) ** 2))
+
+
 @dataclass(frozen=True)
 class Profiler:
     """Turns texts into vectors of `dimensions` numbers, a multiple of 64, from letter trigrams."""
@@ -41,7 +58,7 @@ class Profiler:
         if self.dimensions < 64 or self.dimensions % 64:
             raise ValueError("dimensions must be a positive multiple of 64")
 
-    def profiles(self, texts: pa.Array) -> Iterator[np.ndarray | None]:
+    def profiles(self, texts: pa.Array) -> Iterator[Profile | None]:
         """Each text's profile, or None if it has no letter.
 
         A trigram enters by the square root of its count, so that repeated lines do not drown the
@@ -64,7 +81,7 @@ class Profiler:
                 bound ^= second.take(some >> LETTER_BITS & mask, axis=0)
                 bound ^= third.take(some & mask, axis=0)
                 n_negative += batches.bit_counts(bound)
-            yield len(trigrams) - 2 * n_negative if len(trigrams) else None
+            yield Profile(len(trigrams) - 2 * n_negative, len(trigrams)) if len(trigrams) else None
 
     def _rotated_vectors(self, letters: np.ndarray) -> list[np.ndarray]:
         """The letters' vectors for each place. A set bit is -1, so that XOR multiplies."""
@@ -77,11 +94,12 @@ class Profiler:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The learned languages in order of name, with a prototype of unit length for each."""
+    """The learned languages in order of name, each with a unit prototype and its variety."""
 
     profiler: Profiler
     languages: list[str]
     prototypes: np.ndarray
+    varieties: list[float]
 
     @property
     def chance_score(self) -> float:
@@ -89,19 +107,26 @@ class LanguageModel:
         return 3 / self.profiler.dimensions**0.5
 
     def predict(self, text: str | Column) -> Column:
-        """A struct of `lang_pred` and `score`, as described at `identify_languages`."""
+        """A struct of `lang_pred` and `score`, as at `identify_languages`, and `expected_score`.
+
+        That is the cosine of an equally varied text whose trigrams are drawn from the language.
+        """
 
-        def nearest(profile: np.ndarray | None) -> tuple[str, float]:
+        def nearest(profile: Profile | None) -> tuple[str, float, float]:
             if profile is None or not self.languages:
-                return UNDETERMINED, 0.0
-            cosines = self.prototypes @ _unit(profile)
-            return self.languages[cosines.argmax()], min(1.0, max(0.0, cosines.max()))
+                return UNDETERMINED, 0.0, 0.0
+            cosines = self.prototypes @ _unit(profile.vector)
+            best = cosines.argmax()
+            expected = min(1.0, profile.variety / self.varieties[best]) ** 0.5
+            return self.languages[best], min(1.0, max(0.0, cosines[best])), expected
 
         def kernel(texts: pa.Array) -> pa.Array:
-            fields = pa.struct({"lang_pred": pa.string(), "score": pa.float64()})
+            scores = {"score": pa.float64(), "expected_score": pa.float64()}
+            fields = pa.struct({"lang_pred": pa.string(), **scores})
             return pa.array(map(nearest, self.profiler.profiles(texts)), fields)
 
-        return batches.text_column(kernel, text, "lang_pred string, score double")
+        returns = "lang_pred string, score double, expected_score double"
+        return batches.text_column(kernel, text, returns)
 
 
 def learn_languages(
@@ -124,7 +149,7 @@ def learn_languages(
                 names, texts = batch[part].columns
                 for name, profile in zip(names.to_pylist(), profiler.profiles(texts), strict=True):
                     if profile is not None:
-                        sums[name] += profile
+                        sums[name] += np.append(profile.vector, profile.n_trigrams)
         for name, total in sums.items():
             yield pa.record_batch({"label": [name], "total": [total]})
 
@@ -136,8 +161,9 @@ def learn_languages(
         .toArrow()
         .sort_by([("label", "ascending"), ("dimension", "ascending")])
     )
-    totals = cells["value"].to_numpy().reshape(-1, profiler.dimensions)
-    return LanguageModel(profiler, cells["label"].unique().to_pylist(), _unit(totals))
+    totals = cells["value"].to_numpy().reshape(-1, profiler.dimensions + 1)
+    languages, varieties = cells["label"].unique(), [Profile(t[:-1], t[-1]).variety for t in totals]
+    return LanguageModel(profiler, languages.to_pylist(), _unit(totals[:, :-1]), varieties)
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
@@ -150,18 +176,26 @@ def identify_languages(documents: DataFrame, model: LanguageModel, text: str = "
 
 
 def keep_identified(
-    documents: DataFrame, model: LanguageModel, min_score: float | None = None, text: str = "text"
+    documents: DataFrame,
+    model: LanguageModel,
+    min_score: float | None = None,
+    text: str = "text",
+    min_fit: float = MIN_FIT,
 ) -> DataFrame:
     """The unchanged rows whose text is in a learned language.
 
     Texts without a letter go, and so do those that score below `min_score`, by default what chance
-    could give. A model without languages has no grounds to reject any text that has a letter.
+    could give. So do texts that miss `min_fit` times their expected score by more than chance,
+    which is how gibberish and other languages in a known script show. A model without languages has
+    no grounds to reject any text that has a letter.
     """
     if not model.languages:
         return documents.where(F.col(text).rlike(r"\p{L}"))
-    score = model.predict(text)["score"]
+    predicted = model.predict(text)
     least = model.chance_score if min_score is None else min_score
-    return documents.where((score > 0) & (score >= least))
+    fitting = min_fit * predicted["expected_score"] - model.chance_score
+    score = predicted["score"]
+    return documents.where((score > 0) & (score >= F.greatest(F.lit(least), fitting)))
 
 
 def _count_trigrams(letters: np.ndarray, row_of: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

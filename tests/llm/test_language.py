@@ -1,14 +1,17 @@
 """Language identification against plain vector arithmetic and held-out labels."""
 
 import hashlib
+import random
 import re
 from collections import Counter
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from shoprec.llm import language, queries
+from shoprec.llm.tables import read_table
 from tests.llm.support import (
     ODD_TEXTS,
     documents,
@@ -47,7 +50,8 @@ def test_a_profile_bundles_the_bound_and_rotated_letter_vectors():
         for (a, b, c), n in trigrams.items()
     )
     _, profile = language.Profiler(128).profiles(pa.array(["before", text]))
-    assert profile.tolist() == expected.tolist()
+    assert profile.vector.tolist() == expected.tolist()
+    assert profile.n_trigrams == sum(round(n**0.5) for n in trigrams.values())
 
 
 def test_held_out_documents_get_their_language(spark, shop):
@@ -90,6 +94,21 @@ def test_unknown_scripts_are_rejected_and_other_rows_unchanged(spark, model):
     assert tuples(language.keep_identified(rows, model)) == tuples(rows.where("doc_id = 0"))
 
 
+def test_foreign_text_in_a_known_script_goes_but_short_and_mixed_texts_stay(spark, shop):
+    corpus = read_table(spark, shop, "documents")
+    model = language.learn_languages(corpus)
+    assert language.keep_identified(corpus, model).count() == corpus.count()
+
+    samples = {row["lang"]: row["text"] for row in stored_rows(shop, "documents")}
+    gibberish = "".join(random.Random(0).choices(ascii_lowercase + "    ", k=5000))
+    foreign = prose(0, 500, "ssa kko inen lla tta yy hei suo mi nen ja ter")
+    rows = documents(spark, [" ".join(samples.values()), "Of the.", gibberish, foreign])
+    assert language.keep_identified(rows, model, min_fit=0).count() == 4
+    kept = language.keep_identified(rows, model)
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 1]
+    assert len(set(re.findall(r"pythonUDF\d+", plan(kept)))) == 1
+
+
 def test_a_model_from_an_empty_table_determines_nothing(spark):
     blank, rows = language.learn_languages(documents(spark, [])), documents(spark, ["word", "1"])
     assert in_order(language.identify_languages(rows, blank), "lang_pred") == ["und", "und"]
