@@ -3,12 +3,15 @@
 The classifier is a noisy OR over cues, which are whole words and their stems. Each cue that a text
 holds adds its weight, and the score is 1 - exp(-sum). One insult thus weighs as much in a book as
 in a line. Cues and weights are learned from labels; there is no built-in word list.
+
+An insult that was only seen beside others needs no weight to explain the labels. So a word that is
+all but surely toxic also sets a floor under the score, which catches it when it stands alone.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -29,17 +32,23 @@ STEM_CHARS = range(3, 9)
 MIN_EVIDENCE = 6.0
 # The weights' L1 penalty, as a number of further clean texts that each cue is taken to occur in.
 PENALTY = 2.0
+# A word's floor lies this many standard deviations below the share of its texts that are toxic.
+FLOOR_DEVIATIONS = 3.0
 N_SWEEPS = 12
 SLICE_BYTES = 2**21
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """`cues` with their `weights`; a whole word ends in a space. Every text gets `base_weight`."""
+    """`cues` with their `weights` and `floors`, and the `base_weight` that every text gets.
+
+    A cue that is a whole word ends in a space.
+    """
 
     restorer: Restorer
     cues: pa.Array
     weights: np.ndarray
+    floors: np.ndarray
     base_weight: float = 0.0
 
     def cues_in(self, texts: pa.Array) -> pa.ListArray:
@@ -56,7 +65,9 @@ class ToxicityModel:
         """The probability that each text is toxic."""
         owner, cue = _pairs(self.cues_in(texts))
         totals = np.bincount(owner, self.weights[cue], len(texts))
-        return pa.array(-np.expm1(-self.base_weight - totals))
+        scores = -np.expm1(-self.base_weight - totals)
+        np.maximum.at(scores, owner, self.floors[cue])
+        return pa.array(scores)
 
 
 def learn_toxicity(
@@ -85,7 +96,7 @@ def learn_toxicity(
     examples = materialize(examples, "examples")
     n_toxic, n_clean = examples.agg(F.count_if("is_toxic"), F.count_if(~F.col("is_toxic"))).first()
     if not n_toxic:
-        return ToxicityModel(restorer, pa.array([], pa.string()), np.zeros(0))
+        return ToxicityModel(restorer, pa.array([], pa.string()), np.zeros(0), np.zeros(0))
 
     # Of cues that mark the same texts, the first gets the weight. The longest stem risks least.
     telling = (
@@ -94,14 +105,16 @@ def learn_toxicity(
         .where(F.col("evidence") >= MIN_EVIDENCE)
         .orderBy(F.desc("evidence"), F.col("cue").endswith(" "), F.length("cue").desc(), "cue")
         .limit(max_cues)
+        .withColumn("floor", _floor())
         .toArrow()
     )
-    model = ToxicityModel(restorer, telling["cue"].combine_chunks(), np.zeros(len(telling)))
+    cues, floors = telling["cue"].combine_chunks(), telling["floor"].to_numpy()
+    model = ToxicityModel(restorer, cues, np.zeros(len(cues)), floors)
     held = batches.text_column(model.cues_in, "text", "array<int>")
     toxic_cues = examples.where("is_toxic").select(held).toArrow().column(0).combine_chunks()
     weights, base_weight = _fit_noisy_or(toxic_cues, telling["n_clean"].to_numpy(), n_clean)
-    cues = model.cues.filter(weights > 0)
-    return replace(model, cues=cues, weights=weights[weights > 0], base_weight=base_weight)
+    used = (weights > 0) | (floors > 0)
+    return ToxicityModel(restorer, cues.filter(used), weights[used], floors[used], base_weight)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
@@ -152,6 +165,13 @@ def _evidence(toxic_share: float) -> Column:
     return F.when(share > toxic_share, toxic * F.log(share / toxic_share) + against)
 
 
+def _floor() -> Column:
+    """Wilson's lower bound on a whole word's toxic share, if that is over a half; otherwise 0."""
+    toxic, n, z = F.col("n_toxic"), F.col("n_toxic") + F.col("n_clean"), FLOOR_DEVIATIONS
+    bound = (toxic + z**2 / 2 - z * F.sqrt(toxic * (1 - toxic / n) + z**2 / 4)) / (n + z**2)
+    return F.when(F.col("cue").endswith(" ") & (bound > 0.5), bound).otherwise(0.0)
+
+
 def _pairs(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     return pc.list_parent_indices(lists).to_numpy(), lists.flatten().to_numpy()
 

@@ -81,6 +81,15 @@ def test_disguised_insults_score_like_plain_ones_at_any_length(spark, model):
     assert insults[0] > 0.9 and kind < 0.05
 
 
+def test_an_insult_seen_only_beside_another_is_caught_alone(spark):
+    texts = ["you idiot", "you idiot moron", *["you friend"] * 4] * 40
+    labels = [(i, None, int("idiot" in text)) for i, text in enumerate(texts)]
+    labels = local_frame(spark, labels, SCHEMAS["labels"])
+    learned = toxicity.learn_toxicity(documents(spark, texts), labels)
+    *insults, kind = learned.scores(pa.array(["you moron", "you m0r0n", "you"])).to_pylist()
+    assert min(insults) > 0.8 and kind < 0.05
+
+
 def test_odd_texts_get_the_score_of_harmless_ones(spark, model):
     rows = documents(spark, ODD_TEXTS * 2).withColumnRenamed("source", "score")
     (score,) = set(in_order(toxicity.score_toxicity(rows, model), "score"))
