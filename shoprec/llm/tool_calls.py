@@ -10,7 +10,8 @@ are rows of (`name`, `parameters`), the latter a JSON Schema. Canonical JSON has
 keys of every object sorted, and no null fields of its own.
 
 A conversation is never gathered: calls and results meet in a hash join on their identifiers, and
-arrays hold only the blocks of one turn. Turns without blocks are not shuffled at all.
+arrays hold only the blocks of one turn. Turns without blocks are not shuffled at all. The turns of
+one conversation and number are told apart by a 64-bit hash.
 """
 
 from __future__ import annotations
@@ -47,23 +48,10 @@ def link_tool_calls(turns: DataFrame, tools: DataFrame) -> DataFrame:
     as a conversation of its own and as the earliest turn. Of tools with one name, the smallest
     schema counts, and a null schema allows anything. Other columns are ignored.
     """
-    blocks = materialize(_blocks(_messages(turns).where("has_blocks")), "tool-blocks")
-    is_call = F.col("is_call")
-    directory = blocks.groupBy("link").agg(
-        F.min(F.when(is_call, F.struct("step", "name"))).alias("call"),
-        F.min(F.when(~is_call, F.struct("step", "turn", "body"))).alias("answer"),
-        F.count_if(is_call).alias("n_calls"),
-        F.count_if(~is_call).alias("n_results"),
-    )
-    directory = materialize(directory, "tool-directory")
-    schema = F.coalesce(F.min("parameters"), F.lit("{}")).alias("parameters")
-    schemas = materialize(tools.groupBy("name").agg(schema), "tools")
-
-    described = lookup_join(blocks, schemas, "name", "left")
-    linked = lookup_join(described, directory, "link", "left", blocks, strategy="shuffle_hash")
-    linked = linked.join(_unmet_needs(blocks, directory), ["message_key", "position"], "left")
-    linked = linked.withColumn("name", F.when(is_call, F.col("name")).otherwise(F.col("call.name")))
-    return linked.select(
+    blocks = _blocks(_messages(turns))
+    first = F.min(F.struct("step", "turn", "body")).alias("answer")
+    answers = materialize(blocks.where("NOT is_call").groupBy("link").agg(first), "tool-answers")
+    return lookup_join(_checked(blocks, tools), answers, "link", "left", blocks).select(
         "message_key",
         "conv_id",
         "turn",
@@ -73,9 +61,9 @@ def link_tool_calls(turns: DataFrame, tools: DataFrame) -> DataFrame:
         "name",
         F.col("answer.turn").alias("result_turn"),
         F.col("answer.body").alias("result"),
-        _canonical_block().alias("json"),
-        _problems().alias("problems"),
-        F.coalesce(F.when(~is_call, F.col("call.step")), "step").alias("step"),
+        "json",
+        "problems",
+        "step",
     )
 
 
@@ -90,9 +78,10 @@ def format_messages(turns: DataFrame, tools: DataFrame) -> DataFrame:
     messages = _messages(turns)
     block = F.struct("step", "position", "is_call", "call_id", "json", "problems")
     in_order = F.sort_array(F.collect_list(block)).alias("blocks")
-    by_turn = link_tool_calls(turns, tools).groupBy("message_key").agg(in_order)
+    by_turn = _checked(_blocks(messages), tools).groupBy("message_key").agg(in_order)
     by_turn = materialize(by_turn, "tool-turns")
-    joined = lookup_join(messages.where("has_blocks"), by_turn, "message_key", "left")
+    spoken = messages.where("has_blocks").withColumn("text", F.regexp_replace("text", BLOCK, ""))
+    joined = lookup_join(spoken, by_turn, "message_key", "left")
     rows = joined.unionByName(messages.where("NOT has_blocks"), allowMissingColumns=True)
 
     def named_problems(block: Column) -> Column:
@@ -102,7 +91,7 @@ def format_messages(turns: DataFrame, tools: DataFrame) -> DataFrame:
     calls = F.filter(blocks, lambda block: block["is_call"])["json"]
     results = F.filter(blocks, lambda block: ~block["is_call"])["json"]
     message = _object(
-        content=_json(F.regexp_replace("text", BLOCK, "")),
+        content=_json(F.col("text")),
         role=_json(F.col("role")),
         tool_calls=_array(calls),
         tool_results=_array(results),
@@ -120,11 +109,13 @@ def format_messages(turns: DataFrame, tools: DataFrame) -> DataFrame:
 
 def _messages(turns: DataFrame) -> DataFrame:
     rows = turns.select("conv_id", "turn", "role", whole_text("text").alias("text"))
-    key = F.unhex(F.sha2(F.to_json(F.struct(*rows.columns)), 224))
+    key = F.struct("conv_id", "turn", F.xxhash64("role", "text").alias("digest"))
     return rows.withColumns({"message_key": key, "has_blocks": F.col("text").rlike(OPENING)})
 
 
 def _blocks(messages: DataFrame) -> DataFrame:
+    """The distinct calls and results, parsed once and written down."""
+
     def with_levels(blocks: Column) -> Column:
         return F.zip_with(blocks, _levels(blocks), lambda block, n: block.withField("level", n))
 
@@ -134,12 +125,40 @@ def _blocks(messages: DataFrame) -> DataFrame:
         F.coalesce("level", F.lit(2**31 - 1)).alias("level"),
         "position",
     )
-    alone = F.concat_ws(":", F.hex("message_key"), "position")
-    return (
-        messages.select("message_key", "conv_id", "turn", F.inline(let(parsed, with_levels)))
+    alone = F.to_json(F.struct("message_key", "position"))
+    blocks = (
+        messages.where("has_blocks")
+        .select("message_key", F.inline(let(parsed, with_levels)))
         .distinct()
+        .select("*", "message_key.conv_id", "message_key.turn")
         .withColumns({"step": step, "link": F.coalesce(_link(F.col("call_id")), alone)})
     )
+    return materialize(blocks, "tool-blocks")
+
+
+def _checked(blocks: DataFrame, tools: DataFrame) -> DataFrame:
+    """Add each block's `json` and `problems`, and give a result its call's `name` and `step`."""
+    is_call = F.col("is_call")
+    directory = blocks.groupBy("link").agg(
+        F.min(F.when(is_call, F.struct("step", "name"))).alias("call"),
+        F.min(F.when(~is_call, F.col("step.turn"))).alias("answered_in"),
+        F.count_if(is_call).alias("n_calls"),
+        F.count_if(~is_call).alias("n_results"),
+    )
+    directory = materialize(directory, "tool-directory")
+    # Once written down, these two have known sizes, so small ones cost the blocks no shuffle.
+    unmet = materialize(_unmet_needs(blocks, directory), "unmet-needs")
+    schema = F.coalesce(F.min("parameters"), F.lit("{}")).alias("parameters")
+    schemas = materialize(tools.groupBy("name").agg(schema), "tools")
+
+    linked = lookup_join(blocks, directory, "link", "left", strategy="shuffle_hash")
+    linked = linked.join(unmet, ["message_key", "position"], "left")
+    return (
+        lookup_join(linked, schemas, "name", "left", blocks)
+        .withColumn("name", F.when(is_call, F.col("name")).otherwise(F.col("call.name")))
+        .withColumns({"json": _canonical_block(), "problems": _problems()})
+        .withColumn("step", F.coalesce(F.when(~is_call, F.col("call.step")), "step"))
+    )
 
 
 def _link(call_id: Column) -> Column:
@@ -216,7 +235,7 @@ def _problems() -> Column:
         (n_results > 1, "duplicate_result"),
         (n_results == 0, "no_result"),
         (n_calls == 0, "no_call"),
-        (F.col("answer.step.turn") < F.col("call.step.turn"), "result_before_call"),
+        (F.col("answered_in") < F.col("call.step.turn"), "result_before_call"),
         (is_call & F.isnull("parameters"), "unknown_tool"),
         (F.isnull("level"), "cycle"),
     )
