@@ -1,8 +1,12 @@
 """Checking JSON values against JSON Schemas that are data themselves, as Spark expressions.
 
-The keywords `type`, `enum`, `minimum`, `maximum`, `minLength`, `maxLength`, `required`,
-`properties`, `additionalProperties` and `items` are checked at every depth. Other keywords are
-ignored.
+These keywords are checked at every depth, and others are ignored:
+
+- any value: `type`, `enum`, `const`, `allOf`
+- numbers: `minimum`, `maximum`, `exclusiveMinimum`, `exclusiveMaximum`
+- strings: `minLength`, `maxLength`
+- arrays: `items`, `minItems`, `maxItems`, `uniqueItems`
+- objects: `required`, `properties`, `additionalProperties`
 """
 
 from pyspark.sql import Column
@@ -30,7 +34,7 @@ def violations(value: Column, schema: Column) -> Column:
         return F.struct(below, found).cast(STATE)
 
     n_levels = F.regexp_count(schema, F.lit(r"\{")) + 1
-    return F.sort_array(F.aggregate(indices(n_levels), start, descend)["found"])
+    return F.sort_array(F.array_distinct(F.aggregate(indices(n_levels), start, descend)["found"]))
 
 
 def _node(path: Column, value: Column, schema: Column) -> Column:
@@ -46,7 +50,7 @@ def _or_empty(array: Column) -> Column:
 
 
 def _children(node: Column) -> Column:
-    """The members and elements that the schema says something about."""
+    """The members and elements that the schema describes, and the value under further schemas."""
 
     def member(entry: Column) -> Column:
         declared = F.try_element_at(_keyword(node, "properties", OBJECT), entry["key"])
@@ -57,9 +61,13 @@ def _children(node: Column) -> Column:
         path = F.concat(node["path"], F.lit("["), i.cast("string"), F.lit("]"))
         return _node(path, value, _keyword(node, "items", "variant"))
 
+    def same_value(schema: Column) -> Column:
+        return _node(node["path"], node["value"], schema)
+
     members = F.transform(F.map_entries(F.try_variant_get(node["value"], "$", OBJECT)), member)
     elements = F.transform(F.try_variant_get(node["value"], "$", ARRAY), element)
-    children = F.concat(_or_empty(members), _or_empty(elements))
+    again = F.transform(_keyword(node, "allOf", ARRAY), same_value)
+    children = F.concat(*map(_or_empty, [members, elements, again]))
     return F.filter(children, lambda child: child["schema"].isNotNull())
 
 
@@ -70,20 +78,22 @@ def _own_violations(node: Column) -> Column:
     def broken_keywords(text: Column) -> Column:
         kind = F.coalesce(F.try_element_at(types, F.left(text, F.lit(1))), F.lit("number"))
         number = F.when(kind == "number", F.try_variant_get(value, "$", "double"))
-        n_chars = F.when(kind == "string", F.length(F.try_variant_get(value, "$", "string")))
         kinds = F.array(kind, F.when(number % 1 == 0, "integer").otherwise(kind))
         one_type = F.split(_keyword(node, "type", "string"), ",")
         allowed_types = F.coalesce(_keyword(node, "type", "array<string>"), one_type)
         choices = F.transform(_keyword(node, "enum", ARRAY), lambda choice: F.to_json(choice))
-        return those_that_hold(
+        of_any_kind = those_that_hold(
             (~F.try_variant_get(node["schema"], "$", "boolean"), "unexpected"),
             (~F.arrays_overlap(kinds, allowed_types), "type"),
             (~F.array_contains(choices, text), "enum"),
-            (number < _keyword(node, "minimum", "double"), "minimum"),
-            (number > _keyword(node, "maximum", "double"), "maximum"),
-            (n_chars < _keyword(node, "minLength", "bigint"), "minLength"),
-            (n_chars > _keyword(node, "maxLength", "bigint"), "maxLength"),
+            (F.to_json(_keyword(node, "const", "variant")) != text, "const"),
         )
+        of_its_kind = (
+            F.when(kind == "number", _number_violations(node))
+            .when(kind == "string", _string_violations(node))
+            .when(kind == "array", _array_violations(node))
+        )
+        return F.concat(of_any_kind, _or_empty(of_its_kind))
 
     names = F.map_keys(F.try_variant_get(value, "$", OBJECT))
     missing = _or_empty(F.array_except(_keyword(node, "required", "array<string>"), names))
@@ -91,3 +101,37 @@ def _own_violations(node: Column) -> Column:
         F.transform(let(F.to_json(value), broken_keywords), lambda k: F.concat_ws(":", k, path)),
         F.transform(missing, lambda name: F.format_string("required:%s.%s", path, name)),
     )
+
+
+def _number_violations(node: Column) -> Column:
+    def strict_bound(name: str, plain_name: str) -> Column:
+        # Older schemas give a truth value here, which says whether the plain bound is strict.
+        written = _keyword(node, name, "string")
+        bound = F.when(written == "true", _keyword(node, plain_name, "double"))
+        return bound.when(written != "false", _keyword(node, name, "double"))
+
+    number = F.try_variant_get(node["value"], "$", "double")
+    return those_that_hold(
+        (_keyword(node, "minimum", "double") > number, "minimum"),
+        (_keyword(node, "maximum", "double") < number, "maximum"),
+        (strict_bound("exclusiveMinimum", "minimum") >= number, "exclusiveMinimum"),
+        (strict_bound("exclusiveMaximum", "maximum") <= number, "exclusiveMaximum"),
+    )
+
+
+def _string_violations(node: Column) -> Column:
+    n_chars = F.length(F.try_variant_get(node["value"], "$", "string"))
+    return those_that_hold(
+        (_keyword(node, "minLength", "bigint") > n_chars, "minLength"),
+        (_keyword(node, "maxLength", "bigint") < n_chars, "maxLength"),
+    )
+
+
+def _array_violations(node: Column) -> Column:
+    items = F.try_variant_get(node["value"], "$", ARRAY)
+    n_distinct = F.size(F.array_distinct(F.transform(items, lambda item: F.to_json(item))))
+    return those_that_hold(
+        (_keyword(node, "minItems", "bigint") > F.size(items), "minItems"),
+        (_keyword(node, "maxItems", "bigint") < F.size(items), "maxItems"),
+        (_keyword(node, "uniqueItems", "boolean") & (n_distinct < F.size(items)), "uniqueItems"),
+    )

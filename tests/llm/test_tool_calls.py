@@ -76,6 +76,31 @@ def test_arguments_are_checked_at_every_depth(spark):
     assert in_order(rows, "found") == [expected for _, expected in cases]
 
 
+def test_constants_strict_bounds_sizes_and_combined_schemas_are_checked(spark):
+    between = {"exclusiveMinimum": 0, "exclusiveMaximum": 1}
+    older = {"minimum": 5, "exclusiveMinimum": True, "maximum": 9, "exclusiveMaximum": False}
+    few = {"minItems": 1, "maxItems": 2, "uniqueItems": True}
+    both = {"allOf": [{"required": ["a"]}, {"required": ["a"], "properties": {"b": between}}]}
+    cases = [
+        ({"const": None}, None, []),
+        ({"const": 1}, "1", ["const:$"]),
+        (between, 0.5, []),
+        (between, "7", []),
+        (between, 0, ["exclusiveMinimum:$"]),
+        (older, 9, []),
+        (older, 5, ["exclusiveMinimum:$"]),
+        (few, [1, "1"], []),
+        (few, [], ["minItems:$"]),
+        (few, [{"a": 1, "b": 2}, 0, {"b": 2, "a": 1.0}], ["maxItems:$", "uniqueItems:$"]),
+        (both, {"a": 1}, []),
+        (both, {"b": 1}, ["exclusiveMaximum:$.b", "required:$.a"]),
+    ]
+    rows = [(i, json.dumps(case[0]), json.dumps(case[1])) for i, case in enumerate(cases)]
+    rows = local_frame(spark, rows, "doc_id int, schema string, value string")
+    found = rows.withColumn("found", violations(F.col("value"), F.col("schema")))
+    assert in_order(found, "found") == [expected for _, _, expected in cases]
+
+
 def test_messages_are_canonical_and_ordered_by_dependency(spark, tools):
     second = {"z": "${a}", "b": {"y": [1, {"k": None, "a": "é\n\""}], "x": True}}
     turns = chat(
@@ -159,6 +184,15 @@ def test_null_repeated_and_plain_turns_each_get_their_message(spark, tools):
     assert sorted(contents) == sorted(text or "" for text in ODD_TEXTS)
 
 
+def test_a_flood_of_one_turn_and_of_one_identifier_is_split_and_kept(spark, tools, tiny_limits):
+    copies = [(1, 0, "assistant", "Hm." + call("a") + result("a"))] * 60
+    rivals = [(2, None, "assistant", f"Try {i}." + call("a")) for i in range(60)]
+    rows = format_messages(chat(spark, *copies, *rivals), tools).collect()
+    found = sorted((json.loads(row.message)["content"], row.n_calls, row.problems) for row in rows)
+    faulty = [(f"Try {i}.", 1, ["a duplicate_call", "a no_result"]) for i in range(60)]
+    assert found == sorted([("Hm.", 1, [])] * 60 + faulty)
+
+
 def test_empty_tables_give_no_messages_or_know_no_tool(spark, tools):
     assert format_messages(chat(spark), tools).collect() == []
     turns = chat(spark, (1, 0, "assistant", call("a") + result("a")))
