@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from shoprec.llm import json_schema
 from shoprec.llm.expressions import indices, let, those_that_hold, whole_text
-from shoprec.scaling.scratch import materialize
+from shoprec.scaling.scratch import materialize, materialize_alone
 from shoprec.scaling.skew import lookup_join
 
 OPENING = "<tool_(call|result)>"
@@ -76,34 +76,28 @@ def format_messages(turns: DataFrame, tools: DataFrame) -> DataFrame:
     turn is returned each time.
     """
     messages = _messages(turns)
-    block = F.struct("step", "position", "is_call", "call_id", "json", "problems")
-    in_order = F.sort_array(F.collect_list(block)).alias("blocks")
-    by_turn = _checked(_blocks(messages), tools).groupBy("message_key").agg(in_order)
-    by_turn = materialize(by_turn, "tool-turns")
+
+    def serialise() -> DataFrame:
+        return _by_turn(_checked(_blocks(messages), tools))
+
+    by_turn = materialize_alone(turns.sparkSession, serialise, "tool-turns")
     spoken = messages.where("has_blocks").withColumn("text", F.regexp_replace("text", BLOCK, ""))
     joined = lookup_join(spoken, by_turn, "message_key", "left")
     rows = joined.unionByName(messages.where("NOT has_blocks"), allowMissingColumns=True)
-
-    def named_problems(block: Column) -> Column:
-        return F.transform(block["problems"], lambda p: F.concat_ws(" ", block["call_id"], p))
-
-    blocks = F.coalesce("blocks", F.array())
-    calls = F.filter(blocks, lambda block: block["is_call"])["json"]
-    results = F.filter(blocks, lambda block: ~block["is_call"])["json"]
     message = _object(
         content=_json(F.col("text")),
         role=_json(F.col("role")),
-        tool_calls=_array(calls),
-        tool_results=_array(results),
+        tool_calls=F.col("tool_calls"),
+        tool_results=F.col("tool_results"),
     )
-    return rows.select(
+    return rows.fillna({"n_calls": 0, "n_results": 0}).select(
         "conv_id",
         "turn",
         "role",
         message.alias("message"),
-        F.size(calls).alias("n_calls"),
-        F.size(results).alias("n_results"),
-        F.flatten(F.transform(blocks, named_problems)).alias("problems"),
+        "n_calls",
+        "n_results",
+        F.coalesce("problems", F.array()).alias("problems"),
     )
 
 
@@ -161,6 +155,26 @@ def _checked(blocks: DataFrame, tools: DataFrame) -> DataFrame:
     )
 
 
+def _by_turn(checked: DataFrame) -> DataFrame:
+    """Each turn's calls and results as ordered JSON arrays, with their numbers and problems."""
+
+    def named_problems(block: Column) -> Column:
+        return F.transform(block["problems"], lambda p: F.concat_ws(" ", block["call_id"], p))
+
+    block = F.struct("step", "position", "is_call", "call_id", "json", "problems")
+    calls = F.filter("blocks", lambda block: block["is_call"])["json"]
+    results = F.filter("blocks", lambda block: ~block["is_call"])["json"]
+    turns = checked.groupBy("message_key").agg(F.sort_array(F.collect_list(block)).alias("blocks"))
+    return turns.select(
+        "message_key",
+        _array(calls).alias("tool_calls"),
+        _array(results).alias("tool_results"),
+        F.size(calls).alias("n_calls"),
+        F.size(results).alias("n_results"),
+        F.flatten(F.transform("blocks", named_problems)).alias("problems"),
+    )
+
+
 def _link(call_id: Column) -> Column:
     """An identifier together with its conversation, within which alone it has a meaning."""
     return F.when(call_id.isNotNull(), F.to_json(F.array(F.col("conv_id").cast("string"), call_id)))
