@@ -53,6 +53,23 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(located).close()
 
 
+def names_in(spark: SparkSession, parent: str) -> list[str]:
+    """The sorted names directly in `parent`, from one listing."""
+    file_system, located = _locate(spark, parent)
+    if not file_system.exists(located):
+        return []
+    listing = file_system.listStatus(located)
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(listing)
+    # As one text, {path,path,...}, they take one call to the JVM, however many there are.
+    listed = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    return sorted(f",{listed[1:-1]}".split(f",{qualified(spark, parent).rstrip('/')}/")[1:])
+
+
+def is_finished(spark: SparkSession, folder: str) -> bool:
+    """Whether the write into `folder` was committed."""
+    return exists(spark, f"{folder}/{SUCCESS_MARKER}")
+
+
 def finished_folders(spark: SparkSession, parent: str, marker: str = SUCCESS_MARKER) -> list[str]:
     """The sorted names of the folders directly in `parent` whose write was committed."""
     file_system, pattern = _locate(spark, f"{parent}/*/{marker}")
