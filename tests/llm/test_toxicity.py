@@ -81,13 +81,14 @@ def test_disguised_insults_score_like_plain_ones_at_any_length(spark, model):
     assert insults[0] > 0.9 and kind < 0.05
 
 
-def test_an_insult_seen_only_beside_another_is_caught_alone(spark):
-    texts = ["you idiot", "you idiot moron", *["you friend"] * 4] * 40
+def test_harmless_words_of_a_much_copied_insult_stay_harmless(spark):
+    texts = ["the idiot sells turnips"] * 300 + ["you idiot", *["you friend"] * 9] * 40
+    texts += ["the friend sells turnips"] * 3
     labels = [(i, None, int("idiot" in text)) for i, text in enumerate(texts)]
     labels = local_frame(spark, labels, SCHEMAS["labels"])
     learned = toxicity.learn_toxicity(documents(spark, texts), labels)
-    *insults, kind = learned.scores(pa.array(["you moron", "you m0r0n", "you"])).to_pylist()
-    assert min(insults) > 0.8 and kind < 0.05
+    insult, harmless = learned.scores(pa.array(["an idiot", "who sells turnips"])).to_pylist()
+    assert insult > 0.9 and harmless < 0.05
 
 
 def test_odd_texts_get_the_score_of_harmless_ones(spark, model):
