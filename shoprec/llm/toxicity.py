@@ -21,9 +21,9 @@ from shoprec.llm import batches
 from shoprec.llm.deobfuscation import Restorer, learn_spelling
 from shoprec.llm.expressions import whole_text
 from shoprec.scaling.scratch import materialize
+from shoprec.scaling.skew import lookup_join
 
 MAX_TRAIN_ROWS = 50_000
-MAX_CUES = 2048
 STEM_CHARS = range(3, 9)
 # A cue must lean towards toxic texts by this log-likelihood ratio before it gets a weight.
 MIN_EVIDENCE = 6.0
@@ -63,7 +63,6 @@ def learn_toxicity(
     documents: DataFrame,
     labels: DataFrame,
     max_train_rows: int = MAX_TRAIN_ROWS,
-    max_cues: int = MAX_CUES,
     id_column: str = "doc_id",
     text: str = "text",
     label: str = "toxic",
@@ -71,10 +70,12 @@ def learn_toxicity(
     """Learn spelling from all `documents`, and the classifier from those labelled 0 or 1.
 
     At most `max_train_rows` labelled ids are used, chosen by hash. That bounds what is broadcast,
-    so the texts are never shuffled. The `max_cues` most telling cues compete for weights.
+    so the texts are never shuffled. Every cue that reaches `MIN_EVIDENCE` enters the fit, be it
+    among the distinct texts or among the rows. So exact copies can vouch for their own cues, but
+    cannot shut out those of other texts.
 
-    Null ids and labels teach nothing. An id with both labels is toxic, and a repeated document
-    counts each time. Without a toxic example, every text scores 0.
+    Null ids and labels teach nothing. An id with both labels is toxic, and in the fit a repeated
+    document counts each time. Without a toxic example, every text scores 0.
     """
     restorer = learn_spelling(documents, text)
     known = labels.select(id_column, F.col(label).cast("int") == 1).toDF("id", "is_toxic").dropna()
@@ -82,24 +83,31 @@ def learn_toxicity(
     sample = materialize(known.orderBy(F.xxhash64("id"), "id").limit(max_train_rows), "labels")
     texts = documents.select(id_column, whole_text(text)).toDF("id", "text")
     examples = texts.join(F.broadcast(sample), "id").select("is_toxic", "text")
-    examples = materialize(examples, "examples")
-    n_toxic, n_clean = examples.agg(F.count_if("is_toxic"), F.count_if(~F.col("is_toxic"))).first()
-    if not n_toxic:
+    examples = _distinct_examples(examples)
+    sizes = examples.groupBy("is_toxic").agg(F.count("*"), F.sum("copies")).collect()
+    sizes = {is_toxic: counts for is_toxic, *counts in sizes}
+    toxic_texts, toxic_rows = sizes.get(True, (0, 0))
+    clean_texts, clean_rows = sizes.get(False, (0, 0))
+    if not toxic_rows:
         return ToxicityModel(restorer, pa.array([], pa.string()), np.zeros(0))
 
+    by_text = _evidence("toxic_texts", "clean_texts", toxic_texts / (toxic_texts + clean_texts))
+    by_row = _evidence("toxic_rows", "clean_rows", toxic_rows / (toxic_rows + clean_rows))
     # Of cues that mark the same texts, the first gets the weight. The longest stem risks least.
+    ties = F.col("cue").endswith(" "), F.length("cue").desc(), "cue"
     telling = (
         _cue_counts(examples, restorer)
-        .withColumn("evidence", _evidence(n_toxic / (n_toxic + n_clean)))
-        .where(F.col("evidence") >= MIN_EVIDENCE)
-        .orderBy(F.desc("evidence"), F.col("cue").endswith(" "), F.length("cue").desc(), "cue")
-        .limit(max_cues)
+        .where(F.greatest(by_text, by_row) >= MIN_EVIDENCE)
+        .orderBy(by_text.desc(), by_row.desc(), *ties)
+        .select("cue", "clean_rows")
         .toArrow()
     )
     model = ToxicityModel(restorer, telling["cue"].combine_chunks(), np.zeros(len(telling)))
     held = batches.text_column(model.cues_in, "text", "array<int>")
-    toxic_cues = examples.where("is_toxic").select(held).toArrow().column(0).combine_chunks()
-    weights, base_weight = _fit_noisy_or(toxic_cues, telling["n_clean"].to_numpy(), n_clean)
+    toxic_cues, copies = examples.where("is_toxic").select(held, "copies").toArrow().columns
+    weights, base_weight = _fit_noisy_or(
+        toxic_cues.combine_chunks(), copies.to_numpy(), telling["clean_rows"].to_numpy(), clean_rows
+    )
     cues = model.cues.filter(weights > 0)
     return replace(model, cues=cues, weights=weights[weights > 0], base_weight=base_weight)
 
@@ -125,28 +133,41 @@ def _word_forms(restorer: Restorer, texts: pa.Array) -> tuple[np.ndarray, np.nda
     return pairs >> 32, pairs.astype(np.int32), [*stems, whole]
 
 
+def _distinct_examples(examples: DataFrame) -> DataFrame:
+    """Each (is_toxic, text) once, with its number of `copies`. They are grouped by digest."""
+    numbered = materialize(examples.withColumn("row", F.monotonically_increasing_id()), "examples")
+    groups = numbered.groupBy("is_toxic", F.unhex(F.sha2("text", 256)))
+    firsts = groups.agg(F.min("row").alias("row"), F.count("*").alias("copies"))
+    firsts = materialize(firsts.select("row", "copies"), "copies")
+    return lookup_join(numbered, firsts, "row", "inner").select("is_toxic", "text", "copies")
+
+
 def _cue_counts(examples: DataFrame, restorer: Restorer) -> DataFrame:
-    """Every `cue` with the numbers of toxic and of clean texts that hold it."""
+    """Every `cue` with the numbers of clean and toxic texts that hold it, and of their rows."""
+    names = "clean_texts", "toxic_texts", "clean_rows", "toxic_rows"
 
     def count(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
             for part in batches.text_slices(batch["text"], SLICE_BYTES):
-                is_toxic, texts = batch[part].columns
+                is_toxic, texts, copies = batch[part].columns
                 owner, word, forms = _word_forms(restorer, texts)
                 coded = pa.concat_arrays(forms).dictionary_encode()
                 cue = coded.indices.to_numpy().reshape(len(forms), -1)[:, word]
                 pairs, _ = batches.tally((owner << 32 | cue).ravel())
                 cell = 2 * pairs.astype(np.int32) + is_toxic.to_numpy(False)[pairs >> 32]
-                clean, toxic = np.bincount(cell, None, 2 * len(coded.dictionary)).reshape(-1, 2).T
-                yield pa.record_batch({"cue": coded.dictionary, "toxic": toxic, "clean": clean})
+                columns = [coded.dictionary]
+                for each in (None, copies.to_numpy()[pairs >> 32]):
+                    sums = np.bincount(cell, each, 2 * len(coded.dictionary))
+                    columns.extend(sums.astype(np.int64).reshape(-1, 2).T)
+                yield pa.record_batch(columns, ["cue", *names])
 
-    counts = examples.mapInArrow(count, "cue string, toxic bigint, clean bigint").groupBy("cue")
-    return counts.agg(F.sum("toxic").alias("n_toxic"), F.sum("clean").alias("n_clean"))
+    counts = examples.mapInArrow(count, ", ".join(["cue string", *(f"{n} bigint" for n in names)]))
+    return counts.groupBy("cue").agg(*(F.sum(name).alias(name) for name in names))
 
 
-def _evidence(toxic_share: float) -> Column:
+def _evidence(n_toxic: str, n_clean: str, toxic_share: float) -> Column:
     """The log-likelihood ratio of a cue's toxic share against the usual one, if it is higher."""
-    toxic, clean = F.col("n_toxic"), F.col("n_clean")
+    toxic, clean = F.col(n_toxic), F.col(n_clean)
     share = toxic / (toxic + clean)
     against = F.when(clean > 0, clean * F.log((1 - share) / (1 - toxic_share))).otherwise(0)
     return F.when(share > toxic_share, toxic * F.log(share / toxic_share) + against)
@@ -157,7 +178,7 @@ def _pairs(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _fit_noisy_or(
-    toxic_cues: pa.ListArray, clean_counts: np.ndarray, n_clean: int
+    toxic_cues: pa.ListArray, copies: np.ndarray, clean_counts: np.ndarray, n_clean: int
 ) -> tuple[np.ndarray, float]:
     """The cues' weights and the base weight, by coordinate ascent on the concave likelihood.
 
@@ -171,18 +192,18 @@ def _fit_noisy_or(
     for _ in range(N_SWEEPS):
         for index, texts in enumerate(holders):
             others = np.maximum(totals[texts] - weights[index], 1e-9)
-            weights[index] = _best_weight(others, prices[index])
+            weights[index] = _best_weight(others, copies[texts], prices[index])
             totals[texts] = others + weights[index]
     return weights[:-1], float(weights[-1])
 
 
-def _best_weight(others: np.ndarray, price: float) -> float:
+def _best_weight(others: np.ndarray, copies: np.ndarray, price: float) -> float:
     """Where more weight gains no more on the toxic texts than it costs, found by bisection."""
 
     def gains(weight: float) -> bool:
-        return np.sum(1 / np.expm1(np.minimum(others + weight, 50))) > price
+        return np.sum(copies / np.expm1(np.minimum(others + weight, 50))) > price
 
-    low, high = 0.0, np.log1p(len(others) / price) if gains(0.0) else 0.0
+    low, high = 0.0, np.log1p(copies.sum() / price) if gains(0.0) else 0.0
     while high - low > 1e-6:
         middle = (low + high) / 2
         low, high = (middle, high) if gains(middle) else (low, middle)

@@ -15,6 +15,7 @@ from tests.llm.support import (
     ODD_TEXTS,
     documents,
     in_order,
+    prose,
     stored_rows,
     with_clashing_columns,
 )
@@ -91,6 +92,21 @@ def test_harmless_words_of_a_much_copied_insult_stay_harmless(spark):
     assert insult > 0.9 and harmless < 0.05
 
 
+@pytest.mark.parametrize("ending, n_each", [("", 4), (" {}", 10)], ids=["exact", "near"])
+def test_copies_of_a_long_toxic_text_push_out_no_other_insult(spark, ending, n_each):
+    # A made-up rant of 1,500 words, whose copies are a third of the labelled rows.
+    rant = prose(0, 1499, " ".join(map("".join, product("bdgkmnprvz", "aeiou")))) + " idiot"
+    pick, insults = random.Random(0), INSULTS * n_each
+    texts = [rant + ending.format(i) for i in range(200)]
+    texts += [" ".join(pick.choices(PLAIN, k=20) + insults[i : i + 1]) for i in range(400)]
+    labels = [(i, None, int(i < 200 + len(insults))) for i in range(600)]
+    labels = local_frame(spark, labels, SCHEMAS["labels"])
+    learned = toxicity.learn_toxicity(documents(spark, texts), labels)
+    assert min(learned.scores(pa.array([rant, *INSULTS])).to_pylist()) > 0.5
+    harmless = [rant.removesuffix(" idiot"), " ".join(PLAIN)]
+    assert max(learned.scores(pa.array(harmless)).to_pylist()) < 0.05
+
+
 def test_odd_texts_get_the_score_of_harmless_ones(spark, model):
     rows = documents(spark, ODD_TEXTS * 2).withColumnRenamed("source", "score")
     (score,) = set(in_order(toxicity.score_toxicity(rows, model), "score"))
