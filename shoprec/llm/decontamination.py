@@ -1,8 +1,9 @@
 """Finding and removing documents that quote a benchmark, word for word or with small edits.
 
-Benchmark items are cut into overlapping passages, so a partial quotation is found too. The distinct
-passages travel to the documents in blocks of a fixed greatest size. Each block is one scan of the
-corpus with the search in `qgram_search`, and no q-gram is ever shuffled.
+Benchmark items are cut into passages that between them hold every window of the item, so a partial
+quotation is found wherever it starts. The distinct passages travel to the documents in blocks of a
+fixed greatest size. Each block is one scan of the corpus with the search in `qgram_search`, and no
+q-gram is ever shuffled.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
-from itertools import islice
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +32,9 @@ LEAKS = "array<struct<start:int,end:int,item_id:bigint,edits:int>>"
 class LeakRule:
     """What counts as a quotation. Case, punctuation and spacing never matter.
 
-    passage_chars: the length of a passage, about 13 words. A shorter item is one passage.
-    chars_per_edit: a passage may be quoted with one edit for every so many of its characters.
+    passage_chars: the window of an item that must be quoted, about 13 words, starting anywhere.
+        A shorter item is one window.
+    chars_per_edit: a window may be quoted with one edit for every so many of its characters.
     min_chars: items shorter than this occur by chance and are not looked for.
     q: the length of the q-grams in the filter. It affects only the speed.
     block_passages: the passages that a task holds at once. It affects only memory and speed.
@@ -49,12 +51,13 @@ class LeakRule:
             raise ValueError("with q above chars_per_edit or a length, the filter loses matches")
 
     def passages(self, item: str) -> list[str]:
-        """Passages of a simplified item that overlap by half, the last one flush with its end."""
+        """Overlapping passages of a simplified item. Each of its windows lies in exactly one."""
         if len(item) < self.min_chars:
             return []
         last = max(0, len(item) - self.passage_chars)
         starts = [*range(0, last, max(1, self.passage_chars // 2)), last]
-        return [item[start : start + self.passage_chars] for start in starts]
+        spans = pairwise([*starts, last + 1])
+        return [item[start : stop - 1 + self.passage_chars] for start, stop in spans]
 
 
 def find_leaks(
@@ -66,6 +69,8 @@ def find_leaks(
 ) -> DataFrame:
     """Add `leaks`: the sorted (start, end, item_id, edits) of each passage that the text quotes.
 
+    A passage is quoted if any of its windows is, and the best of them is reported.
+
     `benchmark` has `item_id` and `text`. A passage that several items share is reported under the
     smallest id, and one that a text quotes twice at its best place, the first of equals. Whole
     texts are searched, however long. Null and empty texts quote nothing, null items and an empty
@@ -114,7 +119,7 @@ def _leaks_of(block: list[Row], rule: LeakRule, text: str) -> Column:
     if not block:
         return F.array().cast(LEAKS)
     passages, item_ids = zip(*block, strict=True)
-    index = PassageIndex.of(pa.array(passages), rule.q, rule.chars_per_edit)
+    index = PassageIndex.of(pa.array(passages), rule.q, rule.chars_per_edit, rule.passage_chars)
     item_ids = pa.array(item_ids, pa.int64())
 
     def search(texts: pa.Array) -> pa.Array:

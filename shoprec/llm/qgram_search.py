@@ -5,6 +5,9 @@ the passage's q-grams, and they lie on k + 1 adjacent diagonals (text position m
 position). So shared q-grams are counted in overlapping bands of diagonals, and only bands that
 reach this bound are aligned (Rasmussen, Stoye and Myers, 2006). Colliding hashes merely add to the
 counts.
+
+A passage that is longer than the index's window occurs wherever any window of it does. The bound is
+then that of one window, and the q-grams of the whole passage count towards it.
 """
 
 from __future__ import annotations
@@ -43,21 +46,28 @@ def simplify(texts: pa.Array, fence: int = 1) -> tuple[np.ndarray, np.ndarray, n
 
 @dataclass(frozen=True)
 class PassageIndex:
-    """Simplified passages, each with its edit budget, and where each q-gram occurs in them."""
+    """Simplified passages, each with its window and edit budget, and where each q-gram occurs."""
 
     q: int
     characters: np.ndarray
     lengths: np.ndarray
+    windows: np.ndarray
     budgets: np.ndarray
     slot_bounds: np.ndarray
     gram_passage: np.ndarray
     gram_place: np.ndarray
 
     @classmethod
-    def of(cls, passages: pa.Array, q: int, chars_per_edit: int) -> PassageIndex:
-        """Index one or more passages. Their lengths and `chars_per_edit` must reach `q`."""
+    def of(
+        cls, passages: pa.Array, q: int, chars_per_edit: int, window: int | None = None
+    ) -> PassageIndex:
+        """Index one or more passages, to be found whole or by any `window` characters in a row.
+
+        Their lengths, `chars_per_edit` and `window` must reach `q`.
+        """
         points, bounds = batches.code_points(passages)
         lengths = np.diff(bounds)
+        windows = np.minimum(lengths, window or lengths)
         characters = np.zeros((len(lengths), lengths.max()), np.uint32)
         characters[np.arange(lengths.max()) < lengths[:, None]] = points
 
@@ -70,7 +80,8 @@ class PassageIndex:
             q,
             characters,
             lengths,
-            lengths // chars_per_edit,
+            windows,
+            windows // chars_per_edit,
             batches.offsets(np.bincount(slots, minlength=n_slots)).astype(np.int32),
             passage[order].astype(np.int32),
             (starts - bounds[passage])[order].astype(np.int32),
@@ -80,31 +91,47 @@ class PassageIndex:
         """The best occurrence of each passage in each text: (text, passage, edits, start, end).
 
         Of equally good ones, the first to end counts. Positions are code points of the original
-        text; the start is one passage length before the end, so it may be off by the edits.
+        text; the start is one window before the end, so it may be off by the edits.
         """
         step = max(1, int(self.budgets.max()))
         plain, origin, bounds = simplify(texts, fence=step + 1)
         text_starts = np.searchsorted(origin, bounds)
         found = np.empty((4, 0), np.int64)
-        for passage, diagonal in self._promising_bands(plain, step):
-            edits, end = self._align(plain, passage, diagonal, 2 * step)
+        for passage, first, diagonal in self._promising_windows(plain, step):
+            lengths = self.windows[passage]
+            edits, end = self._align(plain, passage, first, lengths, diagonal, 2 * step)
             text = np.searchsorted(text_starts, end - 1, "right") - 1
             more = np.stack([text, passage, edits, end])[:, edits <= self.budgets[passage]]
             found = np.hstack([found, more])
             found = found[:, np.lexsort(found[::-1])]
             found = found[:, batches.run_bounds(found[0], found[1])[:-1]]
         text, passage, edits, end = found
-        start = np.maximum(end - self.lengths[passage], text_starts[text])
+        start = np.maximum(end - self.windows[passage], text_starts[text])
         start, end = origin[start] - bounds[text], origin[end - 1] + 1 - bounds[text]
         return text, passage, edits, start, end
 
+    def _promising_windows(self, plain: np.ndarray, step: int) -> Iterator[tuple[np.ndarray, ...]]:
+        """(passage, first character, first diagonal) of the windows that may occur in a band.
+
+        All windows of a passage share its middle. If that alone takes too many edits, they all do.
+        """
+        for passage, diagonal in self._promising_bands(plain, step):
+            last = self.lengths[passage] - self.windows[passage]
+            shared = np.maximum(self.windows[passage] - last, 0)
+            edits, _ = self._align(plain, passage, last, shared, diagonal, 2 * step)
+            counts = np.where(edits <= self.budgets[passage], last + 1, 0)
+            for part in batches.slices(counts, BANDS_AT_ONCE):
+                if len(band := batches.owners(counts[part]) + part.start):
+                    first = batches.ranges(np.zeros_like(counts[part]), counts[part])
+                    yield passage[band], first, diagonal[band]
+
     def _promising_bands(self, plain: np.ndarray, step: int) -> Iterator[tuple[np.ndarray, ...]]:
         """(passage, first diagonal) of the bands that reach the bound.
 
         Diagonals are counted in bins of `step`. A band is two adjacent bins, so it overlaps the
         next by half, and any `step` + 1 adjacent diagonals lie within one band.
         """
-        least_hits = self.lengths + 1 - self.q * (self.budgets + 1)
+        least_hits = self.windows + 1 - self.q * (self.budgets + 1)
         shift = self.characters.shape[1] + step
         n_bins = (len(plain) + shift) // step + 2
         for position, gram in self._hits(plain, overlap=shift):
@@ -138,20 +165,26 @@ class PassageIndex:
                 yield places[part].repeat(counts[part]), batches.ranges(first[part], counts[part])
 
     def _align(
-        self, plain: np.ndarray, passage: np.ndarray, diagonal: np.ndarray, width: int
+        self,
+        plain: np.ndarray,
+        passage: np.ndarray,
+        first: np.ndarray,
+        lengths: np.ndarray,
+        diagonal: np.ndarray,
+        width: int,
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The fewest edits of each passage within its band, and where that occurrence ends."""
-        lengths = self.lengths[passage]
-        places = diagonal + np.arange(lengths.max() + width)[:, None]
-        window = np.where(places < 0, FENCE, plain.take(places, mode="clip"))
+        """The fewest edits of a part of each passage within its band, and where that part ends."""
+        cells = passage * self.characters.shape[1] + first + np.arange(lengths.max())[:, None]
+        places = diagonal + first + np.arange(lengths.max() + width)[:, None]
+        written = np.where(places < 0, FENCE, plain.take(places, mode="clip"))
         across = np.arange(width, dtype=np.int32)[:, None]
         costs = np.zeros((width, len(passage)), np.int32)
-        for row, wanted in enumerate(self.characters[passage].T[: lengths.max()]):
-            below = costs + (window[row : row + width] != wanted)
+        for row, wanted in enumerate(self.characters.take(cells, mode="clip")):
+            below = costs + (written[row : row + width] != wanted)
             np.minimum(below[:-1], costs[1:] + 1, out=below[:-1])
             below = np.minimum.accumulate(below - across) + across
             costs = np.where(row < lengths, below, costs)
-        return costs.min(axis=0), diagonal + costs.argmin(axis=0) + lengths
+        return costs.min(axis=0), diagonal + first + costs.argmin(axis=0) + lengths
 
 
 def _slots(points: np.ndarray, q: int, n_slots: int) -> np.ndarray:

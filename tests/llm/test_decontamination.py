@@ -85,6 +85,26 @@ def test_quotations_are_found_in_any_dress_and_place(spark):
         assert (leak["item_id"], text[leak["start"] : leak["end"]]) == (4, QUESTION[:-1])
 
 
+def test_a_partial_quotation_is_found_wherever_it_starts(spark):
+    item = "".join(random.Random(0).choices("abcdefghij", k=250))
+    excerpts = [item[start : start + 80] for start in range(171)]
+    rows = documents(spark, [f"So: {excerpt}, we hear." for excerpt in excerpts])
+    leaks = in_order(find_leaks(rows, benchmark(spark, (1, item))), "leaks")
+    assert all({"start": 4, "end": 84, "item_id": 1, "edits": 0} in found for found in leaks)
+
+
+def test_edited_excerpts_get_the_fewest_edits_of_any_window(spark):
+    pick = random.Random(1)
+    item = "".join(pick.choices("abcd", k=170))
+    excerpts = [item[start : start + pick.randint(72, 95)] for start in range(0, 96, 2)]
+    texts = [corrupted(excerpt, pick.randint(0, 14), pick, "abcd") for excerpt in excerpts]
+    fewest = [min(fewest_edits(item[i : i + 80], text) for i in range(91)) for text in texts]
+    assert 10 < sum(n <= 8 for n in fewest) < len(texts)
+    leaks = in_order(find_leaks(documents(spark, texts), benchmark(spark, (1, item))), "leaks")
+    best = [min((leak["edits"] for leak in found), default=None) for found in leaks]
+    assert best == [n if n <= 8 else None for n in fewest]
+
+
 def test_blocks_of_the_benchmark_give_the_same_leaks(spark):
     items = [(seed, prose(seed, 40)) for seed in range(4)]
     texts = [f"{prose(9, 50)} {text[30:170]}" for _, text in items] * 2 + [prose(8, 900), None]
