@@ -38,7 +38,7 @@ HARMLESS = [
 
 def plain_spans(text):
     spans = [
-        (match.start(1), rank, kind, match.end())
+        (match.start(), rank, kind, match.end())
         for rank, (kind, pattern, least) in enumerate(RULES)
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= least
@@ -68,6 +68,16 @@ def test_patterns_match_where_plain_regular_expressions_do(spark):
         assert found == plain_spans(text)
 
 
+def test_an_assignment_is_reported_from_its_keyword_on(spark, tmp_path):
+    rows = documents(spark, [f"é API_KEY = '{'ab' * 12}' token=short"])
+    (secrets,) = in_order(find_secrets(rows), "secrets")
+    assert [secret["value_start"] for secret in secrets] == [13, 13]
+    rows.write.parquet(str(tmp_path / "documents.parquet"))
+    (report,) = queries.secret_findings(spark, str(tmp_path)).collect()
+    assert report.spans == "assign:2:37,hex:13:37"
+    assert report.base_sha256 == hashlib.sha256(b"assign:2:37,hex:13:37").hexdigest()
+
+
 def test_the_battery_equals_its_formulas(spark):
     def two_sided(z):
         return math.erfc(abs(z) / 2**0.5)
