@@ -87,3 +87,18 @@ def test_cutting_crowded_cells_changes_no_row_and_less_effort_loses_some(spark):
     with settings(spark, {limits.VECTOR_BLOCK_BYTES.setting: 1000, limits.KEY_ROWS.setting: 3}):
         assert tuples(recommend_from_cells(model, 1, effort=0.1)) == tuples(whole)
     assert 0.3 < measure_recall(model, whole, 1) < 0.9
+
+
+@pytest.mark.parametrize("ties", ["item_idx", "parent_asin"])
+def test_lists_go_through_several_blocks_without_a_shuffle(spark, ties):
+    users = np.vstack([directions(0, 40), np.zeros((1, 8))])
+    items = np.tile(directions(1, 100) * np.float32(np.linspace(0.1, 2, 100))[:, None], (5, 1))
+    model = made_up_model(spark, users, items)
+    with settings(spark, {limits.VECTOR_BLOCK_BYTES.setting: 5200}):
+        lists = retrieval.recommend(model, F.col("user_idx") * 3, ties=ties)
+    assert plan(lists).count("Exchange") == 1
+    found = dict(lists.select("user_idx", "recommendations.item_idx").collect())
+    in_tie_order = sorted(range(500), key=str if ties == "parent_asin" else int)
+    for user, vector in enumerate(users):
+        scores = DotProduct().pairs(np.tile(vector, (500, 1)), items)
+        assert found[user] == sorted(in_tie_order, key=lambda item: -scores[item])[: user * 3]
