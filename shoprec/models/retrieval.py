@@ -12,7 +12,8 @@ first, and a user skips a block whose vectors are too short to reach the floor.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import replace
 from functools import partial
 
 import pyarrow as pa
@@ -27,7 +28,7 @@ from shoprec.functions.numbers import dot
 from shoprec.models.model import Model
 from shoprec.models.running_lists import LENGTH_SLACK, Ranker, rank_blocks
 from shoprec.models.scorers import Scorer
-from shoprec.models.shortlist import BlockRanker
+from shoprec.models.shortlist import BlockRanker, CandidateRanker
 from shoprec.operators.reviews import distinct_pairs
 from shoprec.scaling import limits
 from shoprec.scaling.ordering import number_rows, top_per_group
@@ -39,6 +40,8 @@ RECOMMENDATIONS_TYPE = "array<struct<item_idx:bigint,parent_asin:string,score:do
 USER_COLUMNS = ["user_idx", "user_id"]
 ITEM_COLUMNS = ["item_idx", "parent_asin", "vector"]
 NO_FLOOR = float("-inf")
+# Scoring a pair exactly takes about as long as screening so many.
+EXACT_PAIR_COST = 16
 BLOCKS_PER_PASS = 16
 # After each wave, this many times as many blocks have been seen as before it.
 WAVE_GROWTH = 8
@@ -54,21 +57,39 @@ def recommend(
     `k` may be a column of `model.users`. The (user_id, parent_asin) pairs in `exclude` are never
     recommended. Equal scores are ordered by `ties`, which is item_idx or parent_asin.
     """
+    return search(model, k, BlockRanker, exclude, ties)
+
+
+def search(
+    model: Model,
+    k: int | Column,
+    ranker: Ranker,
+    exclude: DataFrame | None = None,
+    ties: str = "item_idx",
+    user_extras: Sequence[str] = (),
+    item_extras: Sequence[str] = (),
+    n_pairs: int | None = None,
+) -> DataFrame:
+    """`recommend` among the pairs that `ranker` considers. It gets the extra columns as well.
+
+    Tasks are sized for screening `n_pairs`, by default those of every user and product of a pass.
+    """
     spark, scorer = model.users.sparkSession, model.scorer
-    users = model.users.select(*USER_COLUMNS, "vector", F.lit(k).cast("int").alias("k"))
+    depth = F.lit(k).cast("int").alias("k")
+    users = model.users.select(*USER_COLUMNS, "vector", depth, *user_extras)
     (items, n_blocks, per_pass), (n_users, deepest) = in_parallel(
         spark,
-        partial(_cut_into_blocks, model.items.select(ITEM_COLUMNS), scorer),
+        partial(_cut_into_blocks, model.items.select(*ITEM_COLUMNS, *item_extras), scorer),
         users.agg(F.count("*"), F.max("k")).first,
     )
     if n_blocks == 0 or n_users == 0:
         empty = F.array().cast(RECOMMENDATIONS_TYPE)
         return users.select(*USER_COLUMNS, empty.alias("recommendations"))
-    n_tasks = task_count(spark, n_users * per_pass, scorer)
+    n_tasks = task_count(spark, n_users * per_pass if n_pairs is None else n_pairs, scorer)
     excluded = None if exclude is None else _excluded_pairs(exclude, items)
 
     visitors = _first_visitors(users, excluded).repartition(n_tasks, "user_idx")
-    rank, wave = partial(_rank, BlockRanker, scorer, ties), range(min(BLOCKS_PER_PASS, n_blocks))
+    rank, wave = partial(_rank, ranker, scorer, ties), range(min(BLOCKS_PER_PASS, n_blocks))
     lists = rank(visitors, _broadcast_blocks(items, wave))
     while wave := range(wave.stop, min(WAVE_GROWTH * wave.stop, n_blocks)):
         lists = materialize(lists, "running-lists")
@@ -203,17 +224,26 @@ def _merge(users: DataFrame, candidates: DataFrame, deepest: int, ties: str) ->
     )
 
 
+def best_candidates(model: Model, offers: DataFrame, k: int) -> DataFrame:
+    """`recommend` for each user_idx of `offers` among the item_idx values in its `candidates`.
+
+    The products pass over the users, so no vector is copied per candidate.
+    """
+    offers = materialize(offers, "offers")
+    n_pairs = EXACT_PAIR_COST * (offers.agg(F.sum(F.array_size("candidates"))).first()[0] or 0)
+    asking = replace(model, users=model.users.join(offers.hint("merge"), "user_idx"))
+    return search(asking, k, CandidateRanker, user_extras=["candidates"], n_pairs=n_pairs)
+
+
 def rerank(model: Model, candidates: DataFrame, k: int) -> DataFrame:
     """Score short per-user lists of (user_idx, item_idx) rows and keep each user's best `k`.
 
     Adds user_id, parent_asin, score and position. Indices that the model lacks are dropped.
     """
-    items = model.items.select("item_idx", "parent_asin", F.col("vector").alias("_item"))
-    users = model.users.select(*USER_COLUMNS, F.col("vector").alias("_user"))
-    pairs = lookup_join(candidates.join(users, "user_idx"), items, "item_idx", traffic=candidates)
-    scored = pairs.withColumn("score", model.scorer.column(F.col("_user"), F.col("_item")))
-    best_first = [F.desc("score"), F.asc("item_idx")]
-    return top_per_group(scored.drop("_user", "_item"), ["user_idx"], best_first, k)
+    offers = candidates.groupBy("user_idx").agg(F.collect_list("item_idx").alias("candidates"))
+    best = entries(best_candidates(model, offers, k)).hint("shuffle_hash")
+    scored = candidates.join(best, ["item_idx", "user_idx"])
+    return top_per_group(scored, ["user_idx"], [F.desc("score"), F.asc("item_idx")], k)
 
 
 def ranked_rows(lists: DataFrame) -> DataFrame:

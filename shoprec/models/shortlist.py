@@ -14,6 +14,7 @@ from shoprec.models.scorers import Scorer
 
 SCORES_PER_STEP = 500_000
 PAIRS_PER_STEP = 1536
+CANDIDATE_LISTS_PER_STEP = 256
 STEPS_PER_BATCH = 16
 MAX_GROUP_SIZE = 64
 # With a margin beyond this, single precision may have overflowed, and all products are scored.
@@ -60,8 +61,7 @@ class BlockRanker:
         A user has a `vector`, wants `k` products, has no use for scores below `floor`, and may list
         the item_idx values that are `excluded`.
         """
-        n_items, width = self.vectors.shape
-        step = max(width, SCORES_PER_STEP // n_items)
+        step = self._users_per_step()
         for batch in _slices(users, STEPS_PER_BATCH * step):
             lists = pa.concat_arrays([self._best(some) for some in _slices(batch, step)])
             yield batch.select(kept).append_column("recommendations", lists)
@@ -105,6 +105,18 @@ class BlockRanker:
         return list_owners(lists)[items >= 0], items[items >= 0]
 
 
+class CandidateRanker(BlockRanker):
+    """Scores only the products that a user lists as `candidates`, each of them once."""
+
+    def _users_per_step(self) -> int:
+        return CANDIDATE_LISTS_PER_STEP
+
+    def _shortlist(self, users: pa.RecordBatch, vectors: np.ndarray, k: np.ndarray) -> Pairs:
+        rows, items = self._listed(users["candidates"])
+        pairs = np.sort(rows * len(self.vectors) + items)
+        return np.divmod(pairs[np.diff(pairs, prepend=-1) != 0], len(self.vectors))
+
+
 def _slices(rows: pa.RecordBatch, size: int) -> Iterator[pa.RecordBatch]:
     return (rows.slice(start, size) for start in range(0, len(rows), size))
 

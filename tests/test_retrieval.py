@@ -15,6 +15,7 @@ from shoprec.models.scorers import DotProduct
 from shoprec.queries import deployed
 from shoprec.scaling import limits
 from shoprec.scaling.scratch import materialize
+from shoprec.session import local_frame
 from tests.support import plan, settings, tuples
 
 
@@ -102,3 +103,27 @@ def test_lists_go_through_several_blocks_without_a_shuffle(spark, ties):
     for user, vector in enumerate(users):
         scores = DotProduct().pairs(np.tile(vector, (500, 1)), items)
         assert found[user] == sorted(in_tie_order, key=lambda item: -scores[item])[: user * 3]
+
+
+def shuffled_vector_copies(frame):
+    """The plan's steps that hold a user's and a product's vector in one row."""
+    return [step for step in plan(frame).splitlines() if "_user#" in step and "_item#" in step]
+
+
+@pytest.mark.parametrize("block_bytes", [150, 2**20])
+def test_reranking_copies_no_vectors_and_keeps_repeated_candidates(spark, block_bytes):
+    users, items = directions(0, 6), np.tile(directions(1, 20), (2, 1))
+    offered = np.random.default_rng(0).integers(45, size=(8, 25)).tolist()
+    rows = [(u, item, i) for u in range(8) for i, item in enumerate([*offered[u][: u * 5], None])]
+    candidates = local_frame(spark, rows, "user_idx bigint, item_idx bigint, place int")
+    with settings(spark, {limits.VECTOR_BLOCK_BYTES.setting: block_bytes}):
+        best = retrieval.rerank(made_up_model(spark, users, items), candidates, 7)
+    assert not shuffled_vector_copies(best)
+    found = best.sort("user_idx", "position").collect()
+    expected = []
+    for user, vector in enumerate(users):
+        scores = DotProduct().pairs(np.tile(vector, (40, 1)), items)
+        known = sorted((-scores[item], item) for item in offered[user][: user * 5] if item < 40)
+        expected += [(user, item, -score) for score, item in known[:7]]
+    assert [(row.user_idx, row.item_idx, row.score) for row in found] == expected
+    assert len({(row.user_idx, row.item_idx, row.place) for row in found} & {*rows}) == len(found)
