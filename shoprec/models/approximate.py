@@ -20,7 +20,7 @@ from shoprec.functions.numbers import ratio
 from shoprec.models import retrieval
 from shoprec.models.cells import Cells, sum_over_vectors
 from shoprec.models.model import Model
-from shoprec.models.retrieval import ITEM_COLUMNS, USER_COLUMNS, ranked_rows, recommend, rerank
+from shoprec.models.retrieval import ITEM_COLUMNS, USER_COLUMNS, ranked_rows, recommend
 from shoprec.models.scorers import DotProduct
 from shoprec.models.shortlist import BlockRanker
 from shoprec.scaling import limits
@@ -64,9 +64,8 @@ def recommend_in_two_steps(network: Model, k: int, n_candidates: int = N_CANDIDA
     More candidates find more of the best, and each costs one pass through the network.
     """
     lists = recommend(linear_stand_in(network), max(k, n_candidates))
-    candidates = lists.selectExpr("user_idx", "explode(recommendations.item_idx) AS item_idx")
-    best = rerank(network, spread(materialize(candidates, "candidates"), "user_idx"), k)
-    return best.select(RANKED)
+    offers = lists.selectExpr("user_idx", "recommendations.item_idx AS candidates")
+    return ranked_rows(retrieval.best_candidates(network, offers, k))
 
 
 def linear_stand_in(network: Model) -> Model:

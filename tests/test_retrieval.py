@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from shoprec.functions.matrices import from_matrix, to_matrix
 from shoprec.models import retrieval
 from shoprec.models.approximate import measure_recall, recommend_from_cells, recommend_in_two_steps
+from shoprec.models.minibatch import NetworkSetting, as_layers, initial_dense
 from shoprec.models.model import Model
-from shoprec.models.scorers import DotProduct
+from shoprec.models.scorers import DotProduct, Network
 from shoprec.queries import deployed
 from shoprec.scaling import limits
 from shoprec.scaling.scratch import materialize
@@ -127,3 +128,12 @@ def test_reranking_copies_no_vectors_and_keeps_repeated_candidates(spark, block_
         expected += [(user, item, -score) for score, item in known[:7]]
     assert [(row.user_idx, row.item_idx, row.score) for row in found] == expected
     assert len({(row.user_idx, row.item_idx, row.place) for row in found} & {*rows}) == len(found)
+
+
+def test_proposed_candidates_stay_in_one_row_per_user(spark):
+    setting = NetworkSetting(embedding_dim=8, hidden=(6, 5))
+    network = Network(as_layers(initial_dense(setting, 3.0)[0], setting))
+    model = made_up_model(spark, directions(0, 30), directions(1, 50), network)
+    ranked = recommend_in_two_steps(model, 5, n_candidates=50)
+    assert not shuffled_vector_copies(ranked) and "Window" not in plan(ranked)
+    assert tuples(ranked) == tuples(retrieval.ranked_rows(retrieval.recommend(model, 5)))
