@@ -8,23 +8,20 @@ from __future__ import annotations
 
 import math
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from shoprec.functions.matrices import from_matrix, to_matrix
 from shoprec.functions.numbers import ratio
 from shoprec.models import retrieval
-from shoprec.models.cells import Cells, sum_over_vectors
+from shoprec.models.cells import CellRanker, Cells, sum_over_vectors
 from shoprec.models.model import Model
-from shoprec.models.retrieval import ITEM_COLUMNS, USER_COLUMNS, ranked_rows, recommend
+from shoprec.models.retrieval import ITEM_COLUMNS, ranked_rows, recommend
 from shoprec.models.scorers import DotProduct
-from shoprec.models.shortlist import BlockRanker
-from shoprec.scaling import limits
-from shoprec.scaling.ordering import top_per_group
 from shoprec.scaling.scratch import materialize
 from shoprec.scaling.skew import bucket_of, spread
 
@@ -34,7 +31,6 @@ N_CANDIDATES = 200
 MAX_CELLS = 16_384
 # The made-up users at which a stand-in is fitted, for each number of an embedding.
 FIT_POINTS_PER_NUMBER = 16
-RANKED = ["user_id", "position", "parent_asin", "score"]
 
 
 def recommend_from_cells(model: Model, k: int, effort: float = EFFORT) -> DataFrame:
@@ -45,17 +41,15 @@ def recommend_from_cells(model: Model, k: int, effort: float = EFFORT) -> DataFr
     more of the best.
     """
     items = model.items.select(ITEM_COLUMNS)
-    n_items, per_block = retrieval.block_capacity(items)
+    n_items = items.count()
     if n_items == 0:
         return ranked_rows(recommend(model, k))
     cells = Cells.fit(items, min(math.isqrt(n_items), MAX_CELLS))
     n_probes = max(k, math.ceil(effort * math.sqrt(len(cells.sizes))))
-    probed = F.explode(cells.promising("vector", n_probes)).alias("cell")
-    visits = materialize(model.users.select(*USER_COLUMNS, "vector", probed), "visits")
     placed = materialize(items.withColumn("cell", cells.nearest("vector")), "cells")
-    found = retrieval.entries(_rank_in_tiles(visits, placed, k, per_block))
-    best_first = [F.desc("score"), F.asc("item_idx")]
-    return top_per_group(found, ["user_idx"], best_first, k).select(RANKED)
+    clustered = Model(model.users, placed, DotProduct())
+    ranker = partial(CellRanker, cells, n_probes)
+    return ranked_rows(retrieval.search(clustered, k, ranker, item_extras=["cell"]))
 
 
 def recommend_in_two_steps(network: Model, k: int, n_candidates: int = N_CANDIDATES) -> DataFrame:
@@ -109,46 +103,3 @@ def _normal_points(moments: np.ndarray) -> np.ndarray:
     noise = np.random.default_rng(0).normal(size=(n_pairs, len(mean)))
     offsets = noise @ (axes * np.sqrt(variances.clip(0))) @ axes.T
     return np.float32(mean + np.concatenate([offsets, -offsets]))
-
-
-def _rank_in_tiles(visits: DataFrame, placed: DataFrame, k: int, per_block: int) -> DataFrame:
-    """Each visitor's best of each cell. Large cells are cut into pieces, and crowds into groups."""
-    spark, scorer = visits.sparkSession, DotProduct()
-    per_group = limits.KEY_ROWS.of(spark)
-    sizes = placed.groupBy("cell").agg(F.count("*").alias("n_items"))
-    demand = visits.groupBy("cell").agg(F.count("*").alias("n_users")).join(sizes, "cell")
-    layout = materialize(
-        demand.select(
-            "cell",
-            F.ceil(F.col("n_items") / per_block).cast("int").alias("n_pieces"),
-            F.ceil(F.col("n_users") / per_group).cast("int").alias("n_groups"),
-            (F.col("n_items") * F.col("n_users")).alias("n_pairs"),
-        ),
-        "tiles",
-    )
-    n_tasks = retrieval.task_count(spark, layout.agg(F.sum("n_pairs")).first()[0] or 0, scorer)
-
-    def tiles(rows: DataFrame, own: str, key: str, other: str) -> GroupedData:
-        return (
-            rows.join(F.broadcast(layout), "cell")
-            .withColumn(own, bucket_of(F.col(f"n_{own}s"), key))
-            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"n_{other}s") - 1)))
-            .select("piece", "group", *rows.columns)
-            .repartition(n_tasks, "cell", "piece", "group")
-            .groupBy("cell", "piece", "group")
-        )
-
-    schema = retrieval.list_schema(visits)
-    arrow_schema = to_arrow_schema(schema)
-
-    def rank(users: pa.Table, piece: pa.Table) -> pa.Table:
-        if len(piece) == 0:
-            return arrow_schema.empty_table()
-        ranker = BlockRanker(piece, scorer, "item_idx")
-        lists = [part for batch in users.to_batches() for part in ranker.lists(batch, USER_COLUMNS)]
-        return pa.Table.from_batches(lists, arrow_schema)
-
-    asking = visits.withColumns({"k": F.lit(k), "floor": F.lit(retrieval.NO_FLOOR)})
-    # All tasks share in making the copies of a popular cell, of which there can be very many.
-    offered = tiles(placed.repartition(n_tasks, "item_idx"), "piece", "item_idx", "group")
-    return tiles(asking, "group", "user_idx", "piece").cogroup(offered).applyInArrow(rank, schema)

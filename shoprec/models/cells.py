@@ -11,11 +11,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoprec.functions.matrices import from_matrix, to_matrix
+from shoprec.functions.matrices import to_matrix
+from shoprec.models.scorers import Scorer
+from shoprec.models.shortlist import BlockRanker, Pairs, Sieve, first_places
 
 LLOYD_STEPS = 4
 # Vectors that are compared with all centres at once.
 STEP_ROWS = 512
+# Pairs of a user and a cell that are searched together.
+VISITS_PER_STEP = 400_000
 
 
 @dataclass(frozen=True, eq=False)
@@ -47,15 +51,51 @@ class Cells:
         """The number of each product vector's cell."""
         return _by_steps(lambda items: pa.array(_nearest(self.centres, items)), "bigint")(item)
 
-    def promising(self, user: str, n_probes: int) -> Column:
-        """The cells with the highest expected best score for a user (Bruch et al., 2024)."""
+    def promising(self, users: pa.Array, n_probes: int) -> np.ndarray:
+        """The cells with the highest expected best score for each user (Bruch et al., 2024)."""
         optimism, n_probes = np.sqrt(2 * np.log(self.sizes)), min(n_probes, len(self.sizes))
 
-        def choose(users: np.ndarray) -> pa.Array:
+        def choose(users: np.ndarray) -> np.ndarray:
             hopes = users @ self.means.T + optimism * np.sqrt(users**2 @ self.variances.T)
-            return from_matrix(np.argpartition(-hopes, n_probes - 1, axis=1)[:, :n_probes])
-
-        return _by_steps(choose, "array<bigint>")(user)
+            return np.argpartition(-hopes, n_probes - 1, axis=1)[:, :n_probes].copy()
+
+        return np.concatenate([choose(step) for step in _steps(users)])
+
+
+class CellRanker(BlockRanker):
+    """Ranks the products of a block whose `cell` is among a user's most promising."""
+
+    def __init__(self, cells: Cells, n_probes: int, block: pa.Table, scorer: Scorer, ties: str):
+        super().__init__(block, scorer, ties)
+        self.cells, self.n_probes = cells, n_probes
+        self.members = _places_by_value(self.block["cell"].to_numpy())
+
+    def _users_per_step(self) -> int:
+        return max(1, VISITS_PER_STEP // self.n_probes)
+
+    def _shortlist(self, users: pa.RecordBatch, vectors: np.ndarray, k: np.ndarray) -> Pairs:
+        probed = self.cells.promising(users["vector"], self.n_probes)
+        visits, floors = _places_by_value(probed.ravel()), users["floor"].to_numpy().copy()
+        found = [np.empty(0, int)]
+        for cell in visits.keys() & self.members.keys():
+            members, visitors = self.members[cell], visits[cell] // probed.shape[1]
+            sieve = Sieve(self.vectors[members], self.scorer)
+            for start in range(0, len(visitors), sieve.users_per_step):
+                some = visitors[start : start + sieve.users_per_step]
+                rows, items = sieve.shortlist(vectors[some], k[some], floors[some])
+                rows, items = some[rows], members[items]
+                scores = self._scores(vectors, rows, items)
+                chosen, places = first_places(rows, scores, k)
+                last = chosen[places == k[rows[chosen]] - 1]
+                floors[rows[last]] = np.fmax(floors[rows[last]], scores[last])
+                found.append(rows[chosen] * len(self.vectors) + items[chosen])
+        return np.divmod(np.sort(np.concatenate(found)), len(self.vectors))
+
+
+def _places_by_value(values: np.ndarray) -> dict[int, np.ndarray]:
+    order = np.argsort(values, kind="stable")
+    starts = np.flatnonzero(np.diff(values[order], prepend=-1))
+    return dict(zip(values[order[starts]].tolist(), np.split(order, starts[1:])))
 
 
 def sum_over_vectors(rows: DataFrame, summarise: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:

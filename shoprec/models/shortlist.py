@@ -70,15 +70,10 @@ class BlockRanker:
         vectors, k = to_matrix(users["vector"]), users["k"].to_numpy()
         rows, items = self._shortlist(users, vectors, k)
         scores = self._scores(vectors, rows, items)
-
-        # The sort is stable and the block is in tie order, so equal scores keep that order.
-        order = np.lexsort((-scores, rows))
-        counts = np.bincount(rows, minlength=len(users))
-        places = np.arange(len(rows)) - (np.cumsum(counts) - counts)[rows]
-        chosen = order[places < k[rows]]
+        chosen, _ = first_places(rows, scores, k)
         entries = self.block.select(["item_idx", "parent_asin"]).take(items[chosen])
         entries = entries.append_column("score", pa.array(scores[chosen]))
-        return to_lists(entries.to_struct_array(), np.clip(k, 0, counts))
+        return to_lists(entries.to_struct_array(), np.bincount(rows[chosen], minlength=len(users)))
 
     @cached_property
     def _sieve(self) -> Sieve:
@@ -117,6 +112,16 @@ class CandidateRanker(BlockRanker):
         return np.divmod(pairs[np.diff(pairs, prepend=-1) != 0], len(self.vectors))
 
 
+def first_places(rows: np.ndarray, scores: np.ndarray, k: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Which pairs of a shortlist are their user's best `k`, best first, and their places from 0."""
+    # The sort is stable and the block is in tie order, so equal scores keep that order.
+    order = np.lexsort((-scores, rows))
+    counts = np.bincount(rows)
+    places = np.arange(len(rows)) - (np.cumsum(counts) - counts)[rows]
+    is_chosen = places < k[rows]
+    return order[is_chosen], places[is_chosen]
+
+
 def _slices(rows: pa.RecordBatch, size: int) -> Iterator[pa.RecordBatch]:
     return (rows.slice(start, size) for start in range(0, len(rows), size))
 

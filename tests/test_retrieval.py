@@ -137,3 +137,10 @@ def test_proposed_candidates_stay_in_one_row_per_user(spark):
     ranked = recommend_in_two_steps(model, 5, n_candidates=50)
     assert not shuffled_vector_copies(ranked) and "Window" not in plan(ranked)
     assert tuples(ranked) == tuples(retrieval.ranked_rows(retrieval.recommend(model, 5)))
+
+
+def test_a_user_is_shuffled_once_however_many_cells_are_searched(spark):
+    model = made_up_model(spark, directions(0, 50), np.tile(directions(1, 300), (3, 1)))
+    ranked = recommend_from_cells(model, 4, effort=100)
+    assert plan(ranked).count("Exchange") == 1
+    assert tuples(ranked) == tuples(retrieval.ranked_rows(retrieval.recommend(model, 4)))
