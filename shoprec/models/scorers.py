@@ -32,7 +32,7 @@ TILE_PAIRS = 192
 
 
 def _lengths(vectors: np.ndarray) -> np.ndarray:
-    return np.linalg.norm(vectors.astype(np.float64), axis=1)
+    return np.sqrt(np.einsum("ij,ij->i", vectors, vectors, dtype=np.float64))
 
 
 def _row_dots(users: np.ndarray, items: np.ndarray) -> np.ndarray:
